@@ -1,6 +1,6 @@
 """Communities of accounts and repositories, by parallel greedy merging for modularity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.graph.network import ACCOUNT, NODE_TYPE, REPO, Network, as_nodes
@@ -8,32 +8,38 @@ from commitlake.operators.components import contract, final_groups
 from commitlake.sources.scratch import materialize
 
 
-def communities(network: Network, min_gain: float = 0.01) -> DataFrame:
-    """Each node's `community`, named after one of its members, and that community's size.
-
-    Every node starts alone. On each level, communities merge with the neighbour that raises
-    modularity most, and the graph shrinks to the links between the merged ones. It ends with the
-    first level that gains less than `min_gain`, which is discarded. Nothing is random, and only
-    linked nodes ever merge.
-    """
-    nodes = as_nodes(network.degrees(ACCOUNT), ACCOUNT).union(as_nodes(network.degrees(REPO), REPO))
-    nodes = nodes.withColumn("name", F.concat_ws(":", "node_type", "node"))
-    alone = nodes.select(F.col("name").alias("node"), F.col("name").alias("group"))
-    groups = final_groups([alone, *_merge_levels(network, min_gain)])
-    members = materialize(nodes.join(groups.toDF("name", "community"), "name"), "members")
+def communities(network: Network) -> DataFrame:
+    """Each node's `community`, named after one of its members, and that community's size."""
+    levels = merge_levels(network)
+    accounts, repos = (as_nodes(community_of(network, s, levels), s) for s in (ACCOUNT, REPO))
+    members = materialize(accounts.union(repos), "members")
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
     return members.join(materialize(sizes, "sizes"), "community").select(
         "node_type", "node", "degree", "community", "community_size"
     )
 
 
-def _merge_levels(network: Network, min_gain: float) -> list[DataFrame]:
-    """Per level, the communities (`node`) that merge and the `group` that they form."""
-    ends = (F.concat_ws(":", F.lit(NODE_TYPE[side]), side) for side in (ACCOUNT, REPO))
-    edges = network.links.select(*ends, F.lit(1)).toDF("a", "b", "links")
+def community_of(network: Network, side: str, levels: list[DataFrame]) -> DataFrame:
+    """The nodes of one side with their `degree` and their `community` after some merge levels."""
+    nodes = network.degrees(side).withColumn("community", _name(side))
+    if not levels:
+        return nodes
+    merged = nodes.join(final_groups(levels).toDF("community", "group"), "community", "left")
+    return merged.select(side, "degree", F.coalesce("group", "community").alias("community"))
+
+
+def merge_levels(network: Network, min_gain: float = 0.01, max_levels: int = 100) -> list[DataFrame]:
+    """Per level, the communities (`node`) that merge and the `group` that they form.
+
+    Every node starts alone. On each level, communities merge with the neighbour that raises
+    modularity most, and the graph shrinks to the links between the merged ones. It ends with the
+    first level that gains less than `min_gain`, which is discarded. Nothing is random, and only
+    linked nodes ever merge.
+    """
+    edges = network.links.select(_name(ACCOUNT), _name(REPO), F.lit(1)).toDF("a", "b", "links")
     volumes = _volumes(edges)
     levels, modularity = [], -1.0
-    while network.link_count:
+    while network.link_count and len(levels) < max_levels:
         merges = materialize(_merges(_best_partners(edges, volumes, network.link_count)), "merges")
         edges = materialize(
             contract(edges, merges)
@@ -49,6 +55,10 @@ def _merge_levels(network: Network, min_gain: float) -> list[DataFrame]:
     return levels
 
 
+def _name(side: str) -> Column:
+    return F.concat_ws(":", F.lit(NODE_TYPE[side]), side)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     ways = (F.struct(F.col(x).alias("node"), F.col(y).alias("partner")) for x, y in ("ab", "ba"))
     return edges.select("*", F.inline(F.array(*ways)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.time import MICROS_PER_SECOND, time_slot
@@ -18,8 +18,13 @@ def spans_of(rows: DataFrame, key: Sequence[str], instant: str, gap_seconds: int
     return rows.groupBy(*key, slot).agg(*bounds).drop("slot")
 
 
-def merge_spans(spans: DataFrame, key: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Join each key's spans wherever they overlap or are at most the gap apart."""
+def merge_spans(
+    spans: DataFrame, key: Sequence[str], gap_seconds: int, *aggregates: Column
+) -> DataFrame:
+    """Join each key's spans wherever they overlap or are at most the gap apart.
+
+    `aggregates` are computed over the spans that make up each result.
+    """
     in_order = Window.partitionBy(*key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("start") - F.unix_micros(reached)
@@ -27,6 +32,6 @@ def merge_spans(spans: DataFrame, key: Sequence[str], gap_seconds: int) -> DataF
         spans.withColumn("opens", pause > gap_seconds * MICROS_PER_SECOND)
         .withColumn("number", F.count_if("opens").over(in_order))
         .groupBy(*key, "number")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
         .drop("number")
     )

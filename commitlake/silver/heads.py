@@ -60,9 +60,5 @@ def upsert_heads(heads: FolderTable, commits: DataFrame) -> DataFrame:
         ),
         "head-changes",
     )
-    if not heads.exists():
-        heads.append(changes.drop("change"))
-    elif buckets := heads.partitions_of(changes):
-        unchanged = heads.read_partitions(buckets).join(changes, BRANCH, "left_anti")
-        heads.revise(unchanged.unionByName(changes.drop("change")))
+    heads.upsert(changes.drop("change"), BRANCH)
     return changes.drop("bucket")

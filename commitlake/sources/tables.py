@@ -3,7 +3,7 @@
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -163,6 +163,17 @@ class FolderTable(Table):
         self._apply_draft(draft.path)
         draft.remove()
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows, or replace the stored ones of the same key, rewriting only their partitions.
+
+        A key must not be null or change its partition. `rows` is read more than once.
+        """
+        if not self.exists():
+            self.append(rows)
+        elif partitions := self.partitions_of(rows):
+            others = self.read_partitions(partitions).join(rows, list(key), "left_anti")
+            self.revise(others.unionByName(rows))
+
     def add_columns(self, columns: T.StructType) -> None:
         self.recover()
         if new := self._lacking(columns):

@@ -1,0 +1,21 @@
+"""Feeding stored rows to a streaming job, to build its table from history."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from commitlake.sources.scratch import scratch_path
+
+BATCHES = 3
+
+
+def replay(rows: DataFrame, arrival: str, batches: int = BATCHES) -> DataFrame:
+    """The rows, unchanged, as a file stream of several batches.
+
+    A file holds rows that are close in `arrival`, and a batch has one file per core.
+    """
+    spark = rows.sparkSession
+    path, files_per_batch = scratch_path(spark, "feed"), spark.sparkContext.defaultParallelism
+    spread = F.xxhash64(*rows.columns)
+    rows.repartitionByRange(batches * files_per_batch, arrival, spread).write.parquet(path)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
