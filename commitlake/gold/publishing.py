@@ -3,7 +3,7 @@
 import datetime as dt
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,10 @@ class GoldTable:
     measure: str
     ascending: Mapping[str, bool]
 
+    def with_options(self, **options: int) -> "GoldTable":
+        """The same table, built with other parameters such as `top_n`."""
+        return replace(self, build=partial(self.build, **options))
+
     def open(self, spark: SparkSession, gold_root: str) -> Table:
         """The stored table under a folder or namespace."""
         return open_table(spark, child_location(gold_root, self.name), self.layout)
@@ -83,6 +87,11 @@ class Touched:
             frozenset(row[1:] for row in found if None not in row[1:]),
         )
 
+    @classmethod
+    def on(cls, days: Collection[dt.date]) -> "Touched":
+        """Some days and their months."""
+        return cls(frozenset(days), frozenset((day.year, day.month) for day in days))
+
     def silver_rows(self, table: GoldTable) -> Column:
         """Which silver rows are needed to recompute what was touched in a table.
 

@@ -1,8 +1,6 @@
 """Ready-made gold queries. Those that store tables do so in a new scratch lake."""
 
 import datetime as dt
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +87,8 @@ def branch_activity_backfill(
 
 
 def _published(spark: SparkSession, data_dir: str, table: GoldTable, **options: int) -> DataFrame:
-    table = replace(table, build=partial(table.build, **options))
-    return table.open(spark, _publish_history(spark, data_dir, table)).read()
+    gold_root = _publish_history(spark, data_dir, table.with_options(**options))
+    return table.open(spark, gold_root).read()
 
 
 def _publish_history(spark: SparkSession, data_dir: str, table: GoldTable) -> str:

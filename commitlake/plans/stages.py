@@ -3,13 +3,13 @@
 import datetime as dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.gold.publishing import publish
+from commitlake.gold.publishing import GOLD_TABLES, GoldTable, publish
 from commitlake.silver.cleaning import clean_events
 from commitlake.silver.loading import insert_missing, open_silver
 from commitlake.sources.dumps import BronzeStore, parse_events
@@ -82,6 +82,11 @@ def run_silver(
         silver.append(rows)
 
 
-def run_gold(spark: SparkSession, silver_location: str, gold_root: str) -> None:
-    """Publish the three gold tables from the whole silver table."""
-    publish(require_silver(spark, silver_location), gold_root)
+def run_gold(
+    spark: SparkSession,
+    silver_location: str,
+    gold_root: str,
+    tables: Sequence[GoldTable] = GOLD_TABLES,
+) -> None:
+    """Publish the gold tables from the whole silver table."""
+    publish(require_silver(spark, silver_location), gold_root, tables)

@@ -3,13 +3,21 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(spark: SparkSession):
+    """Hadoop's path class and the session's configuration, for which PySpark has no API."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

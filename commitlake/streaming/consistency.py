@@ -16,6 +16,7 @@ from commitlake.gold.consistency import (
 from commitlake.schemas import BY_MONTH, INT, record
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import FolderTable, Layout
+from commitlake.streaming.feeds import arriving_commits
 from commitlake.streaming.job import StreamJob
 
 _KEY = ["repo_name", "contributor", "contributor_email", *BY_MONTH]
@@ -29,6 +30,8 @@ class ContributorConsistency(StreamJob):
     and repeated batches need no other record.
     """
 
+    feed = staticmethod(arriving_commits)
+
     @cached_property
     def table(self) -> FolderTable:
         return FolderTable(self.spark, self.location, _LAYOUT)

@@ -15,6 +15,7 @@ from commitlake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
 from commitlake.silver.cleaning import commit_rows
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import Layout, open_table
+from commitlake.streaming.feeds import arriving_commits
 from commitlake.streaming.job import Journal, StreamJob, distinct_dates
 
 
@@ -55,6 +56,7 @@ class DailyJob(StreamJob):
 class RepoHealth(DailyJob):
     """The gold health table from a stream of silver rows. A late row revises its whole date."""
 
+    feed = staticmethod(arriving_commits)
     layout = REPO_HEALTH
     _GRAIN = ("date", "repo_name", "author_name")
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from commitlake.schemas import LONG, record
 from commitlake.sources.scratch import scratch_scope
 from commitlake.sources.tables import FolderTable, Layout
+from commitlake.streaming.feeds import arriving_events
 
 
 class StreamJob(ABC):
@@ -21,6 +22,9 @@ class StreamJob(ABC):
     together. A job that is started again with the same two paths resumes where it stopped.
     """
 
+    feed = staticmethod(arriving_events)
+    """Opens the stream that the job reads, given the session and the layer's folder."""
+
     def __init__(self, spark: SparkSession, location: str, state: str):
         self.spark = spark
         self.location = location

@@ -11,9 +11,9 @@ from commitlake.sources.dumps import distinct_hours
 from commitlake.sources.scratch import scratch_path
 from commitlake.streaming.consistency import ContributorConsistency
 from commitlake.streaming.daily import BranchCounts, EventVolume, RepoHealth, TrendingRepos
+from commitlake.streaming.feeds import BATCHES, replay
 from commitlake.streaming.first_push import BranchFirstPush
 from commitlake.streaming.job import StreamJob
-from commitlake.streaming.replay import BATCHES, replay
 from commitlake.streaming.sessions import PushSessions
 from commitlake.streaming.silence import RepoSilence
 from commitlake.streaming.silver_load import SilverLoad

@@ -11,6 +11,7 @@ from commitlake.operators.spans import merge_spans, spans_of
 from commitlake.schemas import BOOLEAN, DATE, STRING, TIMESTAMP, record
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import FolderTable, Layout
+from commitlake.streaming.feeds import arriving_commits
 from commitlake.streaming.job import StreamJob
 
 _LAYOUT = Layout(
@@ -34,6 +35,7 @@ class RepoSilence(StreamJob):
     stretch and those that ended in or after the week of its own earliest row.
     """
 
+    feed = staticmethod(arriving_commits)
     silence_seconds = 7 * DAY
 
     @cached_property

@@ -6,6 +6,7 @@ from commitlake.schemas import SILVER_COMMIT
 from commitlake.silver.cleaning import commit_rows, deduplicate
 from commitlake.silver.loading import insert_missing, open_silver
 from commitlake.sources.dumps import parse_events
+from commitlake.streaming.feeds import arriving_lines
 from commitlake.streaming.job import StreamJob
 
 
@@ -16,6 +17,8 @@ class SilverLoad(StreamJob):
     comes. The copy from the earliest dump wins, also among dumps of the same batch.
     """
 
+    feed = staticmethod(arriving_lines)
+
     def select(self, rows: DataFrame) -> DataFrame:
         commits = commit_rows(parse_events(rows), {"dump_hour": "dump_hour"})
         return commits.select("dump_hour", *SILVER_COMMIT.names)

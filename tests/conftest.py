@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from commitlake.session import build_session
+from tests.awkward import write_data_set
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +29,21 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    """A sample data set of about ten thousand commits."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_data(data_root) -> str:
+    """A sample data set that is large enough to measure the models on."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """A small data set full of ties, nulls and broken values."""
+    return str(write_data_set(tmp_path_factory.mktemp("awkward")))
