@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.authors import is_human, pushed_by_app
 from commitlake.functions.time import day_bit, month_start, utc_date
-from commitlake.gold.activity import with_values
+from commitlake.operators.filters import with_values
 from commitlake.operators.quantiles import percentile_position
 from commitlake.silver.cleaning import PLACEHOLDERS
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.authors import has_address
 from commitlake.functions.time import day_bit, month_start, week_start
-from commitlake.gold.activity import with_values
 from commitlake.gold.consistency import AUTHOR_AS_CONTRIBUTOR, consistency_level
+from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
 ABSENT = "absent"
@@ -57,7 +57,9 @@ def streaks(activity: DataFrame) -> DataFrame:
         .distinct()
         .withColumns(numbered)
         .groupBy(*author, "streak")
-        .agg(F.min("date").alias("start"), F.count("*").alias("days"), F.max("pause").alias("pause"))
+        .agg(
+            F.min("date").alias("start"), F.count("*").alias("days"), F.max("pause").alias("pause")
+        )
         .groupBy(*author)
         .agg(
             F.sum("days").alias("active_days"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.authors import has_address
 from commitlake.functions.time import utc_date, week_start
-from commitlake.gold.activity import with_values
 from commitlake.gold.branches import branch_days
 from commitlake.gold.health import COMMIT_WEIGHT, CONTRIBUTOR_WEIGHT, TOP_REPOS, busiest_per_date
+from commitlake.operators.filters import with_values
 from commitlake.schemas import BINARY, DATE, LONG, record
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import Layout

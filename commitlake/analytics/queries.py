@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.analytics import automation, contributors, estimates, rankings, repositories
-from commitlake.gold.activity import GOLD_GRAIN, human_activity, summarize
+from commitlake.gold.activity import human_activity, shared_activity
 from commitlake.gold.branches import branch_activity
 from commitlake.gold.consistency import contributor_consistency
 from commitlake.gold.health import repo_health
 from commitlake.sources import datasets
-from commitlake.sources.scratch import materialize, scratch_path
+from commitlake.sources.scratch import scratch_path
 from commitlake.sources.tables import FolderTable
 
 
@@ -24,7 +24,7 @@ def health_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly line per repository that combines the three gold tables."""
-    activity = materialize(summarize(_activity(spark, data_dir), *GOLD_GRAIN), "activity")
+    activity = shared_activity(datasets.commits(spark, data_dir))
     return rankings.scorecard(
         repo_health(activity), branch_activity(activity), contributor_consistency(activity)
     )

@@ -5,8 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitlake.gold.activity import summarize, with_values
+from commitlake.gold.activity import summarize
 from commitlake.gold.health import TOP_REPOS, rank_health
+from commitlake.operators.filters import with_values
 from commitlake.schemas import BY_MONTH
 from commitlake.sources.scratch import materialize
 
@@ -17,7 +18,8 @@ def rolling_health(activity: DataFrame, days: int = 7, top_n: int = TOP_REPOS) -
     An author's day stands in for them in the windows up to their next active day. Each author
     thus counts once per window, and the distinct count becomes a sum that tasks can pre-aggregate.
     """
-    daily = summarize(with_values(activity, "repo_name", "date"), "repo_name", "author_name", "date")
+    dated = with_values(activity, "repo_name", "date")
+    daily = summarize(dated, "repo_name", "author_name", "date")
     next_date = F.lead("date").over(Window.partitionBy("repo_name", "author_name").orderBy("date"))
     offset = F.col("offset")
     windows = materialize(

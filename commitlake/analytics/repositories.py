@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.events import on_branch
 from commitlake.functions.time import day_bit, month_start
-from commitlake.gold.activity import repo_days, summarize, with_values
+from commitlake.gold.activity import repo_days, summarize
+from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
 

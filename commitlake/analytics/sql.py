@@ -118,7 +118,8 @@ WITH used AS (
 SELECT repo_name, month_start, sum(commits)::BIGINT AS commit_count, count(*) AS branch_count,
     first(ref ORDER BY commits DESC, ref) AS top_branch, max(share) AS top_share,
     1 / sum(share * share) AS effective_branches,
-    (SELECT count(*) FROM roaming r WHERE r.repo_name = s.repo_name AND r.month_start = s.month_start)
+    (SELECT count(*) FROM roaming r
+        WHERE r.repo_name = s.repo_name AND r.month_start = s.month_start)
         AS multi_branch_contributors
 FROM shares s GROUP BY repo_name, month_start
 """

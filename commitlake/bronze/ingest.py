@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.time import HOUR, date_parts, time_slot, utc_date
 from commitlake.sources.dumps import BronzeStore, distinct_hours
+from commitlake.sources.publishers import Source
 
 
 @dataclass(frozen=True)
@@ -27,24 +28,21 @@ class LookBack:
 DEFAULT_LOOK_BACK = LookBack()
 
 
-@dataclass(frozen=True)
-class Source:
-    """What the source offers: a `listing` of when each hour was published, and their `lines`."""
-
-    listing: DataFrame
-    lines: DataFrame
+def hours_in_reach(runs: DataFrame, look_back: LookBack = DEFAULT_LOOK_BACK) -> DataFrame:
+    """One row per run and `dump_hour` that it may pick."""
+    current = time_slot("started_at", HOUR)
+    hours = F.explode(F.sequence(current - look_back.farthest, current - look_back.nearest))
+    start = F.timestamp_seconds(F.col("hour") * HOUR)
+    return runs.withColumn("hour", hours).withColumn("dump_hour", start).drop("hour")
 
 
 def pick_hours(
     runs: DataFrame, listing: DataFrame, look_back: LookBack = DEFAULT_LOOK_BACK
 ) -> DataFrame:
     """Per run, the latest `dump_hour` within reach that was published when it started, or null."""
-    hours_back = F.explode(F.sequence(F.lit(look_back.nearest), F.lit(look_back.farthest)))
-    candidate = F.timestamp_seconds((time_slot("started_at", HOUR) - F.col("back")) * HOUR)
     available = F.when(F.col("published_at") <= F.col("started_at"), F.col("dump_hour"))
     return (
-        runs.withColumn("back", hours_back)
-        .withColumn("dump_hour", candidate)
+        hours_in_reach(runs, look_back)
         .join(listing, "dump_hour", "left")
         .groupBy("run_id")
         .agg(F.max(available).alias("dump_hour"))
@@ -61,7 +59,7 @@ def ingest(
     store = BronzeStore(runs.sparkSession, bronze_root)
     picks = pick_hours(runs, source.listing, look_back)
     hours = distinct_hours(picks)
-    store.land(source.lines, hours)
+    store.land(source.fetch(hours), hours)
     landed = F.col("dump_hour").isNotNull()
     return picks.join(_sizes(store.read_hours(hours)), "dump_hour", "left").select(
         "run_id",
@@ -79,12 +77,12 @@ def backfill(source: Source, bronze_root: str) -> DataFrame:
     Hours that are already `present` are not touched.
     """
     store = BronzeStore(source.listing.sparkSession, bronze_root)
-    present = store.hours()
-    published = F.col("published_at").isNotNull()
-    store.land(source.lines, distinct_hours(source.listing.where(published)) - present)
-    listed = distinct_hours(source.listing)
+    listed, published = distinct_hours(source.listing), F.col("published_at").isNotNull()
+    present = store.complete(listed)
+    missed = distinct_hours(source.listing.where(published)) - present
+    store.land(source.fetch(missed), missed)
     status = (
-        F.when(F.col("dump_hour").isin(sorted(listed & present)), "present")
+        F.when(F.col("dump_hour").isin(sorted(present)), "present")
         .when(published, "backfilled")
         .otherwise("unpublished")
     )

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from commitlake.bronze import archive, drift, ingest, quarantine, timeliness
 from commitlake.sources import datasets
 from commitlake.sources.dumps import BronzeStore, distinct_hours, parse_events
+from commitlake.sources.publishers import TableSource
 from commitlake.sources.scratch import scratch_path
 from commitlake.sources.tables import FolderTable
 
 FRESHNESS_CHECKED_AT = dt.datetime(2025, 1, 30, 0, 30, tzinfo=dt.UTC)
 
 
-def open_source(spark: SparkSession, data_dir: str) -> ingest.Source:
+def open_source(spark: SparkSession, data_dir: str) -> TableSource:
     """The source whose listing and lines are tables in `data_dir`."""
-    return ingest.Source(datasets.listing(spark, data_dir), datasets.lines(spark, data_dir))
+    return TableSource(datasets.listing(spark, data_dir), datasets.lines(spark, data_dir))
 
 
 def empty_bronze(spark: SparkSession) -> BronzeStore:

@@ -32,7 +32,9 @@ _PARSED_LINES = rf"""(
             commits := CASE WHEN json_type(doc, '$.payload.commits') = 'ARRAY' THEN [
                 struct_pack(
                     sha := c->>'$.sha',
-                    author := struct_pack(name := c->>'$.author.name', email := c->>'$.author.email'),
+                    author := struct_pack(
+                        name := c->>'$.author.name', email := c->>'$.author.email'
+                    ),
                     message := c->>'$.message',
                     url := c->>'$.url'
                 ) FOR c IN json_extract(doc, '$.payload.commits[*]')
@@ -128,7 +130,8 @@ WITH top_level AS (
 SELECT
     path,
     CASE WHEN type = 'VARCHAR' THEN 'string'
-        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS json_type,
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(type) END AS json_type,
     count(*) AS line_count,
     min(dump_hour) AS first_hour,
     max(dump_hour) AS last_hour,

@@ -2,7 +2,7 @@
 
 import argparse
 import datetime as dt
-import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.bronze import ingest, quarantine
+from commitlake.catalogue import ready_made_queries
 from commitlake.functions.time import days_from_to
-from commitlake.gold import publishing
+from commitlake.gold import publishing, reconciliation
 from commitlake.plans import lake, stages
 from commitlake.session import build_session
-from commitlake.silver import audit, repair
-from commitlake.silver.loading import open_silver
-from commitlake.sources.dumps import BronzeStore
-from commitlake.sources.tables import open_table
+from commitlake.silver import audit, compaction, repair
+from commitlake.silver.loading import SILVER, open_silver
+from commitlake.sources.dumps import distinct_hours
+from commitlake.sources.publishers import Source, TableSource, WebSource
+from commitlake.sources.scratch import materialize
+from commitlake.sources.tables import FolderTable, open_table
 from commitlake.streaming import consistency, daily, first_push, sessions, silence, silver_load
 
 Arguments = argparse.Namespace
@@ -38,8 +41,10 @@ STREAM_JOBS = {
 
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
-    "--listing": {"required": True, "help": "Parquet table of dump_hour and published_at"},
-    "--lines": {"required": True, "help": "Parquet table of line_id, dump_hour and line"},
+    "--url": {"help": "address of the hourly dumps, with {hour:%%Y-%%m-%%d-%%H} or the like in it"},
+    "--listing": {"help": "instead of --url: Parquet table of dump_hour and published_at"},
+    "--lines": {"help": "instead of --url: Parquet table of dump_hour and line"},
+    "--dumps": {"required": True, "help": "Parquet table of line_id, dump_hour and line"},
     "--runs": {"help": "Parquet table of run_id and started_at (default: one run, now)"},
     "--look-back": {"type": int, "default": ingest.DEFAULT_LOOK_BACK.farthest, "metavar": "HOURS"},
     "--events": {"required": True, "help": "Parquet table of parsed events"},
@@ -61,10 +66,11 @@ _ARGUMENTS = {
     "--state": {"required": True, "help": "shared folder for the stream's checkpoint and records"},
     "--interval": {"help": "keep running, such as '5 minutes' (default: stop once caught up)"},
     "gold_table": {"choices": GOLD_BY_NAME},
-    "name": {"help": "package and query, such as analytics.bus_factor"},
+    "name": {"help": "one of the names that the queries command lists"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new Parquet folder for the result (default: show the first rows)"},
 }
+_SOURCE = ("--url", "--listing", "--lines", "--runs", "--look-back")
 
 _commands: list[tuple[str, tuple[str, ...], Callable[[SparkSession, Arguments], int | None]]] = []
 
@@ -77,7 +83,7 @@ def _command(name: str, *arguments: str):
     return register
 
 
-@_command("ingest", "--listing", "--lines", "--bronze", "--runs", "--look-back")
+@_command("ingest", *_SOURCE, "--bronze")
 def _ingest(spark: SparkSession, args: Arguments) -> int:
     """Land the freshest published dump. Fails if no run finds one."""
     look_back = ingest.LookBack(args.look_back)
@@ -86,17 +92,17 @@ def _ingest(spark: SparkSession, args: Arguments) -> int:
     return int(report.where(F.col("status") == "landed").isEmpty())
 
 
-@_command("backfill", "--listing", "--lines", "--bronze")
+@_command("backfill", *_SOURCE, "--bronze")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Land every published hour that bronze lacks."""
+    """Land every published hour that bronze lacks; with --url, those within the look-back."""
     ingest.backfill(_source(spark, args), args.bronze).groupBy("status").count().show()
 
 
-@_command("quarantine", "--lines", "--table")
+@_command("quarantine", "--dumps", "--table")
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Store faulty and sound lines apart."""
     screened = open_table(spark, args.table, quarantine.SCREENED_LINES)
-    quarantine.screen(spark.read.parquet(args.lines), screened)
+    quarantine.screen(spark.read.parquet(args.dumps), screened)
 
 
 @_command("silver", "--bronze", "--silver", "--day", "--only-missing")
@@ -108,9 +114,8 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
 @_command("validate", "--silver")
 def _validate(spark: SparkSession, args: Arguments) -> int:
     """Show silver partitions that break a rule. Fails if there are any."""
-    failed = audit.validate(stages.require_silver(spark, args.silver)).where(~F.col("passed"))
-    failed.cache().show()
-    return int(not failed.isEmpty())
+    report = audit.validate(stages.require_silver(spark, args.silver))
+    return _show_faults(report.where(~F.col("passed")))
 
 
 @_command("repair", "--silver")
@@ -119,6 +124,13 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     repair.repair(open_silver(spark, args.silver))
 
 
+@_command("compact", "--silver")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a silver folder."""
+    rewritten = compaction.compact(FolderTable(spark, args.silver, SILVER))
+    print(f"compacted {len(rewritten)} partitions")
+
+
 @_command("gold", "--silver", "--gold", "--only", "--top-n")
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Publish the gold tables from the whole silver table."""
@@ -133,6 +145,14 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     publishing.refresh(commits, args.gold, touched, _gold_tables(args))
 
 
+@_command("reconcile", "--silver", "--gold", "--only", "--top-n")
+def _reconcile(spark: SparkSession, args: Arguments) -> int:
+    """Show gold partitions that no longer agree with silver. Fails if there are any."""
+    commits = stages.require_silver(spark, args.silver)
+    report = reconciliation.reconcile(commits, args.gold, _gold_tables(args))
+    return _show_faults(report.where(F.col("status") != "current"))
+
+
 @_command("show", "gold_table", "--gold")
 def _show(spark: SparkSession, args: Arguments) -> None:
     """Show the first rows of a gold table."""
@@ -147,7 +167,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     lake.append_and_publish(events, lake.Lake.under(args.lake), args.load_id, retry)
 
 
-@_command("cycle", "--listing", "--lines", "--lake", "--runs", "--look-back", "--retry-pause")
+@_command("cycle", *_SOURCE, "--lake", "--retry-pause")
 def _cycle(spark: SparkSession, args: Arguments) -> None:
     """Ingest, load silver and update gold. Meant to run every hour."""
     lake.run_cycle(
@@ -166,19 +186,39 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(job.feed(spark, args.input), args.interval).awaitTermination()
 
 
+@_command("queries")
+def _queries(spark: SparkSession, args: Arguments) -> None:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+
+
 @_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query."""
-    package, _, name = args.name.partition(".")
-    rows = getattr(importlib.import_module(f"commitlake.{package}.queries"), name)(spark, args.data)
+    queries = ready_made_queries()
+    if args.name not in queries:
+        raise SystemExit(f"there is no query {args.name}")
+    rows = queries[args.name](spark, args.data)
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show()
 
 
-def _source(spark: SparkSession, args: Arguments) -> ingest.Source:
-    return ingest.Source(spark.read.parquet(args.listing), spark.read.parquet(args.lines))
+def _show_faults(faults: DataFrame) -> int:
+    faults = materialize(faults, "faults")
+    faults.show()
+    return int(not faults.isEmpty())
+
+
+def _source(spark: SparkSession, args: Arguments) -> Source:
+    if args.url:
+        in_reach = ingest.hours_in_reach(_runs(spark, args), ingest.LookBack(args.look_back))
+        return WebSource(spark, args.url, distinct_hours(in_reach))
+    if not (args.listing and args.lines):
+        raise SystemExit("give either --url, or --listing and --lines")
+    return TableSource(spark.read.parquet(args.listing), spark.read.parquet(args.lines))
 
 
 def _runs(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -18,6 +18,11 @@ def is_blank(line: Column | str) -> Column:
     return ~F.regexp_like(line, F.lit(r"\S"))
 
 
+def may_hold_word(line: Column | str, word: str) -> Column:
+    """False only if no string in the line can equal an ASCII word, spelled out or escaped."""
+    return F.contains(line, F.lit(word)) | F.contains(line, F.lit(r"\u00"))
+
+
 def parse_object(line: Column | str, schema: T.StructType | T.MapType) -> Column:
     """The line's object, or null unless the line is exactly one complete JSON object.
 

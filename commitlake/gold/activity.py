@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.authors import is_human
 from commitlake.functions.time import utc_date
+from commitlake.operators.filters import with_values
+from commitlake.sources.scratch import materialize
 
 GOLD_GRAIN = ("date", "year", "month", "repo_name", "ref", "author_name", "author_email")
 
@@ -23,18 +25,16 @@ def human_activity(commits: DataFrame, *required: str, human: Column | None = No
     return rows.withColumns({"date": utc_date(), "commits": F.lit(1)})
 
 
-def with_values(rows: DataFrame, *required: str) -> DataFrame:
-    """The rows without a null in the given columns, as filters that reach the file scan."""
-    for name in required:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
-
-
 def summarize(activity: DataFrame, *grain: str) -> DataFrame:
     """Activity reduced to one row per combination of the given columns."""
     return activity.groupBy(*grain).agg(F.sum("commits").alias("commits"))
 
 
+def shared_activity(commits: DataFrame) -> DataFrame:
+    """Human activity, reduced to what the gold tables need and stored, to scan silver only once."""
+    return materialize(summarize(human_activity(commits), *GOLD_GRAIN), "activity")
+
+
 def repo_days(activity: DataFrame) -> DataFrame:
     """Commits and distinct author names per repository and date."""
     return (

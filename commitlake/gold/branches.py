@@ -1,11 +1,12 @@
 """Branch activity: daily commits on every branch of the repositories with the busiest branches."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.time import date_parts
-from commitlake.gold.activity import with_values
+from commitlake.operators.filters import with_values
 from commitlake.operators.ranking import top_per_group
+from commitlake.operators.sequence import Ordering, with_tile
 from commitlake.schemas import BY_DAY, DATE, INT, LONG, STRING, record
 from commitlake.sources.tables import Layout
 
@@ -52,17 +53,12 @@ def branch_activity(
     The established table is `weighted`: a branch's count is multiplied by the number of places
     that its repository holds in the top. Without it, each commit counts once.
     """
-    counts = branch_days(activity)
-    busiest = top_per_group(
-        counts, ["date"], [F.desc("commit_count"), "repo_name", "branch"], top_n
-    )
-    places = busiest.groupBy("date", "repo_name").agg(F.count("*").alias("places"))
-    listed = (
-        counts.join(places, ["date", "repo_name"])
-        .withColumn("commit_count", F.col("commit_count") * (F.col("places") if weighted else 1))
-        .where(F.col("commit_count") >= min_commits)
-    )
-    quietest_first = Window.partitionBy("date").orderBy("commit_count", "repo_name", "branch")
+    counts = _with_places(branch_days(activity), top_n)
+    if weighted:
+        counts = counts.withColumn("commit_count", F.col("commit_count") * F.col("places"))
+    listed = counts.drop("places").where(F.col("commit_count") >= min_commits)
+
+    quietest_first = Ordering(["date"], ["commit_count", "repo_name", "branch"])
     percentile = F.col("percentile")
     flag = (
         F.when(percentile < MODERATE_FROM, "inactive")
@@ -70,7 +66,21 @@ def branch_activity(
         .otherwise("active")
     )
     return (
-        listed.withColumn("percentile", F.ntile(100).over(quietest_first))
+        with_tile(listed, quietest_first, 100, "percentile")
         .withColumns({"activity_flag": flag, **date_parts()})
         .select(*BRANCH_ACTIVITY.schema.names)
     )
+
+
+def _with_places(counts: DataFrame, top_n: int) -> DataFrame:
+    """The branches of the named repositories that hold `places` in their date's top."""
+    order = [F.desc("commit_count"), "repo_name", "branch"]
+    places = (
+        with_values(top_per_group(counts, ["date"], order, top_n), "repo_name")
+        .groupBy(F.col("date").alias("top_date"), F.col("repo_name").alias("top_repo"))
+        .agg(F.count("*").alias("places"))
+    )
+    # A plain `==` would add a null filter to one of the two uses of `counts`. Spark could then no
+    # longer share their shuffle, and would scan silver twice.
+    same = [F.col("date") == F.col("top_date"), F.col("repo_name").eqNullSafe(F.col("top_repo"))]
+    return counts.join(places, same).drop("top_date", "top_repo")

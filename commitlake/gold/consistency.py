@@ -1,11 +1,11 @@
-"""Contributor consistency: on how many days of a month people commit to the busiest repositories."""
+"""Contributor consistency: on how many days of a month people commit to busy repositories."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.gold.activity import with_values
+from commitlake.operators.filters import with_values
 from commitlake.operators.ranking import top_per_group
 from commitlake.schemas import BY_MONTH, INT, LONG, STRING, record
 from commitlake.sources.scratch import materialize

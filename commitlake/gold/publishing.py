@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.time import days_from_to, on_days, utc_date
 from commitlake.gold import branches, consistency, health
-from commitlake.gold.activity import GOLD_GRAIN, human_activity, summarize
+from commitlake.gold.activity import human_activity, shared_activity
 from commitlake.schemas import BY_DAY, BY_MONTH
 from commitlake.session import run_together
 from commitlake.sources.scratch import materialize, scratch_scope
@@ -92,14 +92,18 @@ class Touched:
         """Some days and their months."""
         return cls(frozenset(days), frozenset((day.year, day.month) for day in days))
 
-    def silver_rows(self, table: GoldTable) -> Column:
+    def silver_rows(self, table: GoldTable, trust_partitions: bool = False) -> Column:
         """Which silver rows are needed to recompute what was touched in a table.
 
         The monthly table pools the years when it ranks, so it needs the same month of all years.
         """
-        if table.layout.partition_by == BY_DAY:
+        if table.layout.partition_by == BY_MONTH:
+            return F.col("month").isin(sorted({month for _, month in self.months}))
+        if not trust_partitions:
             return on_days("created_at", self.days)
-        return F.col("month").isin(sorted({month for _, month in self.months}))
+        near = {day + dt.timedelta(days=shift) for day in self.days for shift in (-1, 0, 1)}
+        partitions = {(day.year, day.month, day.day) for day in near}
+        return on_days("created_at", self.days) & in_partitions(BY_DAY, partitions)
 
 
 def publish(commits: DataFrame, gold_root: str, tables: Sequence[GoldTable] = GOLD_TABLES) -> None:
@@ -110,24 +114,29 @@ def publish(commits: DataFrame, gold_root: str, tables: Sequence[GoldTable] = GO
     """
     spark = commits.sparkSession
     with scratch_scope(spark):
-        activity = human_activity(commits)
-        if len(tables) > 1:
-            activity = materialize(summarize(activity, *GOLD_GRAIN), "activity")
+        activity = shared_activity(commits) if len(tables) > 1 else human_activity(commits)
         run_together(spark, (partial(_write, table, activity, gold_root) for table in tables))
 
 
 def refresh(
-    commits: DataFrame, gold_root: str, touched: Touched, tables: Sequence[GoldTable] = GOLD_TABLES
+    commits: DataFrame,
+    gold_root: str,
+    touched: Touched,
+    tables: Sequence[GoldTable] = GOLD_TABLES,
+    trust_partitions: bool = False,
 ) -> None:
     """Bring gold tables to what `publish` would make of them, reading only what was touched.
 
-    A table that does not exist yet is built in full.
+    A table that does not exist yet is built in full. A day's rows are found by their time, in any
+    partition. `trust_partitions` says that each lies within a day of its UTC date, as after a load
+    in any time zone, so that the files of other days need not even be opened.
     """
     spark = commits.sparkSession
 
     def refresh_one(table: GoldTable) -> None:
-        is_stored = table.open(spark, gold_root).exists()
-        needed = commits.where(touched.silver_rows(table)) if is_stored else commits
+        needed = commits
+        if table.open(spark, gold_root).exists():
+            needed = commits.where(touched.silver_rows(table, trust_partitions))
         _write(table, human_activity(needed), gold_root)
 
     with scratch_scope(spark):
@@ -170,7 +179,8 @@ def stored_summary(spark: SparkSession, gold_root: str) -> DataFrame:
     """Rows, repositories and totals per stored gold table, partition and label."""
 
     def entries(table: GoldTable) -> DataFrame:
-        return table.open(spark, gold_root).read().select(
+        stored = table.open(spark, gold_root).read_or_empty()
+        return stored.select(
             F.lit(table.name).alias("gold_table"),
             *table.layout.partition_by,
             F.col(table.label).alias("label"),

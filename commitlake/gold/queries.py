@@ -5,15 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.gold import branches, consistency, health, publishing
-from commitlake.gold.activity import human_activity
+from commitlake.gold import branches, consistency, health, publishing, reconciliation
+from commitlake.gold.activity import human_activity, repo_days
 from commitlake.gold.publishing import BRANCHES, CONSISTENCY, HEALTH, GoldTable, Touched
 from commitlake.schemas import BY_DAY, BY_MONTH
 from commitlake.silver.cleaning import clean_events
-from commitlake.silver.loading import insert_missing
+from commitlake.silver.loading import insert_missing, missing_rows
 from commitlake.silver.queries import stored_silver
 from commitlake.sources import datasets
-from commitlake.sources.scratch import scratch_path
+from commitlake.sources.scratch import materialize, scratch_path
 
 BACKFILL_FROM = dt.date(2024, 11, 10)
 BACKFILL_TO = dt.date(2024, 11, 30)
@@ -27,6 +27,16 @@ def human_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repo_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human commits and contributors per repository and day, before any ranking or cut."""
+    return repo_days(human_activity(datasets.commits(spark, data_dir)))
+
+
+def branch_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human commits per branch and day, before any ranking, weighting or cut."""
+    return branches.branch_days(human_activity(datasets.commits(spark, data_dir)))
+
+
 def repo_health(spark: SparkSession, data_dir: str, top_n: int = health.TOP_REPOS) -> DataFrame:
     """Publish each day's busiest shared repositories, scored and flagged."""
     return _published(spark, data_dir, HEALTH, top_n=top_n)
@@ -86,6 +96,14 @@ def branch_activity_backfill(
     return stored.withColumn("replaced", publishing.in_partitions(BY_DAY, replaced))
 
 
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published gold partitions are out of date once the waiting events are in silver."""
+    history, gold_root = datasets.commits(spark, data_dir), scratch_path(spark, "gold")
+    publishing.publish(history, gold_root)
+    batch = materialize(clean_events(datasets.events(spark, data_dir)), "batch")
+    return reconciliation.reconcile(history.union(missing_rows(batch, history)), gold_root)
+
+
 def _published(spark: SparkSession, data_dir: str, table: GoldTable, **options: int) -> DataFrame:
     gold_root = _publish_history(spark, data_dir, table.with_options(**options))
     return table.open(spark, gold_root).read()

@@ -1,5 +1,7 @@
 """The gold queries in DuckDB SQL, for the tests to compare with."""
 
+from collections.abc import Callable
+
 from commitlake.functions.sql import HUMAN_ROWS, human_rows
 from commitlake.silver.sql import SILVER_INCREMENTAL_MERGE
 
@@ -112,10 +114,37 @@ def overwritten(old: str, new: str, partition: str, flag: str) -> str:
     """
 
 
+def _reconciled(build: Callable[[str], str], day: str = "day") -> str:
+    """Per partition, a table's rows before a load, after it, and in both."""
+    return f"""(
+    WITH stored AS ({build("silver_commits")}), expected AS ({build("loaded")})
+    SELECT '{build.__name__}' AS gold_table, year, month, {day} AS day,
+        count(*) FILTER (side = 'stored') AS stored_rows,
+        count(*) FILTER (side = 'expected') AS expected_rows,
+        count(*) FILTER (side = 'both') AS matching_rows
+    FROM (
+        SELECT *, 'stored' AS side FROM stored
+        UNION ALL SELECT *, 'expected' FROM expected
+        UNION ALL SELECT *, 'both' FROM (FROM stored INTERSECT ALL FROM expected)
+    )
+    GROUP BY ALL
+    )"""
+
+
 HUMAN_FILTER = f"""
 SELECT event_id, commit_sha, repo_name, ref, author_name, author_email, date FROM {HUMAN_ROWS}
 """
 
+REPO_DAY_COUNTS = f"""
+SELECT date, repo_name, count(*) AS commit_count, count(DISTINCT author_name) AS contributor_count
+FROM {HUMAN_ROWS} WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+BRANCH_DAY_COUNTS = f"""
+SELECT date, repo_name, ref AS branch, count(*) AS commit_count
+FROM {HUMAN_ROWS} WHERE date IS NOT NULL GROUP BY ALL
+"""
+
 REPO_HEALTH = repo_health("silver_commits")
 
 BRANCH_ACTIVITY = branch_activity("silver_commits")
@@ -157,3 +186,16 @@ _BACKFILLED_ROWS = """(
 BRANCH_ACTIVITY_BACKFILL = overwritten(
     BRANCH_ACTIVITY, branch_activity(_BACKFILLED_ROWS), "date", "replaced"
 )
+
+GOLD_RECONCILIATION = f"""
+{_AFTER_LOAD}
+SELECT *,
+    CASE WHEN stored_rows = 0 THEN 'missing' WHEN expected_rows = 0 THEN 'orphaned'
+        WHEN stored_rows = matching_rows AND expected_rows = matching_rows THEN 'current'
+        ELSE 'stale' END AS status
+FROM (
+    {_reconciled(repo_health)}
+    UNION ALL {_reconciled(branch_activity)}
+    UNION ALL {_reconciled(contributor_consistency, "NULL::INT")}
+)
+"""

@@ -21,17 +21,18 @@ def influence(network: Network, iterations: int = 20, damping: float = 0.85) ->
     node_count = max(1, sum(network.links.agg(*map(F.count_distinct, OPPOSITE)).first()))
     side = ACCOUNT if iterations % 2 else REPO
     ranks = network.degrees(side).withColumn("influence", F.lit(1 / node_count))
-    for done in range(iterations):
-        if done and done % STEPS_PER_QUERY == 0:
-            ranks = materialize(ranks, "ranks")
-        shares = ranks.select(side, (F.col("influence") / F.col("degree")).alias("share"))
-        received = (1 - damping) / node_count + damping * F.sum("share")
-        ranks = (
-            network.send(shares, side)
-            .groupBy(OPPOSITE[side])
-            .agg(F.count("*").alias("degree"), received.alias("influence"))
-        )
-        side = OPPOSITE[side]
+    received = (1 - damping) / node_count + damping * F.sum("share")
+    with network.pinned() as pinned:
+        for step in range(1, iterations + 1):
+            shares = ranks.select(side, (F.col("influence") / F.col("degree")).alias("share"))
+            ranks = (
+                pinned.send(shares, side)
+                .groupBy(OPPOSITE[side])
+                .agg(F.count("*").alias("degree"), received.alias("influence"))
+            )
+            side = OPPOSITE[side]
+            if step % STEPS_PER_QUERY == 0 or step == iterations:
+                ranks = materialize(ranks, "ranks")
     return ranks.withColumnRenamed("degree", "account_count")
 
 
@@ -64,11 +65,12 @@ def core_numbers(network: Network) -> DataFrame:
     """
     repos = network.degrees(REPO).select(REPO, F.col("degree").alias("core"))
     previous_total, total = None, network.link_count
-    while total != previous_total:
-        for _ in range(STEPS_PER_QUERY // 2):
-            repos = _h_index(network, _h_index(network, repos, REPO), ACCOUNT)
-        repos = materialize(repos, "cores")
-        previous_total, total = total, repos.agg(F.zeroifnull(F.sum("core"))).first()[0]
+    with network.pinned() as pinned:
+        while total != previous_total:
+            for _ in range(STEPS_PER_QUERY // 2):
+                repos = _h_index(pinned, _h_index(pinned, repos, REPO), ACCOUNT)
+            repos = materialize(repos, "cores")
+            previous_total, total = total, repos.agg(F.zeroifnull(F.sum("core"))).first()[0]
 
     def nodes(side: str, cores: DataFrame) -> DataFrame:
         joined = network.degrees(side).join(cores, side, "left")

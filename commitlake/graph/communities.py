@@ -28,7 +28,9 @@ def community_of(network: Network, side: str, levels: list[DataFrame]) -> DataFr
     return merged.select(side, "degree", F.coalesce("group", "community").alias("community"))
 
 
-def merge_levels(network: Network, min_gain: float = 0.01, max_levels: int = 100) -> list[DataFrame]:
+def merge_levels(
+    network: Network, min_gain: float = 0.01, max_levels: int = 100
+) -> list[DataFrame]:
     """Per level, the communities (`node`) that merge and the `group` that they form.
 
     Every node starts alone. On each level, communities merge with the neighbour that raises

@@ -1,12 +1,14 @@
 """The network of accounts and the repositories that they push to."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.authors import pushed_by_app
-from commitlake.gold.activity import with_values
+from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
 # The two sides of the network, each named by the column that identifies its nodes.
@@ -43,19 +45,22 @@ class Network:
 
     links: DataFrame
     link_count: int
+    is_large: bool
     hubs: dict[str, DataFrame]
+    _pinned: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, links: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> "Network":
         """Store distinct links for the many passes that graph algorithms make over them."""
         links = materialize(links, "links")
         link_count, hubs = links.count(), {}
-        for side in OPPOSITE if link_count > links_per_shard else ():
+        is_large = link_count > links_per_shard
+        for side in OPPOSITE if is_large else ():
             shards = F.ceil(F.count("*") / links_per_shard).alias("shards")
             found = materialize(links.groupBy(side).agg(shards).where(F.col("shards") > 1), "hubs")
             if not found.isEmpty():
                 hubs[side] = found
-        return cls(links, link_count, hubs)
+        return cls(links, link_count, is_large, hubs)
 
     def degrees(self, side: str) -> DataFrame:
         """The `degree` of each node of one side."""
@@ -66,13 +71,39 @@ class Network:
 
         A hub's values are copied to each of its shards, so no task joins all of its links.
         """
+        if side in self.hubs:
+            every_shard = F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)
+            values = values.join(self.hubs[side], side, "left").select(
+                *values.columns, F.explode(every_shard).alias("shard")
+            )
+        links = self._pinned[side] if self._pinned else self._sharded_links(side)
+        return links.join(values, self._join_key(side)).drop("shard")
+
+    @contextmanager
+    def pinned(self) -> Iterator["Network"]:
+        """For a block of many passes, cache a large network's links in the order of both joins.
+
+        `send` then shuffles only the values. A lost part of the cache is rebuilt from the stored
+        links.
+        """
+        cached = {}
+        try:
+            for side in OPPOSITE if self.is_large else ():
+                key = self._join_key(side)
+                arranged = self._sharded_links(side).repartition(*key).sortWithinPartitions(*key)
+                cached[side] = arranged.persist()
+                cached[side].count()
+            yield replace(self, _pinned=cached)
+        finally:
+            for links in cached.values():
+                links.unpersist()
+
+    def _join_key(self, side: str) -> list[str]:
+        return [side, "shard"] if side in self.hubs else [side]
+
+    def _sharded_links(self, side: str) -> DataFrame:
         if side not in self.hubs:
-            return self.links.join(values, side)
-        shards = F.coalesce("shards", F.lit(1))
-        links = self.links.join(self.hubs[side], side, "left").select(
-            *self.links.columns, F.pmod(F.xxhash64(OPPOSITE[side]), shards).alias("shard")
-        )
-        copies = values.join(self.hubs[side], side, "left").select(
-            *values.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-        )
-        return links.join(copies, [side, "shard"]).drop("shard")
+            return self.links
+        shard = F.pmod(F.xxhash64(OPPOSITE[side]), F.coalesce("shards", F.lit(1)))
+        with_hubs = self.links.join(self.hubs[side], side, "left")
+        return with_hubs.select(*self.links.columns, shard.alias("shard"))

@@ -56,7 +56,9 @@ labels(node, least) USING KEY (node) AS (
     SELECT DISTINCT node, node FROM holdings
     UNION ALL
     SELECT theirs.node, min(offers.least)
-    FROM (SELECT value, min(least) AS least FROM labels JOIN holdings USING (node) GROUP BY ALL) offers
+    FROM (
+        SELECT value, min(least) AS least FROM labels JOIN holdings USING (node) GROUP BY ALL
+    ) offers
     JOIN holdings theirs USING (value)
     JOIN recurring.labels known ON known.node = theirs.node AND offers.least < known.least
     GROUP BY ALL

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.events import TAG_PREFIX, after_prefix, on_branch, on_trunk
 from commitlake.functions.time import seconds_between
-from commitlake.gold.activity import with_values
+from commitlake.operators.filters import with_values
 from commitlake.operators.quantiles import exact_percentile
-from commitlake.operators.sequence import as_of_join, in_reverse_time_order
+from commitlake.operators.sequence import Ordering, as_of_join
 from commitlake.sources.scratch import materialize
 
 
@@ -57,7 +57,7 @@ def release_lead_time(commits: DataFrame) -> DataFrame:
         .groupBy("repo_name", "at")
         .agg(F.min(F.struct("tag", "at")).alias("release"))
     )
-    latest_first = in_reverse_time_order(["repo_name"], "at")
+    latest_first = Ordering(["repo_name"], [-F.unix_micros("at")])
     return as_of_join(landings, releases, latest_first, "release", inclusive=True).select(
         "repo_name",
         "commit_sha",

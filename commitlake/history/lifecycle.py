@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.events import CREATE, DELETE, PUSH, event_branch, is_push
 from commitlake.functions.time import parse_event_time
-from commitlake.operators.sequence import Last, Total, in_time_order, with_preceding
+from commitlake.operators.sequence import Last, Ordering, Total, with_preceding
 from commitlake.sources.scratch import materialize
 
 
 def branch_lifecycle(events: DataFrame, stale_before: dt.datetime) -> DataFrame:
-    """Each branch's creation, pushes and deletion, and whether it is `open`, `stale` or `deleted`."""
+    """Each branch's creation, pushes and deletion, and its state: `open`, `stale` or `deleted`."""
     rows = events.select(
         "id",
         "type",
@@ -50,12 +50,11 @@ def name_history(events: DataFrame) -> DataFrame:
         .groupBy("repo_id", "valid_from")
         .agg(F.min("repo_name").alias("repo_name"))
     )
-    by_time = in_time_order(["repo_id"], "valid_from")
-    changes = materialize(
+    by_time = Ordering(["repo_id"], ["valid_from"])
+    changes = (
         with_preceding(sightings, by_time, old_name=Last(F.col("repo_name")))
         .where(~F.col("repo_name").eqNullSafe(F.col("old_name")))
-        .drop("old_name"),
-        "renames",
+        .drop("old_name")
     )
     numbered = materialize(with_preceding(changes, by_time, earlier=Total(F.lit(1))), "names")
     endings = numbered.select(

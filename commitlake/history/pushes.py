@@ -4,21 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.events import UNKNOWN
-from commitlake.gold.activity import with_values
 from commitlake.operators.dedup import least_per_key
+from commitlake.operators.filters import with_values
 from commitlake.operators.forest import paths_to_roots
-from commitlake.operators.sequence import (
-    Last,
-    Ordering,
-    Total,
-    as_of_join,
-    in_time_order,
-    with_preceding,
-)
+from commitlake.operators.sequence import Last, Ordering, Total, as_of_join, with_preceding
 from commitlake.sources.scratch import materialize
 
 BRANCH = ["repo_name", "ref"]
-PUSHES_PER_SLICE = 1_000_000
 
 
 def push_sequence(commits: DataFrame) -> DataFrame:
@@ -29,7 +21,7 @@ def push_sequence(commits: DataFrame) -> DataFrame:
     pushes = least_per_key(described, ["event_id"])
     ordered = with_preceding(
         pushes,
-        in_time_order(BRANCH, "created_at", "event_id"),
+        Ordering(BRANCH, ["created_at", "event_id"]),
         position=Total(F.lit(1)),
         previous=Last(F.struct("event_id", "head_sha")),
     )
@@ -42,7 +34,8 @@ def chain_breaks(pushes: DataFrame) -> DataFrame:
     It is a `rewind` if the branch has been at that commit before, and otherwise a `gap`.
     """
     before, previous_head = F.col("before_sha"), F.col("previous.head_sha")
-    breaks = pushes.where((before != previous_head) & (before != UNKNOWN) & (previous_head != UNKNOWN))
+    both_known = (before != UNKNOWN) & (previous_head != UNKNOWN)
+    breaks = pushes.where(both_known & (before != previous_head))
     first_seen = (
         pushes.withColumn("before_sha", F.explode(F.array("before_sha", "head_sha")))
         .groupBy(*BRANCH, "before_sha")
@@ -84,17 +77,14 @@ def ancestry(pushes: DataFrame) -> DataFrame:
     )
 
 
-def _by_position(*key: str) -> Ordering:
-    return Ordering(key, ["position"], F.floor(F.col("position") / PUSHES_PER_SLICE))
-
-
 def _in_runs(pushes: DataFrame) -> DataFrame:
     """Give each push its `run`, named by the run's first push, and its `offset` in that run."""
     before = F.col("before_sha")
     starts_run = (before == UNKNOWN) | ~before.eqNullSafe(F.col("previous.head_sha"))
     own_start = F.when(starts_run, F.struct("event_id", "position"))
     start = F.coalesce(own_start, "earlier_start")
-    return with_preceding(pushes, _by_position(*BRANCH), earlier_start=Last(own_start)).select(
+    by_position = Ordering(BRANCH, ["position"])
+    return with_preceding(pushes, by_position, earlier_start=Last(own_start)).select(
         "event_id",
         *BRANCH,
         "position",
@@ -120,5 +110,5 @@ def _links_between_runs(located: DataFrame) -> DataFrame:
         F.struct("event_id", "run", "offset").alias("parent"),
     )
     wanted = heads.join(starts.select(*sha).distinct(), sha, "left_semi")
-    matched = as_of_join(starts, wanted, _by_position(*sha), "parent", inclusive=False)
+    matched = as_of_join(starts, wanted, Ordering(sha, ["position"]), "parent", inclusive=False)
     return with_values(matched, "parent").select("run", "parent")

@@ -116,7 +116,8 @@ WITH changes AS (
     FROM {TIMED_EVENTS}
     WHERE repo.id IS NOT NULL AND trim(repo.name, ' ') <> '' AND happened_at IS NOT NULL
     GROUP BY 1, 2
-    QUALIFY repo_name IS DISTINCT FROM lag(repo_name) OVER (PARTITION BY repo_id ORDER BY valid_from)
+    QUALIFY repo_name
+        IS DISTINCT FROM lag(repo_name) OVER (PARTITION BY repo_id ORDER BY valid_from)
 )
 SELECT repo_id, (row_number() OVER by_time)::INT AS version, repo_name, valid_from,
     lead(valid_from) OVER by_time AS valid_to

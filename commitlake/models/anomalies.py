@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.gold.activity import with_values
 from commitlake.models.linear import fit_linear
+from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
 # Each kind of anomaly is a count that is far above what another count normally explains.

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.time import DAY, HOUR, MINUTE, time_slot, utc_date
-from commitlake.gold.activity import with_values
 from commitlake.models.linear import fit_logistic
+from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
 

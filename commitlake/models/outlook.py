@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.authors import has_address
 from commitlake.functions.time import days_from_to, on_days
-from commitlake.gold.activity import summarize, with_values
+from commitlake.gold.activity import summarize
 from commitlake.models.linear import fit_linear, fit_logistic
+from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
 HISTORY_WEEKS = 5

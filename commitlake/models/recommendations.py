@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.authors import pushed_by_app
-from commitlake.gold.activity import with_values
 from commitlake.graph.communities import community_of, merge_levels
 from commitlake.graph.network import ACCOUNT, REPO, Network
+from commitlake.operators.filters import with_values
 from commitlake.operators.ranking import top_per_group
 from commitlake.operators.sequence import Ordering, Total, with_preceding
 from commitlake.sources.scratch import materialize
@@ -24,6 +24,8 @@ from commitlake.sources.scratch import materialize
 # After this many levels of merging, communities are about the size of a team and its projects.
 COMMUNITY_LEVELS = 3
 
+PLACES_PER_CHUNK = 10_000
+
 
 def known_links(commits: DataFrame, cut: dt.datetime) -> DataFrame:
     """The distinct (account, repository) pairs of pushes before the cut, apps aside."""
@@ -41,9 +43,9 @@ def recommend(network: Network, top_n: int = 10) -> DataFrame:
         .join(network.degrees(ACCOUNT), ACCOUNT),
         "interests",
     )
-    wanted = interests.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("links") + top_n)))
     scores = (
-        wanted.join(_favourites(members, interests, top_n), ["circle", "place"])
+        _places_to_try(interests, top_n, has_hubs=ACCOUNT in network.hubs)
+        .join(_favourites(members, interests, top_n), ["circle", "place"])
         .groupBy(ACCOUNT, REPO)
         .agg(F.max(F.col("links") / F.col("degree") * F.col("share")).alias("score"))
         .join(network.links, [ACCOUNT, REPO], "left_anti")
@@ -52,6 +54,17 @@ def recommend(network: Network, top_n: int = 10) -> DataFrame:
     return best.select(ACCOUNT, "rank", REPO, "score")
 
 
+def _places_to_try(interests: DataFrame, top_n: int, has_hubs: bool) -> DataFrame:
+    """One row per `place` of a circle that an account looks at. Many tasks share those of a hub."""
+    last, first = F.col("links") + top_n, F.col("first")
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_CHUNK)))
+    chunks = interests.withColumn("first", firsts)
+    if has_hubs:
+        chunks = chunks.repartition(interests.sparkSession.sparkContext.defaultParallelism)
+    places = F.sequence(first, F.least(first + PLACES_PER_CHUNK - 1, last))
+    return chunks.withColumn("place", F.explode(places))
+
+
 def _circle_members(network: Network) -> DataFrame:
     """One row per repository and `circle`, with the repository's number of `accounts`."""
     communities = community_of(network, REPO, merge_levels(network, max_levels=COMMUNITY_LEVELS))
@@ -66,9 +79,7 @@ def _circle_members(network: Network) -> DataFrame:
 
 def _favourites(members: DataFrame, interests: DataFrame, top_n: int) -> DataFrame:
     """Each circle's repositories with their `place` and `share`, as far as any account looks."""
-    # Most repositories tie on one account. A hash orders them and cuts the tie into slices.
-    fewer, tie = -F.col("accounts"), F.xxhash64(REPO)
-    popular_first = Ordering(["circle"], [fewer, tie, REPO], fewer * 256 + F.shiftright(tie, 56))
+    popular_first = Ordering(["circle"], [-F.col("accounts"), REPO])
     totals = members.groupBy("circle").agg(F.sum("accounts").alias("total"))
     depths = interests.groupBy("circle").agg((F.max("links") + top_n).alias("depth"))
     favourites = (

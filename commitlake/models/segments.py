@@ -4,8 +4,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.gold.activity import summarize, with_values
+from commitlake.gold.activity import summarize
 from commitlake.models.linear import feature_vector
+from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
 MEASURES = ("commit_count", "contributor_count", "branch_count", "active_days")
@@ -49,7 +50,8 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
         return [[0.0] * len(_AXES)]
     training = points.select(feature_vector(_AXES), "count")
     for seed in _SEEDS:
-        model = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, seed=seed).fit(training)
+        learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, seed=seed)
+        model = learner.fit(training)
         if 0 not in model.summary.clusterSizes[: len(model.clusterCenters())]:
             break
     return sorted(centre.tolist() for centre in model.clusterCenters())

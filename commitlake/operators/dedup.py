@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from commitlake.operators.ranking import top_per_group
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One whole row per key: the least, comparing the other columns in order, nulls first.
 
     Unlike `dropDuplicates`, the choice does not depend on partitioning or retries. Each task
-    reduces its own copies before the shuffle, so a key with very many copies is no bottleneck.
+    keeps only its own least copy before the shuffle, so very many copies are no bottleneck.
     """
     others = [name for name in rows.columns if name not in key]
-    least = rows.groupBy(*key).agg(F.min(F.struct(*others)).alias("least"))
-    return least.select(*(name if name in key else f"least.{name}" for name in rows.columns))
+    return top_per_group(rows, key, others, 1, rank="_copy").drop("_copy")

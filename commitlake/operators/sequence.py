@@ -1,42 +1,40 @@
-"""Looking back along an order within a key, without sorting a whole key in one task.
+"""Windows along an order within a key, without sorting a very large key in one task.
 
-A window partitioned by branch or repository hands all rows of the busiest one to a single task.
-Here a key's rows are cut into slices along the order. Windows run within a slice, and one summary
-row per slice carries what came before into the next.
+A window partitioned by branch, repository or date hands all rows of the busiest one to a single
+task. These operators count the keys first, and ordinary keys get a plain window. The rows of hot
+keys are cut into ranges of equal size along the order. Windows run within a range, and one summary
+row per range carries what came before into the next.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from commitlake.functions.time import MINUTE, time_slot
+from commitlake.sources.scratch import materialize
 
-# A task sees five minutes of one key's rows, or about 100,000 of its summaries per year.
-SLICE_SECONDS = 5 * MINUTE
+# A key with more rows than this is hot. Both numbers change the cost, never the result.
+ROWS_PER_RANGE = 200_000
+MAX_RANGES = 20_000
+
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by `key` and sorted by `order`, ascending.
 
-    Neither may be null, and together they identify a row. `slice` never falls along the order.
+    Neither may be null, and together they identify a row.
     """
 
     key: Sequence[str]
     order: Sequence[Column | str]
-    slice: Column
-
-
-def in_time_order(key: Sequence[str], instant: str, *tie_breakers: str) -> Ordering:
-    """Each key's rows from the earliest to the latest."""
-    return Ordering(key, [instant, *tie_breakers], time_slot(instant, SLICE_SECONDS))
-
 
-def in_reverse_time_order(key: Sequence[str], instant: str) -> Ordering:
-    """Each key's rows from the latest to the earliest."""
-    return Ordering(key, [-F.unix_micros(instant)], -time_slot(instant, SLICE_SECONDS))
+    def window(self, *within: str) -> WindowSpec:
+        """The rows of each key in order, optionally divided by further columns."""
+        return Window.partitionBy(*self.key, *within).orderBy(*self.order)
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ class Last:
 
     value: Column
 
-    def of_slice(self, position: Column) -> Column:
+    def of_range(self, position: Column) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), position))
 
     @staticmethod
@@ -63,45 +61,42 @@ class Total:
 
     value: Column
 
-    def of_slice(self, position: Column) -> Column:
+    def of_range(self, position: Column) -> Column:
         return F.sum(self.value)
 
     @staticmethod
     def over(value: Column, window: WindowSpec) -> Column:
-        return F.sum(value).over(window)
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
 
     @staticmethod
     def combine(earlier: Column, later: Column) -> Column:
-        return F.zeroifnull(earlier) + F.zeroifnull(later)
+        return earlier + later
 
 
-def with_preceding(rows: DataFrame, ordering: Ordering, **measures: Last | Total) -> DataFrame:
-    """Add columns that summarize, for each row, all rows of its key that come before it.
+Measure = Last | Total
 
-    `rows` is read twice, so materialize it if it is costly to compute.
-    """
-    sliced = rows.withColumn("_slice", ordering.slice)
-    group = [*ordering.key, "_slice"]
-    before = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*ordering.key).orderBy("_slice").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*group).orderBy(*ordering.order).rowsBetween(*before)
 
-    position = F.struct(*ordering.order)
-    summaries = sliced.groupBy(*group).agg(
-        *(measure.of_slice(position).alias(name) for name, measure in measures.items())
-    )
-    carried = F.struct(
-        *(m.over(F.col(name), earlier_slices).alias(name) for name, m in measures.items())
-    )
-    results = {
-        name: m.combine(F.col("_carried")[name], m.over(m.value, earlier_rows))
-        for name, m in measures.items()
-    }
-    return (
-        sliced.join(summaries.select(*group, carried.alias("_carried")), group)
-        .withColumns(results)
-        .drop("_slice", "_carried")
-    )
+def with_preceding(rows: DataFrame, ordering: Ordering, **measures: Measure) -> DataFrame:
+    """Add columns that summarize, for each row, all rows of its key that come before it."""
+    ordinary, hot = _set_hot_keys_apart(rows, ordering)
+    earlier_rows = ordering.window().rowsBetween(*_BEFORE)
+    result = ordinary.withColumns({n: m.over(m.value, earlier_rows) for n, m in measures.items()})
+    if hot is None:
+        return result
+    return result.union(_across_ranges(hot, ordering, measures).select(*result.columns))
+
+
+def with_tile(rows: DataFrame, ordering: Ordering, tiles: int, name: str) -> DataFrame:
+    """Add each row's `ntile`: its part, from 1, when its key is cut evenly, larger parts first."""
+    ordinary, hot = _set_hot_keys_apart(rows, ordering)
+    result = ordinary.withColumn(name, F.ntile(tiles).over(ordering.window()))
+    if hot is None:
+        return result
+    placed = _across_ranges(hot, ordering, {"_ahead": Total(F.lit(1))})
+    ahead, small, larger = F.col("_ahead"), F.floor(F.col("_size") / tiles), F.col("_size") % tiles
+    in_larger = ahead < larger * (small + 1)
+    tile = F.when(in_larger, ahead / (small + 1)).otherwise((ahead - larger) / small)
+    return result.union(placed.withColumn(name, tile.cast("int") + 1).select(*result.columns))
 
 
 def as_of_join(
@@ -115,6 +110,46 @@ def as_of_join(
     merged = rows.withColumn("_side", F.lit(0)).unionByName(
         candidates.withColumn("_side", F.lit(-1 if inclusive else 1)), allowMissingColumns=True
     )
-    ordering = Ordering(ordering.key, [*ordering.order, "_side"], ordering.slice)
+    # The hash lets very many rows at one position spread over several ranges.
+    ordering = Ordering(ordering.key, [*ordering.order, "_side", F.xxhash64(*rows.columns)])
     matched = with_preceding(merged, ordering, **{value: Last(F.col(value))})
     return matched.where(F.col("_side") == 0).select(*rows.columns, value)
+
+
+def _set_hot_keys_apart(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys, if any, with their `_size` and `_range`."""
+    rows, key = materialize(rows, "unordered"), list(ordering.key)
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_size"))
+    hot_keys = sizes.where(F.col("_size") > ROWS_PER_RANGE)
+    if hot_keys.isEmpty():
+        return rows, None
+
+    hot_keys = materialize(hot_keys, "hot-keys")
+    needed = math.ceil(hot_keys.agg(F.sum("_size")).first()[0] / ROWS_PER_RANGE)
+    ranges = min(max(needed, rows.sparkSession.sparkContext.defaultParallelism), MAX_RANGES)
+    ranged = rows.join(hot_keys, key).repartitionByRange(ranges, *key, *ordering.order)
+    # Spark draws new boundaries for every evaluation, so the ranges are stored before their use.
+    hot = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    return rows.join(hot_keys, key, "left_anti").select(*rows.columns), hot
+
+
+def _across_ranges(
+    ranged: DataFrame, ordering: Ordering, measures: Mapping[str, Measure]
+) -> DataFrame:
+    group = [*ordering.key, "_range"]
+    earlier_ranges = Ordering(ordering.key, ["_range"]).window().rowsBetween(*_BEFORE)
+    earlier_rows = ordering.window("_range").rowsBetween(*_BEFORE)
+
+    position = F.struct(*ordering.order)
+    summaries = ranged.groupBy(*group).agg(
+        *(measure.of_range(position).alias(name) for name, measure in measures.items())
+    )
+    carried = F.struct(
+        *(m.over(F.col(name), earlier_ranges).alias(name) for name, m in measures.items())
+    )
+    results = {
+        name: m.combine(F.col("_carried")[name], m.over(m.value, earlier_rows))
+        for name, m in measures.items()
+    }
+    with_carried = ranged.join(summaries.select(*group, carried.alias("_carried")), group)
+    return with_carried.withColumns(results)

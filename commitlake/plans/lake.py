@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.bronze.ingest import DEFAULT_LOOK_BACK, LookBack, Source, pick_hours
+from commitlake.bronze.ingest import DEFAULT_LOOK_BACK, LookBack, pick_hours
 from commitlake.gold.publishing import Touched, refresh
 from commitlake.plans.stages import RETRY_ONCE, Retry, require_bronze, require_silver, run_gold
 from commitlake.silver.cleaning import clean_events
 from commitlake.silver.loading import insert_missing, open_silver
-from commitlake.sources.dumps import BronzeStore, distinct_hours, parse_events
+from commitlake.sources.dumps import BronzeStore, distinct_hours, parse_pushes
 from commitlake.sources.ledger import Ledger
+from commitlake.sources.publishers import Source
 from commitlake.sources.scratch import materialize, scratch_scope
 from commitlake.sources.tables import child_location
 
@@ -65,11 +66,12 @@ def run_cycle(
     safe to repeat, so the next cycle finishes whatever a stopped one left.
     """
     spark = runs.sparkSession
+    store = BronzeStore(spark, lake.bronze)
     ledger = Ledger(spark, child_location(lake.state, "published_hours"))
     published = {dt.datetime.fromisoformat(entry) for entry in ledger.entries()}
     with scratch_scope(spark):
-        landed = retry.run("ingest", lambda: _land_new_hours(runs, source, lake, look_back))
-        pending = landed - published
+        retry.run("ingest", lambda: _land_new_hours(runs, source, store, look_back))
+        pending = store.complete(store.hours() - published)
         touched = retry.run("silver", lambda: _load_hours(spark, lake, pending))
         retry.run("gold", lambda: _update_gold(spark, lake, touched if published else None))
     ledger.record([hour.isoformat() for hour in pending])
@@ -77,14 +79,11 @@ def run_cycle(
 
 
 def _land_new_hours(
-    runs: DataFrame, source: Source, lake: Lake, look_back: LookBack
-) -> set[dt.datetime]:
-    """Land the picked hours that bronze lacks, and return all hours that it now holds."""
-    store = BronzeStore(runs.sparkSession, lake.bronze)
-    present = store.hours()
+    runs: DataFrame, source: Source, store: BronzeStore, look_back: LookBack
+) -> None:
     picked = distinct_hours(pick_hours(runs, source.listing, look_back))
-    store.land(source.lines, picked - present)
-    return present | picked
+    lacking = picked - store.complete(picked)
+    store.land(source.fetch(lacking), lacking)
 
 
 def _load_hours(spark: SparkSession, lake: Lake, hours: set[dt.datetime]) -> Touched:
@@ -93,7 +92,7 @@ def _load_hours(spark: SparkSession, lake: Lake, hours: set[dt.datetime]) -> Tou
     That includes rows found in silver already, which a stopped cycle may have kept from gold.
     """
     lines = require_bronze(spark, lake.bronze).read_hours(hours)
-    batch = materialize(clean_events(parse_events(lines)), "batch")
+    batch = materialize(clean_events(parse_pushes(lines)), "batch")
     insert_missing(open_silver(spark, lake.silver), batch)
     return Touched.by(batch)
 
@@ -103,4 +102,4 @@ def _update_gold(spark: SparkSession, lake: Lake, touched: Touched | None) -> No
     if touched is None:
         run_gold(spark, lake.silver, lake.gold)
     else:
-        refresh(require_silver(spark, lake.silver), lake.gold, touched)
+        refresh(require_silver(spark, lake.silver), lake.gold, touched, trust_partitions=True)

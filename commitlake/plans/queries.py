@@ -1,6 +1,7 @@
 """Ready-made runs of the jobs, each on a new scratch lake."""
 
 import datetime as dt
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from commitlake.bronze.queries import landed_bronze, open_source
 from commitlake.gold.publishing import publish, stored_summary
 from commitlake.plans.lake import Lake, append_and_publish, run_cycle
-from commitlake.plans.stages import require_silver, run_silver
+from commitlake.plans.stages import InputNotReady, require_silver, run_silver
 from commitlake.silver.queries import stored_silver
 from commitlake.sources import datasets
 from commitlake.sources.scratch import scratch_path
@@ -46,6 +47,8 @@ def hourly_end_to_end(
     lake = Lake.under(scratch_path(spark, "lake"))
     runs, source = datasets.runs(spark, data_dir), open_source(spark, data_dir)
     is_early = F.col("started_at") < second_cycle_from
-    run_cycle(runs.where(is_early), source, lake)
-    run_cycle(runs.where(~is_early), source, lake)
+    for chosen in (is_early, ~is_early):
+        # A cycle that finds bronze still empty refuses to go on, which must not stop the next.
+        with suppress(InputNotReady):
+            run_cycle(runs.where(chosen), source, lake)
     return stored_summary(spark, lake.gold)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlake.gold.publishing import GOLD_TABLES, GoldTable, publish
 from commitlake.silver.cleaning import clean_events
 from commitlake.silver.loading import insert_missing, open_silver
-from commitlake.sources.dumps import BronzeStore, parse_events
+from commitlake.sources.dumps import BronzeStore, parse_pushes
 from commitlake.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def run_silver(
     the table already holds are skipped.
     """
     store, silver = require_bronze(spark, bronze_root), open_silver(spark, silver_location)
-    rows = clean_events(parse_events(store.read_day(day) if day else store.read()))
+    rows = clean_events(parse_pushes(store.read_day(day) if day else store.read()))
     if only_missing:
         with scratch_scope(spark):
             insert_missing(silver, rows)

@@ -1,4 +1,4 @@
-"""Declared schemas of raw events and of the silver commit table."""
+"""Declared schemas of raw events, of the silver commit table and of the other inputs."""
 
 from pyspark.sql import types as T
 
@@ -35,6 +35,11 @@ def event_schema(**extra_payload: T.DataType) -> T.StructType:
 
 
 EVENT = event_schema()
+DELIVERED_EVENT = T.StructType([*EVENT, *record(dump_hour=TIMESTAMP)])
+DUMP_LINE = record(line_id=LONG, dump_hour=TIMESTAMP, line=STRING)
+LISTING = record(dump_hour=TIMESTAMP, published_at=TIMESTAMP)
+RUN = record(run_id=LONG, started_at=TIMESTAMP)
+LABEL = record(actor_id=LONG, is_automated=BOOLEAN, reviewed_on=DATE)
 
 SILVER_COMMIT = record(
     event_id=LONG,

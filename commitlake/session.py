@@ -1,6 +1,7 @@
 """Starting a Spark session, and running independent actions side by side on one."""
 
 import contextvars
+import os
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, listing folders is faster than starting a job for it, and even a small result is
+# worth all cores when it is written to many partitions.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.shuffle.partitions": str(4 * (os.cpu_count() or 1)),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 _changing_settings = threading.RLock()
@@ -33,10 +42,16 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit chooses it."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **(LOCAL_SETTINGS if is_local(master) else {}), **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str | None) -> bool:
+    """Whether a Spark master runs everything in one process."""
+    return master is not None and master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the duration of a block.

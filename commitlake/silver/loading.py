@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commitlake.operators.joins import without_keys
 from commitlake.schemas import BY_DAY, COMMIT_KEY, LONG, SILVER_COMMIT, event_schema, record
 from commitlake.silver.cleaning import clean_events
-from commitlake.sources.dumps import parse_events
+from commitlake.sources.dumps import parse_pushes
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import Layout, Table, open_table
 
@@ -58,7 +58,7 @@ def append_with_push_details(silver: Table, lines: DataFrame) -> None:
 
     The table is widened in place: older files are not rewritten and read null in both.
     """
-    events = parse_events(lines, event_schema(push_id=LONG, size=LONG))
+    events = parse_pushes(lines, event_schema(push_id=LONG, size=LONG))
     rows = clean_events(events, {"push_id": "payload.push_id", "push_size": "payload.size"})
     silver.add_columns(record(push_id=LONG, push_size=LONG))
     silver.append(rows)

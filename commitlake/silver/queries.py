@@ -5,18 +5,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.bronze.queries import landed_bronze
-from commitlake.silver import audit, cleaning, heads, loading, repair
+from commitlake.silver import audit, cleaning, compaction, heads, loading, repair
 from commitlake.sources import datasets
 from commitlake.sources.dumps import parse_events
 from commitlake.sources.scratch import materialize, scratch_path
-from commitlake.sources.tables import Table
+from commitlake.sources.tables import FolderTable
 
 RELOADED_DAY = dt.date(2025, 1, 31)
 
 
-def stored_silver(spark: SparkSession, data_dir: str) -> Table:
+def stored_silver(spark: SparkSession, data_dir: str) -> FolderTable:
     """A new silver table that holds the history of commits."""
-    silver = loading.open_silver(spark, scratch_path(spark, "silver"))
+    silver = FolderTable(spark, scratch_path(spark, "silver"), loading.SILVER)
     silver.create_or_replace(datasets.commits(spark, data_dir))
     return silver
 
@@ -79,6 +79,14 @@ def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table after a load, with the small files that the load left merged away."""
+    silver = stored_silver(spark, data_dir)
+    loading.insert_missing(silver, cleaning.clean_events(datasets.events(spark, data_dir)))
+    compaction.compact(silver)
+    return silver.read()
+
+
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dumps with two more columns, and show how far each partition has them."""
     silver = stored_silver(spark, data_dir)

@@ -115,6 +115,8 @@ GROUP BY ALL
 
 SILVER_INCREMENTAL_MERGE = merged("silver_commits", DEDUP_COMMITS)
 
+SILVER_COMPACTION = SILVER_INCREMENTAL_MERGE
+
 SILVER_REPAIR = f"SELECT * REPLACE ({_UTC_PARTITION}) FROM ({least_copies('FROM silver_commits')})"
 
 _WIDE_ROWS = least_copies(

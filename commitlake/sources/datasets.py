@@ -1,38 +1,42 @@
 """The input tables of the ready-made queries: one Parquet file or folder each, in one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+from commitlake import schemas
 
 
-def commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver history: one row per push and commit."""
-    return load(spark, data_dir, "silver_commits")
+@dataclass(frozen=True)
+class InputTable:
+    """The table `<data_dir>/<name>.parquet`. Call it with a session and a folder to read it."""
 
+    name: str
+    schema: T.StructType
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed events of any type that wait to be loaded, with the `dump_hour` that brought them."""
-    return load(spark, data_dir, "bronze_events")
+    def path(self, data_dir: str) -> str:
+        """Where the table is."""
+        return f"{data_dir}/{self.name}.parquet"
 
+    def __call__(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text lines of the source's hourly dumps: `line_id`, `dump_hour` and `line`."""
-    return load(spark, data_dir, "dump_lines")
 
+commits = InputTable("silver_commits", schemas.SILVER_COMMIT)
+"""The silver history: one row per push and commit."""
 
-def listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the source published each dump: `dump_hour` and `published_at`."""
-    return load(spark, data_dir, "source_hours")
+events = InputTable("bronze_events", schemas.DELIVERED_EVENT)
+"""Parsed events of any type that wait to be loaded."""
 
+lines = InputTable("dump_lines", schemas.DUMP_LINE)
+"""The text lines of the source's hourly dumps."""
 
-def runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The starts of the hourly ingest job: `run_id` and `started_at`."""
-    return load(spark, data_dir, "ingest_runs")
+listing = InputTable("source_hours", schemas.LISTING)
+"""When the source published each dump."""
 
+runs = InputTable("ingest_runs", schemas.RUN)
+"""The starts of the hourly ingest job."""
 
-def account_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand-labelled accounts: `actor_id`, `is_automated` and `reviewed_on`."""
-    return load(spark, data_dir, "account_labels")
+account_labels = InputTable("account_labels", schemas.LABEL)
+"""Accounts that were labelled by hand as automated or not."""

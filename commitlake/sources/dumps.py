@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commitlake.functions.json_lines import is_blank, parse_object
+from commitlake.functions.events import PUSH, is_push
+from commitlake.functions.json_lines import is_blank, may_hold_word, parse_object
 from commitlake.schemas import EVENT, STRING, TIMESTAMP, record
 from commitlake.session import run_together
 from commitlake.sources import filesystem
 from commitlake.sources.tables import empty_frame
 
-DUMP_LINE = record(dump_hour=TIMESTAMP, line=STRING)
+# Only one task can read a gzip file, so a large hour is stored as many files.
+LINES_PER_FILE = 20_000
 
 HOUR_FOLDER = "%Y/%m/%d/%H"
 _HOUR_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_WRITE_OPTIONS = {"compression": "gzip", "lineSep": "\n"}
+_WRITE_OPTIONS = {"compression": "gzip", "lineSep": "\n", "maxRecordsPerFile": LINES_PER_FILE}
 
 
 def parse_events(lines: DataFrame, schema: T.StructType = EVENT) -> DataFrame:
@@ -33,6 +35,11 @@ def parse_events(lines: DataFrame, schema: T.StructType = EVENT) -> DataFrame:
     return parsed.select("event.*", "dump_hour")
 
 
+def parse_pushes(lines: DataFrame, schema: T.StructType = EVENT) -> DataFrame:
+    """The pushes among `parse_events`. Lines that cannot be one are skipped without parsing."""
+    return parse_events(lines.where(may_hold_word("line", PUSH)), schema).where(is_push())
+
+
 def distinct_hours(rows: DataFrame) -> set[dt.datetime]:
     """The rows' dump hours, in UTC. The calendar bounds their number."""
     seconds = rows.select(F.unix_seconds("dump_hour")).dropna().distinct()
@@ -48,70 +55,92 @@ class BronzeStore:
 
     def folder(self, hour: dt.datetime) -> str:
         """Where an hour's files are."""
-        return f"{self.root}/{hour.astimezone(dt.UTC):{HOUR_FOLDER}}"
+        return f"{self.root}/{_relative_folder(hour)}"
 
     def hours(self) -> set[dt.datetime]:
-        """The landed hours. One whose replacement was stopped midway does not count."""
-        return self._hours_with("") - self._hours_with("/_temporary")
+        """The hours that have a folder. The folders themselves are not opened."""
+        return set(map(_hour_of, filesystem.matching(self.spark, f"{self.root}/{_HOUR_GLOB}")))
+
+    def complete(self, hours: Iterable[dt.datetime]) -> set[dt.datetime]:
+        """Those of some hours that have landed in full.
+
+        A replacement that failed leaves its folder empty, or with Spark's `_temporary` in it.
+        """
+        entries = [path.rpartition("/") for path in self._matching(hours, "/*")]
+        unfinished = {folder for folder, _, name in entries if name == "_temporary"}
+        return {_hour_of(folder) for folder, _, _ in entries if folder not in unfinished}
 
     def has_files(self) -> bool:
         """Whether there is anything to read under the root."""
-        return bool(self.read().inputFiles())
+        return filesystem.holds_data(self.spark, self.root)
 
     def land(self, lines: DataFrame, hours: Collection[dt.datetime] | None = None) -> None:
-        """Store the lines of some hours, or of all. Landing an hour again replaces that hour."""
-        hours = distinct_hours(lines) if hours is None else set(hours)
-        present = self._hours_with("")
-        if new := hours - present:
-            self._land_new(lines, sorted(new))
-        run_together(self.spark, (partial(self._replace, lines, h) for h in hours & present))
+        """Store the lines of some hours, or of all. Landing an hour again replaces that hour.
+
+        All hours are written out of sight in one job, so a source that fails damages nothing. New
+        ones are then moved into place whole, oldest first.
+        """
+        if hours is None:
+            hours = distinct_hours(lines)
+        else:
+            lines = lines.where(F.col("dump_hour").isin(list(hours)))
+        if not hours:
+            return
+        by_hour = lines.select("line", F.unix_seconds("dump_hour").alias("hour"))
+        writer = by_hour.hint("rebalance", "hour").write.partitionBy("hour")
+        with filesystem.temporary_folder(self.spark, self.root, "_landing") as staging:
+            writer.options(**_WRITE_OPTIONS).mode("append").text(staging)
+            self._publish({h: f"{staging}/hour={int(h.timestamp())}" for h in sorted(hours)})
 
     def read(self) -> DataFrame:
         """The lines of every file under the root, at any depth."""
-        return self._read([self.root])
+        return self._read(filesystem.matching(self.spark, self.root))
 
     def read_day(self, day: dt.date) -> DataFrame:
         """The lines of one day's folders. No other folder is listed."""
-        return self._read([f"{self.root}/{day:%Y/%m/%d}"])
+        return self._read(filesystem.matching(self.spark, f"{self.root}/{day:%Y/%m/%d}"))
 
     def read_hours(self, hours: Iterable[dt.datetime]) -> DataFrame:
         """The lines of some hours' folders. No other folder is listed."""
-        return self._read(sorted(self.folder(hour) for hour in hours))
+        return self._read(self._matching(hours))
 
     def stream(self) -> DataFrame:
-        """The lines of arriving files. A micro-batch takes all that are new, so hours stay whole."""
+        """The lines of arriving files. A micro-batch takes all new ones, so hours stay whole."""
         reader = self.spark.readStream.options(**_READ_OPTIONS)
         return _with_dump_hour(reader.text(self.root))
 
+    def _matching(self, hours: Iterable[dt.datetime], suffix: str = "") -> list[str]:
+        folders = map(_relative_folder, hours)
+        return filesystem.matching_any(self.spark, self.root, (f + suffix for f in folders))
+
     def _read(self, folders: list[str]) -> DataFrame:
-        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        if not present:
-            return empty_frame(self.spark, DUMP_LINE)
-        return _with_dump_hour(self.spark.read.options(**_READ_OPTIONS).text(present))
+        """With fewer files than cores, the lines are dealt out, so that all cores parse them."""
+        if not folders:
+            return empty_frame(self.spark, record(dump_hour=TIMESTAMP, line=STRING))
+        lines = _with_dump_hour(self.spark.read.options(**_READ_OPTIONS).text(folders))
+        cores = self.spark.sparkContext.defaultParallelism
+        return lines.repartition(cores) if len(lines.inputFiles()) < cores else lines
 
-    def _land_new(self, lines: DataFrame, hours: list[dt.datetime]) -> None:
-        """Write all hours in one job, then move each finished folder into place, oldest first.
+    def _publish(self, staged: dict[dt.datetime, str]) -> None:
+        present = set(map(_hour_of, self._matching(staged)))
+        for hour, folder in staged.items():
+            if not filesystem.exists(self.spark, folder):
+                filesystem.write_text(self.spark, f"{folder}/_SUCCESS", "")
+            if hour not in present:
+                filesystem.rename(self.spark, folder, self.folder(hour))
+        run_together(self.spark, (partial(self._replace, hour, staged[hour]) for hour in present))
 
-        Gzip cannot be split, so a large hour is rebalanced into many files.
-        """
-        chosen = lines.where(F.col("dump_hour").isin(hours))
-        by_hour = chosen.select("line", F.unix_seconds("dump_hour").alias("hour"))
-        writer = by_hour.hint("rebalance", "hour").write.partitionBy("hour")
-        with filesystem.temporary_folder(self.spark, self.root, "_landing") as staging:
-            writer.options(**_WRITE_OPTIONS).mode("append").text(staging)
-            for hour in hours:
-                staged = f"{staging}/hour={int(hour.timestamp())}"
-                filesystem.make_folder(self.spark, staged)
-                filesystem.rename(self.spark, staged, self.folder(hour))
-
-    def _replace(self, lines: DataFrame, hour: dt.datetime) -> None:
-        chosen = lines.where(F.col("dump_hour") == hour).select("line").hint("rebalance")
-        chosen.write.options(**_WRITE_OPTIONS).mode("overwrite").text(self.folder(hour))
-
-    def _hours_with(self, child: str) -> set[dt.datetime]:
-        paths = filesystem.matching(self.spark, f"{self.root}/{_HOUR_GLOB}{child}")
-        parts = (path.removesuffix(child).split("/")[-4:] for path in paths)
-        return {dt.datetime(*map(int, part), tzinfo=dt.UTC) for part in parts}
+    def _replace(self, hour: dt.datetime, staged: str) -> None:
+        writer = self.spark.read.options(**_READ_OPTIONS).text(staged).write
+        writer.options(**_WRITE_OPTIONS).mode("overwrite").text(self.folder(hour))
+
+
+def _relative_folder(hour: dt.datetime) -> str:
+    return hour.astimezone(dt.UTC).strftime(HOUR_FOLDER)
+
+
+def _hour_of(folder: str) -> dt.datetime:
+    return dt.datetime(*map(int, folder.split("/")[-4:]), tzinfo=dt.UTC)
 
 
 def _with_dump_hour(text: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
 """Folder-level operations on any file system that Spark can reach (local, HDFS, S3, ...)."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 @cache
-def _hadoop(spark: SparkSession):
-    """Hadoop's path class and the session's configuration, for which PySpark has no API."""
-    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and the application's configuration, for which PySpark has no API."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 def _resolve(spark: SparkSession, path: str):
-    path_class, configuration = _hadoop(spark)
+    path_class, configuration = _hadoop(spark.sparkContext)
     location = path_class(path)
     return location.getFileSystem(configuration), location
 
@@ -32,6 +33,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def matching_any(spark: SparkSession, root: str, patterns: Iterable[str]) -> list[str]:
+    """The paths under a root that match one of some relative patterns, in order."""
+    alternatives = ",".join(sorted(set(patterns)))
+    return matching(spark, f"{root}/{{{alternatives}}}") if alternatives else []
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds, at any depth, a file that is not hidden. Stops at the first."""
+    system, location = _resolve(spark, folder)
+
+    def search(path) -> bool:
+        visible = (s for s in system.listStatus(path) if s.getPath().getName()[0] not in "._")
+        return any(status.isFile() or search(status.getPath()) for status in visible)
+
+    return system.exists(location) and search(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is already there."""
     system, location = _resolve(spark, path)

@@ -5,13 +5,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitlake.session import is_local
 from commitlake.sources.filesystem import OwnFolder, temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,22 +23,25 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="commitlake-"))
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = OwnFolder(spark, parent, "commitlake")
-    folder.remove_at_exit()
-    return folder.path
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, parent, "commitlake")
+        folder.remove_at_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path. It lasts until the enclosing `scratch_scope`, or the application, ends."""
-    parent = _scope.get() or _application_folder(spark, shared_folder(spark))
+    parent = _scope.get() or _application_folder(spark)
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
@@ -57,6 +63,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the true size of the rows, so a join broadcasts them only if they really are small, and
     otherwise sees a plain shuffle whose hot keys adaptive execution can split.
     """
+    if rows in _materialized:
+        return rows
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored

@@ -120,10 +120,13 @@ class FolderTable(Table):
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions, or of leading parts of them, without listing the others."""
-        folders = (f"{self.location}/{self._folder(partition)}" for partition in partitions)
-        present = sorted(folder for folder in folders if filesystem.exists(self.spark, folder))
+        present = filesystem.matching_any(self.spark, self.location, map(self._folder, partitions))
         return self._read(present) if present else empty_frame(self.spark, self.schema())
 
+    def read_with_files(self) -> DataFrame:
+        """The stored rows, each with the `file_name` and `file_size` of the file that holds it."""
+        return self._read([self.location], "_metadata.file_name", "_metadata.file_size")
+
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._writer(rows).mode("append").parquet(self.location)
@@ -213,10 +216,10 @@ class FolderTable(Table):
         writer = self._arranged(rows).write.partitionBy(*self.layout.partition_by)
         return writer.option("mapreduce.job.application.attempt.id", attempt)
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: list[str], *extra: str) -> DataFrame:
         schema = self.schema()
         reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names, *extra)
 
     def _folder(self, partition: Partition) -> str:
         return "/".join(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.events import UNKNOWN
 from commitlake.functions.time import HOUR, parse_event_time, time_slot, utc_date, utc_hour
-from commitlake.gold.activity import human_activity, summarize, with_values
+from commitlake.gold.activity import human_activity, summarize
 from commitlake.gold.health import REPO_HEALTH, repo_health
+from commitlake.operators.filters import with_values
 from commitlake.operators.ranking import top_per_group
 from commitlake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
 from commitlake.silver.cleaning import commit_rows

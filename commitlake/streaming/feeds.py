@@ -1,9 +1,12 @@
 """The streams that jobs read: files arriving in a lake, or stored rows played back."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from commitlake.schemas import SILVER_COMMIT
+from commitlake.sources.datasets import InputTable
 from commitlake.sources.dumps import BronzeStore, parse_events
 from commitlake.sources.scratch import scratch_path
 
@@ -25,14 +28,22 @@ def arriving_commits(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.readStream.schema(SILVER_COMMIT).parquet(silver_path)
 
 
-def replay(rows: DataFrame, arrival: str, batches: int = BATCHES) -> DataFrame:
-    """Stored rows, unchanged, as a file stream of several batches, to build a table from history.
+def replay(
+    spark: SparkSession,
+    table: InputTable,
+    data_dir: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Some columns of a stored table as a stream of several batches, to catch up on history.
 
-    A file holds rows that are close in `arrival`, and a batch has one file per core.
+    The stream reads the table's own files. Only a table of too few files is first cut into more.
     """
-    spark = rows.sparkSession
-    path, files_per_batch = scratch_path(spark, "feed"), spark.sparkContext.defaultParallelism
-    spread = F.xxhash64(*rows.columns)
-    rows.repartitionByRange(batches * files_per_batch, arrival, spread).write.parquet(path)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    rows, path = table(spark, data_dir).select(*columns), table.path(data_dir)
+    files, enough_files = rows.inputFiles(), 2 * batches
+    if len(files) < enough_files:
+        path = scratch_path(spark, "feed")
+        rows.write.option("maxRecordsPerFile", max(rows.count() // enough_files, 1)).parquet(path)
+        files = spark.read.schema(rows.schema).parquet(path).inputFiles()
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(len(files) / batches)).parquet(path)

@@ -76,9 +76,8 @@ def _new_job(spark: SparkSession, kind: type[StreamJob]) -> StreamJob:
 
 def _from_commits(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
     needed = ("created_at", "repo_name", "author_name", "author_email")
-    rows = datasets.commits(spark, data_dir).select(*needed)
-    return _new_job(spark, kind).catch_up(replay(rows, "created_at"))
+    return _new_job(spark, kind).catch_up(replay(spark, datasets.commits, data_dir, needed))
 
 
 def _from_events(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
-    return _new_job(spark, kind).catch_up(replay(datasets.events(spark, data_dir), "dump_hour"))
+    return _new_job(spark, kind).catch_up(replay(spark, datasets.events, data_dir))

@@ -11,7 +11,7 @@ from commitlake.operators.spans import merge_spans, spans_of
 from commitlake.schemas import DATE, LONG, TIMESTAMP, record
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import FolderTable, Layout
-from commitlake.streaming.job import Journal, StreamJob, distinct_dates
+from commitlake.streaming.job import Journal, StreamJob
 
 _LAYOUT = Layout(
     record(
@@ -30,7 +30,7 @@ class PushSessions(StreamJob):
     """Sessions per account from a stream of raw events, stored by the date on which they start.
 
     A batch may open sessions, extend them or join several into one. Only those are counted anew,
-    from the journal of the dates that they cover.
+    from the journal of the dates that they cover, and only their partitions are rewritten.
     """
 
     gap_seconds = 30 * MINUTE
@@ -56,14 +56,15 @@ class PushSessions(StreamJob):
         self.table.recover()
         covered = F.explode(F.sequence(utc_date("start"), utc_date("end")))
         changed = materialize(self._extents_with(pushes).withColumn("date", covered), "extents")
-        dates = distinct_dates(changed)
+        is_start = F.bool_or(F.array_contains("start_dates", F.col("date")))
+        dates = dict(changed.groupBy("date").agg(is_start).collect())
         counted = (
             _match(journal.read(dates), "at", changed, "inner")
             .groupBy("actor_id", "start", "end")
             .agg(F.count_distinct("id"), F.count_distinct("repo_name"), utc_date("start"))
             .toDF(*_LAYOUT.schema.names)
         )
-        partitions = [(date,) for date in dates]
+        partitions = [(date,) for date, has_start in dates.items() if has_start]
         stored = self.table.read_partitions(partitions)
         others = _match(stored, "session_start", changed, "left_anti")
         self.table.revise(others.unionByName(counted), partitions)
@@ -72,7 +73,10 @@ class PushSessions(StreamJob):
         return self.table.read_or_empty().drop("date")
 
     def _extents_with(self, pushes: DataFrame) -> DataFrame:
-        """The new `start` and `end` of every session that holds one of the pushes."""
+        """The new `start` and `end` of every session that holds one of the pushes.
+
+        `start_dates` are the dates on which its parts, old or new, started.
+        """
         second, gap = F.unix_seconds("at"), self.gap_seconds
         bounds = pushes.agg(F.min(second) - gap, F.max(second) + gap).first()
         earliest, latest = (F.timestamp_seconds(F.lit(bound)) for bound in bounds)
@@ -81,7 +85,13 @@ class PushSessions(StreamJob):
         )
         old = nearby.select("actor_id", "session_start", "session_end", F.lit(False))
         new = spans_of(pushes, ["actor_id"], "at", gap).withColumn("is_new", F.lit(True))
-        merged = merge_spans(new.union(old), ["actor_id"], gap, F.bool_or("is_new").alias("is_new"))
+        merged = merge_spans(
+            new.union(old),
+            ["actor_id"],
+            gap,
+            F.bool_or("is_new").alias("is_new"),
+            F.collect_set(utc_date("start")).alias("start_dates"),
+        )
         return merged.where("is_new").drop("is_new")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from commitlake.schemas import SILVER_COMMIT
 from commitlake.silver.cleaning import commit_rows, deduplicate
 from commitlake.silver.loading import insert_missing, open_silver
-from commitlake.sources.dumps import parse_events
+from commitlake.sources.dumps import parse_pushes
 from commitlake.streaming.feeds import arriving_lines
 from commitlake.streaming.job import StreamJob
 
@@ -20,7 +20,7 @@ class SilverLoad(StreamJob):
     feed = staticmethod(arriving_lines)
 
     def select(self, rows: DataFrame) -> DataFrame:
-        commits = commit_rows(parse_events(rows), {"dump_hour": "dump_hour"})
+        commits = commit_rows(parse_pushes(rows), {"dump_hour": "dump_hour"})
         return commits.select("dump_hour", *SILVER_COMMIT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from commitlake.schemas import SILVER_COMMIT
+from commitlake.schemas import DELIVERED_EVENT, DUMP_LINE, LABEL, LISTING, RUN, SILVER_COMMIT
 from tests import building
 from tests.building import at
 
@@ -21,6 +21,10 @@ ODD_REPOS = (None, "", "slashless", "a/b/c", "Hot/Repo", "é/𝔘", "é/￮", "/
 NAMES = ("Ann", "ann", "Bo", "Cy", "Di", "Ed", "Flo", "Юля", "", "unknown", "Root", "\tAnn")
 AUTOMATED_NAMES = ("Abbott", "ci[BOT]", "GitHub Actions")
 REFS = ("main", "main", "master", "Main", "dev", "fix/1", "unknown", "refs/tags/v1", "refs/tags/v2")
+NULLABLE = ("event_id", "created_at", "actor_id", "actor_login", "repo_owner", "year", "month")
+EVENT_TYPES = ("PushEvent", "CreateEvent", "DeleteEvent", "pushevent")
+REF_PREFIXES = ("refs/heads/",) * 5 + ("refs/tags/", "")
+PAYLOAD_DAMAGE = ({}, {"commits": "none"}, {"commits": 3}, {"ref": 5})
 BAD_TIMES = (None, "", "soon", "2025-02-30T10:00:00Z", "2025-01-29T10:00:00+05:30")
 BAD_LINES = ("", " \t", "not json", "[]", "[{}]", "null", "7", "{}", '{"id":"1"} x', '{"type":"Pu')
 
@@ -33,16 +37,16 @@ def write_data_set(folder: Path, seed: int = 1) -> Path:
     delays = (None, HOUR, HOUR, 2 * HOUR, 5 * HOUR)
     tables = {
         "silver_commits": (_commits(rng), SILVER_COMMIT),
-        "bronze_events": (_events(rng, "2025-01-24 22:00", "2025-01-28 22:00"), building.DELIVERED_EVENT),
-        "dump_lines": (_lines(rng, hours), building.DUMP_LINE),
+        "bronze_events": (_events(rng, "2025-01-24 22:00", "2025-01-28 22:00"), DELIVERED_EVENT),
+        "dump_lines": (_lines(rng, hours), DUMP_LINE),
         "source_hours": (
             [(hour, (delay := rng.choice(delays)) and hour + delay) for hour in hours[1:]],
-            building.LISTING,
+            LISTING,
         ),
-        "ingest_runs": (list(enumerate(starts)), building.RUN),
+        "ingest_runs": (list(enumerate(starts)), RUN),
         "account_labels": (
             [(actor, actor % 3 == 0, dt.date(2025, 1 + actor % 2, 1)) for actor in range(5, 50)],
-            building.LABEL,
+            LABEL,
         ),
     }
     for name, (rows, schema) in tables.items():
@@ -61,6 +65,11 @@ def _author(rng: random.Random) -> tuple[str, str]:
     return name, shared if rng.random() < 0.03 else f"{name.lower()}@mail.example"
 
 
+def _sha(rng: random.Random, repo: str | None) -> str:
+    is_shared = rng.random() < 0.04
+    return f"{rng.randrange(30):040x}" if is_shared else f"{repo}{rng.randrange(9)}"
+
+
 def _commits(rng: random.Random) -> list[dict]:
     days = ("2024-01-30", "2024-11-10", "2024-11-30", "2024-12-16", "2024-12-23", "2025-01-06")
     rows = []
@@ -78,14 +87,13 @@ def _commits(rng: random.Random) -> list[dict]:
             ref=rng.choice(REFS),
             head_sha=rng.choice(("unknown", *"abcd")),
             before_sha=rng.choice(("unknown", *"abcde")),
-            commit_sha=f"{rng.randrange(30):040x}" if rng.random() < 0.04 else f"{repo}{rng.randrange(9)}",
+            commit_sha=_sha(rng, repo),
             author_name=name,
             author_email=email,
             commit_message=message,
             commit_message_length=len(message),
         )
-        nullable = ("event_id", "created_at", "actor_id", "actor_login", "repo_owner", "year", "month")
-        rows.append(row | {column: None for column in nullable if rng.random() < 0.01})
+        rows.append(row | {column: None for column in NULLABLE if rng.random() < 0.01})
     return rows + rng.choices(rows, k=100)
 
 
@@ -100,8 +108,8 @@ def _time_text(rng: random.Random, start: str) -> str | None:
 def _events(rng: random.Random, *starts: str) -> list[dict]:
     events = []
     for _ in range(500):
-        kind = rng.choices(("PushEvent", "CreateEvent", "DeleteEvent", "pushevent"), (12, 4, 2, 1))[0]
-        prefix = rng.choice(("refs/heads/",) * 5 + ("refs/tags/", "")) if kind == "PushEvent" else ""
+        kind = rng.choices(EVENT_TYPES, (12, 4, 2, 1))[0]
+        prefix = rng.choice(REF_PREFIXES) if kind == "PushEvent" else ""
         start, repo = rng.choice(starts), _repo(rng)
         commits = [
             building.listed_commit(f"{repo}{rng.randrange(9)}", *_author(rng), message=message)
@@ -128,7 +136,7 @@ def _lines(rng: random.Random, hours: list[dt.datetime]) -> list[tuple]:
     lines = list(BAD_LINES)
     for event in _events(rng, "2025-01-31 21:00"):
         extra = {"push_id": rng.choice((1, 2, 3, None, "4", 5.5)), "size": rng.randrange(9)}
-        damage = rng.choices(({}, {"commits": "none"}, {"commits": 3}, {"ref": 5}), (30, 1, 1, 1))[0]
+        damage = rng.choices(PAYLOAD_DAMAGE, (30, 1, 1, 1))[0]
         document = {key: value for key, value in event.items() if key != "dump_hour"}
         document["payload"] = event["payload"] and event["payload"] | extra | damage
         lines.append(json.dumps(document | {"public": True}, ensure_ascii=rng.random() < 0.5))

@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from commitlake.schemas import BOOLEAN, DATE, EVENT, LONG, SILVER_COMMIT, STRING, TIMESTAMP, record
+from commitlake.schemas import DUMP_LINE, LONG, SILVER_COMMIT, STRING, record
 
-DELIVERED_EVENT = T.StructType([*EVENT, *record(dump_hour=TIMESTAMP)])
-DUMP_LINE = record(line_id=LONG, dump_hour=TIMESTAMP, line=STRING)
-LISTING = record(dump_hour=TIMESTAMP, published_at=TIMESTAMP)
-RUN = record(run_id=LONG, started_at=TIMESTAMP)
-LABEL = record(actor_id=LONG, is_automated=BOOLEAN, reviewed_on=DATE)
 LINK = record(actor_id=LONG, repo_name=STRING)
 
 _serial = itertools.count(1)

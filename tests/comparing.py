@@ -1,6 +1,7 @@
 """Comparing frames with each other and with DuckDB's answer to a statement."""
 
 import datetime as dt
+import importlib.util
 import math
 from pathlib import Path
 
@@ -8,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from commitlake.catalogue import Query
+
 INPUT_TABLES = (
     "silver_commits",
     "bronze_events",
@@ -18,6 +21,14 @@ INPUT_TABLES = (
 )
 
 
+def statement_of(query: Query) -> str | None:
+    """The constant of a query's name in the `sql` module beside it, if there is one."""
+    module = query.__module__.removesuffix("queries") + "sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """The result of a statement over the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -29,7 +40,7 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples with nulls first and times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     values = (map(_in_utc, table[name].to_pylist()) for name in columns or table.column_names)
     return in_order(zip(*values))
 
@@ -39,10 +50,9 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Column names, order and types must be equal, and rows up to floating-point noise."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_table(actual), _as_table(expected)
     assert _columns(found) == _columns(wanted)
     assert_same_rows(rows_of(found), rows_of(wanted))
 
@@ -61,6 +71,10 @@ def data_files(folder: Path | str) -> dict[str, bytes]:
     return {str(path): (folder / path).read_bytes() for path in visible}
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(",")[0]) for field in table.schema]
 

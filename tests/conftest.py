@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     """A local session whose zone is not UTC, so that any dependence on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

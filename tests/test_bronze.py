@@ -3,16 +3,19 @@
 import datetime as dt
 import gzip
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from commitlake.bronze import archive, drift, ingest, quarantine
-from commitlake.schemas import EVENT
-from commitlake.sources.dumps import BronzeStore, parse_events
+from commitlake.schemas import EVENT, LISTING, RUN
+from commitlake.sources.dumps import BronzeStore, parse_events, parse_pushes
+from commitlake.sources.publishers import TableSource
 from commitlake.sources.tables import FolderTable
-from tests.building import LISTING, RUN, at, dump_lines, frame, listed_commit, push
+from tests.building import at, dump_lines, frame, listed_commit, push
 from tests.comparing import data_files, rows_of
+from tests.corrupting import corruptions, json_object
 
 NINE, TEN, ELEVEN = "2025-01-31 09:00", "2025-01-31 10:00", "2025-01-31 11:00"
 
@@ -49,7 +52,7 @@ def test_lines_land_unchanged_as_gzip_in_their_hour(spark, store):
     assert {str(Path(name).parent) for name in files} == {"2025/01/31/09"}
     stored = b"".join(map(gzip.decompress, files.values())).decode()
     assert sorted(stored.splitlines()) == sorted(lines)
-    assert store.hours() == {at(NINE), at(ELEVEN)}
+    assert store.hours() == store.complete(map(at, (NINE, TEN, ELEVEN))) == {at(NINE), at(ELEVEN)}
 
 
 def test_landing_an_hour_again_replaces_that_hour_only(spark, store):
@@ -71,14 +74,20 @@ def test_files_put_there_by_a_downloader_are_read_at_any_depth(store):
     assert store.read_day(dt.date(2025, 1, 1)).isEmpty()
 
 
+def test_a_push_is_found_however_its_type_is_spelled(spark):
+    lines = [push(id="1"), r'{"id":"2","type":"Push\u0045vent"}', push(id="PushEvent", type="x")]
+    assert rows_of(parse_pushes(dump_lines(spark, {NINE: lines})), "id") == [("1",), ("2",)]
+
+
 def test_backfill_lands_missing_and_half_replaced_hours_and_no_others(spark, store):
     noon = "2025-01-31 12:00"
     store.land(dump_lines(spark, {NINE: ["old"], ELEVEN: ["old"]}))
     Path(store.folder(at(ELEVEN)), "_temporary").mkdir()
+    Path(store.folder(at(TEN))).mkdir()
     present = data_files(Path(store.folder(at(NINE))))
     listing = [(at(hour), at(noon)) for hour in (NINE, TEN, ELEVEN)] + [(at(noon), None)]
     lines = dump_lines(spark, dict.fromkeys((NINE, TEN, ELEVEN, noon), ["a", "b"]))
-    report = ingest.backfill(ingest.Source(frame(spark, listing, LISTING), lines), store.root)
+    report = ingest.backfill(TableSource(frame(spark, listing, LISTING), lines), store.root)
     assert [row[1:] for row in rows_of(report)] == [
         ("present", 1),
         ("backfilled", 2),
@@ -143,6 +152,13 @@ def test_drift_tells_types_apart_and_takes_the_last_of_a_repeated_key(spark):
     ]
 
 
+def test_drift_counts_exactly_the_lines_that_are_json_objects(spark):
+    lines = sorted(corruptions(json.dumps(push(note='é"\\: 1', sizes=[105, -0.25, 1e21]))))
+    expected = Counter(key for line in lines for key in json_object(line) or ())
+    found = drift.schema_drift(dump_lines(spark, {NINE: lines})).where("path NOT LIKE '%.%'")
+    assert dict(found.groupBy("path").sum("line_count").collect()) == expected
+
+
 def test_drift_reads_very_long_strings_whole(spark):
     lines = dump_lines(spark, {NINE: [{"text": 'a\n"' * 200_000, "after": 1}]})
     found = rows_of(drift.schema_drift(lines), "path", "json_type")

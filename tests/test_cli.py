@@ -1,5 +1,9 @@
 """The commands, called as a scheduler would call them."""
 
+import datetime as dt
+import gzip
+import re
+
 import pytest
 
 from commitlake import cli
@@ -43,6 +47,9 @@ def test_a_lake_is_built_layer_by_layer(spark, call, source, runs, tmp_path, cap
     complete = table.read().count()
     call(f"silver {bronze} {silver}")
     assert 0 < one_day < complete == table.read().count() / 2
+    files = len(table.read().inputFiles())
+    call(f"compact {silver}")
+    assert len(table.read().inputFiles()) < files
     assert call(f"validate {silver}") == 1
     call(f"repair {silver}")
     assert table.read().count() == complete
@@ -50,6 +57,7 @@ def test_a_lake_is_built_layer_by_layer(spark, call, source, runs, tmp_path, cap
     health = HEALTH.open(spark, f"{tmp_path}/gold")
     call(f"gold {silver} {gold} --only repo_health --top-n 1")
     assert health.read().count() == 2
+    assert call(f"reconcile {silver} {gold} --only repo_health --top-n 1") == 0
     call(f"refresh {silver} {gold} --first 2025-02-01 --last 2025-02-01 --top-n 3")
     assert health.read().count() == 4
     capsys.readouterr()
@@ -69,5 +77,18 @@ def test_a_stream_follows_the_silver_table(spark, call, source, runs, awkward_da
 
 
 def test_a_query_can_be_saved(spark, call, awkward_data, tmp_path):
-    call(f"query analytics.bus_factor --data {awkward_data} --output {tmp_path}/result")
+    call(f"query bus_factor --data {awkward_data} --output {tmp_path}/result")
     assert_same_table(spark.read.parquet(f"{tmp_path}/result"), run_sql(BUS_FACTOR, awkward_data))
+
+
+def test_the_latest_dump_is_downloaded_from_an_address(call, tmp_path):
+    hour = dt.datetime.now(dt.UTC) - dt.timedelta(hours=5)
+    (tmp_path / f"{hour:%d-%H}.gz").write_bytes(gzip.compress(b"{}\n"))
+    url = tmp_path.as_uri() + "/{hour:%d-%H}.gz"
+    assert call(f"ingest --url {url} --look-back 7 --bronze {tmp_path}/bronze") == 0
+    assert list(tmp_path.glob(f"bronze/{hour:%Y/%m/%d/%H}/*.gz"))
+
+
+def test_queries_are_listed_with_their_purpose(call, capsys):
+    call("queries")
+    assert re.search(r"^bus_factor +How few contributors", capsys.readouterr().out, re.MULTILINE)

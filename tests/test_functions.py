@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import random
 
 from commitlake.functions import time
 from commitlake.functions.authors import is_human
@@ -11,6 +10,7 @@ from commitlake.functions.json_lines import parse_object
 from commitlake.schemas import EVENT, LONG, STRING, TIMESTAMP, record
 from tests.building import at, commit, frame, push
 from tests.comparing import rows_of
+from tests.corrupting import corruptions, json_object
 
 
 def evaluate(spark, expression, values, kind=STRING) -> dict:
@@ -101,18 +101,8 @@ def test_a_wrong_type_nulls_only_its_own_field(spark):
 
 
 def test_a_line_parses_exactly_when_it_is_one_json_object(spark):
-    def is_object(line: str) -> bool:
-        try:
-            return isinstance(json.loads(line), dict)
-        except ValueError:
-            return False
-
-    # A made-up event, deliberately corrupted at every position.
-    sound, rng = json.dumps(push(extra=[1.5, True, {"a": None}])), random.Random(1)
+    sound = json.dumps(push(extra=[1.5, True, {"a": None}]))
     lines = {sound, "{}", "[]", f"[{sound}]", sound * 2, f"{sound},{sound}", "{'id':1}", "null"}
-    for cut in range(len(sound) + 1):
-        head, tail = sound[:cut], sound[cut:]
-        lines |= {head, tail, head + tail[1:]}
-        lines |= {head + character + tail for character in rng.sample('{}[],:"\\x\t0', 6)}
-    parsed = evaluate(spark, parse_object("value", EVENT), sorted(lines))
-    assert [line for line, event in parsed.items() if (event is not None) != is_object(line)] == []
+    parsed = evaluate(spark, parse_object("value", EVENT), sorted(lines | corruptions(sound)))
+    accepted = [line for line, event in parsed.items() if event is not None]
+    assert accepted == [line for line in parsed if json_object(line) is not None]

@@ -11,6 +11,7 @@ from commitlake.gold.branches import branch_activity
 from commitlake.gold.consistency import consistency_by_year, contributor_consistency
 from commitlake.gold.health import repo_health
 from commitlake.gold.publishing import BRANCHES, CONSISTENCY, GOLD_TABLES, Touched
+from commitlake.gold.reconciliation import reconcile
 from commitlake.schemas import DATE, INT, LONG, STRING, record
 from tests.building import commit, frame
 from tests.comparing import assert_same_table, data_files, rows_of
@@ -162,6 +163,18 @@ def test_a_backfill_replaces_only_dates_in_range_that_still_have_rows(spark, tmp
     assert files_outside(tmp_path, "day=1/") == others
 
 
+def test_reconciliation_tells_current_stale_orphaned_and_missing_partitions(spark, tmp_path):
+    days = [team_day(f"2025-01-0{day}") for day in (1, 2, 3, 4)]
+    publishing.publish(frame(spark, days[0] + days[1] + days[2]), str(tmp_path), [BRANCHES])
+    now = frame(spark, days[0] + days[1] * 2 + days[3])
+    assert [row[3:] for row in rows_of(reconcile(now, str(tmp_path), [BRANCHES]))] == [
+        (1, 1, 1, 1, "current"),
+        (2, 1, 1, 0, "stale"),
+        (3, 1, 0, 0, "orphaned"),
+        (4, 0, 1, 0, "missing"),
+    ]
+
+
 def test_branches_are_shown_by_date_and_repository_with_the_busiest_first(spark):
     rows = [work("b", 9), work("a", 5, ref="x"), work("a", 7), work("z", 6, date="2025-01-09")]
     shown = BRANCHES.in_reading_order(branch_activity(frame(spark, rows, ACTIVITY), weighted=False))

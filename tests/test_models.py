@@ -12,8 +12,9 @@ from commitlake.functions.time import midnight
 from commitlake.gold.activity import human_activity
 from commitlake.graph.network import Network
 from commitlake.models import anomalies, automation, outlook, queries, recommendations, segments
+from commitlake.schemas import LABEL
 from commitlake.sources import datasets
-from tests.building import LABEL, LINK, at, commit, frame
+from tests.building import LINK, at, commit, frame
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 

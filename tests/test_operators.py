@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from commitlake.operators import sequence
 from commitlake.operators.components import connected_components
 from commitlake.operators.dedup import least_per_key
 from commitlake.operators.forest import paths_to_roots
@@ -16,15 +17,18 @@ from commitlake.operators.sequence import Last, Ordering, Total, as_of_join, wit
 from commitlake.operators.spans import merge_spans, spans_of
 from commitlake.schemas import LONG, TIMESTAMP, record
 from tests.building import at, frame
-from tests.comparing import in_order, rows_of
+from tests.comparing import assert_same_table, in_order, rows_of
 
 
 def numbers(spark, rows, *columns):
     return frame(spark, rows, record(**dict.fromkeys(columns, LONG)))
 
 
-def by_step(width: int) -> Ordering:
-    return Ordering(["key"], ["step"], F.floor(F.col("step") / width))
+@pytest.fixture(params=[8, 1000], ids=["hot-keys", "no-hot-keys"])
+def by_step(request, monkeypatch) -> Ordering:
+    monkeypatch.setattr(sequence, "ROWS_PER_RANGE", request.param)
+    monkeypatch.setattr(sequence, "MAX_RANGES", 12)
+    return Ordering(["key"], ["step"])
 
 
 def test_the_least_copy_is_kept_whole_and_null_keys_are_equal(spark):
@@ -38,8 +42,7 @@ def test_a_null_key_is_known_if_a_null_key_is_stored(spark):
     assert rows_of(without_keys(rows, known, ["a", "b"])) == [(None, 2), (0, 1)]
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_looking_back_does_not_depend_on_the_slices(spark, width):
+def test_looking_back_sees_all_earlier_rows_of_a_key(spark, by_step):
     rng, expected = random.Random(1), []
     for key, size in enumerate((120, 9, 1)):
         last, total = None, 0
@@ -50,12 +53,19 @@ def test_looking_back_does_not_depend_on_the_slices(spark, width):
                 last, total = value, total + value
     rows = numbers(spark, [row[:3] for row in reversed(expected)], "key", "step", "value")
     value = F.col("value")
-    looked = with_preceding(rows, by_step(width), last=Last(value), total=Total(value))
+    looked = with_preceding(rows, by_step, last=Last(value), total=Total(value))
     assert rows_of(looked) == expected
 
 
+def test_tiles_are_those_of_a_plain_window(spark, by_step):
+    sizes = (1, 9, 10, 11, 29, 30, 137)
+    rows = numbers(spark, [(size, -step) for size in sizes for step in range(size)], "key", "step")
+    expected = rows.withColumn("tile", F.ntile(10).over(by_step.window()))
+    assert_same_table(sequence.with_tile(rows, by_step, 10, "tile"), expected)
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_as_of_join_finds_the_nearest_earlier_candidate(spark, inclusive):
+def test_as_of_join_finds_the_nearest_earlier_candidate(spark, by_step, inclusive):
     rng = random.Random(2)
     rows = [(rng.randrange(3), rng.randrange(60)) for _ in range(200)]
     candidates = [(key, step, step) for key in (0, 1) for step in rng.sample(range(60), 8)]
@@ -67,7 +77,7 @@ def test_as_of_join_finds_the_nearest_earlier_candidate(spark, inclusive):
     joined = as_of_join(
         numbers(spark, rows, "key", "step"),
         numbers(spark, candidates, "key", "step", "found"),
-        by_step(5),
+        by_step,
         "found",
         inclusive,
     )

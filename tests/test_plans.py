@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from commitlake.bronze.ingest import Source
 from commitlake.gold import publishing
-from commitlake.plans import lake as runs
 from commitlake.plans import stages
-from commitlake.schemas import EVENT
+from commitlake.plans import lake as runs
+from commitlake.schemas import EVENT, LISTING, RUN
 from commitlake.sources.ledger import Ledger
+from commitlake.sources.publishers import TableSource
 from commitlake.sources.tables import FolderTable
-from tests.building import LISTING, RUN, at, dump_lines, frame, listed_commit, push
+from tests.building import at, dump_lines, frame, listed_commit, push
 from tests.comparing import data_files
 from tests.stopping import Stop, stop_at
 
@@ -44,7 +44,7 @@ def cycle(spark):
     first = [team_push("1", "2025-01-31T09:10:00Z")]
     second = [team_push(event_id, "2025-02-01T09:10:00Z") for event_id in "12"]
     second.append(team_push("3", "2025-01-31T08:00:00Z"))
-    source = Source(
+    source = TableSource(
         frame(spark, [(at(hour), at(hour)) for hour in HOURS], LISTING),
         dump_lines(spark, dict(zip(HOURS, (first, second)))),
     )

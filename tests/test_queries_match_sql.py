@@ -1,29 +1,34 @@
 """Every query that SQL can state returns what DuckDB makes of that statement."""
 
-import importlib
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_same_table, run_sql
+from commitlake.catalogue import ready_made_queries
+from tests.comparing import assert_same_table, run_sql, statement_of
 
-PACKAGES = ("bronze", "silver", "gold", "plans", "analytics", "history", "graph", "streaming")
+QUERIES = {name: query for name, query in ready_made_queries().items() if statement_of(query)}
 
 
-def stated_queries():
-    """The queries for which their package's `sql` module has a constant of the same name."""
-    for package in PACKAGES:
-        queries = importlib.import_module(f"commitlake.{package}.queries")
-        statements = importlib.import_module(f"commitlake.{package}.sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (name, data_set): pool.submit(run, name, request.getfixturevalue(data_set))
+            for name, data_set in ((case["name"], case["data_set"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data_set", ["awkward_data", "sample_data"])
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_sql(spark, request, query, statement, data_set):
-    data_dir = request.getfixturevalue(data_set)
-    expected = run_sql(statement, data_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(request, results, name, data_set):
+    expected = run_sql(statement_of(QUERIES[name]), request.getfixturevalue(data_set))
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir), expected)
+    assert_same_table(results[name, data_set].result(), expected)

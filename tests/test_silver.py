@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from commitlake.schemas import EVENT, SILVER_COMMIT
-from commitlake.silver import heads, loading, repair
+from commitlake.silver import compaction, heads, loading, repair
 from commitlake.silver.cleaning import clean_events
 from tests.building import at, commit, dump_lines, frame, listed_commit, push
 from tests.comparing import data_files, rows_of
@@ -100,6 +100,19 @@ def test_repair_removes_copies_and_stale_partitions_and_is_repeatable(spark, sil
     assert len(list(Path(silver.location).glob("year=*/month=*/day=*"))) == 2
 
 
+def test_compaction_merges_small_files_and_changes_no_row(spark, silver):
+    repeated, alone = [commit("2025-01-10"), commit(None)], commit("2025-01-11")
+    silver.append(frame(spark, [*repeated, alone]))
+    silver.append(frame(spark, repeated))
+    untouched = Path(silver.location, "year=2025/month=1/day=11")
+    before = data_files(untouched)
+    assert compaction.compact(silver, small_bytes=1) == set()
+    assert compaction.compact(silver) == {(2025, 1, 10), (None, None, None)}
+    assert compaction.compact(silver) == set()
+    assert rows_of(silver.read()) == rows_of(frame(spark, [*repeated, *repeated, alone]))
+    assert data_files(untouched) == before
+
+
 def test_push_details_need_no_rewrite_and_survive_a_repair(spark, silver):
     silver.append(frame(spark, [commit(event_id=1)]))
     before = data_files(Path(silver.location))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from commitlake.schemas import SILVER_COMMIT
+from commitlake.schemas import DELIVERED_EVENT, SILVER_COMMIT
 from commitlake.sources import datasets
 from commitlake.sources.dumps import BronzeStore
 from commitlake.streaming import sql
@@ -16,7 +16,7 @@ from commitlake.streaming.first_push import BranchFirstPush
 from commitlake.streaming.sessions import PushSessions
 from commitlake.streaming.silence import RepoSilence
 from commitlake.streaming.silver_load import SilverLoad
-from tests.building import DELIVERED_EVENT, at, commit, dump_lines, frame, push
+from tests.building import at, commit, dump_lines, frame, push
 from tests.comparing import assert_same_table, data_files, rows_of, run_sql
 from tests.stopping import stop_at
 
