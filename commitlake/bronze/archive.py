@@ -7,32 +7,34 @@ from pyspark.sql import types as T
 from commitlake.functions.events import is_push
 from commitlake.functions.time import HOUR, date_parts, parse_event_time, time_slot, utc_date
 from commitlake.schemas import EVENT, INT, record
+from commitlake.sources.tables import JsonFolderTable, Layout
 
 _FOLDERS = record(year=INT, month=INT, day=INT, hour=INT)
+_LAYOUT = Layout(T.StructType([*EVENT, *_FOLDERS]), tuple(_FOLDERS.names))
 
 
 def write_by_event_hour(events: DataFrame, root: str) -> None:
     """Store events as gzip JSON lines in `year=/month=/day=/hour=` folders.
 
-    Events without a valid time share the folder whose four values are null. The folders written
-    to are replaced, so landing the same events twice does not double them, and `events` must hold
-    every event of the hours that it touches.
+    Events without a valid time share the folder whose four values are null. Only what an hour
+    lacks is added to it, so late events join it and landing events twice does not double them.
     """
-    timed = events.withColumn("happened_at", parse_event_time())
-    hour = F.pmod(time_slot("happened_at", HOUR), F.lit(24)).cast("int")
-    (
-        timed.withColumns({**date_parts(utc_date("happened_at")), "hour": hour})
-        .select(*EVENT.names, *_FOLDERS.names)
-        .hint("rebalance", *_FOLDERS.names)
-        .write.partitionBy(*_FOLDERS.names)
-        .options(compression="gzip", partitionOverwriteMode="dynamic")
-        .json(root, mode="overwrite")
+    happened_at = F.col("happened_at")
+    hour = F.pmod(time_slot(happened_at, HOUR), F.lit(24)).cast("int")
+    rows = (
+        events.withColumn("happened_at", parse_event_time())
+        .withColumns({**date_parts(utc_date(happened_at)), "hour": hour})
+        .select(*_LAYOUT.schema.names)
     )
+    table = JsonFolderTable(events.sparkSession, root, _LAYOUT)
+    if table.exists():
+        rows = rows.exceptAll(table.read_partitions(table.partitions_of(rows)))
+    table.append(rows)
 
 
 def read_by_event_hour(spark: SparkSession, root: str) -> DataFrame:
     """The stored events, with the columns of their folder and the `event_hour` that it names."""
-    stored = spark.read.schema(T.StructType([*EVENT, *_FOLDERS])).json(root)
+    stored = JsonFolderTable(spark, root, _LAYOUT).read()
     hour = F.make_timestamp(*_FOLDERS.names, F.lit(0), F.lit(0), F.lit("UTC"))
     return stored.withColumn("event_hour", hour)
 

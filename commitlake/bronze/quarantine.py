@@ -45,8 +45,8 @@ def diagnose(lines: DataFrame) -> DataFrame:
 def screen(lines: DataFrame, screened: Table) -> None:
     """Store each line of some whole dumps, unchanged, as either accepted or quarantined.
 
-    The two verdicts are separate top-level partitions, written in one pass. Screening a dump
-    again replaces its lines.
+    The two verdicts are separate top-level partitions, written in one pass. Screening the same
+    dump again does not double its lines.
     """
     partitions = {
         "verdict": F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED),

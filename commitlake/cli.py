@@ -2,7 +2,6 @@
 
 import argparse
 import datetime as dt
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -25,6 +24,7 @@ from commitlake.streaming import consistency, daily, first_push, sessions, silen
 
 Arguments = argparse.Namespace
 
+QUERIES = ready_made_queries()
 GOLD_BY_NAME = {table.name: table for table in publishing.GOLD_TABLES}
 
 STREAM_JOBS = {
@@ -66,7 +66,7 @@ _ARGUMENTS = {
     "--state": {"required": True, "help": "shared folder for the stream's checkpoint and records"},
     "--interval": {"help": "keep running, such as '5 minutes' (default: stop once caught up)"},
     "gold_table": {"choices": GOLD_BY_NAME},
-    "name": {"help": "one of the names that the queries command lists"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new Parquet folder for the result (default: show the first rows)"},
 }
@@ -186,20 +186,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(job.feed(spark, args.input), args.interval).awaitTermination()
 
 
-@_command("queries")
-def _queries(spark: SparkSession, args: Arguments) -> None:
-    """List the ready-made queries."""
-    for name, query in ready_made_queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
-
-
 @_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query."""
-    queries = ready_made_queries()
-    if args.name not in queries:
-        raise SystemExit(f"there is no query {args.name}")
-    rows = queries[args.name](spark, args.data)
+    rows = QUERIES[args.name](spark, args.data)
     if args.output:
         rows.write.parquet(args.output)
     else:

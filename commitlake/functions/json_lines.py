@@ -14,8 +14,8 @@ _STANDARD_JSON = {
 
 
 def is_blank(line: Column | str) -> Column:
-    """Whether a line is empty or only white space."""
-    return ~F.regexp_like(line, F.lit(r"\S"))
+    """Whether a line is empty or only white space. Nearly all are settled by their first byte."""
+    return ~F.startswith(line, F.lit("{")) & ~F.regexp_like(line, F.lit(r"\S"))
 
 
 def may_hold_word(line: Column | str, word: str) -> Column:

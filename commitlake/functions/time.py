@@ -13,6 +13,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
+_MAX_DAY_RANGES = 50
+
 # How the source writes event times: whole seconds, then Z, +HH or +HHmm.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 _EVENT_TIME_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d(\d\d)?)\z"
@@ -56,9 +58,14 @@ def date_parts(date: Column | str = "date") -> dict[str, Column]:
     return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)}
 
 
+def single_bit(position: Column) -> Column:
+    """An integer with one bit set, so that `bit_or` can gather a set of days or hours."""
+    return F.call_function("shiftleft", F.lit(1), position.cast("int"))
+
+
 def day_bit(date: Column | str = "date") -> Column:
     """One bit per day of the month: `bit_count(bit_or(...))` counts a month's distinct dates."""
-    return F.call_function("shiftleft", F.lit(1), F.dayofmonth(date) - 1)
+    return single_bit(F.dayofmonth(date) - 1)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -80,13 +87,15 @@ def on_days(instant: str, days: Iterable[dt.date]) -> Column:
     """Whether an instant falls on one of the UTC days.
 
     Neighbouring days are merged into ranges on the bare column, which a Parquet scan can use to
-    skip row groups.
+    skip row groups. Very many scattered days would make too deep a filter, and are looked up.
     """
     chosen, one_day = set(days), dt.timedelta(days=1)
     starts = sorted(day for day in chosen if day - one_day not in chosen)
     ends = sorted(day + one_day for day in chosen if day + one_day not in chosen)
-    ranges = (
-        (F.col(instant) >= midnight(start)) & (F.col(instant) < midnight(end))
-        for start, end in zip(starts, ends)
-    )
-    return reduce(or_, ranges, F.lit(False))
+
+    def within(start: dt.date, end: dt.date) -> Column:
+        return (F.col(instant) >= midnight(start)) & (F.col(instant) < midnight(end))
+
+    if len(starts) > _MAX_DAY_RANGES:
+        return within(starts[0], ends[-1]) & utc_date(instant).isin(sorted(chosen))
+    return reduce(or_, map(within, starts, ends), F.lit(False))

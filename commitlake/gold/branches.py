@@ -50,7 +50,7 @@ def branch_activity(
 ) -> DataFrame:
     """The rows of the branch table, for each repository with a branch in a date's top `top_n`.
 
-    The established table is `weighted`: a branch's count is multiplied by the number of places
+    The published table is `weighted`: a branch's count is multiplied by the number of places
     that its repository holds in the top. Without it, each commit counts once.
     """
     counts = _with_places(branch_days(activity), top_n)

@@ -47,8 +47,8 @@ def contributor_consistency(
 ) -> DataFrame:
     """The rows of the consistency table.
 
-    As in the established table, the busiest repositories are chosen per month number, with all
-    years pooled. `consistency_by_year` keeps the years apart.
+    The busiest repositories are chosen per month number, with all years pooled.
+    `consistency_by_year` keeps the years apart.
     """
     rows = _in_busiest_repos(activity, ["month"], top_n, min_active_days)
     return rows.select(*CONTRIBUTOR_CONSISTENCY.schema.names)

@@ -13,7 +13,7 @@ from commitlake.silver.cleaning import clean_events
 from commitlake.silver.loading import insert_missing, missing_rows
 from commitlake.silver.queries import stored_silver
 from commitlake.sources import datasets
-from commitlake.sources.scratch import materialize, scratch_path
+from commitlake.sources.scratch import scratch_path
 
 BACKFILL_FROM = dt.date(2024, 11, 10)
 BACKFILL_TO = dt.date(2024, 11, 30)
@@ -100,7 +100,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published gold partitions are out of date once the waiting events are in silver."""
     history, gold_root = datasets.commits(spark, data_dir), scratch_path(spark, "gold")
     publishing.publish(history, gold_root)
-    batch = materialize(clean_events(datasets.events(spark, data_dir)), "batch")
+    batch = clean_events(datasets.events(spark, data_dir))
     return reconciliation.reconcile(history.union(missing_rows(batch, history)), gold_root)
 
 

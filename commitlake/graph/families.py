@@ -52,6 +52,7 @@ def fork_families(commits: DataFrame) -> DataFrame:
     """
     named = commits.where(F.col("repo_name") != "")
     holdings = named.select(F.col("repo_name").alias("node"), F.col("commit_sha").alias("value"))
+    holdings = materialize(holdings.distinct(), "holdings")
     holders = least_holders(holdings)
     repos = (
         holdings.select("node", F.lit(0).alias("commits"))

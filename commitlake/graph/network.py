@@ -28,7 +28,7 @@ def account_links(commits: DataFrame) -> DataFrame:
         .agg((F.count_if(pushed_by_app()) > 0).alias("is_app")),
         "pairs",
     )
-    apps = pairs.where("is_app").select(ACCOUNT).distinct()
+    apps = materialize(pairs.where("is_app").select(ACCOUNT).distinct(), "apps")
     others = with_values(pairs, REPO).where(~F.col("is_app"))
     return others.join(apps, ACCOUNT, "left_anti").select(ACCOUNT, REPO)
 

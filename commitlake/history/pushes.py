@@ -35,13 +35,20 @@ def chain_breaks(pushes: DataFrame) -> DataFrame:
     """
     before, previous_head = F.col("before_sha"), F.col("previous.head_sha")
     both_known = (before != UNKNOWN) & (previous_head != UNKNOWN)
-    breaks = pushes.where(both_known & (before != previous_head))
-    first_seen = (
-        pushes.withColumn("before_sha", F.explode(F.array("before_sha", "head_sha")))
-        .groupBy(*BRANCH, "before_sha")
-        .agg(F.min("position").alias("first_seen"))
+    is_break = both_known & (before != previous_head)
+    first_seen = materialize(
+        pushes.withColumn("sha", F.explode(F.array(before, "head_sha")))
+        .groupBy(*BRANCH, "sha")
+        .agg(
+            F.min("position").alias("first_seen"),
+            F.bool_or(is_break & (F.col("sha") == before)).alias("starts_a_break"),
+        )
+        .where("starts_a_break")
+        .select(*BRANCH, F.col("sha").alias("before_sha"), "first_seen"),
+        "first-seen",
     )
-    return breaks.join(first_seen, [*BRANCH, "before_sha"]).select(
+    breaks = pushes.where(is_break).join(first_seen, [*BRANCH, "before_sha"])
+    return breaks.select(
         "event_id",
         *BRANCH,
         "created_at",
@@ -109,6 +116,6 @@ def _links_between_runs(located: DataFrame) -> DataFrame:
         "position",
         F.struct("event_id", "run", "offset").alias("parent"),
     )
-    wanted = heads.join(starts.select(*sha).distinct(), sha, "left_semi")
+    wanted = heads.join(materialize(starts.select(*sha).distinct(), "starts"), sha, "left_semi")
     matched = as_of_join(starts, wanted, Ordering(sha, ["position"]), "parent", inclusive=False)
     return with_values(matched, "parent").select("run", "parent")

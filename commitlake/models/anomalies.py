@@ -1,9 +1,8 @@
 """Finding repository days whose counts are inflated and so distort the health ranking."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from commitlake.models.linear import fit_linear
 from commitlake.operators.filters import with_values
 from commitlake.sources.scratch import materialize
 
@@ -27,9 +26,10 @@ def activity_anomalies(activity: DataFrame, threshold: float = 4.0) -> DataFrame
     others: `score_deflation` is that factor, and 1 where there is no such effect.
     """
     days = materialize(_day_counts(activity), "repo-days")
+    lines = days.agg(*(_fitted_line(*counts) for counts in PATTERNS.values())).first()
     excesses = (
-        F.struct(_excess(days, *counts).alias("score"), F.lit(reason).alias("reason"))
-        for reason, counts in PATTERNS.items()
+        F.struct(_excess(*counts, line).alias("score"), F.lit(reason).alias("reason"))
+        for (reason, counts), line in zip(PATTERNS.items(), lines)
     )
     scored = days.withColumn("worst", F.greatest(*excesses))
     scored = scored.withColumn("is_anomaly", F.col("worst.score") > threshold)
@@ -60,10 +60,19 @@ def _day_counts(activity: DataFrame) -> DataFrame:
     )
 
 
-def _excess(days: DataFrame, count: str, explained_by: str) -> Column:
+def _fitted_line(count: str, explained_by: str) -> Column:
+    """The least-squares line through the logarithms, and the `spread` of the days around it."""
+    y, x = F.log(count), F.log(explained_by)
+    slope = F.zeroifnull(F.regr_slope(y, x))
+    unexplained = F.var_pop(y) - slope * F.covar_pop(y, x)
+    return F.struct(
+        slope.alias("slope"),
+        (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+        F.sqrt(F.greatest(unexplained, F.lit(_LEAST_SPREAD**2))).alias("spread"),
+    )
+
+
+def _excess(count: str, explained_by: str, line: Row) -> Column:
     """How many standard deviations a count lies above what the other count predicts."""
-    examples = days.select(F.log(count).alias("y"), F.log(explained_by).alias("x"))
-    model = fit_linear(examples, ["x"], "y")
-    residual = F.log(count) - model.intercept - model.weights.get("x", 0) * F.log(explained_by)
-    spread = days.agg(F.greatest(F.stddev_pop(residual), F.lit(_LEAST_SPREAD))).first()[0]
-    return F.round(residual / spread, 4)
+    residual = F.log(count) - F.log(explained_by) * line.slope - line.intercept
+    return F.round(residual / line.spread, 4)

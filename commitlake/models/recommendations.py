@@ -40,7 +40,7 @@ def recommend(network: Network, top_n: int = 10) -> DataFrame:
         network.send(members.select(REPO, "circle"), REPO)
         .groupBy(ACCOUNT, "circle")
         .agg(F.count("*").alias("links"))
-        .join(network.degrees(ACCOUNT), ACCOUNT),
+        .join(materialize(network.degrees(ACCOUNT), "degrees"), ACCOUNT),
         "interests",
     )
     scores = (

@@ -46,8 +46,9 @@ def _standardized_logs(repos: DataFrame) -> dict[str, Column]:
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     """Sorted cluster centres. A start that leaves a cluster empty is tried again."""
-    if points.isEmpty():
-        return [[0.0] * len(_AXES)]
+    few = points.select(*_AXES).take(segments + 1)
+    if len(few) <= segments:
+        return sorted(map(list, few)) or [[0.0] * len(_AXES)]
     training = points.select(feature_vector(_AXES), "count")
     for seed in _SEEDS:
         learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, seed=seed)

@@ -8,6 +8,6 @@ from pyspark.sql import functions as F
 
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`, where null equals null."""
-    keys = known.select(*(F.col(name).alias(f"known_{name}") for name in key)).distinct()
+    keys = known.select(*(F.col(name).alias(f"known_{name}") for name in key))
     same_key = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key]
     return rows.join(keys, same_key, "left_anti")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from commitlake.bronze.queries import landed_bronze, open_source
 from commitlake.gold.publishing import publish, stored_summary
 from commitlake.plans.lake import Lake, append_and_publish, run_cycle
-from commitlake.plans.stages import InputNotReady, require_silver, run_silver
+from commitlake.plans.stages import InputNotReady, run_silver
+from commitlake.silver.loading import open_silver
 from commitlake.silver.queries import stored_silver
 from commitlake.sources import datasets
 from commitlake.sources.scratch import scratch_path
@@ -20,9 +21,10 @@ SECOND_CYCLE_FROM = dt.datetime(2025, 2, 1, tzinfo=dt.UTC)
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver job: from raw hourly files to a table of one clean row per push and commit."""
-    silver_location = scratch_path(spark, "silver")
-    run_silver(spark, landed_bronze(spark, data_dir).root, silver_location)
-    return require_silver(spark, silver_location)
+    bronze, silver_location = landed_bronze(spark, data_dir), scratch_path(spark, "silver")
+    if bronze.has_files():
+        run_silver(spark, bronze.root, silver_location)
+    return open_silver(spark, silver_location).read_or_empty()
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

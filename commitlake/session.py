@@ -23,11 +23,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# On one machine, listing folders is faster than starting a job for it, and even a small result is
-# worth all cores when it is written to many partitions.
+# On one machine, a single process does all the work, opening files and listing folders is cheap,
+# and even a small result is worth all cores when it is written to many partitions.
 LOCAL_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    "spark.sql.shuffle.partitions": str(4 * (os.cpu_count() or 1)),
+    "spark.driver.memory": "4g",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.shuffle.partitions": str(2 * (os.cpu_count() or 1)),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 

@@ -27,11 +27,10 @@ def insert_missing(silver: Table, batch: DataFrame) -> DataFrame:
     Stored rows never change. Loading a batch twice, or again after a stop, adds no duplicates.
     """
     silver.recover()
-    new_rows = materialize(batch, "batch")
     if silver.exists():
-        new_rows = materialize(missing_rows(new_rows, silver.read()), "inserted")
-    silver.append(new_rows)
-    return new_rows
+        batch = missing_rows(batch, silver.read())
+    silver.append(batch)
+    return batch
 
 
 def missing_rows(
@@ -42,7 +41,9 @@ def missing_rows(
     A stored copy may carry another time, so dates cannot narrow the search. Ids can: they rise
     over time, and the batch's id range lets the scan skip most row groups. A batch of checked
     size also filters the stored keys where they are read, so that the history is not shuffled.
+    The result stays the same when the table changes later.
     """
+    batch = materialize(batch, "batch")
     size, lowest, highest = batch.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
     event_id = F.col("event_id")
     candidates = stored.where(event_id.between(lowest, highest) | event_id.isNull())
@@ -50,7 +51,8 @@ def missing_rows(
         key_hash = F.xxhash64(*COMMIT_KEY)
         hashes = F.broadcast(batch.select(key_hash.alias("key_hash")))
         candidates = candidates.join(hashes, key_hash == F.col("key_hash"), "left_semi")
-    return without_keys(batch, candidates, COMMIT_KEY)
+    known = materialize(candidates.select(*COMMIT_KEY).distinct(), "known-keys")
+    return without_keys(batch, known, COMMIT_KEY)
 
 
 def append_with_push_details(silver: Table, lines: DataFrame) -> None:

@@ -19,6 +19,11 @@ class InputTable:
         """Where the table is."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def only(self, *columns: str, **narrowed: T.StructType) -> "InputTable":
+        """The same table with some of its columns, and with fewer fields in the `narrowed` ones."""
+        fields = [*(self.schema[name] for name in columns), *schemas.record(**narrowed)]
+        return InputTable(self.name, T.StructType(fields))
+
     def __call__(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 

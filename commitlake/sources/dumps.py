@@ -13,10 +13,7 @@ from commitlake.functions.json_lines import is_blank, may_hold_word, parse_objec
 from commitlake.schemas import EVENT, STRING, TIMESTAMP, record
 from commitlake.session import run_together
 from commitlake.sources import filesystem
-from commitlake.sources.tables import empty_frame
-
-# Only one task can read a gzip file, so a large hour is stored as many files.
-LINES_PER_FILE = 20_000
+from commitlake.sources.tables import LINES_PER_FILE, empty_frame
 
 HOUR_FOLDER = "%Y/%m/%d/%H"
 _HOUR_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
@@ -114,12 +111,12 @@ class BronzeStore:
         return filesystem.matching_any(self.spark, self.root, (f + suffix for f in folders))
 
     def _read(self, folders: list[str]) -> DataFrame:
-        """With fewer files than cores, the lines are dealt out, so that all cores parse them."""
+        """If the files would leave half of the cores idle, their lines are dealt out to all."""
         if not folders:
             return empty_frame(self.spark, record(dump_hour=TIMESTAMP, line=STRING))
         lines = _with_dump_hour(self.spark.read.options(**_READ_OPTIONS).text(folders))
         cores = self.spark.sparkContext.defaultParallelism
-        return lines.repartition(cores) if len(lines.inputFiles()) < cores else lines
+        return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
     def _publish(self, staged: dict[dt.datetime, str]) -> None:
         present = set(map(_hour_of, self._matching(staged)))

@@ -1,4 +1,4 @@
-"""Partitioned tables, stored as Parquet folders or in a catalog. One writer at a time."""
+"""Partitioned tables, stored as folders or in a catalog. One writer at a time."""
 
 import json
 import uuid
@@ -16,6 +16,9 @@ from commitlake.sources import filesystem
 Partition = tuple
 """The values of a table's partition columns: integers, dates or None."""
 
+# Only one task can read a gzip file, so a large hour is stored as many files.
+LINES_PER_FILE = 20_000
+
 CATALOG_PREFIX = "table:"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -106,6 +109,8 @@ class Table(ABC):
 class FolderTable(Table):
     """Parquet files in `column=value` folders under one path."""
 
+    file_format = "parquet"
+
     def exists(self) -> bool:
         return bool(filesystem.matching(self.spark, f"{self.location}/{{_SUCCESS,*=*}}"))
 
@@ -129,7 +134,7 @@ class FolderTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._writer(rows).mode("append").parquet(self.location)
+        self._writer(rows).mode("append").save(self.location)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         self.recover()
@@ -202,24 +207,28 @@ class FolderTable(Table):
         for folder in (f"{self.location}/{name}" for name in emptied):
             if filesystem.exists(self.spark, folder):
                 nothing = empty_frame(self.spark, rows.schema).drop(*self.layout.partition_by)
-                nothing.write.mode("overwrite").parquet(folder)
+                nothing.write.mode("overwrite").save(folder, self.file_format)
         filesystem.rename(self.spark, f"{draft}/pending", f"{draft}/applied")
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite" if self.exists() else "append").parquet(self.location)
+        writer.mode("overwrite" if self.exists() else "append").save(self.location)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Hadoop's committer publishes every finished task that it finds under its attempt number.
         # With a number of its own, a write cannot pick up what a killed write left behind.
         attempt = uuid.uuid4().int % 2**31
-        writer = self._arranged(rows).write.partitionBy(*self.layout.partition_by)
-        return writer.option("mapreduce.job.application.attempt.id", attempt)
+        return (
+            self._arranged(rows)
+            .write.format(self.file_format)
+            .partitionBy(*self.layout.partition_by)
+            .option("mapreduce.job.application.attempt.id", attempt)
+        )
 
     def _read(self, folders: list[str], *extra: str) -> DataFrame:
         schema = self.schema()
         reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*folders).select(*schema.names, *extra)
+        return reader.load(folders, self.file_format).select(*schema.names, *extra)
 
     def _folder(self, partition: Partition) -> str:
         return "/".join(
@@ -231,6 +240,15 @@ class FolderTable(Table):
         return filesystem.matching(self.spark, f"{self.location}/_schema/*.json")
 
 
+class JsonFolderTable(FolderTable):
+    """A folder table of gzip JSON lines."""
+
+    file_format = "json"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).options(compression="gzip", maxRecordsPerFile=LINES_PER_FILE)
+
+
 class CatalogTable(Table):
     """A named table in any of the session's catalogs, in that catalog's default format.
 

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.events import UNKNOWN
-from commitlake.functions.time import HOUR, parse_event_time, time_slot, utc_date, utc_hour
+from commitlake.functions.time import (
+    DAY,
+    HOUR,
+    parse_event_time,
+    single_bit,
+    time_slot,
+    utc_date,
+    utc_hour,
+)
 from commitlake.gold.activity import human_activity, summarize
 from commitlake.gold.health import REPO_HEALTH, repo_health
 from commitlake.operators.filters import with_values
@@ -142,7 +150,11 @@ class EventVolume(DailyJob):
 
 
 class TrendingRepos(DailyJob):
-    """The repositories with the most distinct accounts in a window that slides by the hour."""
+    """The repositories with the most distinct accounts in a window that slides by the hour.
+
+    An entry has one bit for each of the 24 windows that start on its date, so the overlap of the
+    windows multiplies neither the journal nor any shuffle.
+    """
 
     layout = Layout(
         record(window_start=TIMESTAMP, rank=INT, repo_name=STRING, account_count=LONG, date=DATE),
@@ -150,7 +162,6 @@ class TrendingRepos(DailyJob):
         small_partitions=True,
     )
     hidden = ("date",)
-    days_ahead = 1
     window_hours = 6
     top_n = 10
 
@@ -158,17 +169,31 @@ class TrendingRepos(DailyJob):
         visits = rows.select(
             F.col("actor.id").alias("actor_id"),
             F.nullif(F.trim("repo.name"), F.lit("")).alias("repo_name"),
-            utc_hour(parse_event_time()).alias("hour"),
+            time_slot(parse_event_time(), HOUR).alias("hour"),
+        ).dropna()
+        firsts = F.explode(F.sequence(F.col("hour") - self.window_hours + 1, "hour"))
+        return visits.withColumn("first", firsts).select(
+            utc_date(F.timestamp_seconds(F.col("first") * HOUR)).alias("date"),
+            "repo_name",
+            "actor_id",
+            single_bit(F.pmod("first", F.lit(24))).alias("windows"),
         )
-        return visits.dropna().withColumn("date", utc_date("hour"))
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        accounts = batch.groupBy("date", "repo_name", "actor_id")
+        return accounts.agg(F.bit_or("windows").alias("windows"))
 
     def derive(self, entries: DataFrame) -> DataFrame:
-        hour = time_slot("hour", HOUR)
+        per_window = F.array(*(F.sum(F.bit_get("windows", F.lit(hour))) for hour in range(24)))
+        start = F.unix_date("date").cast("long") * DAY + F.col("hour") * HOUR
         counts = (
-            entries.withColumn("first", F.explode(F.sequence(hour - self.window_hours + 1, hour)))
-            .groupBy(F.timestamp_seconds(F.col("first") * HOUR).alias("window_start"), "repo_name")
-            .agg(F.count_distinct("actor_id").alias("account_count"))
+            self.reduce(entries)
+            .groupBy("date", "repo_name")
+            .agg(per_window.alias("accounts"))
+            .select("date", "repo_name", F.posexplode("accounts").alias("hour", "account_count"))
+            .where(F.col("account_count") > 0)
+            .withColumn("window_start", F.timestamp_seconds(start))
+            .drop("hour")
         )
         order = [F.desc("account_count"), "repo_name"]
-        ranked = top_per_group(counts, ["window_start"], order, self.top_n)
-        return ranked.withColumn("date", utc_date("window_start"))
+        return top_per_group(counts, ["window_start"], order, self.top_n)

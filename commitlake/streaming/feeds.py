@@ -1,7 +1,6 @@
 """The streams that jobs read: files arriving in a lake, or stored rows played back."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from commitlake.sources.dumps import BronzeStore, parse_events
 from commitlake.sources.scratch import scratch_path
 
 BATCHES = 3
+MAX_ROWS_PER_FILE = 50_000
 
 
 def arriving_lines(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -29,21 +29,18 @@ def arriving_commits(spark: SparkSession, silver_path: str) -> DataFrame:
 
 
 def replay(
-    spark: SparkSession,
-    table: InputTable,
-    data_dir: str,
-    columns: Sequence[str] = ("*",),
-    batches: int = BATCHES,
+    spark: SparkSession, table: InputTable, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
-    """Some columns of a stored table as a stream of several batches, to catch up on history.
+    """A stored table as a stream of several batches, to let a job catch up on history.
 
     The stream reads the table's own files. Only a table of too few files is first cut into more.
     """
-    rows, path = table(spark, data_dir).select(*columns), table.path(data_dir)
+    rows, path = table(spark, data_dir), table.path(data_dir)
     files, enough_files = rows.inputFiles(), 2 * batches
     if len(files) < enough_files:
         path = scratch_path(spark, "feed")
-        rows.write.option("maxRecordsPerFile", max(rows.count() // enough_files, 1)).parquet(path)
-        files = spark.read.schema(rows.schema).parquet(path).inputFiles()
-    reader = spark.readStream.schema(rows.schema)
+        rows_per_file = min(max(rows.count() // enough_files, 1), MAX_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files = spark.read.schema(table.schema).parquet(path).inputFiles()
+    reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(len(files) / batches)).parquet(path)

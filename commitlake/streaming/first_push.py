@@ -1,13 +1,12 @@
 """Matching branch creations with the pushes that follow them."""
 
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.events import CREATE, PUSH, event_branch, is_push
 from commitlake.functions.time import HOUR, parse_event_time, time_slot, utc_date
 from commitlake.schemas import DATE, LONG, STRING, TIMESTAMP, record
+from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import Layout
 from commitlake.streaming.daily import DailyJob
 
@@ -53,29 +52,27 @@ def pushes_after_creation(events: DataFrame, within: int = HOUR) -> DataFrame:
     group = ["repo_id", "branch", "slot"]
     second, slot = F.col("second"), time_slot("at", within)
     timed = events.withColumn("second", F.unix_seconds("at"))
-    creations = timed.where(~is_push()).withColumn("slot", slot)
+    creations = timed.where(~is_push()).withColumn("slot", slot).select(*group, "second")
+    slots_in_use = materialize(creations.select(*group).distinct(), "slots")
 
     # A push delivered with several times counts once, so each time covers only what is left.
     earlier_copy = F.lag(second).over(Window.partitionBy(*group, "id").orderBy(second))
     pushes = (
         timed.where(is_push())
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .join(slots_in_use, group, "left_semi")
         .select(*group, "id", "second")
         .distinct()
         .withColumn("seen_from", F.greatest(second - within, earlier_copy + 1))
     )
-    marks = (
-        creations.select(*group, "second", F.lit(True).alias("is_creation")),
-        pushes.select(*group, "second", second.alias("push")),
-        pushes.select(*group, F.col("seen_from").alias("second"), F.lit(1).alias("change")),
-        pushes.select(*group, (second + 1).alias("second"), F.lit(-1).alias("change")),
-    )
+    marks = F.array(_mark(F.col("seen_from"), 1), _mark(second, 0), _mark(second + 1, -1))
     timeline = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marks)
+        pushes.select(*group, F.inline(marks))
+        .unionByName(creations, allowMissingColumns=True)
         .groupBy(*group, "second")
         .agg(
-            F.bool_or("is_creation").alias("is_creation"),
-            F.min("push").alias("push"),
+            F.bool_or(F.col("change").isNull()).alias("is_creation"),
+            F.min(F.when(F.col("change") == 0, second)).alias("push"),
             F.sum("change").alias("change"),
         )
     )
@@ -93,3 +90,8 @@ def pushes_after_creation(events: DataFrame, within: int = HOUR) -> DataFrame:
         "push_count",
         F.when(F.col("push_count") > 0, F.timestamp_seconds("next_push")).alias("first_push_at"),
     )
+
+
+def _mark(second: Column, change: int) -> Column:
+    """A step of the running count. A step of 0 stands for the push itself."""
+    return F.struct(second.alias("second"), F.lit(change).alias("change"))

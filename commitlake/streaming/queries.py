@@ -6,6 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.bronze.queries import empty_bronze
+from commitlake.schemas import STRING, record
 from commitlake.sources import datasets
 from commitlake.sources.dumps import distinct_hours
 from commitlake.sources.scratch import scratch_path
@@ -18,6 +19,11 @@ from commitlake.streaming.sessions import PushSessions
 from commitlake.streaming.silence import RepoSilence
 from commitlake.streaming.silver_load import SilverLoad
 
+_AUTHORSHIP = datasets.commits.only("created_at", "repo_name", "author_name", "author_email")
+_EVENTS_WITHOUT_COMMITS = datasets.events.only(
+    "id", "type", "actor", "repo", "created_at", "dump_hour", payload=record(ref=STRING)
+)
+
 
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table, loaded by a stream that is restarted as the hourly dumps land."""
@@ -31,42 +37,42 @@ def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily health table, revised as silver rows stream in."""
-    return _from_commits(spark, data_dir, RepoHealth)
+    return _replayed(spark, data_dir, RepoHealth, _AUTHORSHIP)
 
 
 def contributor_consistency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contributor's monthly active days and level, for all repositories."""
-    return _from_commits(spark, data_dir, ContributorConsistency)
+    return _replayed(spark, data_dir, ContributorConsistency, _AUTHORSHIP)
 
 
 def repo_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on repositories that went more than seven days without a human commit."""
-    return _from_commits(spark, data_dir, RepoSilence)
+    return _replayed(spark, data_dir, RepoSilence, _AUTHORSHIP)
 
 
 def branch_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily commit counts per branch, straight from raw events and unaffected by redelivery."""
-    return _from_events(spark, data_dir, BranchCounts)
+    return _replayed(spark, data_dir, BranchCounts, datasets.events)
 
 
 def event_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, redeliveries and late arrivals per hour and event type."""
-    return _from_events(spark, data_dir, EventVolume)
+    return _replayed(spark, data_dir, EventVolume, _EVENTS_WITHOUT_COMMITS)
 
 
 def trending_repos_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten repositories that draw the most accounts in each sliding six-hour window."""
-    return _from_events(spark, data_dir, TrendingRepos)
+    return _replayed(spark, data_dir, TrendingRepos, _EVENTS_WITHOUT_COMMITS)
 
 
 def push_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's pushes, grouped into working sessions."""
-    return _from_events(spark, data_dir, PushSessions)
+    return _replayed(spark, data_dir, PushSessions, _EVENTS_WITHOUT_COMMITS)
 
 
 def branch_first_push_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch creations with the pushes that follow within an hour, if any."""
-    return _from_events(spark, data_dir, BranchFirstPush)
+    return _replayed(spark, data_dir, BranchFirstPush, _EVENTS_WITHOUT_COMMITS)
 
 
 def _new_job(spark: SparkSession, kind: type[StreamJob]) -> StreamJob:
@@ -74,10 +80,7 @@ def _new_job(spark: SparkSession, kind: type[StreamJob]) -> StreamJob:
     return kind(spark, f"{root}/table", f"{root}/state")
 
 
-def _from_commits(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
-    needed = ("created_at", "repo_name", "author_name", "author_email")
-    return _new_job(spark, kind).catch_up(replay(spark, datasets.commits, data_dir, needed))
-
-
-def _from_events(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
-    return _new_job(spark, kind).catch_up(replay(spark, datasets.events, data_dir))
+def _replayed(
+    spark: SparkSession, data_dir: str, kind: type[StreamJob], table: datasets.InputTable
+) -> DataFrame:
+    return _new_job(spark, kind).catch_up(replay(spark, table, data_dir))

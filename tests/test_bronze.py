@@ -110,6 +110,17 @@ def test_events_come_back_unchanged_from_their_hour_and_are_not_doubled(spark, t
     assert rows_of(stored, "event_hour") == [(None,), (None,), (at("2025-01-30 19:00"),)]
 
 
+def test_a_late_event_joins_its_hour_and_the_events_there_stay(spark, tmp_path):
+    twice, late = push(id="1"), push(id="2")
+    archive.write_by_event_hour(frame(spark, [twice, twice], EVENT), str(tmp_path))
+    files = data_files(tmp_path)
+    archive.write_by_event_hour(frame(spark, [twice, late], EVENT), str(tmp_path))
+    stored = archive.read_by_event_hour(spark, str(tmp_path))
+    assert rows_of(stored, "id") == [("1",), ("1",), ("2",)]
+    assert files.items() < data_files(tmp_path).items()
+    assert all(Path(name).match("year=2025/month=1/day=31/hour=9/*.json.gz") for name in files)
+
+
 def test_every_line_is_quarantined_with_its_first_fault_or_accepted(spark, tmp_path):
     faulty = {
         "blank": " \t",

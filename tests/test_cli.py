@@ -2,7 +2,6 @@
 
 import datetime as dt
 import gzip
-import re
 
 import pytest
 
@@ -89,6 +88,8 @@ def test_the_latest_dump_is_downloaded_from_an_address(call, tmp_path):
     assert list(tmp_path.glob(f"bronze/{hour:%Y/%m/%d/%H}/*.gz"))
 
 
-def test_queries_are_listed_with_their_purpose(call, capsys):
-    call("queries")
-    assert re.search(r"^bus_factor +How few contributors", capsys.readouterr().out, re.MULTILINE)
+@pytest.mark.parametrize(("command", "shown"), [("query", "bus_factor"), ("cycle", "%Y-%m")])
+def test_help_explains_the_arguments(capsys, command, shown):
+    with pytest.raises(SystemExit):
+        cli.parse([command, "--help"])
+    assert shown in capsys.readouterr().out

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from commitlake.functions import time
 from commitlake.functions.authors import is_human
 from commitlake.functions.events import parse_event_id, short_ref
@@ -49,8 +51,10 @@ def test_dates_and_hours_are_those_of_utc_also_before_1970(spark):
     assert hours == {i: i.replace(minute=0, second=0, microsecond=0) for i in instants}
 
 
-def test_on_days_selects_exactly_the_given_days(spark):
+@pytest.mark.parametrize("scattered", [0, 2000])
+def test_on_days_selects_exactly_the_given_days(spark, scattered):
     days = {dt.date(2025, 1, day) for day in (2, 3, 5)}
+    days |= {dt.date(2000, 1, 1) + dt.timedelta(days=2 * step) for step in range(scattered)}
     midnights = [at(f"2025-01-0{day}") for day in range(1, 8)]
     instants = midnights + [instant - dt.timedelta(microseconds=1) for instant in midnights]
     chosen = evaluate(spark, time.on_days("value", days), instants, TIMESTAMP)
