@@ -30,7 +30,11 @@ def automation_share(commits: DataFrame) -> DataFrame:
 
 
 def filter_audit(commits: DataFrame) -> DataFrame:
-    """Authors whom the filter drops though no app pushed them, or keeps though mostly apps did."""
+    """Authors whom the filter drops though no app pushed them, or keeps though mostly apps did.
+
+    The filter sees only names and addresses. The pushing account is independent evidence, so these
+    are the authors to look at when the marks of automation are tuned.
+    """
     authors = commits.groupBy("author_name", "author_email").agg(
         F.count("*").alias("commit_count"),
         F.count_if(pushed_by_app()).alias("app_commits"),

@@ -44,7 +44,11 @@ def level_transitions(activity: DataFrame) -> DataFrame:
 
 
 def streaks(activity: DataFrame) -> DataFrame:
-    """Each contributor's runs of consecutive active days, and the longest pause between two."""
+    """Each contributor's runs of consecutive active days, and the longest pause between two.
+
+    A contributor is a name and an address, across all repositories. `streak_start` is the first day
+    of the longest run, or of the earliest among equally long ones.
+    """
     author = list(AUTHOR_AS_CONTRIBUTOR)
     by_date = Window.partitionBy(*author).orderBy("date")
     numbered = {
@@ -73,7 +77,11 @@ def streaks(activity: DataFrame) -> DataFrame:
 
 
 def retention(activity: DataFrame) -> DataFrame:
-    """Weekly cohorts of newly seen addresses, and the share of each that is active later."""
+    """Weekly cohorts of newly seen addresses, and the share of each that is active later.
+
+    An address belongs to the week of its first commit. Each cohort has a row for every week up to
+    the last in the data, also where none of its members was active.
+    """
     first_week = F.min("week").over(Window.partitionBy("author_email"))
     active = materialize(
         with_values(activity, "date")
@@ -102,7 +110,12 @@ def retention(activity: DataFrame) -> DataFrame:
 
 
 def turnover(activity: DataFrame) -> DataFrame:
-    """Per repository and week, how many contributors joined, stayed, came back and left."""
+    """Per repository and week, how many contributors joined, stayed, came back and left.
+
+    A week's author names have `joined` if new to the repository, are `retained` if also active the
+    week before, and have otherwise `returned`. Those of the week before who are now absent are
+    `lost`.
+    """
     by_week = Window.partitionBy("repo_name", "author_name").orderBy("week")
     away, this_week = F.col("days_away"), F.col("weeks_ago") == 0
     retained = F.count_if(this_week & (away == 7))

@@ -11,7 +11,11 @@ from commitlake.sources.scratch import materialize
 
 
 def monthly_rollup(activity: DataFrame) -> DataFrame:
-    """Monthly activity per repository, per owner and overall, with exact distinct counts."""
+    """Monthly activity per repository, per owner and overall, with exact distinct counts.
+
+    Commits add up from level to level. Pushes, contributors and days do not, so they are counted
+    anew on each.
+    """
     month, owner, repo = "month_start", "repo_owner", "repo_name"
     rows = with_values(activity, "date", owner, repo).withColumn(month, month_start())
     totals = rows.groupingSets([[month, owner, repo], [month, owner], [month]], month, owner, repo)
@@ -28,7 +32,11 @@ def monthly_rollup(activity: DataFrame) -> DataFrame:
 def spikes(
     activity: DataFrame, min_commits: int = 10, factor: int = 5, prior_days: int = 14
 ) -> DataFrame:
-    """The days on which a repository reaches `factor` times its mean over the days before."""
+    """The days on which a repository reaches `factor` times its mean over the days before.
+
+    Days without commits count as zero. `lift` is the multiple reached, and null after a complete
+    silence.
+    """
     before = Window.partitionBy("repo_name").orderBy(F.unix_date("date"))
     prior = F.sum("commit_count").over(before.rangeBetween(-prior_days, -1))
     commits, prior_commits = F.col("commit_count"), F.col("prior_commits")

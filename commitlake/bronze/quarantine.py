@@ -26,7 +26,11 @@ SCREENED_LINES = Layout(
 
 
 def diagnose(lines: DataFrame) -> DataFrame:
-    """Add the `reason` why a line is faulty: the first that applies, or null for a sound line."""
+    """Add the `reason` why a line is faulty: the first that applies, or null for a sound line.
+
+    Any line can be `blank`, be `bad_json` or have `no_type`. The other reasons apply only to
+    pushes, whose commits silver would drop or store without an id or a time.
+    """
     commits = F.col("event.payload.commits")
     reason = (
         F.when(is_blank("line"), "blank")

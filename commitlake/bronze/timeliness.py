@@ -12,7 +12,10 @@ from commitlake.functions.time import HOUR, parse_event_time, time_slot
 def freshest_hour(
     events: DataFrame, now: dt.datetime, look_back: LookBack = DEFAULT_LOOK_BACK
 ) -> DataFrame:
-    """Per event type, the latest hour within the look-back that has events, and how many."""
+    """Per event type, the latest hour within the look-back that has events, and how many.
+
+    A type without any is reported as `no_data`, which shows a feed that has partly stalled.
+    """
     current = int(now.timestamp()) // HOUR
     in_reach = F.col("hour").between(current - look_back.farthest, current - look_back.nearest)
     hourly = (

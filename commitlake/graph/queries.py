@@ -8,12 +8,18 @@ from commitlake.sources import datasets
 
 
 def contributor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names and addresses that belong to one person."""
+    """The names and addresses that belong to one person.
+
+    The gold tables count every author name as a contributor. This shows how many people they are.
+    """
     return families.contributor_identities(datasets.commits(spark, data_dir))
 
 
 def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of forks and mirrors that share commits."""
+    """Families of forks and mirrors that share commits.
+
+    A family's commits are counted once, however many of its members hold them.
+    """
     return families.fork_families(datasets.commits(spark, data_dir))
 
 

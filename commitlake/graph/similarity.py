@@ -7,8 +7,10 @@ result is still exact:
 * Repositories with the same set of wide accounts form a class. Seen from a repository that shares
   nothing else with them, the members of a class differ only in size and name, so just its first
   few can reach the top.
-* A partner must share two accounts, so each class can ignore its widest one while looking for
-  other classes. A single account that pushes everywhere therefore yields no candidates at all.
+* By the same argument, among the classes that contain a given subset of wide accounts only the
+  first few matter. A class with few wide accounts therefore just looks up each of its subsets.
+* The rare classes with many wide accounts meet every class that they share one with. A partner
+  must share two, so they can ignore their widest, which may be an account that pushes everywhere.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,10 @@ from commitlake.operators.ranking import top_per_group
 from commitlake.sources.scratch import materialize
 
 MIN_SHARED_ACCOUNTS = 2
+
+# These two change the cost, never the result.
 WIDE_ABOVE_REPOS = 100
+FEW_WIDE_ACCOUNTS = 6
 
 OTHER = "related_repo"
 PAIR = [REPO, OTHER]
@@ -28,7 +33,7 @@ PAIR = [REPO, OTHER]
 def related_repos(
     network: Network, top_n: int = 5, wide_above: int = WIDE_ABOVE_REPOS
 ) -> DataFrame:
-    """The `top_n` partners of each repository. `wide_above` changes the cost, not the result."""
+    """The `top_n` most similar partners of each repository, among those sharing two accounts."""
     sizes = network.degrees(REPO).toDF(REPO, "size").where(F.col("size") >= MIN_SHARED_ACCOUNTS)
     sizes = materialize(sizes, "sizes")
     sharing = network.degrees(ACCOUNT).where(F.col("degree") > 1)
@@ -75,22 +80,47 @@ def _with_wide_accounts(
 def _class_candidates(
     profiles: DataFrame, wide: DataFrame, sizes: DataFrame, top_n: int
 ) -> DataFrame:
-    """Each repository with the first members of the classes that may share two wide accounts."""
+    """Each repository with the first members of the classes that could reach its top."""
     members = profiles.where(F.col("wide_count") >= MIN_SHARED_ACCOUNTS)
     # One more than `top_n`, because a repository may be among the first of its own class.
     first = top_per_group(members.join(sizes, REPO), ["class"], ["size", REPO], top_n + 1)
     first = materialize(first, "first-members")
 
-    accounts = wide.join(first.where(F.col("rank") == 1), REPO)
-    widest = accounts.groupBy("class").agg(F.max(F.struct("degree", ACCOUNT)).alias("widest"))
-    probes = accounts.join(
-        widest.select("class", f"widest.{ACCOUNT}"), ["class", ACCOUNT], "left_anti"
-    ).select(ACCOUNT, "class")
-    near = probes.join(probes.toDF(ACCOUNT, "other_class"), ACCOUNT).drop(ACCOUNT).distinct()
+    accounts = materialize(wide.join(first.where(F.col("rank") == 1), REPO), "class-accounts")
+    near = _near_by_subset(accounts, top_n + 1).union(_near_by_account(accounts)).distinct()
     offers = near.join(first.select("class", REPO).toDF("other_class", OTHER), "other_class")
     return members.join(offers, "class").where(F.col(REPO) != F.col(OTHER)).select(*PAIR)
 
 
+def _near_by_subset(accounts: DataFrame, leaders: int) -> DataFrame:
+    """Each class of few wide accounts with the first such classes that hold each of its subsets."""
+    mask = F.col("mask")
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.array_size("accounts")).cast("int") - 1)
+    subsets = materialize(
+        accounts.where(F.col("wide_count") <= FEW_WIDE_ACCOUNTS)
+        .groupBy("class", "size", REPO)
+        .agg(F.sort_array(F.collect_list(ACCOUNT)).alias("accounts"))
+        .withColumn("mask", F.explode(masks))
+        .where(F.bit_count(mask) >= MIN_SHARED_ACCOUNTS)
+        .withColumn("subset", F.filter("accounts", lambda _, index: F.bit_get(mask, index) == 1))
+        .drop("accounts", "mask"),
+        "subsets",
+    )
+    first = top_per_group(subsets, ["subset"], ["size", REPO], leaders)
+    first = materialize(first.select("subset", F.col("class").alias("other_class")), "leaders")
+    return subsets.join(first, "subset").select("class", "other_class")
+
+
+def _near_by_account(accounts: DataFrame) -> DataFrame:
+    """Each class of many wide accounts with all that share one besides the widest, both ways."""
+    widest = accounts.groupBy("class").agg(F.max(F.struct("degree", ACCOUNT)).alias("widest"))
+    widest = widest.select("class", f"widest.{ACCOUNT}")
+    probes = accounts.join(widest, ["class", ACCOUNT], "left_anti")
+    others = probes.select(ACCOUNT, F.col("class").alias("other_class"))
+    met = probes.where(F.col("wide_count") > FEW_WIDE_ACCOUNTS).join(others, ACCOUNT)
+    return met.select("class", "other_class").union(met.select("other_class", "class"))
+
+
 def _wide_overlaps(pairs: DataFrame, profiles: DataFrame, wide: DataFrame) -> DataFrame:
     """One row per pair and wide account that it shares, looked up from the side that has fewer."""
     counts, links = profiles.select(REPO, "wide_count"), wide.select(ACCOUNT, REPO)

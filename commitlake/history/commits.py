@@ -12,7 +12,11 @@ from commitlake.sources.scratch import materialize
 
 
 def merge_lead_time(commits: DataFrame) -> DataFrame:
-    """Per repository, how many commits from side branches reached the trunk, and how fast."""
+    """Per repository, how many commits from side branches reached the trunk, and how fast.
+
+    A side commit is one that the trunk did not have first. Its lead runs from its first push to a
+    side branch to its first push to the trunk. The median is exact: the lower of two middle values.
+    """
 
     def first_seen(where: Column) -> Column:
         return F.min(F.when(where, F.col("created_at")))
@@ -42,7 +46,11 @@ def merge_lead_time(commits: DataFrame) -> DataFrame:
 
 
 def release_lead_time(commits: DataFrame) -> DataFrame:
-    """Each trunk commit with the first tag pushed to its repository at or after its landing."""
+    """Each trunk commit with the first tag pushed to its repository at or after its landing.
+
+    Of tags pushed at the same instant, the least counts. A commit that is not yet released has
+    nulls.
+    """
     rows = with_values(commits, "repo_name", "created_at")
     tag = after_prefix("ref", TAG_PREFIX).alias("tag")
     arrivals = materialize(
@@ -69,7 +77,11 @@ def release_lead_time(commits: DataFrame) -> DataFrame:
 
 
 def propagation(commits: DataFrame) -> DataFrame:
-    """How many commits went from the repository that showed them first to each other one."""
+    """How many commits went from the repository that showed them first to each other one.
+
+    The lag is the time between a commit's first push to the origin and its first push to the copy.
+    A mirror has a short one, and a fork that is rarely updated a long one.
+    """
     arrivals = materialize(
         with_values(commits, "created_at")
         .where(F.col("repo_name") != "")

@@ -12,7 +12,11 @@ from commitlake.sources.scratch import materialize
 
 
 def branch_lifecycle(events: DataFrame, stale_before: dt.datetime) -> DataFrame:
-    """Each branch's creation, pushes and deletion, and its state: `open`, `stale` or `deleted`."""
+    """Each branch's creation, pushes and deletion, and its state: `open`, `stale` or `deleted`.
+
+    A branch is deleted if no event follows its last deletion, so one that is created again lives
+    on. Otherwise it is stale if its latest event is before `stale_before`.
+    """
     rows = events.select(
         "id",
         "type",
@@ -39,7 +43,11 @@ def branch_lifecycle(events: DataFrame, stale_before: dt.datetime) -> DataFrame:
 
 
 def name_history(events: DataFrame) -> DataFrame:
-    """The periods in which each repository id carried each name, without gaps or overlaps."""
+    """The periods in which each repository id carried each name, without gaps or overlaps.
+
+    A period starts with the first event under a new name, and the current one has no `valid_to`. A
+    name that comes back gets a new `version`.
+    """
     sightings = (
         events.select(
             F.col("repo.id").alias("repo_id"),

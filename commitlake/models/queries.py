@@ -20,7 +20,10 @@ RECOMMENDATION_CUT = dt.date(2024, 12, 30)
 def automation_classifier(
     spark: SparkSession, data_dir: str, test_from: dt.date = TEST_LABELS_FROM
 ) -> DataFrame:
-    """How likely each account is to be automated, judged by its behaviour."""
+    """How likely each account is to be automated, judged by its behaviour.
+
+    It finds automation under ordinary names, which the filter behind the gold tables lets through.
+    """
     labels = datasets.account_labels(spark, data_dir)
     return automation.classify_accounts(datasets.commits(spark, data_dir), labels, test_from)
 

@@ -20,7 +20,10 @@ SECOND_CYCLE_FROM = dt.datetime(2025, 2, 1, tzinfo=dt.UTC)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver job: from raw hourly files to a table of one clean row per push and commit."""
+    """The silver job: from raw hourly files to a table of one clean row per push and commit.
+
+    The dumps are first landed as bronze files, since those are what the job reads.
+    """
     bronze, silver_location = landed_bronze(spark, data_dir), scratch_path(spark, "silver")
     if bronze.has_files():
         run_silver(spark, bronze.root, silver_location)
@@ -35,7 +38,10 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the waiting events to silver, publish gold, and summarize what it holds."""
+    """Append the waiting events to silver, publish gold, and summarize what it holds.
+
+    The append is plain: commits that silver already holds are added again and count again.
+    """
     silver = stored_silver(spark, data_dir)
     lake = replace(Lake.under(scratch_path(spark, "lake")), silver=silver.location)
     append_and_publish(datasets.events(spark, data_dir), lake, load_id=data_dir)
@@ -45,7 +51,10 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_end_to_end(
     spark: SparkSession, data_dir: str, second_cycle_from: dt.datetime = SECOND_CYCLE_FROM
 ) -> DataFrame:
-    """Carry the scheduled runs from the source to gold in two cycles, and summarize gold."""
+    """Carry the scheduled runs from the source to gold in two cycles, and summarize gold.
+
+    The second cycle knows of the first only through what that one stored.
+    """
     lake = Lake.under(scratch_path(spark, "lake"))
     runs, source = datasets.runs(spark, data_dir), open_source(spark, data_dir)
     is_early = F.col("started_at") < second_cycle_from

@@ -13,7 +13,12 @@ from commitlake.silver.cleaning import REQUIRED, explode_commits, keep_pushes
 
 
 def validate(commits: DataFrame) -> DataFrame:
-    """Per stored partition, how many rows break each rule, and whether none does."""
+    """Per stored partition, how many rows break each rule, and whether none does.
+
+    A row may break several rules. It is `misplaced` if its partition is not its UTC date, as after
+    a load in local time. `surplus_rows` are the copies of a key beyond the first, as after a
+    repeated append. `repair` mends both.
+    """
     in_place = (F.col(name).eqNullSafe(part) for name, part in date_parts(utc_date()).items())
     broken = {
         "null_keys": F.col("event_id").isNull() | F.col("created_at").isNull(),

@@ -102,8 +102,11 @@ class BronzeStore:
         return self._read(self._matching(hours))
 
     def stream(self) -> DataFrame:
-        """The lines of arriving files. A micro-batch takes all new ones, so hours stay whole."""
-        reader = self.spark.readStream.options(**_READ_OPTIONS)
+        """The lines of arriving files. A micro-batch takes all new ones, so hours stay whole.
+
+        By default, Spark would skip a file that is copied in with a time more than a week old.
+        """
+        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
         return _with_dump_hour(reader.text(self.root))
 
     def _matching(self, hours: Iterable[dt.datetime], suffix: str = "") -> list[str]:

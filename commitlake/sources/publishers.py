@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commitlake.schemas import BINARY, LISTING, TIMESTAMP, record
-from commitlake.sources.scratch import materialize
 
 TIMEOUT_SECONDS = 60
 
@@ -62,8 +61,8 @@ class WebSource:
 
     @cached_property
     def listing(self) -> DataFrame:
-        """Asked once. A failure other than "not found" is an error, not a missing hour."""
-        return materialize(self._for_each(self.hours, _probe, LISTING), "listing")
+        """One row per hour, asked once. A failure other than "not found" is an error."""
+        return self.spark.createDataFrame(self._for_each(self.hours, _probe, LISTING).toArrow())
 
     def fetch(self, hours: Collection[dt.datetime]) -> DataFrame:
         """The lines of the hours, byte for byte. Every action on them downloads them anew."""

@@ -80,7 +80,10 @@ class RepoHealth(DailyJob):
 
 
 class BranchCounts(DailyJob):
-    """Distinct human commits and pushes per branch and date, from a stream of raw events."""
+    """Distinct human commits and pushes per branch and date, from a stream of raw events.
+
+    The journal keeps the commits' keys, so an event that is delivered again counts once.
+    """
 
     layout = Layout(
         record(
@@ -110,7 +113,10 @@ class BranchCounts(DailyJob):
 
 
 class EventVolume(DailyJob):
-    """Deliveries, distinct events and late deliveries per hour and type, from raw events."""
+    """Deliveries, distinct events and late deliveries per hour and type, from raw events.
+
+    A delivery is late if it came with the dump of a later hour than its own.
+    """
 
     layout = Layout(
         record(

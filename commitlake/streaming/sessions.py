@@ -77,12 +77,7 @@ class PushSessions(StreamJob):
 
         `start_dates` are the dates on which its parts, old or new, started.
         """
-        second, gap = F.unix_seconds("at"), self.gap_seconds
-        bounds = pushes.agg(F.min(second) - gap, F.max(second) + gap).first()
-        earliest, latest = (F.timestamp_seconds(F.lit(bound)) for bound in bounds)
-        nearby = self.table.read_or_empty().where(
-            (F.col("session_end") >= earliest) & (F.col("date") <= utc_date(latest))
-        )
+        gap, nearby = self.gap_seconds, self._sessions_near(pushes)
         old = nearby.select("actor_id", "session_start", "session_end", F.lit(False))
         new = spans_of(pushes, ["actor_id"], "at", gap).withColumn("is_new", F.lit(True))
         merged = merge_spans(
@@ -94,6 +89,26 @@ class PushSessions(StreamJob):
         )
         return merged.where("is_new").drop("is_new")
 
+    def _sessions_near(self, pushes: DataFrame) -> DataFrame:
+        """The stored sessions within reach of their account's pushes.
+
+        A very late push thus brings in the old sessions of one account, not those of all.
+        """
+        second, gap = F.unix_seconds("at"), self.gap_seconds
+        reach = pushes.groupBy(F.col("actor_id").alias("pusher")).agg(
+            F.timestamp_seconds(F.min(second) - gap).alias("earliest"),
+            F.timestamp_seconds(F.max(second) + gap).alias("latest"),
+        )
+        reach = materialize(reach, "reach")
+        first_second = reach.agg(F.unix_seconds(F.min("earliest"))).first()[0]
+        is_recent = F.col("session_end") >= F.timestamp_seconds(F.lit(first_second))
+        within_reach = [
+            F.col("actor_id") == F.col("pusher"),
+            F.col("session_end") >= F.col("earliest"),
+            F.col("session_start") <= F.col("latest"),
+        ]
+        return self.table.read_or_empty().where(is_recent).join(reach, within_reach, "left_semi")
+
 
 def _match(rows: DataFrame, instant: str, extents: DataFrame, how: str) -> DataFrame:
     """Join rows with the extent around them. An account has only a few extents on any date."""

@@ -1,5 +1,6 @@
 """Streaming jobs give the same table however rows arrive and wherever they are stopped."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -76,6 +77,8 @@ def test_silver_load_keeps_the_first_dumps_copy_and_reads_each_file_once(spark,
         loaded.write_bytes(b"no longer gzip")
     late = push(id="2", repo_name="b/late", created_at="2020-01-01T00:00:00Z")
     store.land(dump_lines(spark, {"2025-06-01 00:00": [lesser_copy, late]}))
+    for copied_in in Path(store.root).glob("2025/06/**/*.gz"):
+        os.utime(copied_in, (1, 1))
     stored = new_job(SilverLoad).catch_up(store.stream())
     assert rows_of(stored, "event_id", "repo_name") == [(1, "z/first"), (2, "b/late")]
 
