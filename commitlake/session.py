@@ -10,23 +10,32 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these. Adaptive execution is what splits the hot keys of joins
-# and the hot partitions of writes, so keep it on when you bring your own session.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+LOCAL_STARTUP_SETTINGS = {"spark.driver.memory": "4g"}
+
+# Results do not depend on any of the following. Adaptive execution is what splits the hot keys of
+# joins and the hot partitions of writes. Times stored as microseconds let scans skip row groups.
+SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
-# On one machine, a single process does all the work, opening files and listing folders is cheap,
-# and even a small result is worth all cores when it is written to many partitions.
+# Enough partitions for a shuffle of a few terabytes. Smaller shuffles are merged down to size.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+}
+
+# On one machine, opening files and listing folders is cheap, and even a small result is worth all
+# cores when it is written to many partitions.
 LOCAL_SETTINGS = {
-    "spark.driver.memory": "4g",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.shuffle.partitions": str(2 * (os.cpu_count() or 1)),
@@ -44,9 +53,19 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit chooses it."""
-    chosen = {**SETTINGS, **(LOCAL_SETTINGS if is_local(master) else {}), **(settings or {})}
-    builder = SparkSession.builder.appName(name).config(map=chosen)
-    return (builder.master(master) if master else builder).getOrCreate()
+    startup = STARTUP_SETTINGS | (LOCAL_STARTUP_SETTINGS if is_local(master) else {})
+    builder = SparkSession.builder.appName(name).config(map={**startup, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_recommended_settings(spark)
+    return spark
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Give a running session those of the recommended settings that it has no own value for."""
+    sized = LOCAL_SETTINGS if is_local(spark.sparkContext.master) else CLUSTER_SETTINGS
+    for key, value in (SETTINGS | sized).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_local(master: str | None) -> bool:

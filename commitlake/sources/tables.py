@@ -252,7 +252,8 @@ class JsonFolderTable(FolderTable):
 class CatalogTable(Table):
     """A named table in any of the session's catalogs, in that catalog's default format.
 
-    With a transactional format such as Iceberg, every write is atomic.
+    With a transactional format such as Iceberg, every write is atomic. Other formats refuse to be
+    replaced by rows that are read from the table itself, as a repair would do.
     """
 
     def exists(self) -> bool:

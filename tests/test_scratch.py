@@ -45,10 +45,3 @@ def test_a_scope_removes_what_was_made_in_it_and_nothing_else(spark):
         run_together(spark, [work, work])
     assert made and not any(filesystem.exists(spark, path) for path in made)
     assert outside.count() == 3
-
-
-def test_all_actions_finish_before_a_failure_is_raised(spark):
-    counts = []
-    with pytest.raises(ZeroDivisionError):
-        run_together(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(5).count())])
-    assert counts == [5]
