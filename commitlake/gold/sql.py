@@ -64,11 +64,13 @@ def branch_activity(commits: str, join: str = "JOIN") -> str:
         SELECT repo_name, date FROM {human_rows(commits)}
         GROUP BY repo_name, ref, date
         QUALIFY row_number() OVER (
-            PARTITION BY date ORDER BY count(*) DESC, repo_name NULLS FIRST, ref
+            PARTITION BY date ORDER BY count(*) DESC, repo_name NULLS FIRST, ref NULLS FIRST
         ) <= 100
     )
     SELECT repo_name, ref AS branch, date, count(*) AS commit_count,
-        ntile(100) OVER (PARTITION BY date ORDER BY count(*), repo_name, ref)::INT AS percentile,
+        ntile(100) OVER (
+            PARTITION BY date ORDER BY count(*), repo_name, ref NULLS FIRST
+        )::INT AS percentile,
         CASE WHEN percentile > 75 THEN 'active' WHEN percentile >= 25 THEN 'moderate'
             ELSE 'inactive' END AS activity_flag,
         {_DATE_PARTS}

@@ -1,6 +1,7 @@
 """What keeps jobs fast on large, skewed data: the plans they get and their paths for hot keys."""
 
 import datetime as dt
+import itertools
 import re
 from pathlib import Path
 
@@ -13,12 +14,15 @@ from commitlake.gold import branches
 from commitlake.gold.activity import human_activity
 from commitlake.gold.health import repo_health
 from commitlake.gold.publishing import HEALTH, Touched
+from commitlake.graph import similarity
 from commitlake.graph.network import ACCOUNT, Network
+from commitlake.models import recommendations
 from commitlake.operators import sequence
 from commitlake.session import session_setting
 from commitlake.silver.cleaning import clean_events
 from commitlake.silver.loading import open_silver
 from commitlake.sources import datasets, dumps
+from commitlake.sources.scratch import materialize
 from tests.building import LINK, at, commit, frame
 from tests.comparing import assert_same_table, run_sql, statement_of
 
@@ -85,6 +89,29 @@ def test_pinned_links_are_joined_without_a_shuffle_and_released_afterwards(spark
     assert "InMemoryTableScan" not in released
 
 
+def test_accounts_that_push_everywhere_do_not_pair_all_repositories(spark, monkeypatch):
+    teams = list(itertools.combinations(range(40), 2))
+    links = [(account, str(team)) for team in teams for account in (*team, 100, 101)]
+    stored = {}
+
+    def watched(rows: DataFrame, label: str) -> DataFrame:
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(similarity, "materialize", watched)
+    related = similarity.related_repos(Network.of(frame(spark, links, LINK)), wide_above=10)
+    assert related.count() == 5 * len(teams)
+    assert stored["candidates"].count() < 20 * len(teams)
+
+
+def test_spreading_a_hub_over_tasks_changes_no_recommendation(spark, monkeypatch):
+    links = [(account, f"o{n % 3}/r{n}") for account in (1, 2, 5) for n in range(5, 30, account)]
+    links = frame(spark, [*links, (9, "o0/r0"), (9, "o1/r1")], LINK)
+    plain = recommendations.recommend(Network.of(links))
+    monkeypatch.setattr(recommendations, "PLACES_PER_CHUNK", 4)
+    assert_same_table(recommendations.recommend(Network.of(links, links_per_shard=8)), plain)
+
+
 def test_a_large_hour_is_landed_as_many_files(spark, tmp_path):
     store, hour = dumps.BronzeStore(spark, str(tmp_path)), at("2025-01-31 09:00")
     lines = spark.range(3 * dumps.LINES_PER_FILE).select(F.lit(hour), F.lit("{}"))

@@ -13,12 +13,13 @@ from commitlake.sources.dumps import BronzeStore
 from commitlake.streaming import sql
 from commitlake.streaming.consistency import ContributorConsistency
 from commitlake.streaming.daily import BranchCounts, EventVolume, RepoHealth, TrendingRepos
+from commitlake.streaming.feeds import replay
 from commitlake.streaming.first_push import BranchFirstPush
 from commitlake.streaming.sessions import PushSessions
 from commitlake.streaming.silence import RepoSilence
 from commitlake.streaming.silver_load import SilverLoad
 from tests.building import at, commit, dump_lines, frame, push
-from tests.comparing import assert_same_table, data_files, rows_of, run_sql
+from tests.comparing import assert_same_table, data_files, in_order, rows_of, run_sql
 from tests.stopping import stop_at
 
 
@@ -63,6 +64,17 @@ def test_shuffled_rows_an_empty_batch_and_a_repeated_batch_change_nothing(
     assert_same_table(new_job(kind).catch_up(stream), run_sql(statement, awkward_data))
 
 
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_data, tmp_path, files):
+    rows, batches = datasets.commits(spark, awkward_data), []
+    rows.repartition(files).write.parquet(datasets.commits.path(str(tmp_path)))
+    writer = replay(spark, datasets.commits, str(tmp_path)).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(batches) == 3
+    assert in_order(row for batch in batches for row in batch) == rows_of(rows)
+
+
 def test_silver_load_keeps_the_first_dumps_copy_and_reads_each_file_once(spark, tmp_path, new_job):
     store = BronzeStore(spark, str(tmp_path / "bronze"))
     first, lesser_copy = push(id="1", repo_name="z/first"), push(id="1", repo_name="a/later")
