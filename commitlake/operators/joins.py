@@ -5,6 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Any key that is not among the hottest holds less than a thousandth of the rows. Both numbers
+# change the cost of a join, never its result.
+MAX_HOT_KEYS = 1024
+MIN_HOT_ROWS = 100
+
+
+def hot_keys(table: DataFrame, key: Sequence[str], uses: str = "count") -> DataFrame:
+    """The rows of a table, which has one per key, with the most `uses`: few enough to broadcast."""
+    hottest = table.where(F.col(uses) >= MIN_HOT_ROWS).orderBy(F.desc(uses), *key)
+    return F.broadcast(hottest.limit(MAX_HOT_KEYS))
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], uses: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the rows of hot keys are not shuffled at all.
+
+    `table` has one narrow row per key, and `uses` tells how many of the `rows` have that key.
+    Both sides are read twice.
+    """
+    key, hot = list(key), hot_keys(table, key, uses)
+    ordinary = rows.join(hot, key, "left_anti").join(table, key, how)
+    return ordinary.unionByName(rows.join(hot, key))
+
 
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`, where null equals null."""

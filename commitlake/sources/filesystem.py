@@ -68,12 +68,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file, as `write_bytes` does."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears under its name only once it is complete."""
     partial = f"{path}.{uuid.uuid4().hex}"
     system, location = _resolve(spark, partial)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     rename(spark, partial, path)

@@ -29,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder that lasts until the application ends."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
@@ -41,7 +42,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path. It lasts until the enclosing `scratch_scope`, or the application, ends."""
-    parent = _scope.get() or _application_folder(spark)
+    parent = _scope.get() or application_folder(spark)
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
