@@ -44,16 +44,7 @@ def standard_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in documents.schema))
 
 
-def keep_documents(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The standard columns of the rows whose `document` key is listed in `kept`."""
-    return _keyed(rows).join(kept.select("document"), "document", "left_semi").drop("document")
-
-
 def keep_once(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """As `keep_documents` for distinct keys, but of repeated rows only the least stays."""
-    once = least_per_key(_keyed(rows), ["document"])
+    """The standard columns of one row for each `document` key in `kept`: of repeats, the least."""
+    once = least_per_key(standard_columns(rows).select("*", document_key()), ["document"])
     return once.join(kept.select("document"), "document").drop("document")
-
-
-def _keyed(rows: DataFrame) -> DataFrame:
-    return standard_columns(rows).select("*", document_key())

@@ -1,17 +1,44 @@
 """Each corpus operator, applied with its usual parameters to a folder of the `corpus` tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm import block_naming, corpus, packing, quality, sharding, simhash
+from commitlake.llm import block_naming, corpus, packing, quality, sharding, simhash, toxicity
+from commitlake.llm.archiving import archive_pages
+from commitlake.llm.bpe import ByteBpe
+from commitlake.llm.captures import assemble_captures, page_index
+from commitlake.llm.chunk_reuse import encode_documents
+from commitlake.llm.surrogates import pseudonymize
+from commitlake.llm.warc import read_records
+from commitlake.llm.workers import derive
 from commitlake.sources.scratch import scratch_path
 
+SECRET_SETTING = "spark.commitlake.surrogates.secret"
+
+# Anyone can read this secret and test guesses against its surrogates. It is for trials only.
+TRIAL_SECRET = "commitlake trial"
+
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether they are normal for its language and source."""
     return quality.quality_verdicts(corpus.documents(spark, data_dir)).drop("document")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen a quarter of the labels."""
+    documents = corpus.documents(spark, data_dir)
+    model = toxicity.train_on_labels(documents, training_labels(spark, data_dir))
+    return toxicity.toxicity_scores(documents, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(corpus.documents(spark, data_dir)).drop("document")
@@ -37,3 +64,48 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and the place in it of every piece of every document."""
     pieces = packing.pack_documents(corpus.documents(spark, data_dir))
     return pieces.select("document.doc_id", *pieces.drop("document").columns)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, and give the digests of both results."""
+    vocabulary = ByteBpe.load()
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def digests(ids: np.ndarray) -> tuple[int, str, str]:
+        contents = ids.astype("<u4").tobytes(), shared.value.decode(ids).encode()
+        return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
+
+    encoded = encode_documents(corpus.documents(spark, data_dir), vocabulary)
+    outputs = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return derive(encoded, ["token_ids"], digests, outputs).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "reused_bytes"
+    )
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and what was replaced."""
+    documents = corpus.documents(spark, data_dir).select("doc_id", "text")
+    return pseudonymize(documents, surrogate_secret(spark)).select(
+        "doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and list the captures that are read back from them."""
+    folder = scratch_path(spark, "warc")
+    archive_pages(corpus.pages(spark, data_dir), folder)
+    return page_index(assemble_captures(read_records(spark, folder, with_content=False)))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the quarter that is held out for measuring."""
+    return corpus.labels(spark, data_dir).where(~_is_held_out())
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's secret for surrogates."""
+    return spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

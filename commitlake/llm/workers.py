@@ -32,7 +32,7 @@ def derive(rows: DataFrame, inputs: list[str], function: Callable[..., tuple], o
 
     def run(batches: Batches) -> Batches:
         for batch in small_slices(batches):
-            values = map(function, *(batch[name].to_pylist() for name in inputs))
+            values = map(function, *(_values(batch[name]) for name in inputs))
             columns = batch.drop_columns(inputs).columns + pa.array(values, added_type).flatten()
             yield pa.record_batch(columns, names=schema.names)
 
@@ -44,7 +44,7 @@ def stream(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]
 
     Results leave as soon as the generator has read a further slice, so neither side piles up.
     """
-    schema = T.StructType.fromDDL(outputs)
+    names, schema = rows.columns, T.StructType.fromDDL(outputs)
     row_type = to_arrow_type(schema)
 
     def run(batches: Batches) -> Batches:
@@ -53,7 +53,7 @@ def stream(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]
         def read() -> Iterator[dict]:
             nonlocal slices_read
             for batch in small_slices(batches):
-                yield from batch.to_pylist()
+                yield from (dict(zip(names, row)) for row in zip(*map(_values, batch.columns)))
                 slices_read += 1
 
         waiting, slices_sent = [], 0
@@ -73,3 +73,10 @@ def small_slices(batches: Batches) -> Batches:
         step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+
+
+def _values(column: pa.Array) -> Iterable:
+    """A column's values as Python objects, except that lists of numbers become numpy arrays."""
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return (v.values.to_numpy(zero_copy_only=False) if v.is_valid else None for v in column)
+    return column.to_pylist()
