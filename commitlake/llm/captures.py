@@ -4,7 +4,7 @@ Records name each other in `WARC-Concurrent-To`, and crawlers differ in who name
 in any order and in different files, so they are joined by their ids.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.archiving import PAGE_ID_FIELD
@@ -32,16 +32,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     companions = nested.where(~is_content).join(_capture_ids(records), "record_id", "left")
     grouped = companions.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
-        F.sort_array(F.array_distinct(F.collect_list("record"))).alias("companions")
-    )
-    responses = least_per_key(nested.where(is_content), ["record_id"]).toDF("capture_id", "response")
-
-    def listed(wanted: str):
-        return F.filter(F.coalesce("companions", F.array()), lambda r: r["record_type"] == wanted)
-
-    return responses.join(grouped, "capture_id", "full").select(
-        "capture_id", "response", listed("request").alias("requests"), listed("metadata").alias("metadata")
+        F.sort_array(F.collect_set("record")).alias("companions")
     )
+    responses = least_per_key(nested.where(is_content), ["record_id"])
+    captures = responses.toDF("capture_id", "response").join(grouped, "capture_id", "full")
+    lists = _companions("request").alias("requests"), _companions("metadata").alias("metadata")
+    return captures.select("capture_id", "response", *lists)
 
 
 def page_index(captures: DataFrame) -> DataFrame:
@@ -56,8 +52,7 @@ def page_index(captures: DataFrame) -> DataFrame:
     pages = captures.where(F.col("response").isNotNull()).select(
         page_id.alias("page_id"),
         F.coalesce("response.refers_to", "capture_id").alias("holder"),
-        *(f"response.{name}" for name in (*payload, "record_type", "target_uri")),
-        F.size("requests").alias("n_requests"),
+        *(f"response.{name}" for name in (*payload, "record_type")),
     )
     pages = materialize(pages, "pages")
     is_revisit = F.col("record_type") == "revisit"
@@ -67,10 +62,20 @@ def page_index(captures: DataFrame) -> DataFrame:
     originals = materialize(originals.join(revisits.groupBy("holder").count(), "holder"), "originals")
     resolved = look_up(revisits, originals, ["holder"], "count", "left")
     return resolved.unionByName(responses, allowMissingColumns=True).select(
-        "page_id", *payload, "record_type", "refers_to", "target_uri", "n_requests"
+        "page_id", *payload, "record_type", "refers_to"
     )
 
 
+def _companions(record_type: str) -> Column:
+    """Those of the sorted `companions` that have a type, each id once."""
+
+    def is_wanted(record: Column, index: Column) -> Column:
+        is_repeat = record["record_id"].eqNullSafe(F.get("companions", index - 1)["record_id"])
+        return (record["record_type"] == record_type) & ~is_repeat
+
+    return F.filter(F.coalesce("companions", F.array()), is_wanted)
+
+
 def _capture_ids(records: DataFrame) -> DataFrame:
     """The `capture_id` for the `record_id` of each linked request and metadata record.
 

@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen a quarter of the labels."""
     documents = corpus.documents(spark, data_dir)
     model = toxicity.train_on_labels(documents, training_labels(spark, data_dir))
-    return toxicity.toxicity_scores(documents, model).select(
+    return toxicity.with_toxicity(documents, model).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",

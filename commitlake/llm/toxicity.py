@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from commitlake.llm.corpus import text_of
 from commitlake.llm.pu_learning import Examples, fit_nnpu, sigmoid
 from commitlake.llm.workers import derive
 from commitlake.sources.scratch import materialize
+from commitlake.sources.shipping import ship_library
 
 THRESHOLD = 0.3
 STEM_CHARS = 5
@@ -94,17 +96,14 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score
     No other column enters a score, and all pass through, null or not. A null text counts as empty,
     and repeated rows get equal scores.
     """
+    ship_library(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select(F.struct("*").alias("row"), text_of().alias("text"))
-    scored = derive(rows, ["text"], lambda text: (shared.value.score(text),), "score double")
-    return scored.select(F.col("row").withField(name, F.col("score")).alias("row")).select("row.*")
 
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array((shared.value.score(text.as_py()) for text in texts), pa.float64())
 
-def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """As `with_toxicity`, but only `doc_id` and `score`, so that no text comes back from Python."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    texts = documents.select("doc_id", text_of().alias("text"))
-    return derive(texts, ["text"], lambda text: (shared.value.score(text),), "score double")
+    return documents.withColumn(name, score(text_of()))
 
 
 def terms_of(text: str) -> list[str]:
