@@ -12,6 +12,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
+# The only key of the envelope. A line without this word can neither redefine nor imitate it.
+_MARK = "values_of_line"
+
 
 def is_blank(line: Column | str) -> Column:
     """Whether a line is empty or only white space. Nearly all are settled by their first byte."""
@@ -19,32 +22,77 @@ def is_blank(line: Column | str) -> Column:
 
 
 def may_hold_word(line: Column | str, word: str) -> Column:
-    """False only if no string in the line can equal an ASCII word, spelled out or escaped."""
-    return F.contains(line, F.lit(word)) | F.contains(line, F.lit(r"\u00"))
+    """False only if no string in the line can equal a word of ASCII letters, plain or escaped."""
+    has_escaped_letter = F.contains(line, F.lit(r"\u00")) & F.rlike(line, F.lit(r"\\u00[4-7]"))
+    return F.contains(line, F.lit(word)) | has_escaped_letter
 
 
 def parse_object(line: Column | str, schema: T.StructType | T.MapType) -> Column:
     """The line's object, or null unless the line is exactly one complete JSON object.
 
-    A value of the wrong type nulls its own field only. On its own, `from_json` also accepts text
-    after the object and recovers from some syntax errors with half a row. So the line is parsed
-    inside an envelope whose last field can only be reached through well-formed text, and the few
-    lines that raised any complaint get a second look that checks nothing but syntax.
+    A value of the wrong type nulls its own field or list element only. On its own, `from_json` also
+    accepts text after the object and recovers from some syntax errors with half a row. So the line
+    is parsed as the first element of a list whose second is a mark, which is only found there after
+    exactly one value. The few lines that raise a complaint or could forge the mark are parsed again,
+    more slowly.
 
     The result is a one-row generator, so that the optimizer cannot copy the parsing into every
     filter on a parsed field. Use it as a top-level column of a `select`.
     """
-    envelope = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
-    parsed = F.from_json(
-        envelope,
-        record(values=T.ArrayType(schema), closed=BOOLEAN, doubtful=STRING),
-        _STANDARD_JSON,
-    )
+    is_struct = isinstance(schema, T.StructType)
+    element = T.StructType([*schema, *record(**{_MARK: STRING})]) if is_struct else schema
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), line, F.lit(f',{{"{_MARK}":"end"}}]}}'))
+    parsed = _from_json(envelope, record(**{_MARK: T.ArrayType(element)}, doubtful=STRING))
 
     def only_value(result: Column) -> Column:
-        second_look = F.from_json(result["doubtful"], record(closed=BOOLEAN), _STANDARD_JSON)
-        well_formed = result["closed"] & (result["doubtful"].isNull() | second_look["closed"])
-        values = result["values"]
-        return F.when(well_formed & (F.array_size(values) == 1), F.get(values, 0))
+        value, mark = F.get(result[_MARK], 0), F.get(result[_MARK], 1)[_MARK]
+        plain = F.when(mark.isNotNull(), value.dropFields(_MARK) if is_struct else value)
+        is_doubtful = result["doubtful"].isNotNull() | may_hold_word(line, _MARK)
+        return F.when(is_doubtful, _parse_with_care(line, schema)).otherwise(plain)
 
     return F.explode(F.transform(F.array(parsed), only_value))
+
+
+def _parse_with_care(line: Column | str, schema: T.StructType | T.MapType) -> Column:
+    """Check the syntax alone, then parse the elements of lists one by one.
+
+    Text after a value can continue a list or an object, but never both. In a second copy of the
+    line no string starts with a brace, which tells objects from strings that look like them.
+    """
+    in_list, in_object = (
+        _from_json(F.concat(F.lit(start), line, F.lit(end)), record(closed=BOOLEAN))["closed"]
+        for start, end in (('{"line":[', '],"closed":true}'), ('{"line":', ',"closed":true}'))
+    )
+    copies = F.array(line, F.regexp_replace(line, r'"(\{|\\u007[bB])', '"x'))
+    parsed = F.transform(copies, lambda copy: _from_json(copy, _with_text_elements(schema)))
+    value = F.transform(F.array(parsed), lambda both: _parse_elements(both[0], both[1], schema))
+    return F.when(F.rlike(line, F.lit(r"^\s*\{")) & in_list & in_object, value[0])
+
+
+def _with_text_elements(kind: T.DataType) -> T.DataType:
+    """The type with each list of objects declared as a list of texts."""
+    if isinstance(kind, T.StructType):
+        return record(**{field.name: _with_text_elements(field.dataType) for field in kind})
+    return T.ArrayType(STRING) if _is_list_of_objects(kind) else kind
+
+
+def _parse_elements(value: Column, copy: Column, kind: T.DataType) -> Column:
+    def element(text: Column, copied: Column) -> Column:
+        return F.when(copied.startswith("{"), _from_json(text, kind.elementType))
+
+    if _is_list_of_objects(kind):
+        return F.zip_with(value, copy, element)
+    parsed = value
+    for field in kind if isinstance(kind, T.StructType) else ():
+        if _with_text_elements(field.dataType) != field.dataType:
+            inner = _parse_elements(value[field.name], copy[field.name], field.dataType)
+            parsed = parsed.withField(field.name, inner)
+    return parsed
+
+
+def _is_list_of_objects(kind: T.DataType) -> bool:
+    return isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType)
+
+
+def _from_json(text: Column, schema: T.DataType) -> Column:
+    return F.from_json(text, schema, _STANDARD_JSON)

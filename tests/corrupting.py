@@ -14,6 +14,17 @@ def corruptions(line: str) -> set[str]:
     return variants
 
 
+def escapes(line: str) -> set[str]:
+    """The line with text around it that would close or reopen a list or an object that holds it."""
+    endings = ('],"x":[1', '],"closed":true} junk', ',"closed":true}', ',"x":1', "]", "}", ",{}")
+    forged = (
+        text
+        for key in ("values_of_line", r"v\u0061lues_of_line", "line")
+        for text in (f'1],"{key}":[{line}', f'{line},{{"{key}":"end"}}],"x":[1')
+    )
+    return {line + ending for ending in endings} | set(forged)
+
+
 def json_object(line: str) -> dict | None:
     """The line's object according to Python's own parser, if it is one."""
     try:

@@ -10,9 +10,9 @@ from commitlake.functions.authors import is_human
 from commitlake.functions.events import parse_event_id, short_ref
 from commitlake.functions.json_lines import parse_object
 from commitlake.schemas import EVENT, LONG, STRING, TIMESTAMP, record
-from tests.building import at, commit, frame, push
+from tests.building import at, commit, frame, listed_commit, push
 from tests.comparing import rows_of
-from tests.corrupting import corruptions, json_object
+from tests.corrupting import corruptions, escapes, json_object
 
 
 def evaluate(spark, expression, values, kind=STRING) -> dict:
@@ -107,6 +107,17 @@ def test_a_wrong_type_nulls_only_its_own_field(spark):
 def test_a_line_parses_exactly_when_it_is_one_json_object(spark):
     sound = json.dumps(push(extra=[1.5, True, {"a": None}]))
     lines = {sound, "{}", "[]", f"[{sound}]", sound * 2, f"{sound},{sound}", "{'id':1}", "null"}
-    parsed = evaluate(spark, parse_object("value", EVENT), sorted(lines | corruptions(sound)))
+    lines |= corruptions(sound) | escapes(sound) | corruptions(json.dumps(push(commits=[7, {}])))
+    parsed = evaluate(spark, parse_object("value", EVENT), sorted(lines))
     accepted = [line for line, event in parsed.items() if event is not None]
     assert accepted == [line for line in parsed if json_object(line) is not None]
+
+
+def test_a_wrong_element_of_a_list_is_null_and_the_others_stay(spark):
+    good, odd = listed_commit(message="{"), listed_commit(author=5)
+    events = [push(commits=[good, bad, odd]) for bad in (7, "x", json.dumps(good), [good], None)]
+    parsed = evaluate(spark, parse_object("value", EVENT), map(json.dumps, events))
+    for event in events:
+        line = json.dumps(event)
+        event["payload"]["commits"] = [good, None, odd | {"author": None}]
+        assert parsed[line] == event
