@@ -6,24 +6,27 @@ from pyspark.sql import types as T
 
 from commitlake.functions.events import is_push
 from commitlake.functions.time import HOUR, date_parts, parse_event_time, time_slot, utc_date
-from commitlake.schemas import EVENT, INT, record
+from commitlake.schemas import EVENT, INT, STRING, record
 from commitlake.sources.tables import JsonFolderTable, Layout
 
 _FOLDERS = record(year=INT, month=INT, day=INT, hour=INT)
-_LAYOUT = Layout(T.StructType([*EVENT, *_FOLDERS]), tuple(_FOLDERS.names))
+_LAYOUT = Layout(T.StructType([*EVENT, *record(delivery=STRING), *_FOLDERS]), tuple(_FOLDERS.names))
 
 
-def write_by_event_hour(events: DataFrame, root: str) -> None:
+def write_by_event_hour(events: DataFrame, root: str, load_id: str | None = None) -> None:
     """Store events as gzip JSON lines in `year=/month=/day=/hour=` folders.
 
-    Events without a valid time share the folder whose four values are null. Only what an hour
-    lacks is added to it, so late events join it and landing events twice does not double them.
+    Events without a valid time share the folder whose four values are null. Each is stored with its
+    `delivery`, and only what a delivery still lacks is added. So a second run doubles nothing, while
+    an event that is delivered again is stored again. The delivery is the event's `dump_hour`, which
+    suits batches of whole dumps. Give any other batch a `load_id`.
     """
+    delivery = F.unix_seconds("dump_hour").cast(STRING) if load_id is None else F.lit(load_id)
     happened_at = F.col("happened_at")
     hour = F.pmod(time_slot(happened_at, HOUR), F.lit(24)).cast("int")
     rows = (
         events.withColumn("happened_at", parse_event_time())
-        .withColumns({**date_parts(utc_date(happened_at)), "hour": hour})
+        .withColumns({**date_parts(utc_date(happened_at)), "hour": hour, "delivery": delivery})
         .select(*_LAYOUT.schema.names)
     )
     table = JsonFolderTable(events.sparkSession, root, _LAYOUT)
