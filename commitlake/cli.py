@@ -15,11 +15,11 @@ from commitlake.gold import publishing, reconciliation
 from commitlake.plans import lake, stages
 from commitlake.session import build_session
 from commitlake.silver import audit, compaction, repair
-from commitlake.silver.loading import SILVER, open_silver
+from commitlake.silver.loading import open_silver
 from commitlake.sources.dumps import distinct_hours
 from commitlake.sources.publishers import Source, TableSource, WebSource
 from commitlake.sources.scratch import materialize
-from commitlake.sources.tables import FolderTable, open_table
+from commitlake.sources.tables import FORMAT_SETTING, open_table
 from commitlake.streaming import consistency, daily, first_push, sessions, silence, silver_load
 
 Arguments = argparse.Namespace
@@ -60,6 +60,7 @@ _ARGUMENTS = {
     "--first": {**_DATE, "required": True},
     "--last": {**_DATE, "required": True},
     "--only-missing": {"action": "store_true", "help": "skip keys that the table already holds"},
+    "--in-place": {"action": "store_true", "help": "keep no backup of the old table"},
     "--retry-pause": {"type": float, "default": 300, "metavar": "SECONDS"},
     "job": {"choices": STREAM_JOBS},
     "--input": {"required": True, "help": "bronze root, or silver folder for jobs on silver rows"},
@@ -118,16 +119,16 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
     return _show_faults(report.where(~F.col("passed")))
 
 
-@_command("repair", "--silver")
+@_command("repair", "--silver", "--in-place")
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Rewrite silver with one row per key, each in its UTC partition."""
-    repair.repair(open_silver(spark, args.silver))
+    repair.repair(open_silver(spark, args.silver), args.in_place)
 
 
 @_command("compact", "--silver")
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files of a silver folder."""
-    rewritten = compaction.compact(FolderTable(spark, args.silver, SILVER))
+    """Merge the small files of the silver table."""
+    rewritten = compaction.compact(open_silver(spark, args.silver))
     print(f"compacted {len(rewritten)} partitions")
 
 
@@ -186,12 +187,21 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(job.feed(spark, args.input), args.interval).awaitTermination()
 
 
+@_command("current", "job", "--table", "--state", "--output")
+def _current(spark: SparkSession, args: Arguments) -> None:
+    """Give the current content of a stream's table."""
+    _deliver(STREAM_JOBS[args.job](spark, args.table, args.state).result(), args.output)
+
+
 @_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query."""
-    rows = QUERIES[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
+    _deliver(QUERIES[args.name](spark, args.data), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show()
 
@@ -226,6 +236,7 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
     """The arguments of a call. Their `action` takes a session and the arguments themselves."""
     parser = argparse.ArgumentParser(prog="commitlake", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
+    parser.add_argument("--table-format", help="of table:<name> locations, such as iceberg")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, arguments, action in _commands:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -240,5 +251,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("commitlake").setLevel(logging.INFO)
-    with build_session(f"commitlake {args.command}", args.master) as spark:
+    settings = {FORMAT_SETTING: args.table_format} if args.table_format else {}
+    with build_session(f"commitlake {args.command}", args.master, settings) as spark:
         return args.action(spark, args) or 0

@@ -14,6 +14,7 @@ DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
 _MAX_DAY_RANGES = 50
+_EPOCH = dt.date(1970, 1, 1)
 
 # How the source writes event times: whole seconds, then Z, +HH or +HHmm.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
@@ -83,19 +84,28 @@ def days_from_to(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def on_days(instant: str, days: Iterable[dt.date]) -> Column:
+def day_number(day: dt.date | int) -> int:
+    """A day as the days since 1970. Unlike Python's dates, these reach beyond the years 1 to 9999.
+
+    Days that come from the data must be carried so, because valid times can fall outside of those.
+    """
+    return day if isinstance(day, int) else (day - _EPOCH).days
+
+
+def on_days(instant: str, days: Iterable[dt.date | int]) -> Column:
     """Whether an instant falls on one of the UTC days.
 
     Neighbouring days are merged into ranges on the bare column, which a Parquet scan can use to
     skip row groups. Very many scattered days would make too deep a filter, and are looked up.
     """
-    chosen, one_day = set(days), dt.timedelta(days=1)
-    starts = sorted(day for day in chosen if day - one_day not in chosen)
-    ends = sorted(day + one_day for day in chosen if day + one_day not in chosen)
+    chosen = set(map(day_number, days))
+    starts = sorted(day for day in chosen if day - 1 not in chosen)
+    ends = sorted(day + 1 for day in chosen if day + 1 not in chosen)
 
-    def within(start: dt.date, end: dt.date) -> Column:
-        return (F.col(instant) >= midnight(start)) & (F.col(instant) < midnight(end))
+    def within(*bounds: int) -> Column:
+        start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in bounds)
+        return (F.col(instant) >= start) & (F.col(instant) < end)
 
     if len(starts) > _MAX_DAY_RANGES:
-        return within(starts[0], ends[-1]) & utc_date(instant).isin(sorted(chosen))
+        return within(starts[0], ends[-1]) & time_slot(instant, DAY).isin(sorted(chosen))
     return reduce(or_, map(within, starts, ends), F.lit(False))

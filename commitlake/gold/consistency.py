@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.operators.filters import with_values
-from commitlake.operators.ranking import top_per_group
+from commitlake.operators.ranking import MAX_EARLY_CUT, top_per_group
 from commitlake.schemas import BY_MONTH, INT, LONG, STRING, record
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import Layout
@@ -72,7 +72,9 @@ def _in_busiest_repos(
         .agg(F.sum("commits").alias("repo_commit_count"))
     )
     order = [F.desc("repo_commit_count"), "repo_name"]
-    busiest = materialize(top_per_group(totals, period, order, top_n, "repo_rank"), "top-repos")
+    busiest = top_per_group(totals, period, order, top_n, "repo_rank")
+    # At most `top_n` rows for each month of the calendar. Of a longer ranking Spark sees the size.
+    busiest = F.broadcast(busiest) if top_n <= MAX_EARLY_CUT else materialize(busiest, "top-repos")
     return (
         activity.join(busiest, [*period, "repo_name"])
         .groupBy(*BY_MONTH, "repo_name", "repo_rank", "repo_commit_count", *AUTHOR_AS_CONTRIBUTOR)

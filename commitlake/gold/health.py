@@ -42,8 +42,13 @@ _SCORES = ("normalized_commit_count", "normalized_contributor_count", "health_sc
 
 
 def repo_health(activity: DataFrame, top_n: int = TOP_REPOS) -> DataFrame:
-    """The rows of the health table. Scores are shown to two places, after flagging."""
-    ranked = rank_health(repo_days(activity), top_n)
+    """The rows of the health table."""
+    return health_from_counts(repo_days(activity), top_n)
+
+
+def health_from_counts(counts: DataFrame, top_n: int = TOP_REPOS) -> DataFrame:
+    """The health table of some `repo_days`. Scores are shown to two places, after flagging."""
+    ranked = rank_health(counts, top_n)
     shown = ranked.withColumns({**{name: F.round(name, 2) for name in _SCORES}, **date_parts()})
     return shown.select(*REPO_HEALTH.schema.names)
 

@@ -5,11 +5,12 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.functions.time import days_from_to, on_days, utc_date
+from commitlake.functions.time import day_number, days_from_to, on_days, utc_date
 from commitlake.gold import branches, consistency, health
 from commitlake.gold.activity import human_activity, shared_activity
 from commitlake.schemas import BY_DAY, BY_MONTH
@@ -66,44 +67,50 @@ CONSISTENCY = GoldTable(
     consistency.contributor_consistency,
     label="consistency_level",
     measure="active_days",
-    ascending={"month": True, "year": True, "repo_name": True, "active_days": False},
+    ascending=dict.fromkeys(
+        ("month", "year", "repo_name", "contributor", "contributor_email"), True
+    ),
 )
 GOLD_TABLES = (HEALTH, BRANCHES, CONSISTENCY)
 
 
 @dataclass(frozen=True)
 class Touched:
-    """The UTC `days` and the stored (year, month) `months` that some silver rows fall into."""
+    """The `day_number`s and the stored (year, month) `months` that some silver rows fall into."""
 
-    days: frozenset[dt.date]
+    days: frozenset[int]
     months: frozenset[Partition]
 
     @classmethod
-    def by(cls, commits: DataFrame) -> "Touched":
-        """What the given rows touch. The calendar bounds its size."""
-        found = commits.select(utc_date().alias("date"), *BY_MONTH).distinct().collect()
+    def by(cls, rows: DataFrame) -> "Touched":
+        """What some silver rows or some activity touch. The calendar bounds its size."""
+        date = F.col("date") if "date" in rows.columns else utc_date()
+        found = rows.select(F.unix_date(date), *BY_MONTH).distinct().collect()
         return cls(
-            frozenset(row.date for row in found if row.date is not None),
-            frozenset(row[1:] for row in found if None not in row[1:]),
+            frozenset(row[0] for row in found if row[0] is not None),
+            frozenset(row[1:] for row in found if row.month is not None),
         )
 
     @classmethod
     def on(cls, days: Collection[dt.date]) -> "Touched":
         """Some days and their months."""
-        return cls(frozenset(days), frozenset((day.year, day.month) for day in days))
+        months = frozenset((day.year, day.month) for day in days)
+        return cls(frozenset(map(day_number, days)), months)
 
-    def silver_rows(self, table: GoldTable, trust_partitions: bool = False) -> Column:
-        """Which silver rows are needed to recompute what was touched in a table.
+    def activity_rows(self, table: GoldTable) -> Column:
+        """Which activity is needed to recompute what was touched in a table.
 
         The monthly table pools the years when it ranks, so it needs the same month of all years.
         """
         if table.layout.partition_by == BY_MONTH:
             return F.col("month").isin(sorted({month for _, month in self.months}))
-        if not trust_partitions:
-            return on_days("created_at", self.days)
-        near = {day + dt.timedelta(days=shift) for day in self.days for shift in (-1, 0, 1)}
-        partitions = {(day.year, day.month, day.day) for day in near}
-        return on_days("created_at", self.days) & in_partitions(BY_DAY, partitions)
+        return F.unix_date("date").isin(sorted(self.days))
+
+    def silver_rows(self, table: GoldTable) -> Column:
+        """The same for silver. A day's rows are found by their time, in whichever partition."""
+        if table.layout.partition_by == BY_MONTH:
+            return self.activity_rows(table)
+        return on_days("created_at", self.days)
 
 
 def publish(commits: DataFrame, gold_root: str, tables: Sequence[GoldTable] = GOLD_TABLES) -> None:
@@ -123,26 +130,36 @@ def refresh(
     gold_root: str,
     touched: Touched,
     tables: Sequence[GoldTable] = GOLD_TABLES,
-    trust_partitions: bool = False,
 ) -> None:
     """Bring gold tables to what `publish` would make of them, reading only what was touched.
 
-    A table that does not exist yet is built in full. A day's rows are found by their time, in any
-    partition. `trust_partitions` says that each lies within a day of its UTC date, as after a load
-    in any time zone, so that the files of other days need not even be opened.
+    A table that does not exist yet is built in full.
     """
     spark = commits.sparkSession
 
     def refresh_one(table: GoldTable) -> None:
         needed = commits
         if table.open(spark, gold_root).exists():
-            needed = commits.where(touched.silver_rows(table, trust_partitions))
+            needed = commits.where(touched.silver_rows(table))
         _write(table, human_activity(needed), gold_root)
 
     with scratch_scope(spark):
         run_together(spark, (partial(refresh_one, table) for table in tables))
 
 
+def refresh_from_activity(activity: DataFrame, gold_root: str, touched: Touched) -> None:
+    """As `refresh` for all tables, but from a summary of all human activity, without silver."""
+    spark = activity.sparkSession
+    needs = [
+        touched.activity_rows(table) if table.open(spark, gold_root).exists() else F.lit(True)
+        for table in GOLD_TABLES
+    ]
+    with scratch_scope(spark):
+        needed = materialize(activity.where(reduce(or_, needs)), "activity")
+        parts = zip(GOLD_TABLES, map(needed.where, needs))
+        run_together(spark, (partial(_write, table, rows, gold_root) for table, rows in parts))
+
+
 def refresh_touched_months(commits: DataFrame, gold_root: str, touched: Touched) -> set[Partition]:
     """Replace only the touched months of the consistency table, and return those replaced.
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from commitlake.gold import branches, consistency, health, publishing, reconciliation
 from commitlake.gold.activity import human_activity, repo_days
@@ -73,7 +72,7 @@ def repo_health_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     commits, touched = _load_waiting_events(spark, data_dir)
     publishing.refresh(commits, gold_root, touched, [HEALTH])
     stored = HEALTH.open(spark, gold_root).read()
-    return stored.withColumn("refreshed", F.col("date").isin(sorted(touched.days)))
+    return stored.withColumn("refreshed", touched.activity_rows(HEALTH))
 
 
 def consistency_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, table: GoldTable, **options: int) -> DataFrame:
     gold_root = _publish_history(spark, data_dir, table.with_options(**options))
-    return table.open(spark, gold_root).read()
+    return table.in_reading_order(table.open(spark, gold_root).read())
 
 
 def _publish_history(spark: SparkSession, data_dir: str, table: GoldTable) -> str:

@@ -30,8 +30,17 @@ def look_up(
     return ordinary.unionByName(rows.join(hot, key))
 
 
+def with_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `known`, where null equals null."""
+    return _filter_by_keys(rows, known, key, "left_semi")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`, where null equals null."""
+    return _filter_by_keys(rows, known, key, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, known: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = known.select(*(F.col(name).alias(f"known_{name}") for name in key))
     same_key = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key]
-    return rows.join(keys, same_key, "left_anti")
+    return rows.join(keys, same_key, how)

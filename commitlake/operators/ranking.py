@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The default of `spark.sql.optimizer.windowGroupLimitThreshold`.
+MAX_EARLY_CUT = 1000
+SHARDS = 256
+
 
 def top_per_group(
     rows: DataFrame,
@@ -15,8 +19,14 @@ def top_per_group(
 ) -> DataFrame:
     """The first `top_n` rows of each group, numbered from 1. `order` should leave no ties.
 
-    For `top_n` up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000), Spark cuts each
-    task's share of a group before the shuffle, so no task receives a whole group.
+    No task receives a whole group. Up to `MAX_EARLY_CUT`, Spark cuts each task's share of it before
+    the shuffle. A longer ranking is first made within each of many shards.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= top_n)
+
+    def leading(rows: DataFrame, *within: Column) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group, *within).orderBy(*order))
+        return rows.withColumn(rank, position).where(F.col(rank) <= top_n)
+
+    if top_n > MAX_EARLY_CUT:
+        rows = leading(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(SHARDS))).drop(rank)
+    return leading(rows)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from commitlake.sources.scratch import materialize
+from commitlake.sources.scratch import materialize, stored_bytes
 
 # A key with more rows than this is hot. Both numbers change the cost, never the result.
 ROWS_PER_RANGE = 200_000
@@ -121,7 +121,8 @@ def _set_hot_keys_apart(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame,
     rows, key = materialize(rows, "unordered"), list(ordering.key)
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_size"))
     hot_keys = sizes.where(F.col("_size") > ROWS_PER_RANGE)
-    if hot_keys.isEmpty():
+    # Distinct rows take at least a byte each, so a small table needs no counting.
+    if stored_bytes(rows) <= ROWS_PER_RANGE or hot_keys.isEmpty():
         return rows, None
 
     hot_keys = materialize(hot_keys, "hot-keys")

@@ -1,21 +1,24 @@
 """Runs that carry data through several layers of a lake and can be resumed after a stop."""
 
 import datetime as dt
+import hashlib
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commitlake.bronze.ingest import DEFAULT_LOOK_BACK, LookBack, pick_hours
-from commitlake.gold.publishing import Touched, refresh
+from commitlake.gold.publishing import Touched, refresh, refresh_from_activity
+from commitlake.plans.digest import SilverDigest
 from commitlake.plans.stages import RETRY_ONCE, Retry, require_bronze, require_silver, run_gold
 from commitlake.silver.cleaning import clean_events
-from commitlake.silver.loading import insert_missing, open_silver
+from commitlake.silver.loading import append_once, insert_missing, open_silver
 from commitlake.sources.dumps import BronzeStore, distinct_hours, parse_pushes
 from commitlake.sources.ledger import Ledger
 from commitlake.sources.publishers import Source
 from commitlake.sources.scratch import materialize, scratch_scope
-from commitlake.sources.tables import child_location
+from commitlake.sources.tables import FolderTable, child_location
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +43,15 @@ def append_and_publish(
 ) -> None:
     """Append a batch of events to silver and, once that has succeeded, publish gold.
 
-    A finished append is noted under `load_id`, so neither a retry of gold nor a second call with
-    the same id appends again. The append itself is not retried, as it is not safe to repeat.
+    The append is noted under `load_id` both before and after it is made. So a second call with the
+    same id adds only what a stopped one left out, provided that no other load came in between.
     """
     spark = events.sparkSession
-    appended = Ledger(spark, child_location(lake.state, "appended_loads"))
-    if load_id not in appended.entries():
-        open_silver(spark, lake.silver).append(clean_events(events))
+    appended = Ledger(spark, child_location(lake.state, "finished_loads"))
+    if load_id not in appended:
+        intent = child_location(lake.state, f"load_{hashlib.sha256(load_id.encode()).hexdigest()}")
+        with scratch_scope(spark):
+            append_once(open_silver(spark, lake.silver), clean_events(events), intent)
         appended.record([load_id])
     retry.run("gold", lambda: run_gold(spark, lake.silver, lake.gold))
 
@@ -61,21 +66,19 @@ def run_cycle(
     """Land the hours that some runs pick, load silver and bring gold up to date.
 
     The outcome is that of cleaning all of bronze, adding the keys that silver lacks and publishing
-    gold from all of silver. The work, though, is limited to the hours that have not yet reached
-    gold and to the dates that they touch. Hours are noted as published last, and every stage is
-    safe to repeat, so the next cycle finishes whatever a stopped one left.
+    gold from all of silver. The work, though, is limited to the hours whose present files have not
+    yet reached gold and to the dates that they touch. They are noted as published last, and every
+    stage is safe to repeat, so the next cycle finishes whatever a stopped one left.
     """
     spark = runs.sparkSession
     store = BronzeStore(spark, lake.bronze)
-    ledger = Ledger(spark, child_location(lake.state, "published_hours"))
-    published = {dt.datetime.fromisoformat(entry) for entry in ledger.entries()}
+    ledger = Ledger(spark, child_location(lake.state, "published_dumps"))
     with scratch_scope(spark):
         retry.run("ingest", lambda: _land_new_hours(runs, source, store, look_back))
-        pending = store.complete(store.hours() - published)
-        touched = retry.run("silver", lambda: _load_hours(spark, lake, pending))
-        retry.run("gold", lambda: _update_gold(spark, lake, touched if published else None))
-    ledger.record([hour.isoformat() for hour in pending])
-    log.info("published %d new hours", len(pending))
+        versions, batch = retry.run("silver", lambda: _load_new_hours(spark, lake, ledger))
+        retry.run("gold", lambda: _update_gold(lake, batch, is_first=ledger.is_empty()))
+    ledger.record(versions)
+    log.info("published %d new hours", len(versions))
 
 
 def _land_new_hours(
@@ -86,20 +89,38 @@ def _land_new_hours(
     store.land(source.fetch(lacking), lacking)
 
 
-def _load_hours(spark: SparkSession, lake: Lake, hours: set[dt.datetime]) -> Touched:
-    """Load some hours, and return what all of their rows touch.
+def _load_new_hours(spark: SparkSession, lake: Lake, ledger: Ledger) -> tuple[list[str], DataFrame]:
+    """Load the hours whose version is not in the ledger; gives those versions and all their rows.
 
     That includes rows found in silver already, which a stopped cycle may have kept from gold.
     """
-    lines = require_bronze(spark, lake.bronze).read_hours(hours)
-    batch = materialize(clean_events(parse_pushes(lines)), "batch")
-    insert_missing(open_silver(spark, lake.silver), batch)
-    return Touched.by(batch)
-
-
-def _update_gold(spark: SparkSession, lake: Lake, touched: Touched | None) -> None:
-    """Refresh what was touched. Before any cycle has finished, that may be everything."""
-    if touched is None:
+    store, second = require_bronze(spark, lake.bronze), F.unix_seconds("dump_hour")
+    landed = store.versions().select(F.format_string("%d %x", second, "version").alias("entry"), second)
+    pending = {
+        dt.datetime.fromtimestamp(second, dt.UTC): entry
+        for entry, second in ledger.unrecorded(landed).collect()
+    }
+    hours = store.complete(pending)
+    batch = materialize(clean_events(parse_pushes(store.read_hours(hours))), "batch")
+    digest = _digest(spark, lake)
+    insert_missing(open_silver(spark, lake.silver), batch, digest and digest.candidates)
+    return [pending[hour] for hour in hours], batch
+
+
+def _update_gold(lake: Lake, batch: DataFrame, is_first: bool) -> None:
+    """Refresh what is new in silver. Before any cycle has finished, that may be everything."""
+    spark = batch.sparkSession
+    commits = require_silver(spark, lake.silver)
+    if digest := _digest(spark, lake):
+        with digest.catching_up() as (new_activity, activity):
+            refresh_from_activity(activity, lake.gold, Touched.by(new_activity))
+    elif is_first:
         run_gold(spark, lake.silver, lake.gold)
     else:
-        refresh(require_silver(spark, lake.silver), lake.gold, touched, trust_partitions=True)
+        refresh(commits, lake.gold, Touched.by(batch))
+
+
+def _digest(spark: SparkSession, lake: Lake) -> SilverDigest | None:
+    """The digest of a silver folder. A catalog's table skips files by its own statistics."""
+    silver = open_silver(spark, lake.silver)
+    return SilverDigest(silver, lake.state) if isinstance(silver, FolderTable) else None

@@ -1,17 +1,20 @@
-"""Merging the small files that hourly loads and late rows leave in a folder table."""
+"""Merging the small files that hourly loads and late rows leave in a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.sources.tables import FolderTable, Partition
+from commitlake.sources.tables import Partition, Table
 
 SMALL_FILE_BYTES = 4 * 2**20
 
 
-def file_counts(table: FolderTable, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def file_counts(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Per partition, its `row_count`, its `files` and how many of them are `small_files`."""
-    rows = table.read_with_files()
-    files = rows.groupBy(*table.layout.partition_by, "file_name", "file_size").count()
+    end = F.input_file_block_start() + F.input_file_block_length()
+    rows = table.read().withColumns({"file_name": F.input_file_name(), "end": end})
+    files = rows.groupBy(*table.layout.partition_by, "file_name").agg(
+        F.count("*").alias("count"), F.max("end").alias("file_size")
+    )
     return files.groupBy(*table.layout.partition_by).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("files"),
@@ -19,10 +22,11 @@ def file_counts(table: FolderTable, small_bytes: int = SMALL_FILE_BYTES) -> Data
     )
 
 
-def compact(table: FolderTable, small_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
+def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
     """Rewrite the partitions that consist mostly of small files, and return them.
 
-    No row changes, other partitions are not touched, and a stopped run is finished by the next.
+    No row changes and other partitions are not touched. A stop does no harm to a folder, whose next
+    write finishes the work, or to a transactional table.
     """
     table.recover()
     small = F.col("small_files")

@@ -4,32 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.functions.events import UNKNOWN
-from commitlake.schemas import INT, LONG, STRING, TIMESTAMP, record
+from commitlake.schemas import LONG, STRING, TIMESTAMP, record
+from commitlake.sources.changelog import ChangeLog
 from commitlake.sources.scratch import materialize
-from commitlake.sources.tables import FolderTable, Layout
+from commitlake.sources.tables import Layout
 
 BRANCH = ["repo_name", "ref"]
 HEAD = ["created_at", "event_id", "head_sha"]
 
-# Branches are hashed into this many partitions. It must not change once a table exists.
-BUCKETS = 16
-
 _LAYOUT = Layout(
-    record(
-        repo_name=STRING,
-        ref=STRING,
-        created_at=TIMESTAMP,
-        event_id=LONG,
-        head_sha=STRING,
-        bucket=INT,
-    ),
-    partition_by=("bucket",),
+    record(repo_name=STRING, ref=STRING, created_at=TIMESTAMP, event_id=LONG, head_sha=STRING),
+    partition_by=(),
 )
 
 
-def open_heads(spark: SparkSession, path: str) -> FolderTable:
-    """The table of branch heads in a folder."""
-    return FolderTable(spark, path, _LAYOUT)
+def open_heads(spark: SparkSession, location: str) -> ChangeLog:
+    """The table of branch heads at a location."""
+    return ChangeLog(spark, location, _LAYOUT, branch_heads)
 
 
 def branch_heads(commits: DataFrame) -> DataFrame:
@@ -39,26 +30,20 @@ def branch_heads(commits: DataFrame) -> DataFrame:
     return latest.select(*BRANCH, "head.*")
 
 
-def upsert_heads(heads: FolderTable, commits: DataFrame) -> DataFrame:
+def upsert_heads(heads: ChangeLog, commits: DataFrame) -> DataFrame:
     """Merge a batch into the table, and return the heads that were `inserted` or `updated`.
 
-    A head only moves forward, so late and repeated events change nothing. Only buckets with a
-    change are rewritten.
+    A head only moves forward, so late and repeated events change nothing. Only the changed heads
+    are written, and for a small batch no other is shuffled.
     """
-    heads.recover()
-    current = heads.read_or_empty().select(*BRANCH, F.struct(*HEAD).alias("current"))
+    offered = materialize(branch_heads(commits), "offered-heads")
+    current = branch_heads(heads.entries().join(offered, BRANCH, "left_semi"))
     is_new = F.col("current").isNull()
     changes = materialize(
-        branch_heads(commits)
-        .join(current, BRANCH, "left")
+        offered.join(current.select(*BRANCH, F.struct(*HEAD).alias("current")), BRANCH, "left")
         .where(is_new | (F.struct(*HEAD) > F.col("current")))
-        .select(
-            *BRANCH,
-            *HEAD,
-            F.pmod(F.xxhash64(*BRANCH), F.lit(BUCKETS)).cast("int").alias("bucket"),
-            F.when(is_new, "inserted").otherwise("updated").alias("change"),
-        ),
+        .select(*BRANCH, *HEAD, F.when(is_new, "inserted").otherwise("updated").alias("change")),
         "head-changes",
     )
-    heads.upsert(changes.drop("change"), BRANCH)
-    return changes.drop("bucket")
+    heads.add(changes.drop("change"))
+    return changes

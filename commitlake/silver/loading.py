@@ -1,16 +1,27 @@
 """Writing cleaned rows into the silver table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.operators.joins import without_keys
-from commitlake.schemas import BY_DAY, COMMIT_KEY, LONG, SILVER_COMMIT, event_schema, record
+from commitlake.schemas import (
+    BY_DAY,
+    COMMIT_KEY,
+    LONG,
+    SILVER_COMMIT,
+    STRING,
+    event_schema,
+    record,
+)
 from commitlake.silver.cleaning import clean_events
 from commitlake.sources.dumps import parse_pushes
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import Layout, Table, open_table
 
 SILVER = Layout(SILVER_COMMIT, BY_DAY)
+_INTENT = Layout(record(event_id=LONG, commit_sha=STRING, count=LONG), partition_by=())
 
 # Key hashes are eight bytes each, so this many make a broadcast of 32 MB plus its index.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -21,18 +32,40 @@ def open_silver(spark: SparkSession, location: str) -> Table:
     return open_table(spark, location, SILVER)
 
 
-def insert_missing(silver: Table, batch: DataFrame) -> DataFrame:
+def insert_missing(
+    silver: Table, batch: DataFrame, candidates: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Append the rows of a cleaned batch whose key the table lacks, and return them.
 
     Stored rows never change. Loading a batch twice, or again after a stop, adds no duplicates.
+    `candidates` may narrow the table to a part that holds all its rows with keys of the batch.
     """
     silver.recover()
     if silver.exists():
-        batch = missing_rows(batch, silver.read())
+        batch = materialize(batch, "batch")
+        batch = missing_rows(batch, candidates(batch) if candidates else silver.read())
     silver.append(batch)
     return batch
 
 
+def append_once(silver: Table, batch: DataFrame, intent_location: str) -> None:
+    """Append all rows of a cleaned batch, in a way that can be repeated after a stop.
+
+    The first call notes at `intent_location` how often the table holds each of the batch's keys.
+    A later one appends only the rows whose count is still the same.
+    """
+    silver.recover()
+    batch = materialize(batch, "batch")
+    counts = _stored_counts(batch, silver.read_or_empty(), MAX_BROADCAST_KEYS)
+    intent = open_table(silver.spark, intent_location, _INTENT)
+    if intent.exists():
+        arrived = materialize(counts.subtract(intent.read()), "arrived-keys")
+        batch = without_keys(batch, arrived, COMMIT_KEY)
+    else:
+        intent.append(counts)
+    silver.append(batch)
+
+
 def missing_rows(
     batch: DataFrame, stored: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -44,6 +77,12 @@ def missing_rows(
     The result stays the same when the table changes later.
     """
     batch = materialize(batch, "batch")
+    known = materialize(_stored_counts(batch, stored, max_broadcast_keys), "known-keys")
+    return without_keys(batch, known, COMMIT_KEY)
+
+
+def _stored_counts(batch: DataFrame, stored: DataFrame, max_broadcast_keys: int) -> DataFrame:
+    """The `count` of stored rows for each key of a batch, and perhaps for some other keys."""
     size, lowest, highest = batch.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
     event_id = F.col("event_id")
     candidates = stored.where(event_id.between(lowest, highest) | event_id.isNull())
@@ -51,8 +90,7 @@ def missing_rows(
         key_hash = F.xxhash64(*COMMIT_KEY)
         hashes = F.broadcast(batch.select(key_hash.alias("key_hash")))
         candidates = candidates.join(hashes, key_hash == F.col("key_hash"), "left_semi")
-    known = materialize(candidates.select(*COMMIT_KEY).distinct(), "known-keys")
-    return without_keys(batch, known, COMMIT_KEY)
+    return candidates.groupBy(*COMMIT_KEY).count()
 
 
 def append_with_push_details(silver: Table, lines: DataFrame) -> None:

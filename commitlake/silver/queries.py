@@ -109,6 +109,5 @@ def branch_heads_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = heads.open_heads(spark, scratch_path(spark, "heads"))
     heads.upsert_heads(table, datasets.commits(spark, data_dir))
     changes = heads.upsert_heads(table, cleaning.clean_events(datasets.events(spark, data_dir)))
-    stored = table.read().drop("bucket")
-    labelled = stored.join(changes.select(*heads.BRANCH, "change"), heads.BRANCH, "left")
+    labelled = table.read().join(changes.select(*heads.BRANCH, "change"), heads.BRANCH, "left")
     return labelled.fillna({"change": "unchanged"})

@@ -12,7 +12,14 @@ def repaired(commits: DataFrame) -> DataFrame:
     return deduplicate(commits).withColumns(date_parts(utc_date()))
 
 
-def repair(silver: Table) -> None:
-    """Replace the table by its repaired rows. The old rows stay until the new ones are complete."""
+def repair(silver: Table, in_place: bool = False) -> None:
+    """Replace the table by its repaired rows. The old rows stay until the new ones are complete.
+
+    A folder's old rows are kept beside it as a backup, unless it is repaired `in_place`.
+    """
     silver.recover()
-    silver.create_or_replace(repaired(silver.read()))
+    stored = silver.read()
+    if in_place:
+        silver.revise(repaired(stored), silver.partitions_of(stored))
+    else:
+        silver.create_or_replace(repaired(stored))

@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Collection, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from commitlake.functions.json_lines import is_blank, may_hold_word, parse_objec
 from commitlake.schemas import EVENT, STRING, TIMESTAMP, record
 from commitlake.session import run_together
 from commitlake.sources import filesystem
+from commitlake.sources.files import file_key, listed_files
 from commitlake.sources.tables import LINES_PER_FILE, empty_frame
 
 HOUR_FOLDER = "%Y/%m/%d/%H"
@@ -22,14 +23,15 @@ _WRITE_OPTIONS = {"compression": "gzip", "lineSep": "\n", "maxRecordsPerFile": L
 
 
 def parse_events(lines: DataFrame, schema: T.StructType = EVENT) -> DataFrame:
-    """One event per line that is not blank, beside its `dump_hour`.
+    """One event per line that is not blank, beside its `dump_hour` and its `file`, if it has one.
 
     Unknown fields are ignored and missing or mistyped ones are null. A broken line gives an event
     of nulls and never stops a job.
     """
+    origin = [name for name in ("dump_hour", "file") if name in lines.columns]
     filled = lines.where(~is_blank("line"))
-    parsed = filled.select("dump_hour", parse_object("line", schema).alias("event"))
-    return parsed.select("event.*", "dump_hour")
+    parsed = filled.select(*origin, parse_object("line", schema).alias("event"))
+    return parsed.select("event.*", *origin)
 
 
 def parse_pushes(lines: DataFrame, schema: T.StructType = EVENT) -> DataFrame:
@@ -58,6 +60,12 @@ class BronzeStore:
         """The hours that have a folder. The folders themselves are not opened."""
         return set(map(_hour_of, filesystem.matching(self.spark, f"{self.root}/{_HOUR_GLOB}")))
 
+    def versions(self) -> DataFrame:
+        """Per `dump_hour` that has files, a `version` that changes whenever they do."""
+        files = listed_files(self.spark, self.root).withColumn("dump_hour", _hour_in("path"))
+        version = F.bit_xor(F.xxhash64("file", "modified_at")).alias("version")
+        return files.dropna().groupBy("dump_hour").agg(version)
+
     def complete(self, hours: Iterable[dt.datetime]) -> set[dt.datetime]:
         """Those of some hours that have landed in full.
 
@@ -75,7 +83,8 @@ class BronzeStore:
         """Store the lines of some hours, or of all. Landing an hour again replaces that hour.
 
         All hours are written out of sight in one job, so a source that fails damages nothing. New
-        ones are then moved into place whole, oldest first.
+        ones are then moved into place whole, oldest first. An hour whose lines are the same as
+        before keeps its files.
         """
         if hours is None:
             hours = distinct_hours(lines)
@@ -102,12 +111,14 @@ class BronzeStore:
         return self._read(self._matching(hours))
 
     def stream(self) -> DataFrame:
-        """The lines of arriving files. A micro-batch takes all new ones, so hours stay whole.
+        """The lines of arriving files, with their `file`. A micro-batch takes all new ones.
 
-        By default, Spark would skip a file that is copied in with a time more than a week old.
+        By default, Spark would skip a file that is copied in with a time more than a week old, and
+        fail on one that was replaced since it was listed, although its successor will arrive.
         """
-        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
-        return _with_dump_hour(reader.text(self.root))
+        options = _READ_OPTIONS | {"maxFileAge": "36500d", "ignoreMissingFiles": "true"}
+        text = self.spark.readStream.options(**options).text(self.root)
+        return _with_dump_hour(text, file_key(self.root))
 
     def _matching(self, hours: Iterable[dt.datetime], suffix: str = "") -> list[str]:
         folders = map(_relative_folder, hours)
@@ -131,8 +142,16 @@ class BronzeStore:
         run_together(self.spark, (partial(self._replace, hour, staged[hour]) for hour in present))
 
     def _replace(self, hour: dt.datetime, staged: str) -> None:
-        writer = self.spark.read.options(**_READ_OPTIONS).text(staged).write
-        writer.options(**_WRITE_OPTIONS).mode("overwrite").text(self.folder(hour))
+        folder = self.folder(hour)
+        new = self.spark.read.options(**_READ_OPTIONS).text(staged)
+        old = self.spark.read.options(**_READ_OPTIONS, ignoreCorruptFiles=True).text(folder)
+        if not self.complete([hour]) or _checksum(new) != _checksum(old):
+            new.write.options(**_WRITE_OPTIONS).mode("overwrite").text(folder)
+
+
+def _checksum(text: DataFrame) -> tuple:
+    """The same for the same lines in any order and any number of files."""
+    return tuple(text.agg(F.count("*"), F.sum(F.xxhash64("value").cast("decimal(28)"))).first())
 
 
 def _relative_folder(hour: dt.datetime) -> str:
@@ -143,7 +162,11 @@ def _hour_of(folder: str) -> dt.datetime:
     return dt.datetime(*map(int, folder.split("/")[-4:]), tzinfo=dt.UTC)
 
 
-def _with_dump_hour(text: DataFrame) -> DataFrame:
-    folder = F.regexp_extract("_metadata.file_path", r"^.*/(\d{4}/\d\d/\d\d/\d\d)/", 1)
-    hour = F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit("yyyy/MM/dd/HHX"))
-    return text.select(hour.alias("dump_hour"), F.col("value").alias("line"))
+def _hour_in(path: str) -> Column:
+    folder = F.regexp_extract(path, r"^.*/(\d{4}/\d\d/\d\d/\d\d)/", 1)
+    return F.try_to_timestamp(F.concat(folder, F.lit("Z")), F.lit("yyyy/MM/dd/HHX"))
+
+
+def _with_dump_hour(text: DataFrame, *extra: Column) -> DataFrame:
+    hour = _hour_in("_metadata.file_path").alias("dump_hour")
+    return text.select(hour, F.col("value").alias("line"), *extra)

@@ -39,6 +39,18 @@ def matching_any(spark: SparkSession, root: str, patterns: Iterable[str]) -> lis
     return matching(spark, f"{root}/{{{alternatives}}}") if alternatives else []
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern, by its path."""
+    system, location = _resolve(spark, pattern)
+    return {s.getPath().toString(): s.getLen() for s in system.globStatus(location) or []}
+
+
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds, at any depth, a file that is not hidden. Stops at the first."""
     system, location = _resolve(spark, folder)

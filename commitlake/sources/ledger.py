@@ -2,29 +2,34 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.schemas import STRING, record
-from commitlake.sources.tables import Layout, open_table
-
-_LAYOUT = Layout(record(entry=STRING), partition_by=())
+from commitlake.sources.changelog import ChangeLog
+from commitlake.sources.tables import Layout
 
 
 class Ledger:
-    """A growing set of names, one per unit of work, such as a dump hour or a load."""
+    """A growing set of names, one per unit of work, such as a dump or a load. It is never collected."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = open_table(spark, location, _LAYOUT)
+        self._spark = spark
+        self._log = ChangeLog(spark, location, Layout(record(entry=STRING), partition_by=()))
+
+    def __contains__(self, entry: str) -> bool:
+        return not (self.is_empty() or self._log.entries().where(F.col("entry") == entry).isEmpty())
+
+    def is_empty(self) -> bool:
+        """Whether nothing was recorded so far."""
+        return not self._log.table.exists()
 
-    def entries(self) -> set[str]:
-        """The names recorded so far."""
-        if not self._table.exists():
-            return set()
-        return {row.entry for row in self._table.read().collect()}
+    def unrecorded(self, work: DataFrame) -> DataFrame:
+        """The rows whose `entry` is not in the record."""
+        return work.join(self._log.entries(), "entry", "left_anti")
 
     def record(self, entries: Collection[str]) -> None:
         """Add names to the record."""
         if entries:
             names = F.explode(F.lit(sorted(entries))).alias("entry")
-            self._table.append(self._table.spark.range(1, numPartitions=1).select(names))
+            self._log.add(self._spark.range(1, numPartitions=1).select(names))

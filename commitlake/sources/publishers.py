@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commitlake.schemas import BINARY, LISTING, TIMESTAMP, record
+from commitlake.sources.shipping import ship_library
 
 TIMEOUT_SECONDS = 60
 
@@ -85,6 +86,7 @@ class WebSource:
                     beside = pa.repeat(pa.scalar(hour, _INSTANT), len(values))
                     yield pa.record_batch([beside, values], names=schema.names)
 
+        ship_library(self.spark)
         indexes = self.spark.range(len(targets), numPartitions=max(len(targets), 1))
         return indexes.mapInArrow(run, schema)
 

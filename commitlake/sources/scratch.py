@@ -5,16 +5,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlake.session import is_local
-from commitlake.sources.filesystem import OwnFolder, temporary_folder
+from commitlake.sources.filesystem import OwnFolder, temporary_folder, total_size
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,5 +69,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _materialized.add(stored)
+    _materialized[stored] = path
     return stored
+
+
+def stored_bytes(materialized: DataFrame) -> int:
+    """The size of the files behind a result of `materialize`. This takes no Spark job."""
+    return total_size(materialized.sparkSession, _materialized[materialized])

@@ -3,23 +3,27 @@
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commitlake.session import session_setting
 from commitlake.sources import filesystem
+from commitlake.sources.scratch import materialize
 
 Partition = tuple
-"""The values of a table's partition columns: integers, dates or None."""
+"""The values of a table's partition columns: integers, texts or None. Dates are texts."""
 
 # Only one task can read a gzip file, so a large hour is stored as many files.
 LINES_PER_FILE = 20_000
 
 CATALOG_PREFIX = "table:"
+FORMAT_SETTING = "spark.commitlake.tableFormat"
+
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -62,6 +66,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The stored rows, with the columns in the order of `schema`."""
 
+    @abstractmethod
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of some partitions, or none if the table is absent."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files untouched."""
@@ -74,6 +82,13 @@ class Table(ABC):
     def create_or_replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
 
+    @abstractmethod
+    def revise(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+        """Replace partitions by rows that were computed from them.
+
+        Those of `partitions` that get no row are emptied. Call `recover` before reading the rows.
+        """
+
     @abstractmethod
     def add_columns(self, columns: T.StructType) -> None:
         """Widen the table without rewriting it. Stored rows read null in the new columns."""
@@ -87,7 +102,9 @@ class Table(ABC):
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows belong to."""
-        return {tuple(row) for row in rows.select(*self.layout.partition_by).distinct().collect()}
+        found = rows.select(*self.layout.partition_by).distinct()
+        values = (F.col(name).cast("string") if t == "date" else name for name, t in found.dtypes)
+        return {tuple(row) for row in found.select(*values).collect()}
 
     def _lacking(self, columns: T.StructType) -> T.StructType:
         known = self.schema().names
@@ -121,16 +138,26 @@ class FolderTable(Table):
         return T.StructType.fromJson(json.loads(filesystem.read_text(self.spark, versions[-1])))
 
     def read(self) -> DataFrame:
-        return self._read([self.location])
+        return self.read_paths([self.location])
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The rows of some partitions, or of leading parts of them, without listing the others."""
         present = filesystem.matching_any(self.spark, self.location, map(self._folder, partitions))
-        return self._read(present) if present else empty_frame(self.spark, self.schema())
+        return self.read_paths(present) if present else empty_frame(self.spark, self.schema())
+
+    def read_paths(self, paths: list[str], *extra: Column) -> DataFrame:
+        """The rows of some of the table's folders or files. No others are listed."""
+        schema = self.schema()
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.load(paths, self.file_format).select(*schema.names, *extra)
 
-    def read_with_files(self) -> DataFrame:
-        """The stored rows, each with the `file_name` and `file_size` of the file that holds it."""
-        return self._read([self.location], "_metadata.file_name", "_metadata.file_size")
+    def files(self, partitions: Iterable[Partition] | None) -> Iterator[tuple[Partition, str, int]]:
+        """The partition, as texts, the name and the size of each file of some partitions, or all."""
+        depth = len(self.layout.partition_by)
+        for partition in [("*",) * depth] if partitions is None else partitions:
+            pattern = f"{self.location}/{self._folder(partition)}/part-*"
+            for path, size in filesystem.file_sizes(self.spark, pattern).items():
+                *folders, name = path.split("/")[-depth - 1 :]
+                yield tuple(folder.partition("=")[2] for folder in folders), name, size
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -158,12 +185,7 @@ class FolderTable(Table):
         filesystem.rename(self.spark, successor.location, self.location)
 
     def revise(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
-        """Replace partitions by rows that were computed from them.
-
-        Those of `partitions` that get no row are emptied. Spark commits an overwrite one folder
-        at a time, so the rows are first saved as a draft, from which `recover` can finish the
-        work. Call `recover` before reading the rows to revise.
-        """
+        """Spark overwrites one folder at a time, so `recover` gets a draft to finish the work from."""
         draft = filesystem.OwnFolder(self.spark, self.location, "_draft")
         self._conformed(rows).write.parquet(f"{draft.path}/rows")
         folders = sorted(self._folder(partition) for partition in partitions)
@@ -171,17 +193,6 @@ class FolderTable(Table):
         self._apply_draft(draft.path)
         draft.remove()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, or replace the stored ones of the same key, rewriting only their partitions.
-
-        A key must not be null or change its partition. `rows` is read more than once.
-        """
-        if not self.exists():
-            self.append(rows)
-        elif partitions := self.partitions_of(rows):
-            others = self.read_partitions(partitions).join(rows, list(key), "left_anti")
-            self.revise(others.unionByName(rows))
-
     def add_columns(self, columns: T.StructType) -> None:
         self.recover()
         if new := self._lacking(columns):
@@ -225,11 +236,6 @@ class FolderTable(Table):
             .option("mapreduce.job.application.attempt.id", attempt)
         )
 
-    def _read(self, folders: list[str], *extra: str) -> DataFrame:
-        schema = self.schema()
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.load(folders, self.file_format).select(*schema.names, *extra)
-
     def _folder(self, partition: Partition) -> str:
         return "/".join(
             f"{name}={_NULL_PARTITION if value is None else value}"
@@ -250,11 +256,13 @@ class JsonFolderTable(FolderTable):
 
 
 class CatalogTable(Table):
-    """A named table in any of the session's catalogs, in that catalog's default format.
+    """A named table in one of Spark's file formats, or in its catalog's default format."""
 
-    With a transactional format such as Iceberg, every write is atomic. Other formats refuse to be
-    replaced by rows that are read from the table itself, as a repair would do.
-    """
+    def __init__(
+        self, spark: SparkSession, location: str, layout: Layout, table_format: str | None = None
+    ):
+        super().__init__(spark, location, layout)
+        self.table_format = table_format
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.location)
@@ -267,6 +275,11 @@ class CatalogTable(Table):
     def read(self) -> DataFrame:
         return self.spark.table(self.location).select(*self.schema().names)
 
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        values = (F.coalesce(F.col(n).cast("string"), F.lit("None")) for n in self.layout.partition_by)
+        wanted = sorted("/".join(map(str, partition)) for partition in partitions)
+        return self.read_or_empty().where(F.concat_ws("/", *values).isin(wanted))
+
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
 
@@ -277,7 +290,14 @@ class CatalogTable(Table):
 
     def create_or_replace(self, rows: DataFrame) -> None:
         writer = self._arranged(rows).write.partitionBy(*self.layout.partition_by)
-        writer.mode("overwrite").saveAsTable(self.location)
+        writer.mode("overwrite").saveAsTable(self.location, self.table_format)
+
+    def revise(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+        rows = materialize(rows, "revision")
+        emptied = self.partitions_of(self.read_partitions(partitions)) - self.partitions_of(rows)
+        self.replace_partitions(rows)
+        for partition in emptied:
+            self._empty(dict(zip(self.layout.partition_by, map(json.dumps, partition))))
 
     def add_columns(self, columns: T.StructType) -> None:
         if not self.exists():
@@ -293,12 +313,50 @@ class CatalogTable(Table):
         in_stored_order = self._arranged(rows).select(*self.spark.table(self.location).columns)
         in_stored_order.write.insertInto(self.location, overwrite)
 
+    def _empty(self, literals: dict[str, str]) -> None:
+        values = ", ".join(map(" = ".join, literals.items()))
+        statement = f"TRUNCATE TABLE IDENTIFIER(:name) PARTITION ({values})"
+        self.spark.sql(statement, args={"name": self.location})
+
+
+class TransactionalTable(CatalogTable):
+    """A named table in a format with atomic writes, such as Iceberg or Delta."""
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        self._insert(rows, overwrite=True)
 
-def open_table(spark: SparkSession, location: str, layout: Layout) -> Table:
-    """The table at a location: a path or URI, or `table:<name>` for one in a catalog."""
-    if location.startswith(CATALOG_PREFIX):
-        return CatalogTable(spark, location.removeprefix(CATALOG_PREFIX), layout)
-    return FolderTable(spark, location, layout)
+    def create_or_replace(self, rows: DataFrame) -> None:
+        writer = self._arranged(rows).writeTo(self.location).using(self.table_format)
+        if self.layout.partition_by:
+            writer = writer.partitionedBy(*self.layout.partition_by)
+        writer.createOrReplace()
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        if not self.exists():
+            self.create_or_replace(rows)
+        elif overwrite:
+            self._arranged(rows).writeTo(self.location).overwritePartitions()
+        else:
+            self._arranged(rows).writeTo(self.location).append()
+
+    def _empty(self, literals: dict[str, str]) -> None:
+        condition = F.expr(" AND ".join(map(" <=> ".join, literals.items())))
+        empty_frame(self.spark, self.schema()).writeTo(self.location).overwrite(condition)
+
+
+def open_table(
+    spark: SparkSession, location: str, layout: Layout, table_format: str | None = None
+) -> Table:
+    """The table at a location: a path or URI, or `table:<name>` for one in a catalog.
+
+    A catalog's table has the given format, or else the one that `FORMAT_SETTING` names.
+    """
+    if not location.startswith(CATALOG_PREFIX):
+        return FolderTable(spark, location, layout)
+    table_format = table_format or spark.conf.get(FORMAT_SETTING, None)
+    is_plain = table_format is None or table_format.lower() in _FILE_FORMATS
+    kind = CatalogTable if is_plain else TransactionalTable
+    return kind(spark, location.removeprefix(CATALOG_PREFIX), layout, table_format)
 
 
 def child_location(parent: str, name: str) -> str:

@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps current, however late a row arrives.
 
 A watermark would drop late rows, and a state store without one would grow for ever. These jobs
-keep their state in partitioned tables instead, and read back only the part that a batch touches.
+keep their state in tables instead, and a batch writes only the keys that it touches.
 """

@@ -14,8 +14,9 @@ from commitlake.gold.consistency import (
     consistency_level,
 )
 from commitlake.schemas import BY_MONTH, INT, record
+from commitlake.sources.changelog import ChangeLog
 from commitlake.sources.scratch import materialize
-from commitlake.sources.tables import FolderTable, Layout
+from commitlake.sources.tables import Layout
 from commitlake.streaming.feeds import arriving_commits
 from commitlake.streaming.job import StreamJob
 
@@ -26,32 +27,34 @@ _LAYOUT = Layout(T.StructType([*CONTRIBUTOR_CONSISTENCY.schema, *record(days=INT
 class ContributorConsistency(StreamJob):
     """Active days and level per contributor, repository and month, from a stream of silver rows.
 
-    The table keeps one bit per active day. Setting a bit twice changes nothing, so repeated rows
-    and repeated batches need no other record.
+    An entry has one bit per active day, and a batch only appends its own contributors' entries.
+    Setting a bit twice changes nothing, so repeated rows, files and batches need no other record.
     """
 
     feed = staticmethod(arriving_commits)
 
     @cached_property
-    def table(self) -> FolderTable:
-        return FolderTable(self.spark, self.location, _LAYOUT)
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.location, _LAYOUT, _merged)
 
     def select(self, rows: DataFrame) -> DataFrame:
         activity = human_activity(rows, "repo_name", "created_at").withColumns(date_parts())
-        return activity.withColumnsRenamed(AUTHOR_AS_CONTRIBUTOR).select(*_KEY, "date")
+        contributors = activity.withColumnsRenamed(AUTHOR_AS_CONTRIBUTOR)
+        return contributors.select(*_KEY, day_bit().alias("days"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(batch.groupBy(*_KEY).agg(F.bit_or(day_bit()).alias("seen")), "days")
-        self.table.recover()
-        stored = self.table.read_partitions(self.table.partitions_of(seen))
-        days = F.zeroifnull("days").bitwiseOR(F.col("seen"))
-        changed = (
-            seen.join(stored, _KEY, "left")
-            .where(days != F.zeroifnull("days"))
-            .select(*_KEY, days.alias("days"), F.bit_count(days).alias("active_days"))
-            .withColumn("consistency_level", consistency_level(F.col("active_days")))
-        )
-        self.table.upsert(materialize(changed, "changed"), _KEY)
+        seen = materialize(_merged(batch), "days")
+        self.log.add(seen, self.log.table.partitions_of(seen))
 
     def result(self) -> DataFrame:
-        return self.table.read_or_empty().drop("days")
+        return self.log.read().drop("days")
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    days = F.bit_or("days")
+    active_days = F.bit_count(days).cast("long")
+    return entries.groupBy(*_KEY).agg(
+        active_days.alias("active_days"),
+        consistency_level(active_days).alias("consistency_level"),
+        days.alias("days"),
+    )

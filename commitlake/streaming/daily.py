@@ -1,7 +1,6 @@
-"""Streaming tables whose rows for a date follow from the input of that date and the next few."""
+"""Streaming tables whose rows for a date follow from the input of that date."""
 
-import datetime as dt
-from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,70 +15,78 @@ from commitlake.functions.time import (
     utc_date,
     utc_hour,
 )
-from commitlake.gold.activity import human_activity, summarize
-from commitlake.gold.health import REPO_HEALTH, repo_health
+from commitlake.gold.activity import human_activity, repo_days, summarize
+from commitlake.gold.health import REPO_HEALTH, TOP_REPOS, health_from_counts
 from commitlake.operators.filters import with_values
 from commitlake.operators.ranking import top_per_group
-from commitlake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
+from commitlake.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from commitlake.silver.cleaning import commit_rows
-from commitlake.sources.scratch import materialize
-from commitlake.sources.tables import Layout, open_table
+from commitlake.sources.changelog import ChangeLog
+from commitlake.sources.tables import Layout, Partition, Table, open_table
 from commitlake.streaming.feeds import arriving_commits
-from commitlake.streaming.job import Journal, StreamJob, distinct_dates
+from commitlake.streaming.journaled import CountingJob, JournaledJob, file_if_any
 
 
-class DailyJob(StreamJob):
-    """Journals a reduced form of each batch, then derives the affected dates from the journal."""
+class RepoHealth(CountingJob):
+    """The gold health table from a stream of silver rows. A late row revises its whole date.
 
-    layout: Layout
+    The job's own figures are the counts of each date's leaders: the repositories that hold a rank
+    or a maximum. No other can gain one without a new row, so they and the batch decide the table.
+    """
+
+    feed = staticmethod(arriving_commits)
+    layout = Layout(
+        record(date=DATE, repo_name=STRING, commit_count=LONG, contributor_count=LONG),
+        partition_by=("date",),
+        small_partitions=True,
+    )
+    key = ("repo_name",)
+    _GRAIN = ("date", "repo_name", "author_name")
 
-    days_ahead = 0
-    """How many later dates hold input for a date's rows."""
+    @cached_property
+    def figures(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.state}/leaders", self.layout, self.merge)
 
-    hidden: tuple[str, ...] = ()
-    """Columns that only serve to partition the table."""
+    @cached_property
+    def gold(self) -> Table:
+        return open_table(self.spark, self.location, REPO_HEALTH)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        activity = human_activity(rows, "created_at")
+        return activity.select(*self._GRAIN, "commits", *file_if_any(rows))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """A batch's journal entries, each with a `date`."""
-        return batch.distinct()
+        return summarize(batch, *self._GRAIN, "file")
 
-    @abstractmethod
     def derive(self, entries: DataFrame) -> DataFrame:
-        """The table's rows, each with a `date`, from the entries of any number of batches."""
+        return self.merge(repo_days(entries.distinct()))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(self.reduce(batch), "entries")
-        journal = Journal(self.spark, self.state, entries.schema)
-        journal.record(entries, batch_id)
-
-        reach = [dt.timedelta(days=days) for days in range(self.days_ahead + 1)]
-        affected = {date - shift for date in distinct_dates(entries) for shift in reach}
-        rows = self.derive(journal.read({date + shift for date in affected for shift in reach}))
-        table = open_table(self.spark, self.location, self.layout)
-        table.replace_partitions(rows.where(F.col("date").isin(sorted(affected))))
+    def merge(self, figures: DataFrame) -> DataFrame:
+        counts = _greatest(figures, "date", "repo_name")
+        kinds = counts.withColumn("is_shared", F.col("contributor_count") > 1)
+        by_commits = [F.desc("commit_count"), "repo_name"]
+        busiest = top_per_group(kinds, ["date", "is_shared"], by_commits, TOP_REPOS)
+        widest = top_per_group(kinds, ["date"], [F.desc("contributor_count"), "repo_name"], 1)
+        return busiest.union(widest).select(*counts.columns)
 
     def result(self) -> DataFrame:
-        return open_table(self.spark, self.location, self.layout).read_or_empty().drop(*self.hidden)
-
+        return self.gold.read_or_empty()
 
-class RepoHealth(DailyJob):
-    """The gold health table from a stream of silver rows. A late row revises its whole date."""
+    def _add(self, figures: DataFrame, dates: set[Partition]) -> None:
+        super()._add(figures, dates)
+        self.gold.replace_partitions(self._health(dates))
 
-    feed = staticmethod(arriving_commits)
-    layout = REPO_HEALTH
-    _GRAIN = ("date", "repo_name", "author_name")
+    def _replace(self, figures: DataFrame, dates: set[Partition]) -> None:
+        super()._replace(figures, dates)
+        self.gold.recover()
+        days = [tuple(map(int, date.rsplit("-", 2))) for (date,) in dates]
+        self.gold.revise(self._health(dates), days)
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        return human_activity(rows, "created_at").select(*self._GRAIN, "commits")
+    def _health(self, dates: set[Partition]) -> DataFrame:
+        return health_from_counts(_greatest(self.figures.entries(dates), "date", "repo_name"))
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return summarize(batch, *self._GRAIN)
 
-    def derive(self, entries: DataFrame) -> DataFrame:
-        return repo_health(entries)
-
-
-class BranchCounts(DailyJob):
+class BranchCounts(JournaledJob):
     """Distinct human commits and pushes per branch and date, from a stream of raw events.
 
     The journal keeps the commits' keys, so an event that is delivered again counts once.
@@ -96,6 +103,7 @@ class BranchCounts(DailyJob):
         ),
         partition_by=("date",),
     )
+    key = ("repo_name", "ref")
 
     def select(self, rows: DataFrame) -> DataFrame:
         commits = human_activity(commit_rows(rows), "event_id", "repo_name", "created_at")
@@ -111,8 +119,14 @@ class BranchCounts(DailyJob):
             F.max("at").alias("last_push_at"),
         )
 
+    def merge(self, figures: DataFrame) -> DataFrame:
+        return _greatest(figures, "repo_name", "branch", "date")
+
+    def result(self) -> DataFrame:
+        return self.figures.read()
+
 
-class EventVolume(DailyJob):
+class EventVolume(CountingJob):
     """Deliveries, distinct events and late deliveries per hour and type, from raw events.
 
     A delivery is late if it came with the dump of a later hour than its own.
@@ -129,8 +143,8 @@ class EventVolume(DailyJob):
         ),
         partition_by=("date",),
     )
-    hidden = ("date",)
-    _GROUP = ("date", "event_hour", "type")
+    key = ("event_hour", "type")
+    _GROUP = ("date", *key)
 
     def select(self, rows: DataFrame) -> DataFrame:
         timed = rows.withColumn("event_hour", utc_hour(parse_event_time()))
@@ -140,22 +154,30 @@ class EventVolume(DailyJob):
             F.coalesce("type", F.lit(UNKNOWN)).alias("type"),
             "id",
             (F.col("dump_hour") > F.col("event_hour")).alias("is_late"),
+            *file_if_any(rows),
         )
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*self._GROUP, "id").agg(
+        return batch.groupBy(*self._GROUP, "id", "file").agg(
             F.count("*").alias("deliveries"), F.count_if("is_late").alias("late_deliveries")
         )
 
     def derive(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self._GROUP).agg(
+        groups = entries.distinct().groupBy(*self._GROUP)
+        return groups.agg(
             F.sum("deliveries").alias("deliveries"),
             F.count_distinct("id").alias("events"),
             F.sum("late_deliveries").alias("late_deliveries"),
         )
 
+    def merge(self, figures: DataFrame) -> DataFrame:
+        return _greatest(figures, *self._GROUP)
+
+    def result(self) -> DataFrame:
+        return self.figures.read().drop("date")
 
-class TrendingRepos(DailyJob):
+
+class TrendingRepos(JournaledJob):
     """The repositories with the most distinct accounts in a window that slides by the hour.
 
     An entry has one bit for each of the 24 windows that start on its date, so the overlap of the
@@ -163,11 +185,11 @@ class TrendingRepos(DailyJob):
     """
 
     layout = Layout(
-        record(window_start=TIMESTAMP, rank=INT, repo_name=STRING, account_count=LONG, date=DATE),
+        record(window_start=TIMESTAMP, repo_name=STRING, account_count=LONG, date=DATE),
         partition_by=("date",),
         small_partitions=True,
     )
-    hidden = ("date",)
+    key = ("repo_name",)
     window_hours = 6
     top_n = 10
 
@@ -201,5 +223,21 @@ class TrendingRepos(DailyJob):
             .withColumn("window_start", F.timestamp_seconds(start))
             .drop("hour")
         )
+        return self._ranked(counts).drop("rank")
+
+    def merge(self, figures: DataFrame) -> DataFrame:
+        return self._ranked(_greatest(figures, "date", "window_start", "repo_name")).drop("rank")
+
+    def result(self) -> DataFrame:
+        ranked = self._ranked(self.figures.read())
+        return ranked.select("window_start", "rank", "repo_name", "account_count")
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
         order = [F.desc("account_count"), "repo_name"]
         return top_per_group(counts, ["window_start"], order, self.top_n)
+
+
+def _greatest(figures: DataFrame, *identity: str) -> DataFrame:
+    """Per identity, the greatest value of each other column."""
+    others = figures.drop(*identity).columns
+    return figures.groupBy(*identity).agg(*(F.max(name).alias(name) for name in others))

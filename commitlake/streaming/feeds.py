@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlake.schemas import SILVER_COMMIT
 from commitlake.sources.datasets import InputTable
 from commitlake.sources.dumps import BronzeStore, parse_events
+from commitlake.sources.files import file_key
 from commitlake.sources.scratch import scratch_path
 
 BATCHES = 3
@@ -24,8 +25,12 @@ def arriving_events(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def arriving_commits(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The rows appended to a silver folder. A rewrite of that table would deliver rows again."""
-    return spark.readStream.schema(SILVER_COMMIT).parquet(silver_path)
+    """The rows of the files that arrive in a silver folder, each with its `file`.
+
+    A file that is rewritten before it is read is skipped, since its rows arrive in another.
+    """
+    reader = spark.readStream.schema(SILVER_COMMIT).option("ignoreMissingFiles", True)
+    return reader.parquet(silver_path).select("*", file_key(silver_path))
 
 
 def replay(

@@ -8,10 +8,10 @@ from commitlake.functions.time import HOUR, parse_event_time, time_slot, utc_dat
 from commitlake.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from commitlake.sources.scratch import materialize
 from commitlake.sources.tables import Layout
-from commitlake.streaming.daily import DailyJob
+from commitlake.streaming.journaled import JournaledJob
 
 
-class BranchFirstPush(DailyJob):
+class BranchFirstPush(JournaledJob):
     """Each branch creation with the pushes within an hour of it, in whichever order they arrive."""
 
     layout = Layout(
@@ -25,8 +25,8 @@ class BranchFirstPush(DailyJob):
         ),
         partition_by=("date",),
     )
-    hidden = ("date",)
-    days_ahead = 1
+    key = ("repo_id", "branch")
+    days_apart = 1
 
     def select(self, rows: DataFrame) -> DataFrame:
         events = rows.where(F.col("type").isin(CREATE, PUSH)).select(
@@ -41,6 +41,14 @@ class BranchFirstPush(DailyJob):
     def derive(self, entries: DataFrame) -> DataFrame:
         return pushes_after_creation(entries).withColumn("date", utc_date("opened_at"))
 
+    def merge(self, figures: DataFrame) -> DataFrame:
+        return figures.groupBy("date", *self.key, "opened_at").agg(
+            F.max("push_count").alias("push_count"), F.min("first_push_at").alias("first_push_at")
+        )
+
+    def result(self) -> DataFrame:
+        return self.figures.read().drop("date")
+
 
 def pushes_after_creation(events: DataFrame, within: int = HOUR) -> DataFrame:
     """For each creation, the distinct pushes up to `within` seconds later, and the first of them.

@@ -1,17 +1,14 @@
 """What all streaming jobs share: how they are started, and a journal for their inputs."""
 
-import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from commitlake.schemas import LONG, record
+from commitlake.sources.changelog import ChangeLog
 from commitlake.sources.scratch import scratch_scope
-from commitlake.sources.tables import FolderTable, Layout
+from commitlake.sources.tables import Layout
 from commitlake.streaming.feeds import arriving_events
 
 
@@ -53,31 +50,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def journal(self, schema: T.StructType) -> ChangeLog:
+        """The job's set of the input that it has seen, by `date`."""
+        columns = T.StructType([T.StructField(field.name, field.dataType) for field in schema])
+        return ChangeLog(self.spark, f"{self.state}/seen", Layout(columns, ("date",)))
+
     def _apply_in_own_scratch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.apply(batch, batch_id)
-
-
-class Journal:
-    """What each micro-batch contributed to each `date`.
-
-    A batch that is offered again overwrites its own entries and no others, so every row counts
-    exactly once, and anything derived from the journal can be derived again after a stop.
-    """
-
-    def __init__(self, spark: SparkSession, state: str, schema: T.StructType):
-        layout = Layout(T.StructType([*schema, *record(batch_id=LONG)]), ("date", "batch_id"))
-        self._table = FolderTable(spark, f"{state}/journal", layout)
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the entries of a batch."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def read(self, dates: Iterable[dt.date]) -> DataFrame:
-        """The entries of all batches for some dates."""
-        return self._table.read_partitions((date,) for date in dates).drop("batch_id")
-
-
-def distinct_dates(rows: DataFrame) -> set[dt.date]:
-    """The values of the rows' `date`. The calendar bounds their number."""
-    return {row.date for row in rows.select("date").distinct().collect()}

@@ -10,8 +10,8 @@ from commitlake.functions.time import MINUTE, parse_event_time, utc_date
 from commitlake.operators.spans import merge_spans, spans_of
 from commitlake.schemas import DATE, LONG, TIMESTAMP, record
 from commitlake.sources.scratch import materialize
-from commitlake.sources.tables import FolderTable, Layout
-from commitlake.streaming.job import Journal, StreamJob
+from commitlake.sources.tables import Layout, Table, open_table
+from commitlake.streaming.job import StreamJob
 
 _LAYOUT = Layout(
     record(
@@ -36,8 +36,8 @@ class PushSessions(StreamJob):
     gap_seconds = 30 * MINUTE
 
     @cached_property
-    def table(self) -> FolderTable:
-        return FolderTable(self.spark, self.location, _LAYOUT)
+    def table(self) -> Table:
+        return open_table(self.spark, self.location, _LAYOUT)
 
     def select(self, rows: DataFrame) -> DataFrame:
         pushes = rows.where(is_push()).select(
@@ -50,21 +50,22 @@ class PushSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pushes = materialize(batch, "pushes")
-        journal = Journal(self.spark, self.state, pushes.schema)
-        journal.record(pushes, batch_id)
-
         self.table.recover()
         covered = F.explode(F.sequence(utc_date("start"), utc_date("end")))
         changed = materialize(self._extents_with(pushes).withColumn("date", covered), "extents")
         is_start = F.bool_or(F.array_contains("start_dates", F.col("date")))
-        dates = dict(changed.groupBy("date").agg(is_start).collect())
+        found = changed.groupBy(F.col("date").cast("string")).agg(is_start).collect()
+        dates = {(date,): has_start for date, has_start in found}
+
+        journal = self.journal(pushes.schema)
+        journal.add(pushes, dates)
         counted = (
-            _match(journal.read(dates), "at", changed, "inner")
+            _match(journal.entries(dates), "at", changed, "inner")
             .groupBy("actor_id", "start", "end")
             .agg(F.count_distinct("id"), F.count_distinct("repo_name"), utc_date("start"))
             .toDF(*_LAYOUT.schema.names)
         )
-        partitions = [(date,) for date, has_start in dates.items() if has_start]
+        partitions = [date for date, has_start in dates.items() if has_start]
         stored = self.table.read_partitions(partitions)
         others = _match(stored, "session_start", changed, "left_anti")
         self.table.revise(others.unionByName(counted), partitions)

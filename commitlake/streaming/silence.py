@@ -2,72 +2,89 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from commitlake.functions.time import DAY, MICROS_PER_SECOND, utc_date, week_start
+from commitlake.functions.time import DAY, MICROS_PER_SECOND
 from commitlake.gold.activity import human_activity
+from commitlake.operators.ranking import top_per_group
 from commitlake.operators.spans import merge_spans, spans_of
-from commitlake.schemas import BOOLEAN, DATE, STRING, TIMESTAMP, record
+from commitlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, record
+from commitlake.sources.changelog import ChangeLog
 from commitlake.sources.scratch import materialize
-from commitlake.sources.tables import FolderTable, Layout
+from commitlake.sources.tables import Layout
 from commitlake.streaming.feeds import arriving_commits
 from commitlake.streaming.job import StreamJob
 
+_STRETCH = record(
+    active_from=TIMESTAMP, silent_since=TIMESTAMP, resumed_at=TIMESTAMP, is_alert=BOOLEAN
+)
 _LAYOUT = Layout(
     record(
         repo_name=STRING,
-        active_from=TIMESTAMP,
-        silent_since=TIMESTAMP,
-        resumed_at=TIMESTAMP,
-        is_alert=BOOLEAN,
-        resumed_week=DATE,
+        stretches=T.ArrayType(_STRETCH),
+        last_seen=TIMESTAMP,
+        is_overdue=BOOLEAN,
+        batch_id=LONG,
     ),
-    partition_by=("resumed_week",),
+    partition_by=(),
 )
 
 
 class RepoSilence(StreamJob):
     """Open and closed silence alerts from a stream of silver rows, by event time alone.
 
-    The table has one row per stretch of activity, with the silence after it. A new row cannot
-    change a silence that ended before it, so a batch revisits only each repository's latest
-    stretch and those that ended in or after the week of its own earliest row.
+    A repository's entry lists its stretches of activity, each with the silence after it: at most
+    one for every week. A batch appends entries only for the repositories that it changes, which are
+    among its own and those that it makes overdue.
     """
 
     feed = staticmethod(arriving_commits)
     silence_seconds = 7 * DAY
 
     @cached_property
-    def table(self) -> FolderTable:
-        return FolderTable(self.spark, self.location, _LAYOUT)
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.spark, self.location, _LAYOUT, _latest)
 
     def select(self, rows: DataFrame) -> DataFrame:
         return human_activity(rows, "repo_name", "created_at").select("repo_name", "created_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = spans_of(batch, ["repo_name"], "created_at", self.silence_seconds)
-        new = materialize(new, "stretches")
-        first_week = new.agg(week_start(utc_date(F.min("start")))).first()[0]
-        if first_week is None:
+        new, entries = materialize(new, "stretches"), self.log.entries()
+        times = new.select("end").union(entries.select("last_seen"))
+        latest = times.agg(F.unix_micros(F.max("end"))).first()[0]
+        if latest is None:
             return
-        self.table.recover()
-        week = F.col("resumed_week")
-        unsettled = self.table.read_or_empty().where(week.isNull() | (week >= first_week))
-        stretches = new.union(unsettled.select("repo_name", "active_from", "silent_since"))
-        self.table.revise(self._with_silences(stretches), self.table.partitions_of(unsettled))
+        deadline = F.timestamp_micros(F.lit(latest - self.silence_seconds * MICROS_PER_SECOND))
+        due = entries.where(~F.col("is_overdue") & (F.col("last_seen") < deadline))
+        touched = new.select("repo_name").union(due.select("repo_name")).distinct()
+        current = _latest(entries.join(materialize(touched, "repos"), "repo_name", "left_semi"))
+
+        known = current.select("repo_name", F.inline("stretches")).drop("resumed_at", "is_alert")
+        revised = self._entries(new.union(known), deadline)
+        changed = revised.join(current, ["repo_name", "stretches"], "left_anti")
+        self.log.add(changed.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        alerts = self.table.read_or_empty().where("is_alert")
+        alerts = self.log.read().select("repo_name", F.inline("stretches")).where("is_alert")
         return alerts.select("repo_name", "silent_since", "resumed_at")
 
-    def _with_silences(self, stretches: DataFrame) -> DataFrame:
-        latest = stretches.agg(F.unix_micros(F.max("end"))).first()[0]
-        is_overdue = F.unix_micros("end") < latest - self.silence_seconds * MICROS_PER_SECOND
+    def _entries(self, spans: DataFrame, deadline: Column) -> DataFrame:
         resumed_at = F.lead("start").over(Window.partitionBy("repo_name").orderBy("start"))
         return (
-            merge_spans(stretches, ["repo_name"], self.silence_seconds)
-            .withColumns({"resumed_at": resumed_at, "is_alert": is_overdue})
-            .withColumn("resumed_week", week_start(utc_date("resumed_at")))
+            merge_spans(spans, ["repo_name"], self.silence_seconds)
+            .withColumns({"resumed_at": resumed_at, "is_alert": F.col("end") < deadline})
             .withColumnsRenamed({"start": "active_from", "end": "silent_since"})
+            .groupBy("repo_name")
+            .agg(
+                F.sort_array(F.collect_list(F.struct(*_STRETCH.names))).alias("stretches"),
+                F.max("silent_since").alias("last_seen"),
+                F.bool_and("is_alert").alias("is_overdue"),
+            )
         )
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    return top_per_group(entries, ["repo_name"], [F.desc("batch_id")], 1).drop("rank")

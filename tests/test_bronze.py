@@ -9,13 +9,13 @@ from pathlib import Path
 import pytest
 
 from commitlake.bronze import archive, drift, ingest, quarantine
-from commitlake.schemas import EVENT, LISTING, RUN
+from commitlake.schemas import DELIVERED_EVENT, EVENT, LISTING, RUN
 from commitlake.sources.dumps import BronzeStore, parse_events, parse_pushes
 from commitlake.sources.publishers import TableSource
 from commitlake.sources.tables import FolderTable
 from tests.building import at, dump_lines, frame, listed_commit, push
 from tests.comparing import data_files, rows_of
-from tests.corrupting import corruptions, json_object
+from tests.corrupting import corruptions, escapes, json_object
 
 NINE, TEN, ELEVEN = "2025-01-31 09:00", "2025-01-31 10:00", "2025-01-31 11:00"
 
@@ -59,6 +59,7 @@ def test_landing_an_hour_again_replaces_that_hour_only(spark, store):
     store.land(dump_lines(spark, {NINE: ["a", "b"], TEN: ["c"]}))
     other_hour = data_files(Path(store.folder(at(TEN))))
     store.land(dump_lines(spark, {NINE: ["d"]}))
+    store.land(dump_lines(spark, {TEN: ["c"]}))
     assert rows_of(store.read()) == [(at(NINE), "d"), (at(TEN), "c")]
     assert data_files(Path(store.folder(at(TEN)))) == other_hour
 
@@ -104,19 +105,21 @@ def test_events_come_back_unchanged_from_their_hour_and_are_not_doubled(spark, t
         {**dict.fromkeys(EVENT.names), "id": "3"},
     ]
     for _ in range(2):
-        archive.write_by_event_hour(frame(spark, events, EVENT), str(tmp_path))
+        archive.write_by_event_hour(frame(spark, events, EVENT), str(tmp_path), "load-1")
     stored = archive.read_by_event_hour(spark, str(tmp_path)).orderBy("id")
     assert stored.select(*EVENT.names).toArrow().to_pylist() == events
     assert rows_of(stored, "event_hour") == [(None,), (None,), (at("2025-01-30 19:00"),)]
 
 
-def test_a_late_event_joins_its_hour_and_the_events_there_stay(spark, tmp_path):
-    twice, late = push(id="1"), push(id="2")
-    archive.write_by_event_hour(frame(spark, [twice, twice], EVENT), str(tmp_path))
+def test_later_dumps_add_late_and_redelivered_events_and_a_second_run_none(spark, tmp_path):
+    twice, late = push(id="1", dump_hour=at(NINE)), push(id="2", dump_hour=at(TEN))
+    first, second = [twice, twice], [twice | {"dump_hour": at(TEN)}, late]
+    archive.write_by_event_hour(frame(spark, first, DELIVERED_EVENT), str(tmp_path))
     files = data_files(tmp_path)
-    archive.write_by_event_hour(frame(spark, [twice, late], EVENT), str(tmp_path))
+    for batch in (second, first + second):
+        archive.write_by_event_hour(frame(spark, batch, DELIVERED_EVENT), str(tmp_path))
     stored = archive.read_by_event_hour(spark, str(tmp_path))
-    assert rows_of(stored, "id") == [("1",), ("1",), ("2",)]
+    assert rows_of(stored, "id") == [("1",), ("1",), ("1",), ("2",)]
     assert files.items() < data_files(tmp_path).items()
     assert all(Path(name).match("year=2025/month=1/day=31/hour=9/*.json.gz") for name in files)
 
@@ -141,6 +144,15 @@ def test_every_line_is_quarantined_with_its_first_fault_or_accepted(spark, tmp_p
     assert rows_of(set_aside.drop("reason").union(quarantine.accepted(screened))) == rows_of(lines)
 
 
+def test_text_after_a_push_and_a_number_among_its_commits_are_faults(spark):
+    broken = sorted(escapes(json.dumps(push())))
+    lines = dump_lines(spark, {NINE: [*broken, push(commits=[listed_commit(), 7, listed_commit()])]})
+    reasons = [reason for _, reason in rows_of(quarantine.diagnose(lines), "line_id", "reason")]
+    assert reasons == ["bad_json"] * len(broken) + ["bad_commit"]
+    read = parse_events(lines).select("type", "payload.commits.sha")
+    assert rows_of(read) == [(None, None)] * len(broken) + [("PushEvent", ["a1", None, "a1"])]
+
+
 def test_drift_tells_types_apart_and_takes_the_last_of_a_repeated_key(spark):
     lines = [
         r'{"id": "1", "note": "{\"a\":1}\\", "x" : {"a": [1], "a": {"deep": 1}, "b": "true"}}',

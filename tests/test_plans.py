@@ -4,19 +4,24 @@ import datetime as dt
 import uuid
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from commitlake.gold import publishing
+from commitlake.gold.reconciliation import reconcile
 from commitlake.plans import stages
 from commitlake.plans import lake as runs
 from commitlake.schemas import EVENT, LISTING, RUN
+from commitlake.silver.loading import open_silver
+from commitlake.silver.repair import repair
+from commitlake.sources.dumps import BronzeStore
 from commitlake.sources.ledger import Ledger
 from commitlake.sources.publishers import TableSource
 from commitlake.sources.tables import FolderTable
-from tests.building import at, dump_lines, frame, listed_commit, push
-from tests.comparing import data_files
+from tests.building import at, commit, dump_lines, frame, listed_commit, push
+from tests.comparing import data_files, rows_of
 from tests.stopping import Stop, stop_at
 
 NO_RETRY = stages.Retry(retries=0)
@@ -109,7 +114,7 @@ def test_repeating_a_cycle_changes_no_file(spark, lake, cycle):
     assert published_totals(spark, lake) == AFTER_BOTH_DUMPS
 
 
-@pytest.mark.parametrize(("owner", "step"), [(runs, "refresh"), (Ledger, "record")])
+@pytest.mark.parametrize(("owner", "step"), [(runs, "refresh_from_activity"), (Ledger, "record")])
 def test_any_later_cycle_finishes_what_a_stopped_one_left(spark, lake, cycle, owner, step):
     cycle(0, lake)
     with stop_at(owner, step), pytest.raises(Stop):
@@ -118,6 +123,55 @@ def test_any_later_cycle_finishes_what_a_stopped_one_left(spark, lake, cycle, ow
     assert published_totals(spark, lake) == AFTER_BOTH_DUMPS
 
 
+def test_a_load_that_was_stopped_within_or_after_its_append_doubles_nothing(spark, lake, monkeypatch):
+    events = frame(spark, [team_push("1", "2025-01-31T09:10:00Z")], EVENT)
+    silver, append = open_silver(spark, lake.silver), FolderTable.append
+    silver.append(frame(spark, [commit(event_id=1, commit_sha=sha) for sha in ("c0", "c4")]))
+    monkeypatch.setattr(runs, "run_gold", lambda *arguments: None)
+
+    def append_a_part(table, rows):
+        if table.location != lake.silver:
+            return append(table, rows)
+        append(table, rows.where("commit_sha < 'c2'"))
+        raise Stop
+
+    with mock.patch.object(FolderTable, "append", append_a_part), pytest.raises(Stop):
+        runs.append_and_publish(events, lake, "load-1")
+    with stop_at(Ledger, "record"), pytest.raises(Stop):
+        runs.append_and_publish(events, lake, "load-1")
+    runs.append_and_publish(events, lake, "load-1")
+    assert [sha[1] for (sha,) in rows_of(silver.read(), "commit_sha")] == list("0012344")
+
+
+def test_rows_count_in_whichever_partition_and_whoever_wrote_them(spark, lake, cycle):
+    silver = open_silver(spark, lake.silver)
+    misplaced = [commit("2025-02-01", year=2020), commit("2025-02-01", month=None, day=None)]
+    silver.append(frame(spark, misplaced))
+    cycle(0, lake)
+    repair(silver, in_place=True)
+    silver.append(frame(spark, [*misplaced, *[commit("2024-06-01", day=20)] * 5]))
+    cycle(1, lake)
+    assert published_totals(spark, lake)["branch_activity"] == [5, 9, 10]
+    assert set(rows_of(reconcile(silver.read(), lake.gold), "status")) == {("current",)}
+
+
+def test_an_hour_that_landed_again_is_loaded_without_opening_unrelated_files(spark, lake, cycle):
+    silver = open_silver(spark, lake.silver)
+    known = [commit("2020-01-01", event_id=number, commit_sha="a1") for number in (None, 10**9)]
+    unrelated = [commit("2025-01-31", event_id=n, day=30) for n in (None, 10**6, 10**12)]
+    silver.append(frame(spark, known + unrelated))
+    cycle(0, lake)
+    for path in Path(lake.silver).glob("*/*/day=30/*.parquet"):
+        # Deliberately corrupted for the test.
+        path.write_bytes(bytes(path.stat().st_size))
+
+    again = [team_push("1", "2025-01-31T09:10:00Z"), *(push(id=n) for n in ("2", "x", f"{10**9}"))]
+    BronzeStore(spark, lake.bronze).land(dump_lines(spark, {HOURS[0]: again}))
+    cycle(0, lake)
+    assert rows_of(silver.read().where("day = 31"), "event_id") == [(1,)] * 5 + [(2,)]
+    assert published_totals(spark, lake)["repo_health"] == [9]
+
+
 def test_silver_and_gold_can_live_in_a_catalog(spark, lake, cycle):
     namespace = f"lake_{uuid.uuid4().hex}"
     spark.sql(f"CREATE NAMESPACE {namespace}")

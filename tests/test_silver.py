@@ -1,6 +1,7 @@
 """Cleaning events, and keeping the silver table in order."""
 
 import datetime as dt
+import uuid
 from pathlib import Path
 
 import pytest
@@ -113,6 +114,19 @@ def test_compaction_merges_small_files_and_changes_no_row(spark, silver):
     assert data_files(untouched) == before
 
 
+def test_a_catalog_table_is_compacted_repaired_and_given_heads(spark):
+    name, row = f"table:t{uuid.uuid4().hex}", commit("2025-01-10")
+    silver = loading.open_silver(spark, name)
+    for day in (10, 10, 11):
+        silver.append(frame(spark, [row | {"day": day}]))
+    assert compaction.compact(silver) == {(2025, 1, 10)}
+    assert (silver.read().count(), len(silver.read().inputFiles())) == (3, 2)
+    repair.repair(silver, in_place=True)
+    assert rows_of(silver.read()) == rows_of(frame(spark, [row]))
+    table = heads.open_heads(spark, f"{name}_heads")
+    assert [heads.upsert_heads(table, silver.read()).count() for _ in range(2)] == [1, 0]
+
+
 def test_push_details_need_no_rewrite_and_survive_a_repair(spark, silver):
     silver.append(frame(spark, [commit(event_id=1)]))
     before = data_files(Path(silver.location))

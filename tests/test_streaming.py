@@ -3,12 +3,18 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from commitlake.gold.activity import human_activity
+from commitlake.gold.health import repo_health
 from commitlake.schemas import DELIVERED_EVENT, SILVER_COMMIT
-from commitlake.sources import datasets
+from commitlake.silver.compaction import compact
+from commitlake.silver.loading import open_silver
+from commitlake.silver.repair import repair
+from commitlake.sources import changelog, datasets
 from commitlake.sources.dumps import BronzeStore
 from commitlake.streaming import sql
 from commitlake.streaming.consistency import ContributorConsistency
@@ -51,8 +57,9 @@ def offer(job, batch_id: int, *rows: dict) -> None:
     ],
 )
 def test_shuffled_rows_an_empty_batch_and_a_repeated_batch_change_nothing(
-    spark, awkward_data, tmp_path, new_job, kind, load, statement
+    spark, awkward_data, tmp_path, monkeypatch, new_job, kind, load, statement
 ):
+    monkeypatch.setattr(changelog, "MAX_WRITES", 3)
     rows, feed = load(spark, awkward_data), str(tmp_path / "feed")
     for part in (-1, 0, 1, 2):
         chosen = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(3)) == part
@@ -104,6 +111,59 @@ def test_health_rewrites_only_the_dates_of_a_batch(new_job, tmp_path):
     assert files and data_files(first_day) == files
 
 
+def test_health_stays_that_of_silver_through_compaction_and_repair(spark, new_job, tmp_path):
+    silver = open_silver(spark, str(tmp_path / "silver"))
+    ann, bo = (commit("2025-01-01", author_name=name) for name in "ab")
+    copies = [row | {"created_at": at("2025-01-02"), "day": 2} for row in (ann, bo)]
+
+    def commit_counts() -> list[int]:
+        live = new_job(RepoHealth).catch_up(RepoHealth.feed(spark, silver.location))
+        assert_same_table(live, repo_health(human_activity(silver.read())))
+        return [count for _, count in rows_of(live, "day", "commit_count")]
+
+    silver.append(frame(spark, [ann, bo]))
+    silver.append(frame(spark, [ann, *copies]))
+    assert commit_counts() == [3, 2]
+    assert compact(silver) and commit_counts() == [3, 2]
+    repair(silver)
+    with stop_at(RepoHealth, "_replace"), pytest.raises(StreamingQueryException, match="Stop"):
+        commit_counts()
+    assert commit_counts() == [2]
+
+
+def test_an_hour_that_lands_again_replaces_its_deliveries(spark, new_job, tmp_path):
+    store, events = BronzeStore(spark, str(tmp_path / "bronze")), [push(), push(), push()]
+
+    def volume_after(lines: list[dict]) -> list[tuple]:
+        store.land(dump_lines(spark, {"2025-01-31 09:00": lines}))
+        volume = new_job(EventVolume).catch_up(EventVolume.feed(spark, store.root))
+        return rows_of(volume, "deliveries", "events")
+
+    assert volume_after(events[:2]) == volume_after(events[:2]) == [(2, 2)]
+    assert volume_after([events[2]] * 3) == [(3, 1)]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [RepoHealth, ContributorConsistency, RepoSilence]
+    + [BranchCounts, EventVolume, TrendingRepos, BranchFirstPush],
+)
+def test_a_batch_of_one_row_writes_nothing_for_other_keys(new_job, tmp_path, kind):
+    def row(key: str, author: str = "Ann") -> dict:
+        if kind.feed is RepoHealth.feed:
+            return commit(f"2025-01-1{len(author)}", repo_name=key, author_name=author)
+        kinds = {EventVolume: key, BranchFirstPush: "CreateEvent"}
+        return push(f"refs/heads/{key}", key, type=kinds.get(kind, "PushEvent"))
+
+    job = new_job(kind)
+    offer(job, 0, *(row(f"key{number}") for number in range(300)))
+    before = data_files(tmp_path)
+    offer(job, 1, row("key7", "Bo"))
+    after = data_files(tmp_path)
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(tmp_path / name).num_rows for name in after.keys() - before) <= 7
+
+
 def test_a_late_push_joins_two_sessions_across_midnight(new_job):
     job = new_job(PushSessions)
     offer(job, 0, push(created_at="2025-01-31T23:40:00Z"), push(created_at="2025-02-01T00:40:00Z"))

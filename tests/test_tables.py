@@ -3,14 +3,15 @@
 import shutil
 import uuid
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from commitlake.schemas import INT, LONG, STRING, record
-from commitlake.sources import filesystem
+from commitlake.sources import changelog, filesystem
 from commitlake.sources.ledger import Ledger
-from commitlake.sources.tables import FolderTable, Layout, open_table
+from commitlake.sources.tables import FORMAT_SETTING, FolderTable, Layout, open_table
 from tests.building import frame
 from tests.comparing import data_files, rows_of
 from tests.stopping import Stop, stop_at
@@ -87,15 +88,17 @@ def test_rows_with_missing_or_unknown_columns_are_refused(spark, table):
 def test_files_of_other_partitions_stay_untouched(spark, folder):
     before = data_files(Path(folder.location) / "part=1")
     folder.replace_partitions(rows(spark, ("x", 2, 1)))
-    folder.upsert(rows(spark, ("x", 2, 5), ("y", 2, 6)), ["name"])
+    folder.revise(rows(spark, ("x", 2, 5), ("y", 2, 6)))
     assert data_files(Path(folder.location) / "part=1") == before
     assert rows_of(folder.read_partitions([(2,), (9,)])) == [("x", 2, 5), ("y", 2, 6)]
 
 
-def test_a_revision_moves_rows_and_empties_the_partition_that_they_left(folder):
-    folder.revise(folder.read_partitions([(None,)]).withColumn("part", F.lit(2)), [(None,), (2,)])
-    assert rows_of(folder.read()) == [ROWS[0], ("c", 2, 30)]
-    assert not list(Path(folder.location).glob("_draft*"))
+def test_a_revision_moves_rows_and_empties_the_partitions_that_they_left(spark, table):
+    table.append(rows(spark, *ROWS, ("d", 3, 40)))
+    moved = table.read_partitions([(None,), (3,)]).withColumn("part", F.lit(2))
+    table.revise(moved, [(None,), (2,), (3,)])
+    assert rows_of(table.read()) == [ROWS[0], ("c", 2, 30), ("d", 2, 40)]
+    assert not list(Path(table.location).glob("_draft*"))
 
 
 def test_a_revision_that_was_stopped_is_finished_from_its_draft(folder):
@@ -124,8 +127,50 @@ def test_output_of_a_killed_write_is_not_published_by_the_next(spark, folder):
 
 
 def test_a_ledger_keeps_its_entries(spark, location):
-    assert Ledger(spark, location).entries() == set()
+    assert Ledger(spark, location).is_empty() and "a" not in Ledger(spark, location)
     Ledger(spark, location).record(["a", "b"])
     Ledger(spark, location).record([])
     Ledger(spark, location).record(["c"])
-    assert Ledger(spark, location).entries() == {"a", "b", "c"}
+    assert "a" in Ledger(spark, location) and "d" not in Ledger(spark, location)
+    work = frame(spark, zip("abcd"), record(entry=STRING))
+    assert rows_of(Ledger(spark, location).unrecorded(work)) == [("d",)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_change_log_is_folded_to_a_bounded_number_of_files(
+    spark, tmp_path, monkeypatch, partition_by
+):
+    def greatest(entries):
+        return entries.groupBy("name", "part").agg(F.max("size").alias("size"))
+
+    monkeypatch.setattr(changelog, "FOLD_AFTER_WRITES", 3)
+    log = changelog.ChangeLog(spark, str(tmp_path), Layout(LAYOUT.schema, partition_by), greatest)
+    for size in (1, 5, 2, 5):
+        log.add(rows(spark, ("a", None, size), (f"only {size}", None, 0)))
+    assert rows_of(log.read()) == [("a", None, 5), *((f"only {n}", None, 0) for n in (1, 2, 5))]
+    assert len(data_files(tmp_path)) == 2
+
+
+def test_a_catalog_table_gets_the_file_format_of_the_session(spark):
+    name = f"t{uuid.uuid4().hex}"
+    other = spark.newSession()
+    other.conf.set(FORMAT_SETTING, "orc")
+    table = open_table(other, f"table:{name}", LAYOUT)
+    table.append(rows(other, *ROWS))
+    table.replace_partitions(rows(other, ("x", 2, 1)))
+    assert rows_of(table.read()) == [ROWS[0], ROWS[2], ("x", 2, 1)]
+    assert all(path.endswith(".orc") for path in table.read().inputFiles())
+
+
+def test_a_transactional_format_is_written_through_its_atomic_operations(spark):
+    table, new = open_table(spark, "table:lake.rows", LAYOUT, "iceberg"), rows(spark, *ROWS)
+    with mock.patch.object(type(new), "writeTo") as write_to:
+        with mock.patch.object(table, "schema", return_value=LAYOUT.schema):
+            with mock.patch.object(table, "exists", side_effect=[False, True, True]):
+                table.append(new)
+                table.append(new)
+                table.replace_partitions(new)
+    writer = mock.call("lake.rows")
+    created = writer.using("iceberg").partitionedBy("part").createOrReplace()
+    steps = (created, writer.append(), writer.overwritePartitions())
+    assert write_to.mock_calls == [call for step in steps for call in step.call_list()]
