@@ -27,9 +27,15 @@ class Examples:
     n_features: int
 
 
-def fit_nnpu(examples: Examples, prior: float, ridge: float = RIDGE) -> tuple[np.ndarray, float]:
-    """Weights, none below zero, and a bias that minimize the non-negative logistic risk, by Adam."""
-    parameters = np.append(np.zeros(examples.n_features), math.log(prior / (1 - prior)))
+def fit_nnpu(examples: Examples, prior: float, max_base_rate: float = 1) -> tuple[np.ndarray, float]:
+    """The weights and the bias that minimize the non-negative logistic risk, found with Adam.
+
+    Features are evidence for the positive class only. So no weight is below zero, and an example
+    without any is at most as likely to be positive as the prior and `max_base_rate` say.
+    """
+    base_rate = min(prior, max_base_rate)
+    max_bias = math.log(base_rate / (1 - base_rate))
+    parameters = np.append(np.zeros(examples.n_features), max_bias)
     weights = parameters[:-1]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
@@ -37,13 +43,14 @@ def fit_nnpu(examples: Examples, prior: float, ridge: float = RIDGE) -> tuple[np
         margins = np.bincount(examples.rows, products, len(examples.is_positive)) + parameters[-1]
         slopes = risk_slopes(margins, examples.is_positive, prior)
         pulls = np.bincount(examples.columns, examples.values * slopes[examples.rows], len(weights))
-        gradient = np.append(pulls + ridge * weights, slopes.sum())
+        gradient = np.append(pulls + RIDGE * weights, slopes.sum())
 
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         parameters -= LEARNING_RATE * (1 - step / STEPS) * direction
         np.maximum(weights, 0, out=weights)
+        parameters[-1] = min(parameters[-1], max_bias)
     return weights, float(parameters[-1])
 
 

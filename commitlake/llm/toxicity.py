@@ -46,23 +46,31 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str) -> float:
-        """The probability that a text is toxic. One without any of the terms gets the least."""
+        """The probability that a text is toxic: below the threshold if it has none of the terms."""
         found = densities(text, self.weights)
         return float(sigmoid(self.bias + sum(self.weights[term] * found[term] for term in found)))
 
 
-def train_on_labels(documents: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
-    """`train` with the documents whose label `toxic` is 1 as the confirmed ones.
+def train_on_labels(
+    documents: DataFrame,
+    labels: DataFrame,
+    max_positives: int = MAX_POSITIVES,
+    max_unlabelled: int = MAX_UNLABELLED,
+) -> ToxicityModel:
+    """`train` on all documents, of which those whose label `toxic` is 1 are the confirmed ones.
 
-    Labels of 0 serve only to estimate the prior. Null labels are ignored, and a document with
-    several is confirmed if any of them is 1.
+    Labels of 0 serve only to estimate the prior, as a share of the distinct labelled texts. Null
+    labels are ignored, and a text with several is confirmed if any of them is 1.
     """
-    is_toxic = F.col("toxic").cast("int") == 1
-    toxic, labelled = labels.agg(F.count_if(is_toxic), F.count("toxic")).first()
-    confirmed = documents.select("doc_id", "text").join(
-        labels.where(is_toxic).select("doc_id"), "doc_id", "left_semi"
-    )
-    return train(confirmed, documents, (toxic + 0.5) / (labelled + 1), **bounds)
+    texts = documents.select("doc_id", "text", F.xxhash64(text_of()).alias("text_hash"))
+    given = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("is_toxic")).dropna()
+    verdicts = texts.join(given, "doc_id").groupBy("text_hash")
+    verdicts = materialize(verdicts.agg(F.bool_or("is_toxic").alias("is_toxic")), "verdicts")
+    toxic, labelled = verdicts.agg(F.count_if("is_toxic"), F.count("*")).first()
+
+    drawn = verdicts.where("is_toxic").orderBy("text_hash").limit(max_positives)
+    confirmed = texts.join(F.broadcast(drawn), "text_hash", "left_semi")
+    return _fit(confirmed, _draw(documents, max_unlabelled), (toxic + 0.5) / (labelled + 1))
 
 
 def train(
@@ -80,14 +88,7 @@ def train(
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    sample = _draw(confirmed, max_positives, True).union(_draw(unlabelled, max_unlabelled, False))
-    sample = materialize(sample.distinct(), "training-texts")
-    sizes = dict(sample.groupBy("is_positive").count().collect())
-    if len(sizes) < 2:
-        return ToxicityModel({}, -math.inf)
-    terms = _telling_terms(sample, sizes[True], sizes[False], prior)
-    weights, bias = fit_nnpu(_examples(sample, terms), prior)
-    return ToxicityModel({t: w for t, w in zip(terms, weights.tolist()) if w > 0}, bias)
+    return _fit(_draw(confirmed, max_positives), _draw(unlabelled, max_unlabelled), prior)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -123,11 +124,23 @@ def densities(text: str, known: Mapping[str, object]) -> dict[str, float]:
     return {term: min(count / size, 1.0) for term, count in counts.items()}
 
 
-def _draw(documents: DataFrame, bound: int, is_positive: bool) -> DataFrame:
-    lot = F.pmod(F.xxhash64(text_of(), F.lit(is_positive)), F.lit(max(documents.count(), 1)))
-    return documents.where(lot < bound).select(
-        F.lit(is_positive).alias("is_positive"), text_of().alias("text")
+def _draw(documents: DataFrame, bound: int) -> DataFrame:
+    lot = F.pmod(F.xxhash64(text_of()), F.lit(max(documents.count(), 1)))
+    return documents.where(lot < bound)
+
+
+def _fit(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> ToxicityModel:
+    positives, others = (
+        rows.select(F.lit(is_positive).alias("is_positive"), text_of().alias("text"))
+        for rows, is_positive in ((confirmed, True), (unlabelled, False))
     )
+    sample = materialize(positives.union(others).distinct(), "training-texts")
+    sizes = sample.agg(F.count_if("is_positive"), F.count_if(~F.col("is_positive"))).first()
+    if not all(sizes):
+        return ToxicityModel({}, -math.inf)
+    terms = _telling_terms(sample, *sizes, prior)
+    weights, bias = fit_nnpu(_examples(sample, terms), prior, max_base_rate=THRESHOLD / 2)
+    return ToxicityModel({t: w for t, w in zip(terms, weights.tolist()) if w > 0}, bias)
 
 
 def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, prior: float) -> list[str]:

@@ -1,14 +1,18 @@
 """Encoding in chunks against the `tokenizers` library on whole texts."""
 
 import os
+import re
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from commitlake.llm import corpus
 from commitlake.llm.bpe import ByteBpe
 from commitlake.llm.chunk_reuse import chunk_ends, decode_documents, encode_documents
+from commitlake.session import session_setting
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -62,5 +66,15 @@ def test_shared_passages_are_reused_and_odd_rows_survive_the_round_trip(spark, v
     assert rows_of(decoded, "doc_id", "text") == in_order(texts)
 
 
+def test_both_uses_of_the_texts_share_one_shuffle(spark, vocabulary, sample_data, capsys):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        encoded = encode_documents(corpus.documents(spark, sample_data), vocabulary)
+        total = encoded.agg(F.sum("reused_bytes"))
+        assert total.collect()[0][0] > 0
+    total.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", plan)) == 1
+
+
 def test_no_documents_give_no_ids(spark, vocabulary):
     assert encode_documents(documents(spark, []), vocabulary).isEmpty()

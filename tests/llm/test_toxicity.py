@@ -51,6 +51,12 @@ def test_without_confirmed_texts_everything_scores_zero(spark, rows):
     assert rows_of(toxicity.with_toxicity(docs, model), "score") == [(0.0,)] * len(rows)
 
 
+def test_too_few_examples_to_learn_from_reject_nothing(spark):
+    docs = documents(spark, [(1, insulting(1)), (2, prose(2))])
+    model = toxicity.train_on_labels(docs, frame(spark, [(1, 1, 1)], corpus.labels.schema))
+    assert model.score(prose(2)) < toxicity.THRESHOLD
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, large_sample_data):
     labels = dict(rows_of(corpus_sql("SELECT doc_id, toxic FROM labels", large_sample_data)))
     held_out = queries.toxicity_scores(spark, large_sample_data).where("held_out")
