@@ -9,11 +9,15 @@ result is still exact:
   few can reach the top.
 * By the same argument, among the classes that contain a given subset of wide accounts only the
   first few matter. A class with few wide accounts therefore just looks up each of its subsets.
-* The rare classes with many wide accounts meet every class that they share one with. A partner
-  must share two, so they can ignore their widest, which may be an account that pushes everywhere.
+* Where one side has many wide accounts, a few likely partners give a lower bound on the last score
+  in the top. A partner that reaches it must share one of the repository's rarest accounts (Bayardo,
+  Ma and Srikant, 2007), and bitmaps of the accounts bound its score from above (Sandes, Teodoro and
+  Melo, 2020). Only pairs that pass both tests are counted, and only the top is stored.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.graph.network import ACCOUNT, REPO, Network
@@ -22,9 +26,12 @@ from commitlake.sources.scratch import materialize
 
 MIN_SHARED_ACCOUNTS = 2
 
-# These two change the cost, never the result.
+# These change the cost, never the result.
 WIDE_ABOVE_REPOS = 100
 FEW_WIDE_ACCOUNTS = 6
+SEED_ACCOUNTS = 16
+TARGETS_PER_SHARD = 10_000
+BITMAP_WORDS = 4
 
 OTHER = "related_repo"
 PAIR = [REPO, OTHER]
@@ -51,15 +58,22 @@ def related_repos(
     if not wide.isEmpty():
         shared = _with_wide_accounts(shared, wide, sizes, top_n)
 
-    both = F.col("shared_accounts")
+    return _best(shared, sizes, top_n).select(REPO, "rank", OTHER, "shared_accounts", "similarity")
+
+
+def _best(shared: DataFrame, sizes: DataFrame, top_n: int) -> DataFrame:
+    """Each repository's first pairs by their `similarity`, given their `shared_accounts`."""
     scored = (
-        shared.where(both >= MIN_SHARED_ACCOUNTS)
+        shared.where(F.col("shared_accounts") >= MIN_SHARED_ACCOUNTS)
         .join(sizes, REPO)
         .join(sizes.toDF(OTHER, "other_size"), OTHER)
-        .withColumn("similarity", both / (F.col("size") + F.col("other_size") - both))
+        .withColumn("similarity", _jaccard(F.col("shared_accounts")))
     )
-    best = top_per_group(scored, [REPO], [F.desc("similarity"), OTHER], top_n)
-    return best.select(REPO, "rank", OTHER, "shared_accounts", "similarity")
+    return top_per_group(scored, [REPO], [F.desc("similarity"), OTHER], top_n)
+
+
+def _jaccard(both: Column) -> Column:
+    return both / (F.col("size") + F.col("other_size") - both)
 
 
 def _with_wide_accounts(
@@ -68,10 +82,17 @@ def _with_wide_accounts(
     """Add the pairs that wide accounts alone can bring to the top, and count those accounts in."""
     # Two independent 64-bit hashes of a set, which tasks can combine in any order.
     signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), ACCOUNT)) for seed in (1, 2)))
-    profiles = materialize(
-        wide.groupBy(REPO).agg(F.count("*").alias("wide_count"), signature.alias("class")),
-        "profiles",
+    bit = F.pmod(F.xxhash64(ACCOUNT), F.lit(64 * BITMAP_WORDS)).cast("int")
+    words = (
+        F.call_function("shiftleft", (F.shiftright(bit, 6) == word).cast("long"), bit)
+        for word in range(BITMAP_WORDS)
+    )
+    profiles = wide.groupBy(REPO).agg(
+        F.count("*").alias("wide_count"),
+        signature.alias("class"),
+        F.array(*map(F.bit_or, words)).alias("bitmap"),
     )
+    profiles = materialize(profiles, "profiles")
     extra = _class_candidates(profiles, wide, sizes, top_n).withColumn("shared_accounts", F.lit(0))
     candidates = materialize(_summed(shared.unionByName(extra)), "candidates")
     return _summed(candidates.unionByName(_wide_overlaps(candidates, profiles, wide)))
@@ -80,16 +101,27 @@ def _with_wide_accounts(
 def _class_candidates(
     profiles: DataFrame, wide: DataFrame, sizes: DataFrame, top_n: int
 ) -> DataFrame:
-    """Each repository with the first members of the classes that could reach its top."""
-    members = profiles.where(F.col("wide_count") >= MIN_SHARED_ACCOUNTS)
+    """Each repository with those that would be its top if only wide accounts could be shared."""
+    members = profiles.where(F.col("wide_count") >= MIN_SHARED_ACCOUNTS).join(sizes, REPO)
     # One more than `top_n`, because a repository may be among the first of its own class.
-    first = top_per_group(members.join(sizes, REPO), ["class"], ["size", REPO], top_n + 1)
-    first = materialize(first, "first-members")
+    leaders = top_n + 1
+    first = materialize(top_per_group(members, ["class"], ["size", REPO], leaders), "first-members")
 
-    accounts = materialize(wide.join(first.where(F.col("rank") == 1), REPO), "class-accounts")
-    near = _near_by_subset(accounts, top_n + 1).union(_near_by_account(accounts)).distinct()
-    offers = near.join(first.select("class", REPO).toDF("other_class", OTHER), "other_class")
-    return members.join(offers, "class").where(F.col(REPO) != F.col(OTHER)).select(*PAIR)
+    # The members of a class that have the same size have the same top, so one searches for all.
+    alike = ["class", "size"]
+    seekers = materialize(top_per_group(members, alike, [REPO], 1).drop("rank"), "seekers")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return _best(_summed(_wide_overlaps(pairs.distinct(), profiles, wide)), sizes, leaders)
+
+    near = _near_by_subset(wide.join(first.where(F.col("rank") == 1), REPO), leaders).distinct()
+    near = near.join(first.select("class", REPO).toDF("other_class", OTHER), "other_class")
+    pairs = seekers.join(near, "class").select(*PAIR)
+    if not first.where(F.col("wide_count") > FEW_WIDE_ACCOUNTS).isEmpty():
+        pairs = pairs.union(_near_by_pruning(seekers, first.drop("rank"), wide, best, leaders))
+    offers = best(pairs).select(*PAIR).join(seekers, REPO).select(*alike, OTHER)
+    pairs = members.join(materialize(offers, "offers"), alike).select(*PAIR)
+    return pairs.where(F.col(REPO) != F.col(OTHER))
 
 
 def _near_by_subset(accounts: DataFrame, leaders: int) -> DataFrame:
@@ -111,14 +143,58 @@ def _near_by_subset(accounts: DataFrame, leaders: int) -> DataFrame:
     return subsets.join(first, "subset").select("class", "other_class")
 
 
-def _near_by_account(accounts: DataFrame) -> DataFrame:
-    """Each class of many wide accounts with all that share one besides the widest, both ways."""
-    widest = accounts.groupBy("class").agg(F.max(F.struct("degree", ACCOUNT)).alias("widest"))
-    widest = widest.select("class", f"widest.{ACCOUNT}")
-    probes = accounts.join(widest, ["class", ACCOUNT], "left_anti")
-    others = probes.select(ACCOUNT, F.col("class").alias("other_class"))
-    met = probes.where(F.col("wide_count") > FEW_WIDE_ACCOUNTS).join(others, ACCOUNT)
-    return met.select("class", "other_class").union(met.select("other_class", "class"))
+def _near_by_pruning(
+    seekers: DataFrame,
+    targets: DataFrame,
+    wide: DataFrame,
+    best: Callable[[DataFrame], DataFrame],
+    leaders: int,
+) -> DataFrame:
+    """The pairs that could be among a seeker's `best`, of those with many wide accounts on a side."""
+    rarest_first = Window.partitionBy(REPO).orderBy("degree", ACCOUNT)
+    ordered = wide.select(
+        REPO,
+        ACCOUNT,
+        F.row_number().over(rarest_first).alias("place"),
+        F.bit_xor(F.xxhash64(ACCOUNT)).over(rarest_first).alias("prefix"),
+    )
+    ordered = materialize(ordered, "ordered-links")
+
+    # Likely partners are the smallest whose rarest accounts are the same.
+    starts = ordered.where(F.col("place").between(MIN_SHARED_ACCOUNTS, SEED_ACCOUNTS))
+    likely = top_per_group(starts.join(targets, REPO), ["prefix"], ["size", REPO], leaders)
+    likely = materialize(likely.select("prefix", F.col(REPO).alias(OTHER)), "likely-partners")
+    seeds = best(starts.join(seekers, REPO, "left_semi").join(likely, "prefix").select(*PAIR))
+    bounds = seeds.where(F.col("rank") == leaders).select(REPO, F.col("similarity").alias("bound"))
+
+    needed = F.greatest(F.ceil(F.col("bound") * F.col("size") - 1e-6), F.lit(MIN_SHARED_ACCOUNTS))
+    probes = (
+        ordered.join(seekers.join(bounds, REPO, "left").fillna({"bound": 0.0}), REPO)
+        .where(F.col("place") <= F.col("wide_count") - needed + 1)
+        .select(ACCOUNT, F.col(REPO).alias("seeker"), "size", "wide_count", "bitmap", "bound")
+    )
+    probes = materialize(probes, "probes")
+
+    def index(chosen: DataFrame) -> Network:
+        traits = (F.col(name).alias(f"other_{name}") for name in ("size", "wide_count", "bitmap"))
+        links = ordered.join(chosen, REPO).select(ACCOUNT, REPO, *traits)
+        return Network.of(links, TARGETS_PER_SHARD)
+
+    has_many = F.col("wide_count") > FEW_WIDE_ACCOUNTS
+    met = index(targets.where(has_many)).send(probes, ACCOUNT)
+    met = met.unionByName(index(targets.where(~has_many)).send(probes.where(has_many), ACCOUNT))
+    promising = met.where(_jaccard(_most_shared()) >= F.col("bound"))
+    return promising.select("seeker", REPO).toDF(*PAIR)
+
+
+def _most_shared() -> Column:
+    """An upper bound on shared wide accounts: each bit that differs stands for an unshared one."""
+    one, other = F.col("wide_count"), F.col("other_wide_count")
+    unshared = sum(
+        F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("other_bitmap")[word]))
+        for word in range(BITMAP_WORDS)
+    )
+    return F.least(one, other, F.shiftright(one + other - unshared, 1))
 
 
 def _wide_overlaps(pairs: DataFrame, profiles: DataFrame, wide: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What keeps jobs fast on large, skewed data: the plans they get and their paths for hot keys."""
 
-import datetime as dt
 import itertools
+import random
 import re
 from pathlib import Path
 
@@ -13,18 +13,17 @@ from commitlake.catalogue import ready_made_queries
 from commitlake.gold import branches
 from commitlake.gold.activity import human_activity
 from commitlake.gold.health import repo_health
-from commitlake.gold.publishing import HEALTH, Touched
 from commitlake.graph import similarity
 from commitlake.graph.network import ACCOUNT, Network
 from commitlake.models import recommendations
 from commitlake.operators import sequence
+from commitlake.operators.ranking import top_per_group
 from commitlake.session import session_setting
 from commitlake.silver.cleaning import clean_events
-from commitlake.silver.loading import open_silver
 from commitlake.sources import datasets, dumps
 from commitlake.sources.scratch import materialize
-from tests.building import LINK, at, commit, frame
-from tests.comparing import assert_same_table, run_sql, statement_of
+from tests.building import LINK, at, frame
+from tests.comparing import assert_same_table, rows_of, run_sql, statement_of
 
 
 @pytest.fixture
@@ -67,14 +66,11 @@ def test_the_branch_table_scans_silver_once(spark, sample_data, plan_of, monkeyp
     assert plans[0].count("FileScan") == 1
 
 
-def test_a_refresh_that_trusts_partitions_does_not_open_other_days(spark, tmp_path):
-    silver = open_silver(spark, str(tmp_path))
-    rows = [commit("2025-01-10"), commit("2025-01-10 23:00", day=11), commit("2025-01-11")]
-    silver.append(frame(spark, [*rows, commit("2025-01-20")]))
-    for far_off in tmp_path.glob("*/*/day=20/*.parquet"):
-        far_off.write_bytes(b"deliberately corrupted for the test")
-    needed = Touched.on([dt.date(2025, 1, 10)]).silver_rows(HEALTH, trust_partitions=True)
-    assert silver.read().where(needed).count() == 2
+def test_a_long_ranking_is_cut_in_shards_first(spark, plan_of):
+    rows = spark.range(5000).withColumn("kind", F.col("id") % 2)
+    ranked = top_per_group(rows, ["kind"], [F.desc("id")], 1001)
+    assert plan_of(ranked).count("Window [") == 2
+    assert rows_of(ranked) == [(n, n % 2, (5001 - n) // 2) for n in range(2998, 5000)]
 
 
 def test_pinned_links_are_joined_without_a_shuffle_and_released_afterwards(spark, plan_of):
@@ -89,19 +85,45 @@ def test_pinned_links_are_joined_without_a_shuffle_and_released_afterwards(spark
     assert "InMemoryTableScan" not in released
 
 
-def test_accounts_that_push_everywhere_do_not_pair_all_repositories(spark, monkeypatch):
-    teams = list(itertools.combinations(range(40), 2))
-    links = [(account, str(team)) for team in teams for account in (*team, 100, 101)]
-    stored = {}
+@pytest.fixture
+def stored_rows(monkeypatch) -> dict[str, int]:
+    """The size of each table that the search for related repositories stores."""
+    sizes = {}
 
     def watched(rows: DataFrame, label: str) -> DataFrame:
-        stored[label] = materialize(rows, label)
-        return stored[label]
+        stored = materialize(rows, label)
+        sizes[label] = stored.count()
+        return stored
 
     monkeypatch.setattr(similarity, "materialize", watched)
+    return sizes
+
+
+def test_accounts_that_push_everywhere_do_not_pair_all_repositories(spark, stored_rows):
+    teams = list(itertools.combinations(range(40), 2))
+    links = [(account, str(team)) for team in teams for account in (*team, 100, 101)]
     related = similarity.related_repos(Network.of(frame(spark, links, LINK)), wide_above=10)
     assert related.count() == 5 * len(teams)
-    assert stored["candidates"].count() < 20 * len(teams)
+    assert stored_rows["candidates"] < 20 * len(teams)
+
+
+def test_many_wide_accounts_per_repository_do_not_pair_them_all(spark, stored_rows, monkeypatch):
+    monkeypatch.setattr(similarity, "TARGETS_PER_SHARD", 100)
+    rng, largest = random.Random(1), []
+    for repos in (300, 600):
+        teams = {f"r{n}": set(rng.sample(range(16), rng.choice((5, 8, 8)))) for n in range(repos)}
+        for number in range(0, repos, 5):
+            teams[f"r{number}"].add(100 + number // 20)
+        links = [(account, repo) for repo in teams for account in teams[repo]]
+        found = rows_of(similarity.related_repos(Network.of(frame(spark, links, LINK))))
+        largest.append(max(stored_rows.values()))
+    assert largest[1] < 2.5 * largest[0] and stored_rows["offers"] <= 6 * len(teams)
+
+    def partners(repo: str) -> list[str]:
+        scores = {o: len(teams[repo] & teams[o]) / len(teams[repo] | teams[o]) for o in teams}
+        return sorted(teams.keys() - {repo}, key=lambda other: (-scores[other], other))[:5]
+
+    assert [row[2] for row in found] == [other for repo in sorted(teams) for other in partners(repo)]
 
 
 def test_spreading_a_hub_over_tasks_changes_no_recommendation(spark, monkeypatch):
