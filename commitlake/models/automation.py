@@ -22,12 +22,12 @@ def behaviour(commits: DataFrame) -> DataFrame:
     template = F.regexp_replace("commit_message", r"\d+", "")
     features = {
         "commits": F.log1p(F.count("*")),
-        "pushes": _variety(F.col("event_id")),
+        "pushes": _exact_variety("event_id"),
         "days": _variety(utc_date()),
-        "repos": _variety(F.col("repo_name")),
-        "refs": _variety(F.col("ref")),
-        "authors": _variety(F.col("author_name")),
-        "hashes": _variety(F.col("commit_sha")),
+        "repos": _exact_variety("repo_name"),
+        "refs": _exact_variety("ref"),
+        "authors": _exact_variety("author_name"),
+        "hashes": _exact_variety("commit_sha"),
         "templates": _variety(template),
         "hours_of_day": _variety(time_slot("created_at", HOUR) % 24),
         "minutes_of_hour": _variety(time_slot("created_at", MINUTE) % 60),
@@ -71,6 +71,11 @@ def _variety(value: Column) -> Column:
     return F.log1p(F.approx_count_distinct(value, rsd=0.1))
 
 
+def _exact_variety(identifier: str) -> Column:
+    """The logarithm of the distinct identifiers. The error of an estimate would depend on them."""
+    return F.log1p(F.count_distinct(F.when(F.isnotnull(identifier), F.xxhash64(identifier))))
+
+
 def _rhythm(period_seconds: int) -> Column:
     """How closely pushes keep to one point of a period: 1 if always, near 0 if spread evenly."""
     angle = F.unix_seconds("created_at") % period_seconds * (2 * math.pi / period_seconds)

@@ -1,7 +1,7 @@
 """Predicting the weeks after a cut from the weeks before it: who leaves, and how much gets done.
 
-Both models learn from earlier cuts whose outcome was already known at the real one, so nothing
-from the real cut onwards can influence a prediction.
+Both models learn from weekly earlier cuts throughout the history, whose outcome was already known
+at the real one. So nothing from the real cut onwards can influence a prediction.
 """
 
 import datetime as dt
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.authors import has_address
-from commitlake.functions.time import days_from_to, on_days
+from commitlake.functions.time import day_number, midnight
 from commitlake.gold.activity import summarize
 from commitlake.models.linear import fit_linear, fit_logistic
 from commitlake.operators.filters import with_values
@@ -19,14 +19,12 @@ from commitlake.sources.scratch import materialize
 HISTORY_WEEKS = 5
 
 
-def contributor_churn(
-    activity: DataFrame, cut: dt.date, days: int = 21, training_cuts: int = 2
-) -> DataFrame:
+def contributor_churn(activity: DataFrame, cut: dt.date, days: int = 21) -> DataFrame:
     """For each address active in the `days` before the cut, the risk of none in as many after."""
     features = _history_features()
     figures = {"active_days": _active_days(-days, 0), "churned": _active_days(0, days) == 0}
     rows = activity.where(has_address())
-    examples = _at_cuts(rows, "author_email", cut, days, training_cuts, features | figures)
+    examples = _at_cuts(rows, "author_email", cut, days, features | figures)
     examples = examples.where(F.col("active_days") > 0)
 
     model = fit_logistic(examples.where(F.col("cut") < cut), list(features), "churned")
@@ -34,7 +32,7 @@ def contributor_churn(
     return examples.where(F.col("cut") == cut).select("author_email", *figures, score)
 
 
-def commit_forecast(activity: DataFrame, cut: dt.date, training_cuts: int = 6) -> DataFrame:
+def commit_forecast(activity: DataFrame, cut: dt.date) -> DataFrame:
     """For each repository active in the four weeks before the cut, its commits in the next week.
 
     The model works on log(1 + commits), where a busy repository's error weighs no more than a
@@ -43,7 +41,7 @@ def commit_forecast(activity: DataFrame, cut: dt.date, training_cuts: int = 6) -
     features = _history_features()
     figures = {"last_week": _commits(-7, 0), "actual": _commits(0, 7), "recent": _commits(-28, 0)}
     rows = with_values(activity, "repo_name")
-    examples = _at_cuts(rows, "repo_name", cut, 7, training_cuts, features | figures)
+    examples = _at_cuts(rows, "repo_name", cut, 7, features | figures)
     examples = examples.where(F.col("recent") > 0).withColumn("target", F.log1p("actual"))
 
     model = fit_linear(examples.where(F.col("cut") < cut), list(features), "target")
@@ -51,29 +49,50 @@ def commit_forecast(activity: DataFrame, cut: dt.date, training_cuts: int = 6) -
     return examples.where(F.col("cut") == cut).select("repo_name", "last_week", "actual", forecast)
 
 
+def training_cuts(loaded_days: set[int], cut: int, horizon_days: int) -> list[int]:
+    """All weekly cuts before the real one that can be learned from, as day numbers.
+
+    A gap in the loads must not look like people stopping or starting. So each week of a cut's
+    horizon needs data, and so does the week after it, unless that is the future. Of such cuts,
+    those with the most weeks of data in their history are taken: normally all that have every week.
+    """
+
+    def loaded_weeks(start: int, end: int) -> list[bool]:
+        return [not loaded_days.isdisjoint(range(day, day + 7)) for day in range(start, end, 7)]
+
+    latest = cut - horizon_days
+    candidates = {day - (day - latest) % 7 for day in loaded_days if day < latest + 7}
+    history = {
+        start: sum(loaded_weeks(start - 7 * HISTORY_WEEKS, start))
+        for start in candidates
+        if all(loaded_weeks(start, min(start + horizon_days + 7, cut)))
+    }
+    longest = max(history.values(), default=0)
+    return sorted(start for start, weeks in history.items() if weeks == longest)
+
+
 def _at_cuts(
-    activity: DataFrame,
-    key: str,
-    cut: dt.date,
-    horizon_days: int,
-    training_cuts: int,
-    figures: dict[str, Column],
+    activity: DataFrame, key: str, cut: dt.date, horizon_days: int, figures: dict[str, Column]
 ) -> DataFrame:
-    """Figures per key at the real cut and at weekly earlier ones whose horizon ends before it.
+    """Figures per key at the real cut and at all `training_cuts`.
 
-    They aggregate a key's active days, each with its `commits` and its `offset` from the cut.
+    They aggregate a key's active days, each with its `commits` and its `offset` from the cut. A day
+    meets only the few cuts near it, so the work grows in proportion to the history.
     """
-    earlier = [cut - dt.timedelta(days=horizon_days, weeks=n) for n in range(training_cuts)]
-    first = min(cut, *earlier) - dt.timedelta(days=max(7 * HISTORY_WEEKS, horizon_days))
-    last = cut + dt.timedelta(days=horizon_days - 1)
-    daily = summarize(activity.where(on_days("created_at", days_from_to(first, last))), key, "date")
-    return materialize(
-        daily.withColumn("cut", F.explode(F.lit([cut, *earlier])))
-        .withColumn("offset", F.datediff("date", "cut"))
-        .groupBy(key, "cut")
-        .agg(*(figure.alias(name) for name, figure in figures.items())),
-        "examples",
+    end = midnight(cut + dt.timedelta(days=horizon_days))
+    daily = materialize(summarize(activity.where(F.col("created_at") < end), key, "date"), "days")
+    past_days = daily.where(F.col("date") < cut).select(F.unix_date("date")).distinct()
+    real = day_number(cut)
+    cuts = [real, *training_cuts({day for (day,) in past_days.collect()}, real, horizon_days)]
+
+    offsets = activity.sparkSession.range(-max(7 * HISTORY_WEEKS, horizon_days), horizon_days, 1, 1)
+    calendar = (
+        offsets.select(F.col("id").cast("int").alias("offset"), F.explode(F.lit(cuts)).alias("cut"))
+        .withColumn("cut", F.date_from_unix_date("cut"))
+        .withColumn("date", F.date_add("cut", "offset"))
     )
+    near_cuts = daily.join(F.broadcast(calendar), "date").groupBy(key, "cut")
+    return materialize(near_cuts.agg(*(f.alias(name) for name, f in figures.items())), "examples")
 
 
 def _history_features() -> dict[str, Column]:

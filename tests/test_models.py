@@ -49,6 +49,21 @@ def test_held_out_labels_change_no_score(spark, awkward_data):
     assert len({score for _, score in one}) > 1 and all(0 <= score <= 1 for _, score in one)
 
 
+def test_other_ids_and_hashes_change_no_feature(spark, awkward_data):
+    commits = datasets.commits(spark, awkward_data)
+    renamed = {name: F.md5(name) for name in ("commit_sha", "repo_name", "ref", "author_name")}
+    shifted = commits.withColumns({"event_id": F.col("event_id") + 1, **renamed})
+    assert_same_table(automation.behaviour(shifted), automation.behaviour(commits))
+
+
+def test_training_cuts_span_the_history_and_avoid_its_gaps():
+    loaded = {*range(0, 70), *range(140, 210)} - {10}
+    assert outlook.training_cuts(loaded, 210, 7) == [35, 42, 49, 56, 175, 182, 189, 196, 203]
+    assert outlook.training_cuts(loaded, 210, 21) == [35, 42, 175, 182, 189]
+    assert outlook.training_cuts(set(range(20)), 20, 7) == [13]
+    assert outlook.training_cuts(set(), 20, 7) == []
+
+
 @pytest.mark.parametrize(("labels", "rate"), [([], 0.5), ([(1, True, dt.date(2025, 1, 1))], 2 / 3)])
 def test_without_both_kinds_of_label_every_account_gets_the_base_rate(spark, labels, rate):
     commits = frame(spark, [commit(actor_id=1), commit(None, actor_id=2, repo_name=None)])
