@@ -14,17 +14,25 @@ def monthly_rollup(activity: DataFrame) -> DataFrame:
     """Monthly activity per repository, per owner and overall, with exact distinct counts.
 
     Commits add up from level to level. Pushes, contributors and days do not, so they are counted
-    anew on each.
+    anew on each. Only a repository's distinct pushes and authors of a month go up the levels.
     """
-    month, owner, repo = "month_start", "repo_owner", "repo_name"
+    month, owner, repo = group = "month_start", "repo_owner", "repo_name"
     rows = with_values(activity, "date", owner, repo).withColumn(month, month_start())
-    totals = rows.groupingSets([[month, owner, repo], [month, owner], [month]], month, owner, repo)
-    counted = totals.agg(
+    levels = [group[:depth] for depth in (3, 2, 1)]
+    authors = rows.groupBy(*group, "author_name").agg(
+        F.sum("commits").alias("commits"), F.bit_or(day_bit()).alias("days")
+    )
+    by_authors = authors.groupingSets(levels, *group).agg(
         F.sum("commits").alias("commit_count"),
-        F.count_distinct("event_id").alias("push_count"),
         F.count_distinct("author_name").alias("contributor_count"),
-        F.bit_count(F.bit_or(day_bit())).cast("long").alias("active_days"),
+        F.bit_count(F.bit_or("days")).cast("long").alias("active_days"),
     )
+    pushes = rows.select(*group, "event_id").distinct().groupingSets(levels, *group)
+    by_pushes = pushes.agg(F.count_distinct("event_id").alias("push_count"))
+
+    both = by_authors.unionByName(by_pushes, allowMissingColumns=True)
+    counts = ("commit_count", "push_count", "contributor_count", "active_days")
+    counted = both.groupBy(*group).agg(*(F.max(name).alias(name) for name in counts))
     level = F.when(F.isnull(owner), "all").when(F.isnull(repo), "owner").otherwise("repo")
     return counted.select(level.alias("level"), "*")
 

@@ -1,12 +1,13 @@
 """How central repositories and accounts are: influence, distance and core numbers."""
 
-from functools import reduce
+from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.graph.network import ACCOUNT, OPPOSITE, REPO, Network, as_nodes
-from commitlake.sources.scratch import materialize
+from commitlake.sources.scratch import materialize, scratch_path
 
 # How many steps along the links are planned as one query before their result is stored.
 STEPS_PER_QUERY = 4
@@ -40,18 +41,33 @@ def distances(network: Network) -> DataFrame:
     """The fewest shared-account steps from the most widely shared repository to each other one.
 
     The search expands one layer at a time. In an undirected graph a layer's neighbours lie in it
-    or next to it, so only the last two layers have to be ruled out.
+    or next to it, so only the last two layers have to be ruled out. Whenever the depth has doubled,
+    the links behind the search are dropped, so that its long thin end reads little.
     """
-    repos = network.degrees(REPO)
-    source = materialize(repos.orderBy(F.desc("degree"), REPO).limit(1).select(REPO), "layer")
-    layers = [source]
-    while not layers[-1].isEmpty():
-        accounts = network.send(layers[-1], REPO).select(ACCOUNT).distinct()
-        reached = network.send(accounts, ACCOUNT).select(REPO).distinct()
-        known = reduce(DataFrame.union, layers[-2:])
-        layers.append(materialize(reached.join(known, REPO, "left_anti"), "layer"))
-    numbered = (layer.withColumn("distance", F.lit(steps)) for steps, layer in enumerate(layers))
-    return repos.join(reduce(DataFrame.union, numbered), REPO, "left").select(
+    spark, repos = network.links.sparkSession, network.degrees(REPO)
+    source = materialize(repos.orderBy(F.desc("degree"), REPO).limit(1).select(REPO), "source")
+    folder = scratch_path(spark, "layers")
+
+    def layers(*depths: int) -> DataFrame:
+        paths = [f"{folder}/distance={depth}" for depth in depths if depth >= 0] or [folder]
+        reader = spark.read.schema(f"{REPO} string, distance int").option("basePath", folder)
+        return reader.parquet(*paths)
+
+    found = source
+    for depth in count():
+        found.write.parquet(f"{folder}/distance={depth}")
+        frontier = layers(depth).drop("distance")
+        if frontier.isEmpty():
+            break
+        if depth >= STEPS_PER_QUERY and depth.bit_count() == 1:
+            behind = layers().where(F.col("distance") < depth)
+            ahead = materialize(network.links.join(behind, REPO, "left_anti"), "links")
+            network = replace(network, links=ahead)
+        accounts = network.send(frontier, REPO).select(ACCOUNT).distinct()
+        reached = network.send(accounts, ACCOUNT).select(REPO, F.lit(depth + 1).alias("distance"))
+        nearest = reached.union(layers(depth - 1, depth)).groupBy(REPO).agg(F.min("distance"))
+        found = nearest.where(F.col("min(distance)") > depth).select(REPO)
+    return repos.join(layers(), REPO, "left").select(
         REPO, source.scalar().alias("source_repo"), "distance"
     )
 
