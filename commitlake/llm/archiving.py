@@ -17,7 +17,7 @@ from commitlake.operators.joins import look_up
 from commitlake.sources.filesystem import holds_data, make_folder
 from commitlake.sources.scratch import materialize
 
-# A smaller payload takes hardly more room than a reference to it.
+# A smaller payload takes hardly more room than a pointer to it.
 MIN_REVISIT_BYTES = 1000
 
 PAGE_ID_FIELD = "page-id"
@@ -49,10 +49,9 @@ def archive_pages(
     make_folder(spark, folder)
     date = f"{(captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-    rows = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("id"), text_of("url").alias("url")).alias("page"),
-        text_of("html").cast("binary").alias("payload"),
-    ).withColumn("content", F.unhex(F.sha2("payload", 256)))
+    page = F.struct(F.col("page_id").cast("long").alias("id"), text_of("url").alias("url"))
+    rows = pages.select(page.alias("page"), text_of("html").cast("binary").alias("payload"))
+    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     is_large = F.length("payload") >= MIN_REVISIT_BYTES
     repeated = (
         rows.select("content", F.when(is_large, F.col("page")).alias("page"))
@@ -72,16 +71,19 @@ def archive_pages(
 
 
 def _capture(row: dict, date: str) -> bytes:
-    page, original, payload = row["page"], row["original"], row["payload"]
-    response_id = _record_id(page, row["content"], "response")
+    page, original, payload, content = row["page"], row["original"], row["payload"], row["content"]
+    uri = _uri(page)
 
     def record(kind: str, content_type: str, block: bytes, fields: dict[str, str]) -> bytes:
-        own_id = response_id if kind in warc.CONTENT_TYPES else _record_id(page, row["content"], kind)
-        common = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date}
-        target = {"WARC-Target-URI": uri, "Content-Type": content_type}
-        return warc.format_record(common | target | fields, block)
+        common = {
+            "WARC-Type": kind,
+            "WARC-Record-ID": _record_id(page, content, kind),
+            "WARC-Date": date,
+            "WARC-Target-URI": uri,
+            "Content-Type": content_type,
+        }
+        return warc.format_record(common | fields, block)
 
-    uri = _uri(page)
     head = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(payload)}\r\n\r\n"
@@ -92,7 +94,7 @@ def _capture(row: dict, date: str) -> bytes:
         kind, block = "revisit", head
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, row["content"], "response"),
+            "WARC-Refers-To": _record_id(original, content, "response"),
             "WARC-Refers-To-Target-URI": _uri(original),
             "WARC-Refers-To-Date": date,
         }
@@ -100,7 +102,7 @@ def _capture(row: dict, date: str) -> bytes:
     host, path = _URL.match(uri).groups()
     request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n"
     metadata = "" if page["id"] is None else f"{PAGE_ID_FIELD}: {page['id']}\r\n"
-    link = {"WARC-Concurrent-To": response_id}
+    link = {"WARC-Concurrent-To": _record_id(page, content, kind)}
     return (
         record("request", "application/http;msgtype=request", request.encode(), link)
         + record(kind, "application/http;msgtype=response", block, fields)

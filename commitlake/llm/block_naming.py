@@ -114,7 +114,8 @@ def _sort_into_names(items: DataFrame, hashes: DataFrame) -> DataFrame:
     ranked = ordered.sortWithinPartitions("hash", "run", "value").withColumn(
         "rank", F.monotonically_increasing_id()
     )
-    named = ranked.withColumn("name", F.min("rank").over(Window.partitionBy("hash", "run", "value")))
+    equal_values = Window.partitionBy("hash", "run", "value")
+    named = ranked.withColumn("name", F.min("rank").over(equal_values))
     leads_a_run = F.col("run").isNotNull() & (F.col("rank") == F.col("name"))
     named = named.select(*_PLACE, "name", F.when(leads_a_run, F.col("value")).alias("value"))
     named = materialize(named, "names")

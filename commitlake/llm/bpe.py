@@ -40,15 +40,16 @@ class ByteBpe:
     @classmethod
     def load(cls, path: str | None = None) -> "ByteBpe":
         """Read a file of the `tokenizers` library, by default from the folder `TOKENIZER_DIR`."""
-        saved = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        saved = json.loads(file.read_bytes())
         _check_supported(saved)
         special = {token["content"]: token["id"] for token in saved["added_tokens"]}
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        stand_ins = dict(enumerate(sorted(set(range(0x100)) - set(shown)), start=0x100))
-        tokens = {
-            number: text.encode() if text in special else text.translate(stand_ins).encode("latin-1")
-            for text, number in (saved["model"]["vocab"] | special).items()
-        }
+        # The file spells visible bytes as themselves, and the others as U+0100 and so on.
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        stand_ins = dict(enumerate(sorted(set(range(0x100)) - visible), start=0x100))
+        spelled = saved["model"]["vocab"].items()
+        tokens = {number: text.translate(stand_ins).encode("latin-1") for text, number in spelled}
+        tokens |= {number: text.encode() for text, number in special.items()}
         return cls([tokens[number] for number in range(len(tokens))], special)
 
     def reserving(self, strings: Iterable[str]) -> "ByteBpe":

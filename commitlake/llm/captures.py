@@ -26,7 +26,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     kind = F.col("record_type")
     made_up = F.sha2(F.to_json(F.struct(*RECORD.names)), 256)
     records = records.select(*RECORD.names).where(kind.isin(*CONTENT_TYPES, "request", "metadata"))
-    records = materialize(records.withColumn("record_id", F.coalesce("record_id", made_up)), "records")
+    records = records.withColumn("record_id", F.coalesce("record_id", made_up))
+    records = materialize(records, "records")
     nested = records.select("record_id", F.struct(*RECORD.names).alias("record"))
     is_content = F.col("record.record_type").isin(*CONTENT_TYPES)
 
@@ -59,8 +60,8 @@ def page_index(captures: DataFrame) -> DataFrame:
     responses, revisits = pages.where(~is_revisit), pages.where(is_revisit).drop(*payload)
 
     originals = responses.select("holder", F.col("page_id").alias("refers_to"), *payload)
-    originals = materialize(originals.join(revisits.groupBy("holder").count(), "holder"), "originals")
-    resolved = look_up(revisits, originals, ["holder"], "count", "left")
+    revisited = originals.join(revisits.groupBy("holder").count(), "holder")
+    resolved = look_up(revisits, materialize(revisited, "originals"), ["holder"], "count", "left")
     return resolved.unionByName(responses, allowMissingColumns=True).select(
         "page_id", *payload, "record_type", "refers_to"
     )
@@ -84,14 +85,18 @@ def _capture_ids(records: DataFrame) -> DataFrame:
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id"))
     is_content = F.col("record_type").isin(*CONTENT_TYPES)
-    reached = records.where(is_content).select("record_id", F.col("record_id").alias("capture_id"))
+    responses = records.where(is_content).select("record_id").distinct()
+    reached = responses.withColumn("capture_id", F.col("record_id"))
     pending, found = records.where(~is_content).select("record_id"), None
+    was_pending = F.bool_or(F.isnull("capture_id"))
     while True:
         offers = links.join(reached.toDF("other", "capture_id"), "other").drop("other")
-        states = offers.unionByName(pending, allowMissingColumns=True).groupBy("record_id").agg(
-            F.min("capture_id").alias("capture_id"), F.bool_or(F.isnull("capture_id")).alias("asked")
+        states = (
+            offers.unionByName(pending, allowMissingColumns=True)
+            .groupBy("record_id")
+            .agg(F.min("capture_id").alias("capture_id"), was_pending.alias("was_pending"))
         )
-        states = materialize(states.where("asked").drop("asked"), "capture-ids")
+        states = materialize(states.where("was_pending").drop("was_pending"), "capture-ids")
         reached = states.where(F.col("capture_id").isNotNull())
         pending = states.where(F.col("capture_id").isNull()).select("record_id")
         found = reached if found is None else found.union(reached)

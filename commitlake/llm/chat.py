@@ -74,9 +74,9 @@ class ChatCodec:
         start, role_end, end = ([marker] for marker in self.marker_ids)
         segments, trained = [], []
         for role, text in turns:
-            is_trained = role in self.template.trained_roles
+            on_text = role in self.template.trained_roles
             segments += [start, self._encode(role), role_end, self._encode(text), end]
-            trained += [False, False, False, is_trained, is_trained and self.template.train_turn_end]
+            trained += [False, False, False, on_text, on_text and self.template.train_turn_end]
         offsets = np.cumsum([0, *map(len, segments)])
         changes = np.bincount(offsets, np.diff([0, *trained, 0]))
         return np.fromiter(chain.from_iterable(segments), np.int32), changes.cumsum()[:-1] > 0

@@ -36,8 +36,8 @@ def encode_documents(
     """For every row, `doc_id`, the `token_ids` of its whole text and its `reused_bytes`.
 
     The ids are exactly those of encoding the text in one piece, whatever the usual size of a chunk.
-    A null text counts as empty and has none. Repeated rows each get a result, ids may be null, other
-    columns are ignored, and an empty table gives an empty result.
+    A null text counts as empty and has none. Repeated rows each get a result, ids may be null,
+    other columns are ignored, and an empty table gives an empty result.
 
     The texts are read twice and shuffled once, compressed. All shared chunks are reused, however
     many there are, and none is broadcast.

@@ -52,7 +52,7 @@ def characters(text: Column) -> Column:
 
 
 def scramble(text: Column, seed: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
-    """Replace each character by one of its alphabet, and any other letter by a code point near it."""
+    """Replace each character by one of its alphabet, and any other letter by one near it."""
     home = F.lit(",".join(f"{char}:{index}" for index, a in enumerate(alphabets) for char in a))
 
     def replace(character: Column, index: Column) -> Column:
@@ -121,7 +121,8 @@ def _iban_remainder(iban: Column) -> Column:
     def shift_in(rest: Column, character: Column) -> Column:
         return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
 
-    return F.aggregate(characters(F.regexp_replace(iban, "^(....)(.*)", "$2$1")), F.lit(0), shift_in)
+    rotated = F.regexp_replace(iban, "^(....)(.*)", "$2$1")
+    return F.aggregate(characters(rotated), F.lit(0), shift_in)
 
 
 def _iban(draw: Draw) -> Column:

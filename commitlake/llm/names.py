@@ -23,9 +23,7 @@ GIVEN_NAMES = {
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
 # Endings that show the gender or descent of a surname, and therefore stay.
-SURNAME_ENDINGS = (
-    "dóttir son ska ski ova eva ов ова ев ева ин ина ский ская ος ου ης".split()
-)
+SURNAME_ENDINGS = "dóttir son ska ski ova eva ов ова ев ева ин ина ский ская ος ου ης".split()
 
 # Characters that stand in for each other, so that a surrogate keeps its script and can be spoken.
 ALPHABETS = (

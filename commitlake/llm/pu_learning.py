@@ -18,7 +18,7 @@ RIDGE = 1e-5
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix, as the `rows`, `columns` and `values` of its entries, and its rows' class."""
+    """A sparse matrix, as the `rows`, `columns` and `values` of its entries, and its labels."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -27,7 +27,9 @@ class Examples:
     n_features: int
 
 
-def fit_nnpu(examples: Examples, prior: float, max_base_rate: float = 1) -> tuple[np.ndarray, float]:
+def fit_nnpu(
+    examples: Examples, prior: float, max_base_rate: float = 1
+) -> tuple[np.ndarray, float]:
     """The weights and the bias that minimize the non-negative logistic risk, found with Adam.
 
     Features are evidence for the positive class only. So no weight is below zero, and an example

@@ -77,7 +77,9 @@ def _groups(distinct: DataFrame, max_distance: int) -> DataFrame:
     members = materialize(members, "members")
     linked = members.where(F.col("component").isNotNull())
     summaries = linked.groupBy("component").agg(
-        F.min("first").alias("first"), F.sum("uses").alias("group_size"), F.count("*").alias("count")
+        F.min("first").alias("first"),
+        F.sum("uses").alias("group_size"),
+        F.count("*").alias("count"),
     )
     joined = look_up(linked.drop("first"), summaries, ["component"], "count")
     alone = members.where(F.col("component").isNull()).withColumn("group_size", F.col("uses"))

@@ -18,7 +18,8 @@ WITH texts AS (
     )
     QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) AS steps(step) GROUP BY 1
+    SELECT doc_id, count(DISTINCT start + step) AS n
+    FROM repeated, range(8) AS steps(step) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '{_BLANKS}', '', 'g')) AS word_chars,

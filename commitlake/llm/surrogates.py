@@ -131,4 +131,5 @@ def _rendered() -> Column:
 
 def _interleave(outer: Column, inner: Column) -> Column:
     """The first of `outer`, the first of `inner`, the second of `outer` and so on, as one text."""
-    return F.array_join(F.zip_with(outer, inner, lambda one, other: F.concat_ws("", one, other)), "")
+    pairs = F.zip_with(outer, inner, lambda one, other: F.concat_ws("", one, other))
+    return F.array_join(pairs, "")

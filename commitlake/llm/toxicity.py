@@ -10,7 +10,6 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -145,7 +144,7 @@ def _fit(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> ToxicityM
 
 def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, prior: float) -> list[str]:
     """The terms that toxic texts use much more often than chance explains, the clearest first."""
-    used = derive(sample, ["text"], lambda text: (list(set(terms_of(text))),), "terms array<string>")
+    used = derive(sample, ["text"], lambda text: ([*{*terms_of(text)}],), "terms array<string>")
     uses = (
         used.select("is_positive", F.explode("terms").alias("term"))
         .groupBy("term")

@@ -16,7 +16,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,8 +58,8 @@ def write_partition(
 ) -> Iterator[tuple[str, int]]:
     """Store a task's records in archives of about the given size; yields their paths and sizes.
 
-    An archive gets its name only when it is complete. The name depends on nothing but the partition,
-    so a task that runs again on the same rows replaces its files and doubles no record.
+    An archive gets its name only when it is complete. The name depends only on the partition, so
+    a task that runs again on the same rows replaces its files and doubles no record.
     """
     system, root = _locate(folder)
     for number, first in zip(count(), captures):
@@ -151,8 +151,8 @@ def _row(fields: Mapping[str, list[str]], block: bytes) -> dict:
     }
 
 
-def _locate(path: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and location for a path as Spark spells it."""
     if path.startswith(("/", "file:")):
-        return pa.fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return pa.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))

@@ -27,8 +27,9 @@ def by_comparing_texts(rows) -> list[tuple]:
 def test_odd_rows_and_a_hot_group_of_copies(spark):
     long = prose(906, 30_000)
     rows = [*odd_rows(), (1, long.replace(" ", "\t \r")), (2, long[:-1] + "?"), (3, "\v")]
+    rows += [(number, "a😀" * 20_000) for number in (5, 6)]
     rows += [(1000 + number, prose(5)) for number in range(350)] + [(4, f" {prose(5)}")]
-    found = exact_duplicates(documents(spark, rows).repartition(3), block_chars=50_000)
+    found = exact_duplicates(documents(spark, rows).repartition(3))
     assert rows_of(found.drop("document")) == by_comparing_texts(rows)
 
 

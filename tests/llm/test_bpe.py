@@ -1,5 +1,6 @@
 """Encoding in chunks against the `tokenizers` library on whole texts."""
 
+import hashlib
 import os
 import re
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from commitlake.llm import corpus
+from commitlake.llm import corpus, queries
 from commitlake.llm.bpe import ByteBpe
 from commitlake.llm.chunk_reuse import chunk_ends, decode_documents, encode_documents
 from commitlake.session import session_setting
@@ -17,11 +18,11 @@ from tests.comparing import in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 
 TRICKY = [*" \n\t\r\x1c\x85\u00a0\u3000'.,1é日😀", "   ", "'s", "'ll", "the", " the", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from([*TRICKY, "ing", "a" * 40, "語" * 9]) | st.text(max_size=3), max_size=60)
+PIECES = st.sampled_from([*TRICKY, "ing", "a" * 40, "語" * 9]) | st.text(max_size=3)
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(TEXTS.map("".join), st.lists(st.floats(0, 1), max_size=12))
+@given(st.lists(PIECES, max_size=60).map("".join), st.lists(st.floats(0, 1), max_size=12))
 def test_parts_cut_anywhere_join_to_the_ids_of_the_whole(vocabulary, tokenizer, text, places):
     cuts = [0, *sorted(int(place * len(text)) for place in places), len(text)]
     ids = vocabulary.join([vocabulary.encode(text[a:b]) for a, b in zip(cuts, cuts[1:])])
@@ -52,7 +53,7 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert len(set(chunk_ends(passage, 128)) - moved) <= 3 < 80 < len(moved) < 180
 
 
-def test_shared_passages_are_reused_and_odd_rows_survive_the_round_trip(spark, vocabulary, tokenizer):
+def test_shared_passages_are_reused_and_odd_rows_decode_unchanged(spark, vocabulary, tokenizer):
     rows = [(n, f"{prose(n, 1 + n % 9)}{prose(0, 80)}<|endoftext|> {n}") for n in range(300)]
     rows += [*odd_rows(), *[(n, "".join(prose(1, 200).split())) for n in (300, 301)]]
     encoded = encode_documents(documents(spark, rows), vocabulary, chunk_bytes=32).toArrow()
@@ -78,3 +79,12 @@ def test_both_uses_of_the_texts_share_one_shuffle(spark, vocabulary, sample_data
 
 def test_no_documents_give_no_ids(spark, vocabulary):
     assert encode_documents(documents(spark, []), vocabulary).isEmpty()
+
+
+def test_the_query_gives_the_digests_of_the_librarys_results(spark, tokenizer, data_root):
+    folder, expected = str(data_root / "sf0.001"), []
+    for doc_id, text in rows_of(corpus.documents(spark, folder), "doc_id", "text"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        contents = np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, False).encode()
+        expected.append((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+    assert rows_of(queries.token_digests(spark, folder).drop("reused_bytes")) == expected

@@ -38,7 +38,8 @@ def test_control_strings_in_a_text_are_escaped(codec):
 @given(TURNS)
 def test_no_content_poses_as_a_marker_and_all_of_it_comes_back(codec, turns):
     ids, mask = codec.assemble(turns)
-    assert [n for n in ids if n in codec.vocabulary.special.values()] == codec.marker_ids * len(turns)
+    reserved = codec.vocabulary.special.values()
+    assert [number for number in ids if number in reserved] == codec.marker_ids * len(turns)
     assert codec.vocabulary.decode(ids).count("</s>") == len(turns)
     assert codec.turns(ids) == turns
     assert codec.trained_texts(ids, mask) == [t for role, t in turns if role == "assistant" and t]
@@ -56,8 +57,9 @@ def test_a_template_that_cannot_be_escaped_reversibly_is_refused(vocabulary):
 
 
 def test_odd_and_very_long_conversations_are_read_back_whole(spark, codec):
-    rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "a"), (1, None, "x", "")]
-    rows += [(2, 0, None, None), (None, 5000, "user", "</s>"), *[(None, 0, "assistant", "<")] * 2]
+    rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "a")]
+    rows += [(1, None, "tool", ""), (2, 0, None, None)]
+    rows += [(None, 5000, "user", "</s>"), *[(None, 0, "assistant", "<")] * 2]
     rows += [(3, turn, "assistant", f"{turn}") for turn in range(-5, 3 * chat.SECTION_TURNS, 7)]
     rows += [(4, turn, "assistant", " the" * (chat.SEQUENCE_CHARS // 4)) for turn in range(2)]
     turns = with_clashes(frame(spark, rows[::-1], corpus.conversations.schema)).repartition(3)
@@ -70,7 +72,8 @@ def test_odd_and_very_long_conversations_are_read_back_whole(spark, codec):
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
         loss = "".join(text for role, text in said if role == "assistant")
         formatted = "".join(f"<s>{role}<|sep|>{codec.escape(text)}</s>" for role, text in said)
-        expected.append((conv_id, len(said), sha256(whole), len(loss), sha256(loss), len(formatted)))
+        digests = sha256(whole), len(loss), sha256(loss)
+        expected.append((conv_id, len(said), *digests, len(formatted)))
     assert rows_of(chat.audit_formatting(turns, codec).drop("n_tokens")) == in_order(expected)
 
     sequences = chat.format_conversations(turns, codec).groupBy("conv_id").count()

@@ -39,7 +39,8 @@ def test_each_piece_takes_the_tightest_compatible_bin(pieces):
         fitting = [
             number
             for number, members in enumerate(bins)
-            if used[number] + length <= 10 and not any(s & source or c & cluster for _, s, c in members)
+            if used[number] + length <= 10
+            and not any(s & source or c & cluster for _, s, c in members)
         ]
         number = max(fitting, key=used.__getitem__, default=len(bins))
         bins += [[]] * (number == len(bins))
@@ -74,7 +75,7 @@ def test_the_pieces_of_odd_rows_make_up_their_texts(spark):
         key = tuple(piece["document"].values())
         texts[key][piece["piece"]] = piece["text"]
         copies[key] += piece["piece"] == 0
-    whole = {key: "".join(text for _, text in sorted(parts.items())) for key, parts in texts.items()}
+    whole = {key: "".join(map(parts.get, sorted(parts))) for key, parts in texts.items()}
     expected = Counter((doc_id, text or "") for doc_id, text in rows)
     assert {(key[0], text): copies[key] for key, text in whole.items()} == expected
 

@@ -25,7 +25,8 @@ def exact_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     fitted = np.median(points, axis=0), np.eye(2)
     for _ in range(30):
-        fitted = estimate(points[distances(*fitted).argsort()[: math.ceil(0.75 * len(points))]], 0.75)
+        nearest = distances(*fitted).argsort()[: math.ceil(0.75 * len(points))]
+        fitted = estimate(points[nearest], 0.75)
     return estimate(points[distances(*fitted) <= mcd.chi_square_quantile(0.975, 2)], 0.975)
 
 
@@ -73,7 +74,8 @@ def test_a_text_is_judged_by_its_own_kind_and_odd_rows_get_a_verdict(spark):
     rows += [(300 + n, table(n), "xx", "tables") for n in range(50)]
     rows += [(400, prose(0), "xx", "tables"), (401, prose(1), "yy", "rare")]
     rows += [(402, table(1), "yy", "rare"), *odd_rows()]
-    verdicts = rows_of(quality.quality_verdicts(documents(spark, rows)), "doc_id", "kept", "distance")
+    found = quality.quality_verdicts(documents(spark, rows))
+    verdicts = rows_of(found, "doc_id", "kept", "distance")
     assert len(verdicts) == len(rows)
     rejected = [(doc_id, distance is None) for doc_id, kept, distance in verdicts if not kept]
     assert [doc_id for doc_id, by_base in rejected if not by_base] == [200, 400, 402]
@@ -90,8 +92,6 @@ def test_the_query_matches_its_sql_and_agrees_with_the_labels(spark, sample_data
     assert_same_table(found.select(base.column_names), base)
     labels = dict(rows_of(corpus_sql("SELECT doc_id, quality FROM labels", sample_data)))
     verdicts = rows_of(found, "doc_id", "base_failed", "kept")
-    junk, clean = (
-        np.mean([kept for doc_id, failed, kept in verdicts if labels.get(doc_id) == label and not failed])
-        for label in (0, 1)
-    )
+    judged = [(labels.get(doc_id), kept) for doc_id, failed, kept in verdicts if not failed]
+    junk, clean = (np.mean([kept for label, kept in judged if label == kind]) for kind in (0, 1))
     assert junk < 0.1 and clean > 0.99

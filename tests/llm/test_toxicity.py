@@ -33,7 +33,8 @@ def test_a_negative_risk_turns_the_step_around():
 
 def test_unconfirmed_toxic_texts_are_found_and_odd_rows_are_left_alone(spark):
     rows = [(n, insulting(n) if n % 10 == 0 else prose(n)) for n in range(600)] + odd_rows()
-    labels = [(n, 1, int(n % 10 == 0)) for n in range(200)] + [(0, 1, 1), (7, 1, None), (None, 1, 1)]
+    labels = [(n, 1, int(n % 10 == 0)) for n in range(200)]
+    labels += [(0, 1, 1), (7, 1, None), (None, 1, 1)]
     docs, labels = documents(spark, rows), frame(spark, labels, corpus.labels.schema)
     model = toxicity.train_on_labels(docs, labels, max_unlabelled=500)
     assert model == toxicity.train_on_labels(docs.repartition(5), labels, max_unlabelled=500)
