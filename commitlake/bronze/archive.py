@@ -17,9 +17,9 @@ def write_by_event_hour(events: DataFrame, root: str, load_id: str | None = None
     """Store events as gzip JSON lines in `year=/month=/day=/hour=` folders.
 
     Events without a valid time share the folder whose four values are null. Each is stored with its
-    `delivery`, and only what a delivery still lacks is added. So a second run doubles nothing, while
-    an event that is delivered again is stored again. The delivery is the event's `dump_hour`, which
-    suits batches of whole dumps. Give any other batch a `load_id`.
+    `delivery`, and only what a delivery still lacks is added. So a second run doubles nothing,
+    while an event that is delivered again is stored again. The delivery is the event's `dump_hour`,
+    which suits batches of whole dumps. Give any other batch a `load_id`.
     """
     delivery = F.unix_seconds("dump_hour").cast(STRING) if load_id is None else F.lit(load_id)
     happened_at = F.col("happened_at")

@@ -33,8 +33,8 @@ def parse_object(line: Column | str, schema: T.StructType | T.MapType) -> Column
     A value of the wrong type nulls its own field or list element only. On its own, `from_json` also
     accepts text after the object and recovers from some syntax errors with half a row. So the line
     is parsed as the first element of a list whose second is a mark, which is only found there after
-    exactly one value. The few lines that raise a complaint or could forge the mark are parsed again,
-    more slowly.
+    exactly one value. The few lines that raise a complaint or could forge the mark are parsed
+    again, more slowly.
 
     The result is a one-row generator, so that the optimizer cannot copy the parsing into every
     filter on a parsed field. Use it as a top-level column of a `select`.

@@ -150,7 +150,7 @@ def _near_by_pruning(
     best: Callable[[DataFrame], DataFrame],
     leaders: int,
 ) -> DataFrame:
-    """The pairs that could be among a seeker's `best`, of those with many wide accounts on a side."""
+    """The pairs that could be among a seeker's `best`, where a side has many wide accounts."""
     rarest_first = Window.partitionBy(REPO).orderBy("degree", ACCOUNT)
     ordered = wide.select(
         REPO,

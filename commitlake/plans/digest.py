@@ -22,6 +22,7 @@ from commitlake.sources.tables import FolderTable, Layout, child_location, empty
 # A file has one range per block of ids, so a few stray ids do not make it match every batch.
 _BLOCK_BITS = 16
 
+_ROW = T.StructType([*SILVER_COMMIT, *record(file=LONG)])
 _RANGES = Layout(record(file=LONG, block=LONG, low=LONG, high=LONG), partition_by=())
 _ACTIVITY = Layout(
     T.StructType(
@@ -69,7 +70,7 @@ class SilverDigest:
         """The rows of some files, each with its `file`."""
         paths = [row.path for row in files.select("path").collect()]
         if not paths:
-            return empty_frame(self._silver.spark, T.StructType([*SILVER_COMMIT, *record(file=LONG)]))
+            return empty_frame(self._silver.spark, _ROW)
         return self._silver.read_paths(paths, file_key(self._silver.location))
 
 

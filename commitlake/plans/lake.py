@@ -94,12 +94,10 @@ def _load_new_hours(spark: SparkSession, lake: Lake, ledger: Ledger) -> tuple[li
 
     That includes rows found in silver already, which a stopped cycle may have kept from gold.
     """
-    store, second = require_bronze(spark, lake.bronze), F.unix_seconds("dump_hour")
-    landed = store.versions().select(F.format_string("%d %x", second, "version").alias("entry"), second)
-    pending = {
-        dt.datetime.fromtimestamp(second, dt.UTC): entry
-        for entry, second in ledger.unrecorded(landed).collect()
-    }
+    store, start = require_bronze(spark, lake.bronze), F.unix_seconds("dump_hour")
+    version = F.format_string("%d %x", start, "version").alias("entry")
+    unpublished = ledger.unrecorded(store.versions().select(version, start)).collect()
+    pending = {dt.datetime.fromtimestamp(second, dt.UTC): entry for entry, second in unpublished}
     hours = store.complete(pending)
     batch = materialize(clean_events(parse_pushes(store.read_hours(hours))), "batch")
     digest = _digest(spark, lake)

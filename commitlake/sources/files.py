@@ -14,8 +14,8 @@ def file_key(root: str) -> Column:
 
 
 def root_of(rows: DataFrame) -> str | None:
-    """The root of the rows' `file_key`, if they have one."""
-    return rows.schema["file"].metadata["root"] if "file" in rows.columns else None
+    """The root of the rows' column `file`, if that is a `file_key`."""
+    return rows.schema["file"].metadata.get("root")
 
 
 def listed_files(spark: SparkSession, root: str) -> DataFrame:

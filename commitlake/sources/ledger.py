@@ -11,7 +11,7 @@ from commitlake.sources.tables import Layout
 
 
 class Ledger:
-    """A growing set of names, one per unit of work, such as a dump or a load. It is never collected."""
+    """A growing set of names, one per unit of work, such as a dump or a load."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="commitlake-"))
+    own = OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "commitlake")
+    own.remove_at_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 

@@ -151,7 +151,7 @@ class FolderTable(Table):
         return reader.load(paths, self.file_format).select(*schema.names, *extra)
 
     def files(self, partitions: Iterable[Partition] | None) -> Iterator[tuple[Partition, str, int]]:
-        """The partition, as texts, the name and the size of each file of some partitions, or all."""
+        """The partition, as texts, name and size of each file of some partitions, or of all."""
         depth = len(self.layout.partition_by)
         for partition in [("*",) * depth] if partitions is None else partitions:
             pattern = f"{self.location}/{self._folder(partition)}/part-*"
@@ -185,7 +185,7 @@ class FolderTable(Table):
         filesystem.rename(self.spark, successor.location, self.location)
 
     def revise(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
-        """Spark overwrites one folder at a time, so `recover` gets a draft to finish the work from."""
+        """Spark overwrites one folder at a time, so `recover` gets a draft to finish from."""
         draft = filesystem.OwnFolder(self.spark, self.location, "_draft")
         self._conformed(rows).write.parquet(f"{draft.path}/rows")
         folders = sorted(self._folder(partition) for partition in partitions)
@@ -276,7 +276,8 @@ class CatalogTable(Table):
         return self.spark.table(self.location).select(*self.schema().names)
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        values = (F.coalesce(F.col(n).cast("string"), F.lit("None")) for n in self.layout.partition_by)
+        texts = (F.col(name).cast("string") for name in self.layout.partition_by)
+        values = (F.coalesce(text, F.lit(str(None))) for text in texts)
         wanted = sorted("/".join(map(str, partition)) for partition in partitions)
         return self.read_or_empty().where(F.concat_ws("/", *values).isin(wanted))
 

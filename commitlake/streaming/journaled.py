@@ -77,7 +77,7 @@ class CountingJob(JournaledJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if "file" not in batch.columns:
-            batch = batch.select("*", F.lit(batch_id).cast(LONG).alias("file", metadata={"root": ""}))
+            batch = batch.withColumn("file", F.lit(batch_id).cast(LONG))
         super().apply(batch, batch_id)
 
     def _after_journaling(self, batch: DataFrame, entries: DataFrame, journal: ChangeLog) -> None:

@@ -146,7 +146,8 @@ def test_every_line_is_quarantined_with_its_first_fault_or_accepted(spark, tmp_p
 
 def test_text_after_a_push_and_a_number_among_its_commits_are_faults(spark):
     broken = sorted(escapes(json.dumps(push())))
-    lines = dump_lines(spark, {NINE: [*broken, push(commits=[listed_commit(), 7, listed_commit()])]})
+    with_number = push(commits=[listed_commit(), 7, listed_commit()])
+    lines = dump_lines(spark, {NINE: [*broken, with_number]})
     reasons = [reason for _, reason in rows_of(quarantine.diagnose(lines), "line_id", "reason")]
     assert reasons == ["bad_json"] * len(broken) + ["bad_commit"]
     read = parse_events(lines).select("type", "payload.commits.sha")

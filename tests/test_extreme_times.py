@@ -21,7 +21,10 @@ TIMES = (
 # A figure of each query's result, and its values.
 EXPECTED = {
     "hourly_end_to_end": ("year * 10 + total", [5, 15, 99_995, 100_005] * 3),
-    "repo_health_refresh": ("year * 100 + commit_count + int(refreshed)", [11, 111, 999_911, 1_000_011]),
+    "repo_health_refresh": (
+        "year * 100 + commit_count + int(refreshed)",
+        [11, 111, 999_911, 1_000_011],
+    ),
     "land_events_by_hour": ("event_count", [2] * 4),
     "repo_health_stream": ("year * 10 + commit_count", [5, 15, 99_995, 100_005]),
     "contributor_consistency_stream": ("year", [0, 1, 9999, 10_000] * 5),
@@ -43,7 +46,8 @@ def events() -> list[dict]:
 @pytest.fixture(scope="module")
 def figures(spark, tmp_path_factory):
     """Runs the queries a few at a time, on dumps that arrive in both of the hourly cycles."""
-    folder, hours = str(tmp_path_factory.mktemp("extreme")), ("2025-01-31 09:00", "2025-02-01 09:00")
+    folder = str(tmp_path_factory.mktemp("extreme"))
+    hours = ("2025-01-31 09:00", "2025-02-01 09:00")
     dumped, delivered = events(), [event | {"dump_hour": at(hours[0])} for event in events()]
     tables = {
         datasets.commits.path: clean_events(frame(spark, events(), EVENT)),

@@ -123,7 +123,7 @@ def test_any_later_cycle_finishes_what_a_stopped_one_left(spark, lake, cycle, ow
     assert published_totals(spark, lake) == AFTER_BOTH_DUMPS
 
 
-def test_a_load_that_was_stopped_within_or_after_its_append_doubles_nothing(spark, lake, monkeypatch):
+def test_a_load_stopped_within_or_after_its_append_doubles_nothing(spark, lake, monkeypatch):
     events = frame(spark, [team_push("1", "2025-01-31T09:10:00Z")], EVENT)
     silver, append = open_silver(spark, lake.silver), FolderTable.append
     silver.append(frame(spark, [commit(event_id=1, commit_sha=sha) for sha in ("c0", "c4")]))

@@ -123,7 +123,8 @@ def test_many_wide_accounts_per_repository_do_not_pair_them_all(spark, stored_ro
         scores = {o: len(teams[repo] & teams[o]) / len(teams[repo] | teams[o]) for o in teams}
         return sorted(teams.keys() - {repo}, key=lambda other: (-scores[other], other))[:5]
 
-    assert [row[2] for row in found] == [other for repo in sorted(teams) for other in partners(repo)]
+    expected = [other for repo in sorted(teams) for other in partners(repo)]
+    assert [row[2] for row in found] == expected
 
 
 def test_spreading_a_hub_over_tasks_changes_no_recommendation(spark, monkeypatch):

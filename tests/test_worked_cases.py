@@ -72,7 +72,8 @@ def test_the_rollup_counts_distinct_values_anew_on_each_level(query):
 def test_transitions_need_the_month_before_and_count_days_once(query):
     rows = [commit(f"2025-01-0{day}") for day in range(1, 8)]
     rows += [commit(f"2025-02-0{day}") for day in (1, 2, 3, 4, 5, 6, 6)]
-    rows += [commit("2025-01-31 23:59:59", author_name="Bo"), commit("2025-02-01", author_name="Cy")]
+    rows += [commit("2025-01-31 23:59:59", author_name="Bo")]
+    rows += [commit("2025-02-01", author_name="Cy")]
     assert rows_of(query("consistency_transitions", [*rows, commit("2025-04-01")])) == [
         (FEBRUARY, "absent", "low", 1),
         (FEBRUARY, "low", "absent", 1),
@@ -90,7 +91,8 @@ def test_a_day_with_one_human_commit_is_not_automated_only(query):
 
 
 def test_exactly_half_of_the_commits_from_an_app_is_no_verdict(query):
-    logins = {"Half": ["x[bot]", "x"], "Most": ["x[bot]", "x[bot]", None], "Abbott": [None, "x[BOT]"]}
+    logins = {"Half": ["x[bot]", "x"], "Most": ["x[bot]", "x[bot]", None]}
+    logins |= {"Abbott": [None, "x[BOT]"]}
     rows = [commit(author_name=name, actor_login=one) for name in logins for one in logins[name]]
     rows += [commit(author_name="Abbott", repo_name=None)]
     rows += [commit(author_name="robot", actor_login=login) for login in ("x[bot]", "x", "x")]
@@ -110,7 +112,8 @@ def test_a_commit_spreads_from_its_first_arrival_with_ties_by_name(query):
 
 def test_aliases_chain_through_names_and_addresses_but_not_through_placeholders(query):
     aliases = [("Ann", "b@x"), ("ANN", "c@x"), ("Zed", "C@X"), ("Zed", "C@X"), ("b@x", "root")]
-    rows = [commit(author_name=name, author_email=mail) for name, mail in [*aliases, ("Bo", "Root")]]
+    aliases += [("Bo", "Root")]
+    rows = [commit(author_name=name, author_email=mail) for name, mail in aliases]
     assert rows_of(query("contributor_identities", rows)) == [
         ("ANN", "c@x", "Zed", "C@X", 3, 4),
         ("Ann", "b@x", "Zed", "C@X", 3, 4),
@@ -150,7 +153,8 @@ def test_lateness_compares_an_events_earliest_dump_with_its_earliest_time(query)
     rows = [delivered(11, id="1"), delivered(12, id="1", created_at="2025-01-31T08:59:59Z")]
     rows += [delivered(8, id="01"), delivered(9, id="2"), delivered(9, id="3")]
     rows += [delivered(5, id="2", created_at="soon"), delivered(9, id=None)]
-    assert rows_of(query("event_lateness", rows)) == [(-1, 1, 0, 0.25), (0, 2, 0, 0.75), (3, 1, 1, 1.0)]
+    found = rows_of(query("event_lateness", rows))
+    assert found == [(-1, 1, 0, 0.25), (0, 2, 0, 0.75), (3, 1, 1, 1.0)]
 
 
 def test_a_key_is_loaded_by_its_first_dump_and_unparsable_ids_are_equal(query):
@@ -168,7 +172,8 @@ def test_each_rule_of_silver_is_counted_in_the_stored_partition(query):
     faulty += [{"commit_sha": sha} for sha in ("A" * 40, "a" * 40 + "\n")]
     faulty += [{"created_at": time} for time in (None, at("2025-01-11"))]
     rows = [commit() | fault for fault in faulty] + [commit(event_id=None)] * 2
-    assert rows_of(query("silver_validation", [*rows, commit(None), commit("2025-01-09 23:59:59")])) == [
+    rows += [commit(None), commit("2025-01-09 23:59:59")]
+    assert rows_of(query("silver_validation", rows)) == [
         (None, None, None, 1, 1, 0, 0, 0, 0, 0, False),
         (2025, 1, 9, 1, 0, 0, 0, 0, 0, 0, True),
         (2025, 1, 10, 10, 3, 3, 2, 1, 2, 1, False),
@@ -186,8 +191,8 @@ def test_a_changed_redelivery_moves_the_last_push_but_adds_no_commit(query):
 
 
 def test_a_delivery_in_its_own_hour_is_not_late_and_a_null_id_is_no_event(query):
-    rows = [delivered(9, id="1"), delivered(9, id="1"), delivered(10, id="1"), delivered(8, id=None)]
-    rows += [delivered(9, type=None, id=None), delivered(9, created_at="soon")]
+    rows = [delivered(9, id="1"), delivered(9, id="1"), delivered(10, id="1")]
+    rows += [delivered(8, id=None), delivered(9, type=None, id=None), delivered(9, created_at="")]
     assert [row[1:] for row in rows_of(query("event_volume_stream", rows))] == [
         ("PushEvent", 4, 1, 1),
         ("unknown", 1, 0, 0),
@@ -195,7 +200,8 @@ def test_a_delivery_in_its_own_hour_is_not_late_and_a_null_id_is_no_event(query)
 
 
 def test_a_trending_window_excludes_its_end_and_ties_go_by_name(query):
-    rows = [delivered(9, repo_name=name, created_at="2025-01-31T06:00:00Z") for name in "kjihgfedcba "]
+    at_six = "2025-01-31T06:00:00Z"
+    rows = [delivered(9, repo_name=name, created_at=at_six) for name in "kjihgfedcba "]
     rows += [delivered(9, repo_name=" k ", actor={"id": 2}, created_at="2025-01-31T11:59:59Z")]
     found = rows_of(query("trending_repos_stream", rows))
     assert {row[0].hour for row in found} == set(range(1, 12))
