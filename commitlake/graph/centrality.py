@@ -1,17 +1,22 @@
 """How central repositories and accounts are: influence, distance and core numbers."""
 
+import math
 from dataclasses import replace
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.graph.network import ACCOUNT, OPPOSITE, REPO, Network, as_nodes
+from commitlake.operators.joins import look_up
 from commitlake.sources.scratch import materialize, scratch_path
 
 # How many steps along the links are planned as one query before their result is stored.
 STEPS_PER_QUERY = 4
 
+# A large network stops recomputing all its cores once they fall by less than this per link.
+FEW_CHANGES = 0.02
+
 
 def influence(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each repository's PageRank after a fixed number of simultaneous updates of all nodes.
@@ -78,27 +83,62 @@ def core_numbers(network: Network) -> DataFrame:
     Starting from the degrees, each node repeatedly takes the h-index of its neighbours' values.
     The values only fall, and settle at the core numbers (Lü, Zhou, Zhang and Stanley, 2016). A
     node that is down to 1 is settled and can lift no neighbour above 1, so it leaves the iteration.
+    The last few changes can take many steps, so a large network follows only them.
     """
     repos = network.degrees(REPO).select(REPO, F.col("degree").alias("core"))
-    previous_total, total = None, network.link_count
+    previous_total, total = math.inf, network.link_count
+    tolerated = FEW_CHANGES * network.link_count if network.is_large else 0
     with network.pinned() as pinned:
-        while total != previous_total:
+        while previous_total - total > tolerated:
             for _ in range(STEPS_PER_QUERY // 2):
-                repos = _h_index(pinned, _h_index(pinned, repos, REPO), ACCOUNT)
+                repos = _step(pinned, _step(pinned, repos, REPO), ACCOUNT)
             repos = materialize(repos, "cores")
             previous_total, total = total, repos.agg(F.zeroifnull(F.sum("core"))).first()[0]
 
     def nodes(side: str, cores: DataFrame) -> DataFrame:
         joined = network.degrees(side).join(cores, side, "left")
-        return as_nodes(joined.withColumn("core", F.coalesce("core", F.lit(1)).cast("int")), side)
+        return joined.withColumn("core", F.coalesce("core", F.lit(1)).cast("int"))
+
+    cores = {ACCOUNT: nodes(ACCOUNT, _step(network, repos, REPO)), REPO: nodes(REPO, repos)}
+    if total != previous_total:
+        cores = _follow_changes(network, cores)
+    return as_nodes(cores[ACCOUNT], ACCOUNT).union(as_nodes(cores[REPO], REPO))
 
-    return nodes(ACCOUNT, _h_index(network, repos, REPO)).union(nodes(REPO, repos))
 
+def _follow_changes(network: Network, cores: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Settle cores whose accounts are up to date, recomputing only neighbours of nodes that fell.
 
-def _h_index(network: Network, cores: DataFrame, side: str) -> DataFrame:
-    """For each neighbour of these nodes, the greatest h such that h of them have at least h."""
-    node = OPPOSITE[side]
-    histogram = network.send(cores.where(F.col("core") > 1), side).groupBy(node, "core").count()
+    The stored values stay as they are. The few that fall are kept apart until the end.
+    """
+    stored = {side: materialize(values, "cores") for side, values in cores.items()}
+    lowered = {side: values.limit(0).select(side, "core") for side, values in stored.items()}
+
+    def current(rows: DataFrame, side: str) -> DataFrame:
+        changed = rows.join(lowered[side].toDF(side, "lower"), side, "left")
+        return changed.withColumn("core", F.least("core", "lower").cast("int")).drop("lower")
+
+    due = stored[REPO].select(REPO)
+    for side in cycle((REPO, ACCOUNT)):
+        other = OPPOSITE[side]
+        offers = current(look_up(network.send(due, side), stored[other], [other], "degree"), other)
+        fresh = _h_index(offers, side).withColumnRenamed("core", "fresh")
+        fell = current(stored[side], side).join(fresh, side).where(F.col("fresh") < F.col("core"))
+        fell = materialize(fell.select(side, "fresh"), "fallen-cores")
+        if fell.isEmpty():
+            return {side: current(values, side) for side, values in stored.items()}
+        lowest = lowered[side].union(fell).groupBy(side).agg(F.min("core").alias("core"))
+        lowered[side] = materialize(lowest, "lowered-cores")
+        due = materialize(network.send(fell, side).select(other).distinct(), "neighbours")
+
+
+def _step(network: Network, cores: DataFrame, side: str) -> DataFrame:
+    """The new `core` of each neighbour of these nodes."""
+    return _h_index(network.send(cores.where(F.col("core") > 1), side), OPPOSITE[side])
+
+
+def _h_index(offers: DataFrame, node: str) -> DataFrame:
+    """For each node, the greatest h such that h of the `core`s offered to it are at least h."""
+    histogram = offers.groupBy(node, "core").count()
     at_least = F.sum("count").over(Window.partitionBy(node).orderBy(F.desc("core")))
     supported = histogram.select(node, F.least("core", at_least).alias("core"))
     return supported.groupBy(node).agg(F.max("core").alias("core"))

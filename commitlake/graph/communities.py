@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from commitlake.graph.network import ACCOUNT, NODE_TYPE, REPO, Network, as_nodes
 from commitlake.operators.components import contract, final_groups
+from commitlake.operators.joins import Join, join_for
 from commitlake.sources.scratch import materialize
 
 
@@ -14,9 +15,8 @@ def communities(network: Network) -> DataFrame:
     accounts, repos = (as_nodes(community_of(network, s, levels), s) for s in (ACCOUNT, REPO))
     members = materialize(accounts.union(repos), "members")
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return members.join(materialize(sizes, "sizes"), "community").select(
-        "node_type", "node", "degree", "community", "community_size"
-    )
+    sized = join_for(network.is_large)(members, materialize(sizes, "sizes"), ["community"])
+    return sized.select("node_type", "node", "degree", "community", "community_size")
 
 
 def community_of(network: Network, side: str, levels: list[DataFrame]) -> DataFrame:
@@ -24,7 +24,8 @@ def community_of(network: Network, side: str, levels: list[DataFrame]) -> DataFr
     nodes = network.degrees(side).withColumn("community", _name(side))
     if not levels:
         return nodes
-    merged = nodes.join(final_groups(levels).toDF("community", "group"), "community", "left")
+    groups = final_groups(levels, join_for(network.is_large))
+    merged = nodes.join(groups.toDF("community", "group"), "community", "left")
     return merged.select(side, "degree", F.coalesce("group", "community").alias("community"))
 
 
@@ -39,12 +40,13 @@ def merge_levels(
     linked nodes ever merge.
     """
     edges = network.links.select(_name(ACCOUNT), _name(REPO), F.lit(1)).toDF("a", "b", "links")
-    volumes = _volumes(edges)
+    volumes, join = _volumes(edges), join_for(network.is_large)
     levels, modularity = [], -1.0
     while network.link_count and len(levels) < max_levels:
-        merges = materialize(_merges(_best_partners(edges, volumes, network.link_count)), "merges")
+        partners = _best_partners(edges, volumes, network.link_count, join)
+        merges = materialize(_merges(partners, join), "merges")
         edges = materialize(
-            contract(edges, merges)
+            contract(edges, merges, join)
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.sum("links").alias("links")),
             "edges",
@@ -84,11 +86,11 @@ def _modularity(volumes: DataFrame, link_count: int) -> float:
     return inside / (2 * link_count) - int(squares) / (2 * link_count) ** 2
 
 
-def _best_partners(edges: DataFrame, volumes: DataFrame, link_count: int) -> DataFrame:
+def _best_partners(edges: DataFrame, volumes: DataFrame, link_count: int, join: Join) -> DataFrame:
     """For each community, the neighbour with the most links to it beyond what chance would give."""
     edges = edges.where(F.col("a") != F.col("b"))
     for end in "ab":
-        edges = edges.join(volumes.select("node", "volume").toDF(end, f"volume_{end}"), end)
+        edges = join(edges, volumes.select("node", "volume").toDF(end, f"volume_{end}"), [end])
     by_chance = F.col("volume_a").cast("double") * F.col("volume_b") / (2 * link_count)
     gaining = edges.withColumn("gain", F.col("links") - by_chance).where(F.col("gain") > 0)
     # Breaking ties by a hash of the edge lets a regular chain pair up all along its length.
@@ -96,7 +98,7 @@ def _best_partners(edges: DataFrame, volumes: DataFrame, link_count: int) -> Dat
     return materialize(_both_ways(gaining).groupBy("node").agg(best.alias("partner")), "partners")
 
 
-def _merges(choices: DataFrame) -> DataFrame:
+def _merges(choices: DataFrame, join: Join) -> DataFrame:
     """Grant the choices that cannot chain up into one sprawling community.
 
     Two that chose each other merge. One that nobody chose follows its partner. The others wait.
@@ -109,7 +111,6 @@ def _merges(choices: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.min("pair"), "node").alias("group")),
         "anchors",
     )
-    followers = choices.join(anchors, "node", "left_anti").join(
-        anchors.withColumnRenamed("node", "partner"), "partner"
-    )
+    unchosen = choices.join(anchors, "node", "left_anti")
+    followers = join(unchosen, anchors.withColumnRenamed("node", "partner"), ["partner"])
     return anchors.union(followers.select("node", "group"))

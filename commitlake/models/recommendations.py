@@ -17,6 +17,7 @@ from commitlake.functions.authors import pushed_by_app
 from commitlake.graph.communities import community_of, merge_levels
 from commitlake.graph.network import ACCOUNT, REPO, Network
 from commitlake.operators.filters import with_values
+from commitlake.operators.joins import join_for
 from commitlake.operators.ranking import top_per_group
 from commitlake.operators.sequence import Ordering, Total, with_preceding
 from commitlake.sources.scratch import materialize
@@ -43,9 +44,10 @@ def recommend(network: Network, top_n: int = 10) -> DataFrame:
         .join(materialize(network.degrees(ACCOUNT), "degrees"), ACCOUNT),
         "interests",
     )
+    places = _places_to_try(interests, top_n, has_hubs=ACCOUNT in network.hubs)
+    favourites = _favourites(members, interests, top_n)
     scores = (
-        _places_to_try(interests, top_n, has_hubs=ACCOUNT in network.hubs)
-        .join(_favourites(members, interests, top_n), ["circle", "place"])
+        join_for(network.is_large)(places, favourites, ["circle", "place"])
         .groupBy(ACCOUNT, REPO)
         .agg(F.max(F.col("links") / F.col("degree") * F.col("share")).alias("score"))
         .join(network.links, [ACCOUNT, REPO], "left_anti")

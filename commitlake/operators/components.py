@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.sources.scratch import materialize
+from commitlake.operators.joins import Join, join_for
+from commitlake.sources.scratch import materialize, stored_bytes
+
+# Above this size of the edges, the rows of hubs are spread over many tasks.
+LARGE_BYTES = 32 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain of 20,000 nodes about ten, each on fewer edges.
     """
     edges = materialize(_simple(edges), "edges")
-    levels = []
+    levels, joins = [], []
     while not levels or not edges.isEmpty():
-        levels.append(materialize(_groups(edges), "groups"))
-        edges = materialize(_simple(contract(edges, levels[-1])), "edges")
-    return final_groups(levels).withColumnRenamed("group", "component")
+        joins.append(join_for(stored_bytes(edges) > LARGE_BYTES))
+        levels.append(materialize(_groups(edges, joins[-1]), "groups"))
+        edges = materialize(_simple(contract(edges, levels[-1], joins[-1])), "edges")
+    return final_groups(levels, joins[0]).withColumnRenamed("group", "component")
 
 
 def least_holders(holdings: DataFrame) -> DataFrame:
@@ -38,16 +43,16 @@ def ties(holdings: DataFrame, holders: DataFrame) -> DataFrame:
     return shared.select(F.col("least").alias("a"), F.col("node").alias("b"))
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def contract(edges: DataFrame, groups: DataFrame, join: Join) -> DataFrame:
     """Replace both ends of each edge by their `group`. A `node` that is not listed stays."""
     for end in "ab":
         listed = groups.select(F.col("node").alias(end), "group")
-        edges = edges.join(listed, end, "left").withColumn(end, F.coalesce("group", end))
+        edges = join(edges, listed, [end], "left").withColumn(end, F.coalesce("group", end))
         edges = edges.drop("group")
     return edges
 
 
-def final_groups(levels: list[DataFrame]) -> DataFrame:
+def final_groups(levels: list[DataFrame], join: Join) -> DataFrame:
     """Where each `node` of the first level ends up, when every level regroups the one before.
 
     Composed from the last, smallest level, so that the first is joined only once.
@@ -55,13 +60,13 @@ def final_groups(levels: list[DataFrame]) -> DataFrame:
     *earlier, final = levels
     for level in reversed(earlier):
         onward = final.select(F.col("node").alias("group"), F.col("group").alias("onward"))
-        final = level.join(onward, "group", "left").select(
+        final = join(level, onward, ["group"], "left").select(
             "node", F.coalesce("onward", "group").alias("group")
         )
     return final
 
 
-def _groups(edges: DataFrame) -> DataFrame:
+def _groups(edges: DataFrame, join: Join) -> DataFrame:
     """Each node points at the least hash among itself and its neighbours, and follows two steps."""
     hash_a, hash_b = F.xxhash64("a"), F.xxhash64("b")
     offers = edges.select(
@@ -71,7 +76,7 @@ def _groups(edges: DataFrame) -> DataFrame:
     )
     parents = offers.groupBy("node").agg(F.min_by("parent", "hash").alias("parent"))
     parents = materialize(parents, "parents")
-    return parents.join(parents.toDF("parent", "group"), "parent").select("node", "group")
+    return join(parents, parents.toDF("parent", "group"), ["parent"]).select("node", "group")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

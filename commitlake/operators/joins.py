@@ -1,14 +1,20 @@
 """Join helpers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Any key that is not among the hottest holds less than a thousandth of the rows. Both numbers
+from commitlake.sources.scratch import materialize
+
+# Any key that is not among the hottest holds less than a thousandth of the rows. These numbers
 # change the cost of a join, never its result.
 MAX_HOT_KEYS = 1024
 MIN_HOT_ROWS = 100
+MAX_SALTS = 1024
+
+Join = Callable[..., DataFrame]
+"""Takes rows, a table, the names of the key and perhaps the kind of join, as `DataFrame.join`."""
 
 
 def hot_keys(table: DataFrame, key: Sequence[str], uses: str = "count") -> DataFrame:
@@ -30,6 +36,28 @@ def look_up(
     return ordinary.unionByName(rows.join(hot, key))
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that counts the rows' keys and spreads the hot ones over many tasks.
+
+    The table's rows for those keys are copied to each of the tasks. `rows` is read twice.
+    """
+    key = list(key)
+    hot = F.broadcast(materialize(hot_keys(rows.groupBy(*key).count(), key), "hot-keys"))
+    hot = hot.withColumnRenamed("count", "_uses")
+    salts = F.least(F.ceil(F.coalesce("_uses", F.lit(1)) / MIN_HOT_ROWS), F.lit(MAX_SALTS))
+    own, every = F.pmod(F.xxhash64(*rows.columns), salts), F.sequence(F.lit(0), salts - 1)
+    salted = rows.join(hot, key, "left").select(*rows.columns, own.alias("_salt"))
+    copied = table.join(hot, key, "left").select(*table.columns, F.explode(every).alias("_salt"))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def join_for(is_large: bool) -> Join:
+    """`salted_join`, or a plain one where even all the rows would not burden a task."""
+    return salted_join if is_large else lambda rows, *arguments: rows.join(*arguments)
+
+
 def with_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `known`, where null equals null."""
     return _filter_by_keys(rows, known, key, "left_semi")

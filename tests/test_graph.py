@@ -88,7 +88,9 @@ def test_distances_equal_a_breadth_first_search(network):
     assert rows_of(centrality.distances(network)) == expected
 
 
-def test_core_numbers_equal_peeling_one_node_at_a_time(network):
+@pytest.mark.parametrize("few_changes", [0, 1])
+def test_core_numbers_equal_peeling_one_node_at_a_time(network, monkeypatch, few_changes):
+    monkeypatch.setattr(centrality, "FEW_CHANGES", few_changes)
     near, left, expected, core = neighbours_of(LINKS), neighbours_of(LINKS), {}, 0
     while left:
         node = min(left, key=lambda n: len(left[n]))

@@ -7,15 +7,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from commitlake.operators import sequence
+from commitlake.operators import components, sequence
 from commitlake.operators.components import connected_components
 from commitlake.operators.dedup import least_per_key
 from commitlake.operators.forest import paths_to_roots
-from commitlake.operators.joins import without_keys
+from commitlake.operators.joins import look_up, salted_join, without_keys
 from commitlake.operators.quantiles import exact_percentile
 from commitlake.operators.sequence import Last, Ordering, Total, as_of_join, with_preceding
 from commitlake.operators.spans import merge_spans, spans_of
 from commitlake.schemas import LONG, TIMESTAMP, record
+from commitlake.session import session_setting
 from tests.building import at, frame
 from tests.comparing import assert_same_table, in_order, rows_of
 
@@ -103,7 +104,9 @@ def test_spans_break_only_at_pauses_longer_than_the_gap(spark):
     assert rows_of(merged) == [(1, instants[i], instants[j]) for i, j in ((0, 2), (3, 4), (5, 5))]
 
 
-def test_components_cover_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("large_bytes", [components.LARGE_BYTES, 2000])
+def test_components_cover_long_chains_and_large_stars(spark, monkeypatch, large_bytes):
+    monkeypatch.setattr(components, "LARGE_BYTES", large_bytes)
     chain = random.Random(4).sample(range(500), 500)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300))]
     edges += [(2000, 2001), (2001, 2000), (2000, 2000), (3000, 3000)]
@@ -124,3 +127,18 @@ def test_paths_reach_the_roots_of_deep_trees(spark):
         expected[node] = (root, so_far + distance)
     paths = paths_to_roots(numbers(spark, steps, "node", "target", "distance"))
     assert rows_of(paths) == [(node, *expected[node]) for node in range(2, 700)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joins_for_hot_keys_equal_a_plain_join_and_spread_them(spark, how):
+    keyed = [(n % 3 and n % 700, n) for n in range(3000)] + [(None, 0)] * 150
+    rows = numbers(spark, keyed, "k", "n")
+    table = rows.groupBy("k").count().where("k IS NULL OR k < 600")
+    expected = rows.join(table, "k", how).toArrow()
+    assert_same_table(look_up(rows, table, ["k"], "count", how), expected)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            salted = salted_join(rows, table, ["k"], how)
+            salted = salted.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_table(salted.drop_columns("task"), expected)
+    assert len({task for key, task in rows_of(salted, "k", "task") if key == 0}) > 3
