@@ -68,9 +68,9 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Replace `token_ids`, and any earlier `text`, by the text of the ids. Null has none."""
+    """For every row, `doc_id` and the `text` of its `token_ids`, which is empty for null."""
     bpe = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    rows = encoded.drop("text").withColumn("token_ids", F.coalesce("token_ids", F.array()))
+    rows = encoded.select("doc_id", F.coalesce("token_ids", F.array()).alias("token_ids"))
     return derive(rows, ["token_ids"], lambda ids: (bpe.value.decode(ids),), "text string")
 
 

@@ -21,7 +21,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema)
     return rows.mapInArrow(function, schema)
 
 
-def derive(rows: DataFrame, inputs: list[str], function: Callable[..., tuple], outputs: str):
+def derive(
+    rows: DataFrame, inputs: list[str], function: Callable[..., tuple], outputs: str
+) -> DataFrame:
     """Replace the `inputs` columns by the `outputs`, given as DDL, that a function makes of them.
 
     The function takes the values of one row and returns a tuple. Other columns pass through.
@@ -39,7 +41,9 @@ def derive(rows: DataFrame, inputs: list[str], function: Callable[..., tuple], o
     return map_batches(rows, run, schema)
 
 
-def stream(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]], outputs: str):
+def stream(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]], outputs: str
+) -> DataFrame:
     """Pass each partition's rows, in order, through a generator of tuples with the given DDL.
 
     Results leave as soon as the generator has read a further slice, so neither side piles up.
