@@ -1,6 +1,8 @@
 """Streaming jobs that journal their input by date and recompute only the keys of each batch."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -55,13 +57,15 @@ class JournaledJob(StreamJob):
         keys = entries.withColumn("shift", shifts).withColumn("date", F.date_add("date", "shift"))
         journal = self.journal(entries.schema)
         dates = journal.table.partitions_of(keys)
-        journal.add(entries, dates)
-        self._after_journaling(batch, entries, journal)
+        with self._journaling(batch, entries, journal):
+            journal.add(entries, dates)
         affected = with_keys(journal.entries(dates), keys, ["date", *self.key])
         self._add(self.derive(affected), dates)
 
-    def _after_journaling(self, batch: DataFrame, entries: DataFrame, journal: ChangeLog) -> None:
-        """A chance to correct the journal before anything is derived from it."""
+    @contextmanager
+    def _journaling(self, batch: DataFrame, entries: DataFrame, journal: ChangeLog) -> Iterator:
+        """What must happen just before and after the entries are added to the journal."""
+        yield
 
     def _add(self, figures: DataFrame, dates: set[Partition]) -> None:
         self.figures.add(figures, dates)
@@ -80,11 +84,15 @@ class CountingJob(JournaledJob):
             batch = batch.withColumn("file", F.lit(batch_id).cast(LONG))
         super().apply(batch, batch_id)
 
-    def _after_journaling(self, batch: DataFrame, entries: DataFrame, journal: ChangeLog) -> None:
+    @contextmanager
+    def _journaling(self, batch: DataFrame, entries: DataFrame, journal: ChangeLog) -> Iterator:
+        """Files are noted first and forgotten last, so that a stop leaves no entry behind."""
         if not (root := root_of(batch)):
+            yield
             return
         counted = ChangeLog(self.spark, f"{self.state}/files", _FILES)
         counted.add(entries.select("file", "date").distinct())
+        yield
         gone = counted.entries().join(listed_files(self.spark, root), "file", "left_anti")
         gone = materialize(gone, "gone-files")
         if dates := journal.table.partitions_of(gone):
