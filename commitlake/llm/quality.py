@@ -109,7 +109,7 @@ def _words_in_repeated_windows(words: list[bytes]) -> int:
 
 
 def _grouped_points(measured: DataFrame, min_group_size: int) -> DataFrame:
-    """Add the transformed statistics as `point`, and name the `group` that is to judge them.
+    """Add the transformed statistics as `point`, and name the `group` to compare them with.
 
     The logarithm and the arcsine root bring a mean length and a share closer to normal.
     """
