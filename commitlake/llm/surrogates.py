@@ -30,8 +30,8 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
 
     A text without personal data, null or empty ones too, is left exactly as it is. Repeated rows
     get equal results, and ids may be null. All other columns pass through, except an earlier
-    `replaced`, and an empty table gives an empty result. The texts are read twice and shuffled at
-    most once. Spark's plans and event logs reveal the secret, so they need the same protection.
+    `replaced`, and an empty table gives an empty result. The texts are read twice and shuffled
+    once. Spark's plans and event logs reveal the secret, so they need the same protection.
     """
     mentions = materialize(find_mentions(documents), "mentions")
     found = mentions.groupBy(*_ENTITY).agg(F.count("*").alias("uses"))
@@ -40,7 +40,8 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     edits = replaced.groupBy("document").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
     rows = documents.select(document_key(), F.struct("*").alias("row"))
-    edited = rows.join(materialize(edits, "edits"), "document", "left")
+    # The edits grow with the corpus, so they are never broadcast and every size gets one plan.
+    edited = rows.join(materialize(edits, "edits").hint("merge"), "document", "left")
     text = F.col("row.text").cast("string")
     between = F.split(text, entities.mention_pattern(entities.name_words(text)))
     rewritten = F.when(F.isnull("edits"), text).otherwise(_interleave(between, F.col("edits.text")))
