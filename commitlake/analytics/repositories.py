@@ -18,21 +18,22 @@ def monthly_rollup(activity: DataFrame) -> DataFrame:
     """
     month, owner, repo = group = "month_start", "repo_owner", "repo_name"
     rows = with_values(activity, "date", owner, repo).withColumn(month, month_start())
-    levels = [group[:depth] for depth in (3, 2, 1)]
-    authors = rows.groupBy(*group, "author_name").agg(
-        F.sum("commits").alias("commits"), F.bit_or(day_bit()).alias("days")
+    values = "event_id", "author_name"
+    reduced = rows.groupingSets([[*group, value] for value in values], *group, *values).agg(
+        # Every commit is in a push's row and in an author's, and counts only in the latter.
+        (F.sum("commits") * F.grouping("event_id")).alias("commits"),
+        F.bit_or(day_bit()).alias("days"),
     )
-    by_authors = authors.groupingSets(levels, *group).agg(
+    levels = [[*group[:depth], *values] for depth in (3, 2, 1)]
+    distinct = reduced.groupingSets(levels, *group, *values).agg(
+        F.sum("commits").alias("commits"), F.bit_or("days").alias("days")
+    )
+    counted = distinct.groupBy(*group).agg(
         F.sum("commits").alias("commit_count"),
-        F.count_distinct("author_name").alias("contributor_count"),
+        F.count("event_id").alias("push_count"),
+        F.count("author_name").alias("contributor_count"),
         F.bit_count(F.bit_or("days")).cast("long").alias("active_days"),
     )
-    pushes = rows.select(*group, "event_id").distinct().groupingSets(levels, *group)
-    by_pushes = pushes.agg(F.count_distinct("event_id").alias("push_count"))
-
-    both = by_authors.unionByName(by_pushes, allowMissingColumns=True)
-    counts = ("commit_count", "push_count", "contributor_count", "active_days")
-    counted = both.groupBy(*group).agg(*(F.max(name).alias(name) for name in counts))
     level = F.when(F.isnull(owner), "all").when(F.isnull(repo), "owner").otherwise("repo")
     return counted.select(level.alias("level"), "*")
 

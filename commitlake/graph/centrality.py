@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.graph.network import ACCOUNT, OPPOSITE, REPO, Network, as_nodes
-from commitlake.operators.joins import look_up
-from commitlake.sources.scratch import materialize, scratch_path
+from commitlake.operators.joins import LARGE_BYTES, join_for
+from commitlake.sources.scratch import materialize, scratch_path, stored_bytes
 
 # How many steps along the links are planned as one query before their result is stored.
 STEPS_PER_QUERY = 4
@@ -117,18 +117,20 @@ def _follow_changes(network: Network, cores: dict[str, DataFrame]) -> dict[str,
         changed = rows.join(lowered[side].toDF(side, "lower"), side, "left")
         return changed.withColumn("core", F.least("core", "lower").cast("int")).drop("lower")
 
-    due = stored[REPO].select(REPO)
+    around = network.links
     for side in cycle((REPO, ACCOUNT)):
-        other = OPPOSITE[side]
-        offers = current(look_up(network.send(due, side), stored[other], [other], "degree"), other)
-        fresh = _h_index(offers, side).withColumnRenamed("core", "fresh")
-        fell = current(stored[side], side).join(fresh, side).where(F.col("fresh") < F.col("core"))
-        fell = materialize(fell.select(side, "fresh"), "fallen-cores")
+        other, join = OPPOSITE[side], join_for(stored_bytes(around) > LARGE_BYTES)
+        offers = current(join(around, stored[other], [other]), other)
+        before = current(stored[side], side).select(side, F.col("core").alias("old"))
+        fell = before.join(_h_index(offers, side).toDF(side, "new"), side).where("new < old")
+        fell = materialize(fell, "fallen-cores")
         if fell.isEmpty():
             return {side: current(values, side) for side, values in stored.items()}
-        lowest = lowered[side].union(fell).groupBy(side).agg(F.min("core").alias("core"))
-        lowered[side] = materialize(lowest, "lowered-cores")
-        due = materialize(network.send(fell, side).select(other).distinct(), "neighbours")
+        lowest = lowered[side].union(fell.drop("old")).groupBy(side).agg(F.min("core"))
+        lowered[side] = materialize(lowest.toDF(side, "core"), "lowered-cores")
+        # A neighbour only loses support if the fall passes its own value.
+        due = offers.join(fell, side).where("new < core AND core <= old").select(other).distinct()
+        around = materialize(network.send(materialize(due, "neighbours"), other), "links")
 
 
 def _step(network: Network, cores: DataFrame, side: str) -> DataFrame:

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.joins import Join, join_for
+from commitlake.operators.joins import LARGE_BYTES, Join, join_for
 from commitlake.sources.scratch import materialize, stored_bytes
 
-# Above this size of the edges, the rows of hubs are spread over many tasks.
-LARGE_BYTES = 32 << 20
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` for each `node` that is linked to another by the edges (`a`, `b`).

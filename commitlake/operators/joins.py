@@ -13,6 +13,9 @@ MAX_HOT_KEYS = 1024
 MIN_HOT_ROWS = 100
 MAX_SALTS = 1024
 
+# A stored table of at most this size is no burden even for a single task.
+LARGE_BYTES = 32 << 20
+
 Join = Callable[..., DataFrame]
 """Takes rows, a table, the names of the key and perhaps the kind of join, as `DataFrame.join`."""
 
