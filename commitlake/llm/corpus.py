@@ -35,8 +35,9 @@ def document_key() -> Column:
     A hash of the text stands beside the id, so that rows with a null or reused id stay apart.
     Rows with the same id and the same text are repeats of one document.
     """
-    parts = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")
-    return F.struct(*parts).alias("document")
+    key = F.struct("doc_id", F.xxhash64(text_of()))
+    # Stored keys have nullable fields. With any other type, a join would cast and shuffle anew.
+    return key.cast(record(doc_id=LONG, text_hash=LONG)).alias("document")
 
 
 def standard_columns(rows: DataFrame) -> DataFrame:

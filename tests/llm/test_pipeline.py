@@ -7,6 +7,8 @@ import pytest
 
 import corpus_pipeline
 from commitlake.llm import corpus
+from commitlake.session import session_setting
+from commitlake.sources.scratch import materialize
 from tests.building import arrow_table
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, prose
@@ -43,3 +45,11 @@ def test_a_stage_takes_an_empty_table_with_extra_columns(spark, folder, name, st
     assert result.isEmpty()
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == documents(spark, [], clashing=False).dtypes
+
+
+def test_keeping_documents_shuffles_their_texts_once(spark, sample_data, capsys):
+    docs = corpus.documents(spark, sample_data)
+    kept = materialize(docs.select(corpus.document_key()), "kept")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        corpus.keep_once(docs, kept).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
