@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from commitlake.bronze import ingest, quarantine
 from commitlake.catalogue import ready_made_queries
 from commitlake.functions.time import days_from_to
-from commitlake.gold import publishing, reconciliation
-from commitlake.plans import lake, stages
+from commitlake.gold import export, publishing, reconciliation
+from commitlake.plans import lake, migration, stages
 from commitlake.session import build_session
 from commitlake.silver import audit, compaction, repair
 from commitlake.silver.loading import open_silver
@@ -53,6 +53,9 @@ _ARGUMENTS = {
     "--bronze": {"required": True, "help": "root of the hourly folders"},
     "--silver": {"required": True, "help": "folder, or table:<name>"},
     "--gold": {"required": True, "help": "folder, or table:<namespace>"},
+    "--folder": {"required": True, "help": "gets one subfolder for each table"},
+    "--namespace": {"required": True, "help": "of the catalog tables, such as lake.db"},
+    "--then-load": {"metavar": "EVENTS", "help": "Parquet table of events to load afterwards"},
     "--table": {"required": True, "help": "location of the table to write"},
     "--only": {"nargs": "+", "choices": GOLD_BY_NAME, "default": list(GOLD_BY_NAME)},
     "--top-n": {"type": int, "help": "length of the rankings (default: each table's own)"},
@@ -161,6 +164,20 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     table.in_reading_order(table.open(spark, args.gold).read()).show()
 
 
+@_command("export", "--gold", "--folder", "--only")
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the gold tables as JSON lines in reading order."""
+    export.export_gold(spark, args.gold, args.folder, [GOLD_BY_NAME[name] for name in args.only])
+
+
+@_command("migrate", "--lake", "--namespace", "--then-load")
+def _migrate(spark: SparkSession, args: Arguments) -> None:
+    """Copy a folder lake into catalog tables of --table-format, and check the copies."""
+    catalog = migration.migrate(spark, args.lake, args.namespace, args.table_format)
+    if args.then_load:
+        migration.load_and_maintain(catalog, spark.read.parquet(args.then_load))
+
+
 @_command("load", "--events", "--lake", "--load-id", "--retry-pause")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Append a batch of events to silver, then publish gold."""

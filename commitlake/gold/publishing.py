@@ -31,6 +31,7 @@ class GoldTable:
     label: str
     measure: str
     ascending: Mapping[str, bool]
+    table_format: str | None = None
 
     def with_options(self, **options: int) -> "GoldTable":
         """The same table, built with other parameters such as `top_n`."""
@@ -38,10 +39,11 @@ class GoldTable:
 
     def open(self, spark: SparkSession, gold_root: str) -> Table:
         """The stored table under a folder or namespace."""
-        return open_table(spark, child_location(gold_root, self.name), self.layout)
+        location = child_location(gold_root, self.name)
+        return open_table(spark, location, self.layout, self.table_format)
 
     def in_reading_order(self, rows: DataFrame) -> DataFrame:
-        """The rows sorted for display. Writes do not need this."""
+        """The rows sorted for display or export. Stored tables have no order."""
         return rows.orderBy(list(self.ascending), ascending=list(self.ascending.values()))
 
 

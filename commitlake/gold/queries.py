@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.gold import branches, consistency, health, publishing, reconciliation
+from commitlake.gold import branches, consistency, export, health, publishing, reconciliation
 from commitlake.gold.activity import human_activity, repo_days
 from commitlake.gold.publishing import BRANCHES, CONSISTENCY, HEALTH, GoldTable, Touched
 from commitlake.schemas import BY_DAY, BY_MONTH
@@ -103,6 +103,14 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile(history.union(missing_rows(batch, history)), gold_root)
 
 
+def gold_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the gold tables as JSON lines in reading order, and number the lines read back."""
+    gold_root, folder = scratch_path(spark, "gold"), scratch_path(spark, "export")
+    publishing.publish(datasets.commits(spark, data_dir), gold_root)
+    export.export_gold(spark, gold_root, folder)
+    return export.exported_lines(spark, folder)
+
+
 def _published(spark: SparkSession, data_dir: str, table: GoldTable, **options: int) -> DataFrame:
     gold_root = _publish_history(spark, data_dir, table.with_options(**options))
     return table.in_reading_order(table.open(spark, gold_root).read())

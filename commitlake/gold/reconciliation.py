@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from commitlake.gold.activity import shared_activity
 from commitlake.gold.publishing import GOLD_TABLES, GoldTable
-from commitlake.schemas import BY_DAY, INT
 
 
 def reconcile(
@@ -41,7 +40,7 @@ def _compared(table: GoldTable, activity: DataFrame, gold_root: str) -> DataFram
     copies = both.groupBy(*columns).agg(
         F.count_if(is_stored).alias("stored"), F.count_if(~is_stored).alias("expected")
     )
-    partition = (name if name in columns else F.lit(None).cast(INT).alias(name) for name in BY_DAY)
+    partition = table.layout.calendar_columns()
     return copies.groupBy(F.lit(table.name).alias("gold_table"), *partition).agg(
         F.sum("stored").alias("stored_rows"),
         F.sum("expected").alias("expected_rows"),

@@ -201,3 +201,21 @@ FROM (
     UNION ALL {_reconciled(contributor_consistency, "NULL::INT")}
 )
 """
+
+GOLD_EXPORT = f"""
+SELECT 'repo_health' AS gold_table, row_number() OVER (ORDER BY date, rank) AS position,
+    year, month, day, repo_name, NULL::VARCHAR AS branch, NULL::VARCHAR AS contributor,
+    NULL::VARCHAR AS contributor_email, health_flag AS label, commit_count AS total
+FROM ({REPO_HEALTH})
+UNION ALL
+SELECT 'branch_activity',
+    row_number() OVER (ORDER BY date, repo_name, commit_count DESC, branch NULLS FIRST),
+    year, month, day, repo_name, branch, NULL, NULL, activity_flag, commit_count
+FROM ({BRANCH_ACTIVITY})
+UNION ALL
+SELECT 'contributor_consistency',
+    row_number() OVER (ORDER BY month, year NULLS FIRST, repo_name, contributor, contributor_email),
+    year, month, NULL, repo_name, NULL, contributor, contributor_email, consistency_level,
+    active_days
+FROM ({CONTRIBUTOR_CONSISTENCY})
+"""

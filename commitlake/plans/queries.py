@@ -1,8 +1,10 @@
 """Ready-made runs of the jobs, each on a new scratch lake."""
 
 import datetime as dt
+import uuid
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,10 @@ from pyspark.sql import functions as F
 from commitlake.bronze.queries import landed_bronze, open_source
 from commitlake.gold.publishing import publish, stored_summary
 from commitlake.plans.lake import Lake, append_and_publish, run_cycle
+from commitlake.plans.migration import LakeTables, compare_lakes, load_and_maintain, migrate
 from commitlake.plans.stages import InputNotReady, run_silver
+from commitlake.session import run_together
+from commitlake.silver.heads import upsert_heads
 from commitlake.silver.loading import open_silver
 from commitlake.silver.queries import stored_silver
 from commitlake.sources import datasets
@@ -63,3 +68,30 @@ def hourly_end_to_end(
         with suppress(InputNotReady):
             run_cycle(runs.where(chosen), source, lake)
     return stored_summary(spark, lake.gold)
+
+
+def catalog_migration(
+    spark: SparkSession, data_dir: str, table_format: str = "parquet"
+) -> DataFrame:
+    """Move a folder lake into a catalog, load the waiting events there, and compare both lakes.
+
+    The session's catalog gains a namespace of a unique name, whose files lie in scratch space.
+    """
+    root, history = scratch_path(spark, "lake"), datasets.commits(spark, data_dir)
+    folders = LakeTables.in_folder(spark, root)
+    run_together(
+        spark,
+        [
+            partial(folders.silver.append, history),
+            partial(upsert_heads, folders.heads, history),
+            partial(publish, history, folders.gold_root),
+        ],
+    )
+    namespace = f"commitlake_{uuid.uuid4().hex}"
+    spark.sql(
+        "CREATE NAMESPACE IDENTIFIER(:name) LOCATION :folder",
+        args={"name": namespace, "folder": scratch_path(spark, "catalog")},
+    )
+    catalog = migrate(spark, root, namespace, table_format)
+    load_and_maintain(catalog, datasets.events(spark, data_dir))
+    return compare_lakes(folders, catalog)

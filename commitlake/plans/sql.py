@@ -4,7 +4,13 @@ from collections.abc import Callable
 
 from commitlake.bronze.sql import PARSED_EVENTS, PICKED_HOURS
 from commitlake.gold.sql import branch_activity, contributor_consistency, overwritten, repo_health
-from commitlake.silver.sql import APPENDED_SILVER, cleaned, merged
+from commitlake.silver.sql import (
+    APPENDED_SILVER,
+    BRANCH_HEADS_UPSERT,
+    SILVER_INCREMENTAL_MERGE,
+    cleaned,
+    merged,
+)
 
 
 def _summary(health: str, branches: str, consistency: str) -> str:
@@ -42,6 +48,30 @@ def _landed_by(runs: str) -> str:
     return cleaned(f"(FROM {PARSED_EVENTS} WHERE dump_hour IN ({hours}))")
 
 
+def _migrated(name: str, old: str, new: str, partition: str = "year, month, day") -> str:
+    """Per partition, the rows of `old` and `new`, and those of `new` that `old` does not have."""
+    return f"""(
+    WITH old AS ({old}), new AS ({new}), sides AS (
+        SELECT *, 1 AS was, 0 AS now FROM old UNION ALL BY NAME
+        SELECT *, 0 AS was, 1 AS now FROM new
+    )
+    SELECT '{name}' AS table_name, {partition},
+        sum(was)::BIGINT AS folder_rows, sum(now)::BIGINT AS catalog_rows,
+        sum(if(was = 0, now, 0))::BIGINT AS changed_rows
+    FROM (SELECT * EXCLUDE (was, now), sum(was) AS was, sum(now) AS now FROM sides GROUP BY ALL)
+    GROUP BY ALL
+    )"""
+
+
+def _republished(build: Callable[[str], str], partition: str = "year, month, day") -> str:
+    new = f"""
+    WITH fresh AS ({build("loaded")})
+    FROM fresh UNION ALL
+    FROM old WHERE [{partition}]::VARCHAR NOT IN (SELECT [{partition}]::VARCHAR FROM fresh)
+    """
+    return _migrated(build.__name__, build("silver_commits"), new, partition)
+
+
 BRONZE_TO_SILVER = cleaned(PARSED_EVENTS)
 
 SILVER_TO_GOLD = _published_once("silver_commits")
@@ -56,3 +86,16 @@ WITH after_first AS ({_landed_by("started_at < TIMESTAMPTZ '2025-02-01 00:00:00+
     _published_twice(branch_activity, "date"),
     _published_twice(contributor_consistency, "year, month"),
 )
+
+CATALOG_MIGRATION = f"""
+WITH loaded AS ({SILVER_INCREMENTAL_MERGE})
+{_migrated("silver", "FROM silver_commits", "FROM loaded")}
+UNION ALL {_republished(repo_health)}
+UNION ALL {_republished(branch_activity)}
+UNION ALL {_republished(contributor_consistency, "year, month, NULL::INT")}
+UNION ALL
+SELECT 'branch_heads', NULL, NULL, NULL, count(*) FILTER (change <> 'inserted'), count(*),
+    count(*) FILTER (change <> 'unchanged')
+FROM ({BRANCH_HEADS_UPSERT})
+HAVING count(*) > 0
+"""

@@ -18,9 +18,9 @@ _LAYOUT = Layout(
 )
 
 
-def open_heads(spark: SparkSession, location: str) -> ChangeLog:
+def open_heads(spark: SparkSession, location: str, table_format: str | None = None) -> ChangeLog:
     """The table of branch heads at a location."""
-    return ChangeLog(spark, location, _LAYOUT, branch_heads)
+    return ChangeLog(spark, location, _LAYOUT, branch_heads, table_format)
 
 
 def branch_heads(commits: DataFrame) -> DataFrame:

@@ -35,12 +35,13 @@ class ChangeLog:
         location: str,
         layout: Layout,
         merge: Callable[[DataFrame], DataFrame] = lambda entries: entries.distinct(),
+        table_format: str | None = None,
     ):
         if not layout.partition_by:
             schema = T.StructType([*layout.schema, *record(**{_WHOLE: INT})])
             layout = replace(layout, schema=schema, partition_by=(_WHOLE,))
         self.location = location
-        self.table = open_table(spark, location, layout)
+        self.table = open_table(spark, location, layout, table_format)
         self.merge = merge
 
     def entries(self, partitions: Collection[Partition] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from commitlake.schemas import BY_DAY, INT
 from commitlake.session import session_setting
 from commitlake.sources import filesystem
 from commitlake.sources.scratch import materialize
@@ -40,6 +41,11 @@ class Layout:
     partition_by: tuple[str, ...]
     small_partitions: bool = False
 
+    def calendar_columns(self) -> list[Column]:
+        """`year`, `month` and `day`, each null unless the table is partitioned by it."""
+        unused = F.lit(None).cast(INT)
+        return [F.col(name) if name in self.partition_by else unused.alias(name) for name in BY_DAY]
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
