@@ -11,7 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from commitlake.llm.names import ALPHABETS, GIVEN_NAMES, SURNAME_ENDINGS, TITLES
+from commitlake.llm.names import (
+    ALPHABETS,
+    FUNCTION_WORDS,
+    GIVEN_NAMES,
+    PARTICLES,
+    STREET_SUFFIXES,
+    STREETS_AFTER_NAME,
+    STREETS_AFTER_NUMBER,
+    STREETS_BEFORE_NAME,
+    SURNAME_ENDINGS,
+    TITLES,
+)
 
 # From this attempt on, the parts of an IPv4 address need not keep their numbers of digits.
 ANY_OCTET_ATTEMPT = 4
@@ -20,6 +31,10 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _CAPITALIZED = r"\p{Lu}\p{Ll}{1,40}+"
 _SURNAME = rf"(?:O['’]|Mc|Mac)?{_CAPITALIZED}"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_STREET_NAME = rf"{_PARTICLES}{_SURNAME}(?:[ -]{_SURNAME}){{0,2}}"
+_STREET_SUFFIX = "|".join(STREET_SUFFIXES)
+_HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?(?![.-]\d| \d{4}[ -]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _KEY_PREFIX = "A[KS]IA|gh[opsu]_|sk_live_|xox[bp]-"
@@ -92,6 +107,14 @@ def _address(draw: Draw) -> Column:
     return F.array_join(parts, "@")
 
 
+def _street(draw: Draw) -> Column:
+    """Another house in another street of the same kind."""
+    words = "|".join([*STREETS_AFTER_NAME, *STREETS_AFTER_NUMBER, *STREETS_BEFORE_NAME]).lower()
+    stays = F.lit(rf"{_START}(?:{words})(?:$| {_PARTICLES})|(?:{_STREET_SUFFIX})(?= \d)")
+    moved = scramble(draw.value, draw.seed, ("0", "123456789", *filter(str.isalpha, ALPHABETS)))
+    return F.overlay(moved, F.regexp_substr(draw.value, stays), F.regexp_instr(draw.value, stays))
+
+
 def _ipv4(draw: Draw) -> Column:
     def octet(old: Column, index: Column) -> Column:
         digits = F.when(draw.attempt < ANY_OCTET_ATTEMPT, F.length(old)).otherwise(0)
@@ -203,6 +226,15 @@ STRUCTURED = (
         separators=" ().-",
         is_valid=lambda value: F.length(value) >= 8,
     ),
+    Kind(
+        "street_address",
+        rf"{_HOUSE} {_STREET_NAME} (?:{'|'.join(STREETS_AFTER_NAME)})"
+        rf"|{_HOUSE},? (?:{'|'.join(STREETS_AFTER_NUMBER)}) {_STREET_NAME}"
+        rf"|(?=\p{{Lu}})(?:(?:{'|'.join(STREETS_BEFORE_NAME)}) {_STREET_NAME},?"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,40}}(?:{_STREET_SUFFIX})) {_HOUSE}",
+        _street,
+        separators=",",
+    ),
 )
 
 KINDS = (
@@ -223,14 +255,21 @@ def kind_of(mention: Column) -> Column:
 
 
 def name_words(text: Column) -> Column:
-    """The words of the names in a text: a title or a known given name, and then a surname."""
+    """The capitalized words of the names in a text.
+
+    A name starts with a title or a known given name. More given names, initials and particles may
+    follow, and then one or two other words, so that an unknown given name does not hide a surname.
+    """
+    no_names = "|".join([*TITLES, *FUNCTION_WORDS, *STREETS_BEFORE_NAME])
+    surname = rf"{_SURNAME}(?:-{_SURNAME})?{_END}"
+    word = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}(?!(?:{no_names}){_END}){surname}"
     person = (
-        rf"(?={_CAPITALIZED}\.? \p{{Lu}}){_START}(?:(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN}) ))"
-        rf"((?:(?:{_GIVEN}) ){{0,3}}+(?!(?:{_GIVEN}|{'|'.join(TITLES)}){_END})"
-        rf"{_SURNAME}(?:-{_SURNAME})?){_END}"
+        rf"(?={_CAPITALIZED}\.? {_PARTICLES}\p{{Lu}}){_START}"
+        rf"(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?=(?:{_GIVEN}) ))"
+        rf"((?:(?:{_GIVEN}) ){{0,3}}+(?!(?:{_GIVEN}){_END}){word}(?: (?!(?:{_GIVEN}) ){word})?)"
     )
     people = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
-    return F.array_distinct(F.regexp_extract_all(people, F.lit("[^ -]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(people, F.lit(_SURNAME), 0))
 
 
 def mention_pattern(names: Column) -> Column:

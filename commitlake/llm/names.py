@@ -1,4 +1,4 @@
-"""Word lists and alphabets for finding personal names and making up new ones."""
+"""Word lists and alphabets for finding the names of people and streets, and making up new ones."""
 
 # Common given names by script and gender. None of them is also an everyday word.
 GIVEN_NAMES = {
@@ -22,6 +22,20 @@ GIVEN_NAMES = {
 # Titles after which a capitalized word is a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Small words that lead a surname or a street's name. They stay.
+PARTICLES = "da de del den der des di du la le van von".split()
+
+# Everyday words that headings capitalize. They end a name.
+FUNCTION_WORDS = (
+    "And Are As At But By Der Die Et For From Has In Is Of On Or Says That The To Und Was With"
+).split()
+
+# Kinds of street, by where they stand: 12 Elm Street, 12 rue Vaneau, Calle Mayor 12, Elmweg 12.
+STREETS_AFTER_NAME = "Avenue Boulevard Drive Lane Road Street".split()
+STREETS_AFTER_NUMBER = "avenue boulevard chemin impasse rue".split()
+STREETS_BEFORE_NAME = "Avenida Calle Paseo Plaza".split()
+STREET_SUFFIXES = "allee gasse platz strasse straße weg".split()
+
 # Endings that show the gender or descent of a surname, and therefore stay.
 SURNAME_ENDINGS = "dóttir son ska ski ova eva ов ова ев ева ин ина ский ская ος ου ης".split()
 
