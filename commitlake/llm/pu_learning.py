@@ -13,7 +13,9 @@ import numpy as np
 
 STEPS = 400
 LEARNING_RATE = 0.1
-RIDGE = 1e-5
+
+# The penalty on the weights is this over the number of positives, so it fades as evidence grows.
+RIDGE = 0.02
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,14 @@ def fit_nnpu(
     base_rate = min(prior, max_base_rate)
     max_bias = math.log(base_rate / (1 - base_rate))
     parameters = np.append(np.zeros(examples.n_features), max_bias)
-    weights = parameters[:-1]
+    weights, ridge = parameters[:-1], RIDGE / examples.is_positive.sum()
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         products = examples.values * weights[examples.columns]
         margins = np.bincount(examples.rows, products, len(examples.is_positive)) + parameters[-1]
         slopes = risk_slopes(margins, examples.is_positive, prior)
         pulls = np.bincount(examples.columns, examples.values * slopes[examples.rows], len(weights))
-        gradient = np.append(pulls + RIDGE * weights, slopes.sum())
+        gradient = np.append(pulls + ridge * weights, slopes.sum())
 
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.corpus import text_of
@@ -29,10 +29,16 @@ MAX_POSITIVES = 10_000
 MAX_UNLABELLED = 30_000
 MAX_TERMS = 20_000
 
-# A term needs this log-likelihood ratio for being more frequent in toxic texts than in the corpus,
-# and this estimated share of toxic texts among those that use it.
-MIN_EVIDENCE = 7.0
-MIN_PRECISION = 0.4
+# A term needs this log-likelihood ratio for being denser in toxic texts than in the corpus, and
+# this estimated share of its summed density must lie in toxic texts.
+MIN_EVIDENCE = 3.0
+MIN_PRECISION = 0.3
+
+# Every text counts as this much longer, so that one stray word does not condemn a short one.
+PADDING_WORDS = 200
+
+# Densities are summed as integers, so that the order of the rows cannot change a sum.
+_DENSITY_UNITS = 1 << 20
 
 _WORD = re.compile(r"\w{1,40}")
 
@@ -112,14 +118,14 @@ def terms_of(text: str) -> list[str]:
     return words + [f"{word[:STEM_CHARS]}-" for word in words]
 
 
-def densities(text: str, known: Mapping[str, object]) -> dict[str, float]:
-    """For each known term in a text, roughly its uses per hundred words, and at most 1.
+def densities(text: str, known: Mapping[str, object] | None = None) -> dict[str, float]:
+    """For each term in a text, or each `known` one, roughly its uses per hundred words, up to 1.
 
     Length weighs less than in proportion, so that a long text cannot hide a toxic passage easily.
     """
     terms = terms_of(text)
-    size = (0.5 + len(terms) / 200) ** 0.8
-    counts = Counter(filter(known.__contains__, terms))
+    size = ((len(terms) / 2 + PADDING_WORDS) / 100) ** 0.8
+    counts = Counter(terms if known is None else filter(known.__contains__, terms))
     return {term: min(count / size, 1.0) for term, count in counts.items()}
 
 
@@ -143,12 +149,24 @@ def _fit(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> ToxicityM
 
 
 def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, prior: float) -> list[str]:
-    """The terms that toxic texts use much more often than chance explains, the clearest first."""
-    used = derive(sample, ["text"], lambda text: ([*{*terms_of(text)}],), "terms array<string>")
+    """The terms that toxic texts use much more densely than chance explains, the clearest first.
+
+    Counting the texts that hold a term would mislead, because a long text holds nearly every term.
+    """
+
+    def measure(text: str) -> tuple[list[str], list[float]]:
+        found = densities(text)
+        return list(found), list(found.values())
+
+    def total(side: Column) -> Column:
+        units = F.when(side, F.ceil(F.col("density") * _DENSITY_UNITS)).otherwise(0)
+        return F.sum(units) / _DENSITY_UNITS
+
+    used = derive(sample, ["text"], measure, "term array<string>, density array<float>")
     uses = (
-        used.select("is_positive", F.explode("terms").alias("term"))
+        used.select("is_positive", F.inline(F.arrays_zip("term", "density")))
         .groupBy("term")
-        .agg(F.count_if("is_positive").alias("toxic"), F.count_if(~used.is_positive).alias("other"))
+        .agg(total(used.is_positive).alias("toxic"), total(~used.is_positive).alias("other"))
     )
     toxic, other = F.col("toxic"), F.col("other")
     rate = (toxic + other) / (positives + unlabelled)

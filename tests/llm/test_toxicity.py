@@ -45,6 +45,15 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_are_left_alone(spark):
     assert model.score(prose(1, 5000) + insulting(1) * 40) >= toxicity.THRESHOLD
 
 
+def test_a_term_counts_although_long_clean_texts_mention_it(spark):
+    rows = [(n, insulting(n) + " snarlwit" if n % 10 == 0 else prose(n)) for n in range(300)]
+    rows += [(n, f"{prose(n, 3000)} grumbleworm snarlwit") for n in range(1000, 1100)]
+    docs = documents(spark, rows)
+    model = toxicity.train(docs.where("doc_id < 200 AND doc_id % 10 = 0"), docs, prior=30 / 400)
+    rejected = [n for n, text in rows if model.score(text) >= toxicity.THRESHOLD]
+    assert rejected == list(range(0, 300, 10))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text"), (2, None)]])
 def test_without_confirmed_texts_everything_scores_zero(spark, rows):
     docs = documents(spark, rows)
@@ -63,5 +72,5 @@ def test_the_query_is_accurate_on_held_out_labels(spark, large_sample_data):
     held_out = queries.toxicity_scores(spark, large_sample_data).where("held_out")
     judged = rows_of(held_out, "doc_id", "predicted")
     actual, predicted = np.array([(labels[n], verdict) for n, verdict in judged if n in labels]).T
-    assert actual[predicted == 1].mean() > 0.85
-    assert predicted[actual == 1].mean() > 0.85
+    assert actual[predicted == 1].mean() > 0.95
+    assert predicted[actual == 1].mean() > 0.92
