@@ -31,8 +31,11 @@ def summarize(activity: DataFrame, *grain: str) -> DataFrame:
 
 
 def shared_activity(commits: DataFrame) -> DataFrame:
-    """Human activity, reduced to what the gold tables need and stored, to scan silver only once."""
-    return materialize(summarize(human_activity(commits), *GOLD_GRAIN), "activity")
+    """Human activity, reduced to what the gold tables need and stored, to scan silver only once.
+
+    The rows are not summed here, since each table does so by a narrower key before its own shuffle.
+    """
+    return materialize(human_activity(commits).select(*GOLD_GRAIN, "commits"), "activity")
 
 
 def repo_days(activity: DataFrame) -> DataFrame:

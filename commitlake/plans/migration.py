@@ -3,24 +3,34 @@
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.gold.publishing import GOLD_TABLES, GoldTable, publish
 from commitlake.plans.lake import Lake
 from commitlake.plans.stages import require_silver
-from commitlake.session import run_together
+from commitlake.session import run_together, session_setting
 from commitlake.silver.cleaning import clean_events
 from commitlake.silver.compaction import compact
 from commitlake.silver.heads import open_heads, upsert_heads
 from commitlake.silver.loading import SILVER, insert_missing
 from commitlake.sources.changelog import ChangeLog
 from commitlake.sources.scratch import materialize, scratch_scope
-from commitlake.sources.tables import CATALOG_PREFIX, Table, child_location, open_table
+from commitlake.sources.tables import (
+    CATALOG_PREFIX,
+    Table,
+    child_location,
+    open_table,
+    parquet_codec,
+)
 
 # The table property that marks a copy as checked. From then on it may differ from its source.
 VERIFIED = "commitlake.verified"
 
+# A copying task reads a few files of one partition each. With so many files open for writing, it
+# need not sort and spill their rows. Spark sorts only those of any further partitions.
+OPEN_FILES = 8
+
 
 class CopyDiffers(RuntimeError):
     """A catalog table does not hold what the folder that it is to replace holds."""
@@ -75,7 +85,8 @@ def migrate(
     catalog = LakeTables.in_catalog(spark, namespace, table_format)
     sources, copies = LakeTables.in_folder(spark, root).by_name(), catalog.by_name()
     present = (name for name, source in sources.items() if source.exists())
-    run_together(spark, (partial(_copy, sources[name], copies[name]) for name in present))
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        run_together(spark, (partial(_copy, sources[name], copies[name]) for name in present))
     return catalog
 
 
@@ -86,7 +97,7 @@ def load_and_maintain(lake: LakeTables, events: DataFrame) -> None:
     """
     spark = events.sparkSession
     with scratch_scope(spark):
-        batch = materialize(clean_events(events), "batch")
+        batch = materialize(clean_events(events), "batch", parquet_codec(spark))
 
         def update_heads() -> None:
             upsert_heads(lake.heads, batch)
@@ -109,7 +120,7 @@ def compare_lakes(folder: LakeTables, catalog: LakeTables) -> DataFrame:
 def _copy(source: Table, copy: Table) -> None:
     sql = partial(copy.spark.sql, args={"name": copy.location})
     if not copy.exists():
-        layout = replace(source.layout, schema=source.schema())
+        layout = replace(source.layout, schema=source.schema(), prearranged=True)
         location = CATALOG_PREFIX + copy.location
         open_table(copy.spark, location, layout, copy.table_format).append(source.read())
     elif not sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").where(F.col("key") == VERIFIED).isEmpty():
@@ -135,9 +146,9 @@ def _verify(source: Table, copy: Table) -> None:
 
 
 def _compared(name: str, old: Table, new: Table) -> DataFrame:
-    """Whole rows are grouped, not joined, so that nulls are equal and repeats merge early."""
+    """Rows are grouped, not joined, so that nulls are equal and repeats merge early."""
     both, is_new = _signed(old.read_or_empty(), new.read_or_empty()), F.col("sign") > 0
-    copies = both.groupBy(*both.drop("sign").columns).agg(
+    copies = both.groupBy(*old.layout.partition_by, *_identity(both.drop("sign"))).agg(
         F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
     )
     return copies.groupBy(F.lit(name).alias("table_name"), *old.layout.calendar_columns()).agg(
@@ -147,6 +158,31 @@ def _compared(name: str, old: Table, new: Table) -> DataFrame:
     )
 
 
+def _identity(rows: DataFrame) -> list[Column]:
+    """What tells different rows apart, and is far smaller to shuffle: their SHA-256.
+
+    It covers the values and their lengths, so neither a null nor a separator inside a text makes
+    two rows look alike. Columns that have no exact text, such as nested ones, follow as they are.
+    """
+    forms = {name: _exact_text(F.col(name), kind) for name, kind in rows.dtypes}
+    texts = [text for text in forms.values() if text is not None]
+    lengths = (F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts)
+    digest = F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256)).alias("_digest")
+    return [digest, *(F.col(name) for name, text in forms.items() if text is None)]
+
+
+def _exact_text(value: Column, kind: str) -> Column | None:
+    """A text that two values share only if they are equal, where their type has one."""
+    if kind == "timestamp":
+        # A local time would be ambiguous when clocks go back.
+        return F.unix_micros(value).cast("string")
+    if kind in ("float", "double"):
+        return F.when(value == 0, "0").otherwise(value.cast("string"))
+    if kind in ("string", "boolean", "tinyint", "smallint", "int", "bigint", "date"):
+        return value.cast("string")
+    return None
+
+
 def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
     """The old rows with the `sign` -1, and the new ones with 1."""
     return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))

@@ -60,7 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and continue from there.
 
     Unlike a cache, the table survives lost executors and cuts the lineage. It also tells Spark
@@ -70,7 +70,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     if rows in _materialized:
         return rows
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _materialized[stored] = path
     return stored

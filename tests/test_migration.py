@@ -4,14 +4,18 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from commitlake.cli import parse
+from commitlake.gold import activity
 from commitlake.gold.publishing import publish
 from commitlake.plans import migration
 from commitlake.plans.migration import LakeTables, compare_lakes, load_and_maintain, migrate
-from commitlake.schemas import BY_DAY, EVENT, LONG, record
+from commitlake.schemas import BY_DAY, DOUBLE, EVENT, LONG, STRING, record
+from commitlake.session import session_setting
 from commitlake.silver.heads import upsert_heads
-from tests.building import commit, frame, push
+from commitlake.sources.tables import CatalogTable
+from tests.building import at, commit, frame, push
 from tests.comparing import assert_same_table, data_files, rows_of
 from tests.stopping import Stop, stop_at
 
@@ -67,3 +71,77 @@ def test_the_command_copies_columns_that_were_added_later(spark, tmp_path, names
     args = parse(["migrate", "--lake", str(tmp_path), "--namespace", namespace])
     args.action(spark, args)
     assert_same_table(LakeTables.in_catalog(spark, namespace).silver.read(), silver.read())
+
+
+def test_copying_shuffles_nothing_and_adds_no_files(
+    spark, tmp_path, namespace, monkeypatch, capsys
+):
+    def explained(table, rows, arranged=CatalogTable._arranged):
+        (written := arranged(table, rows)).explain()
+        return written
+
+    silver = LakeTables.in_folder(spark, str(tmp_path)).silver
+    days = range(1, 2 * migration.OPEN_FILES)
+    silver.append(frame(spark, [commit(f"2025-01-{day:02} 12:00") for day in days] * 2))
+    monkeypatch.setattr(CatalogTable, "_arranged", explained)
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "0"):
+        copy = migrate(spark, str(tmp_path), namespace).silver.read()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert len(copy.inputFiles()) == len(days)
+    assert_same_table(copy, silver.read())
+
+
+def test_comparing_shuffles_no_texts(spark, tmp_path, namespace, capsys):
+    folders = LakeTables.in_folder(spark, str(tmp_path))
+    folders.silver.append(frame(spark, [commit()]))
+    compare_lakes(folders, migrate(spark, str(tmp_path), namespace)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("commit_message" in line for line in shuffles)
+
+
+def test_comparing_tells_apart_rows_that_print_alike(spark, tmp_path):
+    different = [
+        ({"actor_login": "x", "repo_name": None}, {"actor_login": None, "repo_name": "x"}),
+        ({"actor_login": "a,b", "repo_name": "c"}, {"actor_login": "a", "repo_name": "b,c"}),
+        ({"actor_login": None}, {"actor_login": ""}),
+        ({"created_at": at("2025-01-10 12:00")}, {"created_at": at("2025-01-10 12:00:00.000001")}),
+        ({"created_at": at("2024-10-27 00:30")}, {"created_at": at("2024-10-27 01:30")}),
+        ({"weight": 0.3}, {"weight": 0.1 + 0.2}),
+        ({"tags": ["a, b"]}, {"tags": ["a", "b"]}),
+    ]
+    equal = [
+        ({"weight": 0.0}, {"weight": -0.0}),
+        ({"weight": float("nan")}, {"weight": float("nan")}),
+        ({"event_id": None, "tags": [None]}, {"event_id": None, "tags": [None]}),
+    ]
+    row, pairs = commit(), dict(enumerate(different + equal, 1))
+    lakes = [LakeTables.in_folder(spark, str(tmp_path / name)) for name in ("old", "new")]
+    for side, lake in enumerate(lakes):
+        lake.silver.add_columns(record(weight=DOUBLE, tags=T.ArrayType(STRING)))
+        rows = [row | pair[side] | {"day": day} for day, pair in pairs.items()]
+        lake.silver.append(frame(spark, rows * (side + 1), lake.silver.schema()))
+    with session_setting(spark, "spark.sql.session.timeZone", "Europe/Berlin"):
+        assert rows_of(compare_lakes(*lakes)) == [
+            ("silver", 2025, 1, day, 1, 2, 2 if day <= len(different) else 0) for day in pairs
+        ]
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_both_lakes_use_zstd_unless_the_session_chooses(spark, tmp_path, namespace, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    silver = LakeTables.in_folder(session, str(tmp_path)).silver
+    silver.append(frame(session, [commit()]))
+    copy = migrate(session, str(tmp_path), namespace).silver
+    copy.append(frame(session, [commit()]))
+    files = [*silver.read().inputFiles(), *copy.read().inputFiles()]
+    assert [file.split(".")[-2] for file in files] == [chosen or "zstd"] * 3
+
+
+def test_the_input_of_the_gold_tables_is_stored_without_a_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(activity, "materialize", lambda rows, label: rows.explain())
+    activity.shared_activity(frame(spark, [commit(), commit()]))
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan
